@@ -17,7 +17,9 @@ def listings(users: DataFrame) -> DataFrame:
 
 def activity_counts(users: DataFrame, transactions: DataFrame, events: DataFrame) -> DataFrame:
     """Each listed user's number of logins, complete deposits and complete withdrawals."""
-    logins = events.where(has_login_name()).groupBy("user_id").agg(F.count("*").alias("login_count"))
+    logins = (
+        events.where(has_login_name()).groupBy("user_id").agg(F.count("*").alias("login_count"))
+    )
     money = (
         transactions.where(is_complete())
         .groupBy("user_id")
@@ -62,4 +64,5 @@ def user_master(users: DataFrame, transactions: DataFrame, events: DataFrame) ->
         master = master.join(part, "user_id", "left")
     counts = ["deposit_count", "withdrawal_count", "login_count", "currency_count"]
     times = ["first_deposit_at", "last_transaction_at", "last_login_at"]
-    return master.fillna(0, counts).select("user_id", "listed_on", *counts, *times, "main_interface")
+    columns = ["user_id", "listed_on", *counts, *times, "main_interface"]
+    return master.fillna(0, counts).select(*columns)

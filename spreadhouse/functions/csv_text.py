@@ -10,14 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def split_fields(line: Column) -> Column:
     """The line's comma-separated fields, still in their quotes; null if the quoting is broken."""
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
+        line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"),
+        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),")),
     )
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from spreadhouse.schemas import AMOUNT, TOTAL
 
 # Spark's own casts also accept "NaN", "inf", "1d" and hexadecimal, none of which is a price.
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def parse_double(text: Column, *, trim: bool = False) -> Column:
     """The finite double that ``text`` spells, or null; ``trim`` allows blanks around it."""
     padding = r"\s*+" if trim else ""
     number = text.try_cast("double")
-    well_formed = text.rlike(rf"\A{padding}{_NUMBER}{padding}\z")
+    well_formed = text.rlike(rf"\A{padding}{NUMBER}{padding}\z")
     return F.when(well_formed & (F.abs(number) < float("inf")), number)
 
 

@@ -49,7 +49,7 @@ def alert_episodes(
     follows_closely = micros_between(f"previous.{TIME}", TIME) <= micros(max_gap)
 
     def opening_quote(threshold: float) -> Column:
-        continues = F.coalesce(follows_closely & (F.col("previous.spread") > threshold), F.lit(False))
+        continues = (follows_closely & (F.col("previous.spread") > threshold)).eqNullSafe(True)
         return F.when(~continues, F.struct(*TIME_ORDER, F.lit(threshold).alias("threshold")))
 
     openings = {f"opening_{n}": (F.max, opening_quote(level)) for n, level in enumerate(levels)}

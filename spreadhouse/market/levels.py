@@ -48,7 +48,8 @@ def sorted_levels(snapshots: DataFrame) -> DataFrame:
         )
 
     rungs = _by_side(snapshots, ladder).select("snapshot_id", "side", F.posexplode("levels"))
-    return rungs.select("snapshot_id", "side", (F.col("pos") + 1).alias("price_rank"), "col.level.*")
+    price_rank = (F.col("pos") + 1).alias("price_rank")
+    return rungs.select("snapshot_id", "side", price_rank, "col.level.*")
 
 
 def book_depth(snapshots: DataFrame, bands: Sequence[float] = (0.1, 0.5, 1.0)) -> DataFrame:

@@ -111,7 +111,8 @@ def time_weighted_spread(quotes: DataFrame, max_standing: timedelta = MINUTE) ->
     hours = F.sequence(
         F.unix_micros(floor_to(TIME, HOUR)), F.unix_micros("until"), F.lit(micros(HOUR))
     )
-    held = micros_between(F.greatest(TIME, "hour_start"), F.least("until", shift("hour_start", HOUR)))
+    hour_end = shift("hour_start", HOUR)
+    held = micros_between(F.greatest(TIME, "hour_start"), F.least("until", hour_end))
     held_above_half = F.when(F.col("spread") > 0.5, held).otherwise(0)
     return (
         standing.withColumn("hour_start", F.explode(hours))

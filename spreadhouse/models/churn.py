@@ -50,9 +50,8 @@ def churn_scores(events: DataFrame, as_of: date, horizon_days: int = 30) -> Data
     The model learns from the same question asked one, two and three horizons earlier, whose
     answers were known by ``as_of``. ``churned`` is what then happened, for evaluation only.
     """
-    login_days = materialize(
-        events.where(is_login()).select("user_id", utc_date("event_timestamp").alias("day")).distinct()
-    )
+    day = utc_date("event_timestamp").alias("day")
+    login_days = materialize(events.where(is_login()).select("user_id", day).distinct())
     past = [as_of - timedelta(days=horizon_days * n) for n in range(1, _TRAINING_PERIODS + 1)]
     model = LogisticModel.fit(_histories(login_days, past, horizon_days), "churned", _features())
     return _histories(login_days, [as_of], horizon_days).select(

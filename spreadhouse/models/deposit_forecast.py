@@ -55,8 +55,9 @@ def deposit_volume_forecast(
     )
     offset, level = F.col("offset"), F.col("level")
     slope = F.regr_slope(actual - level, F.when(is_training, offset)).over(currency)
+    event_date = F.date_add(F.lit(first), day_no).alias("event_date")
     return (
         centred.withColumn("forecast", level + slope * offset)
         .where(~is_training)
-        .select("currency", F.date_add(F.lit(first), day_no).alias("event_date"), "forecast", actual)
+        .select("currency", event_date, "forecast", actual)
     )

@@ -30,7 +30,7 @@ def _distinct_occurrences(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _account_days(transactions: DataFrame, events: DataFrame) -> DataFrame:
-    """Per account and active day: its counts, and its largest amounts relative to their currency."""
+    """Per account and active day: its counts, and its largest amounts for their currency."""
     failed_login = F.col("event_name") == "login_failed"
     sign_ins = (
         _distinct_occurrences(events.where(has_login_name() | failed_login), "event_name")

@@ -11,12 +11,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from spreadhouse.operators.frames import union_all
+from spreadhouse.operators.frames import compute_once, union_all
 from spreadhouse.session import shuffle_partitions
 from spreadhouse.storage import materialize
 
@@ -27,6 +29,8 @@ _TARGET_SLICE_ROWS = 4_000_000
 _MAX_SLICES = 50_000
 _SAMPLES_PER_SLICE = 20
 
+_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 _ROW = "_row"
 _SLICE = "_slice"
 _IS_CUT = "_is_cut"
@@ -56,19 +60,9 @@ class Series:
         stored = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()))
         row_count = stored.count()
         slices = _slice_count(stored, row_count)
-        if slices == 1:
-            whole = stored.withColumns({_SLICE: F.lit(0), _IS_CUT: F.lit(False)})
-            return cls(whole, tuple(by), (*order, _ROW), is_split=False)
-
-        group = F.struct(*by) if by else F.lit(0)
-        position = F.struct(group.alias("group"), F.struct(*order, _ROW).alias("place"))
-        cuts = _cut_points(stored.select(position.alias("position")), row_count, slices)
-        # A group goes on in another slice only if a cut next to this slice falls inside it.
-        cut_before, cut_after = (F.get(cuts, F.col(_SLICE) + step)["group"] for step in (-1, 0))
-        sliced = stored.withColumn(_SLICE, _cuts_passed(cuts, slices, position)).withColumn(
-            _IS_CUT, group.eqNullSafe(cut_before) | group.eqNullSafe(cut_after)
-        )
-        return cls(sliced, tuple(by), (*order, _ROW), is_split=True)
+        position = F.struct(*by, *order, _ROW)
+        cuts = _cut_points(stored, position, row_count, slices) if slices > 1 else []
+        return cls(_with_slices(stored, by, position, cuts), tuple(by), (*order, _ROW), bool(cuts))
 
     @property
     def rows(self) -> DataFrame:
@@ -138,29 +132,35 @@ def _slice_count(rows: DataFrame, row_count: int) -> int:
     return max(1, min(wanted, row_count // min_rows, _MAX_SLICES))
 
 
-def _cut_points(positions: DataFrame, row_count: int, slices: int) -> Column:
-    """Up to ``slices - 1`` evenly spaced positions, as a sorted array literal.
-
-    Being a constant, it gives a row the same slice in every branch of a plan and on every retry.
-    """
+def _cut_points(rows: DataFrame, position: Column, row_count: int, slices: int) -> list[str]:
+    """Up to ``slices - 1`` evenly spaced positions from a small sample, ascending, as JSON."""
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
-    sample = positions.sample(fraction, seed=1).agg(
-        F.sort_array(F.collect_list("position")).alias("sample")
-    )
+    sample = rows.select(position.alias("position")).sample(fraction, seed=1)
+    ordered = sample.agg(F.sort_array(F.collect_list("position")).alias("sample"))
     spacing = F.ceil(F.size("sample") / slices)
     cuts = F.filter("sample", lambda _, index: (index > 0) & (index % spacing == 0))
-    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-    text = sample.select(F.to_json(cuts, options)).first()[0]
-    cut_type = ArrayType(positions.schema["position"].dataType)
-    return F.sort_array(F.from_json(F.lit(text), cut_type, options))
-
+    return ordered.select(F.transform(cuts, lambda cut: F.to_json(cut, _JSON))).first()[0]
 
-def _cuts_passed(cuts: Column, slices: int, position: Column) -> Column:
-    """How many of the sorted ``cuts`` lie at or before ``position``, by binary search."""
-    strides = F.lit([2**power for power in reversed(range((slices - 1).bit_length()))])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(cuts, passed + stride - 1) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
+def _with_slices(
+    rows: DataFrame, by: Sequence[str], position: Column, cuts: list[str]
+) -> DataFrame:
+    """Add each row's slice, by binary search over ``cuts``, and whether a cut is in its group.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    The cuts are constants of the plan, so a row gets the same slice in every branch and on every
+    retry. Each halving is a projection of its own, which keeps the search in generated code.
+    """
+    search = rows.withColumns({"_position": position, "_half": F.lit(0), "_met": F.lit(False)})
+    cut_array = ArrayType(search.schema["_position"].dataType)
+    cut, half = F.col("_cut"), F.col("_half")
+    in_own_group = reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in by), F.lit(True))
+    halving = {
+        "_half": 2 * half + F.when(cut <= F.col("_position"), 1).otherwise(0),
+        "_met": F.col("_met") | in_own_group,
+    }
+    for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        midpoints = F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]")
+        search = search.withColumn("_cut", F.get(F.from_json(midpoints, cut_array, _JSON), half))
+        search = search.withColumns(halving)
+    found = compute_once(search, **{_SLICE: half, _IS_CUT: F.col("_met")})
+    return found.select(*rows.columns, _SLICE, _IS_CUT)

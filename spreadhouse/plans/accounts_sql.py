@@ -13,7 +13,8 @@ WITH {DELIVERED}, {_LISTINGS},
 activity AS (
     SELECT * FROM transactions WHERE tx_status = 'complete' AND event_timestamp IS NOT NULL
     UNION ALL SELECT * FROM logins),
-weighted AS (SELECT *, count(interface) OVER (PARTITION BY user_id, interface) AS uses FROM activity)
+weighted AS (
+    SELECT *, count(interface) OVER (PARTITION BY user_id, interface) AS uses FROM activity)
 SELECT user_id, listed_on,
     count(*) FILTER (entity = 'deposits') AS deposit_count,
     count(*) FILTER (entity = 'withdrawals') AS withdrawal_count,
@@ -110,7 +111,8 @@ CONVERSION_FUNNEL = f"""
 WITH {DELIVERED}, {_LISTINGS},
 first_logins AS (SELECT user_id, min(event_timestamp) AS login_at FROM logins GROUP BY ALL),
 first_deposits AS (
-    SELECT user_id, min(event_timestamp) AS deposit_at FROM qualifying JOIN first_logins USING (user_id)
+    SELECT user_id, min(event_timestamp) AS deposit_at
+    FROM qualifying JOIN first_logins USING (user_id)
     WHERE entity = 'deposits' AND event_timestamp BETWEEN login_at AND login_at + INTERVAL 720 HOURS
     GROUP BY ALL),
 first_withdrawals AS (
@@ -151,7 +153,8 @@ transfers AS (
     FROM qualifying w JOIN qualifying d USING (currency, amount)
     WHERE w.entity = 'withdrawals' AND d.entity = 'deposits' AND w.user_id <> d.user_id
         AND currency NOT IN ('mxn', 'usd')
-        AND d.event_timestamp BETWEEN w.event_timestamp AND w.event_timestamp + INTERVAL 10 MINUTES),
+        AND d.event_timestamp BETWEEN w.event_timestamp
+            AND w.event_timestamp + INTERVAL 10 MINUTES),
 links(one, other) AS MATERIALIZED (
     SELECT sender, receiver FROM transfers UNION SELECT receiver, sender FROM transfers),
 reach(user_id, reached) AS (

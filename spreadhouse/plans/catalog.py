@@ -21,9 +21,11 @@ from spreadhouse.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (order_books, spreads, lakes, staging, loads, questions, accounts, streams, models)
+
 PLANS: dict[str, Plan] = {
     name: plan
-    for module in (order_books, spreads, lakes, staging, loads, questions, accounts, streams, models)
+    for module in _MODULES
     for name, plan in vars(module).items()
     if inspect.getmodule(plan) is module and not name.startswith("_")
 }

@@ -1,5 +1,6 @@
 """What the lake queries return, stated in DuckDB SQL."""
 
+from spreadhouse.plans.order_books_sql import POOLED_SPREAD
 from spreadhouse.plans.shared_sql import (
     ALERT_THRESHOLDS,
     LAKE_FOLDERS,
@@ -27,17 +28,9 @@ SELECT {_ROW}, lake_day, lake_hour,
 FROM batched WHERE spread IS NOT NULL"""
 
 POOLED_SPREAD_LAKE = f"""
-WITH {QUOTES},
-batched AS (
-    SELECT *, (row_number() OVER (PARTITION BY book ORDER BY {TIME_ORDER}) - 1) // 600 AS pool_no
-    FROM observations),
-pools AS (
-    SELECT book, pool_no, min(orderbook_timestamp) AS orderbook_timestamp, count(*) AS snapshots,
-        max(bid) AS bid, min(ask) AS ask
-    FROM batched GROUP BY ALL)
 SELECT book, date_trunc('minute', orderbook_timestamp) AS minute_start, orderbook_timestamp,
-    snapshots, bid, ask, {SPREAD} AS spread
-FROM pools WHERE spread IS NOT NULL
+    snapshots, bid, ask, spread
+FROM ({POOLED_SPREAD})
 QUALIFY pool_no = max(pool_no) OVER (PARTITION BY book, minute_start)"""
 
 LAKE_SINK_MINUTE = f"""

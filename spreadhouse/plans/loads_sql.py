@@ -75,8 +75,8 @@ QUALIFY row_number() OVER (PARTITION BY entity, id ORDER BY
 DIM_LOOKUPS_LOAD_WITHOUT_KEYS = f"""
 WITH {DELIVERED}, {MEMBERS}
 SELECT table_name, member_name,
-    min(CASE WHEN batch_date <= '2021-04-01' THEN 1 WHEN batch_date < '2022-05-23' THEN 2 ELSE 3 END)
-        AS load_no
+    min(CASE WHEN batch_date <= '2021-04-01' THEN 1
+        WHEN batch_date < '2022-05-23' THEN 2 ELSE 3 END) AS load_no
 FROM offered WHERE table_name <> 'dim_users' AND length(member_name) <= room GROUP BY ALL"""
 
 DIM_USERS_LOAD_WITHOUT_KEYS = f"""

@@ -23,7 +23,8 @@ WITHDRAWAL_FAILURE_MODEL_WITHOUT_SCORES = f"""
 WITH {DELIVERED}
 SELECT id, event_timestamp, user_id, interface, tx_status = 'failed' AS failed
 FROM delivered
-WHERE entity = 'withdrawals' AND tx_status IN ('complete', 'failed') AND event_date >= '2022-04-23'"""
+WHERE entity = 'withdrawals' AND tx_status IN ('complete', 'failed')
+    AND event_date >= '2022-04-23'"""
 
 SPREAD_ALERT_FORECAST_WITHOUT_SCORES = f"""
 WITH {QUOTES}

@@ -57,3 +57,8 @@ def order_fill_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot's place in its book's series, its batch of 600 and its file in the hour."""
     return batches.observation_batches(_snapshots(spark, data_dir))
+
+
+def pooled_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread over all levels of every 600 consecutive snapshots of a book."""
+    return batches.pooled_spreads(_snapshots(spark, data_dir))

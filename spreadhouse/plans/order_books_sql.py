@@ -1,6 +1,6 @@
 """The order-book queries, stated in DuckDB SQL."""
 
-from spreadhouse.plans.shared_sql import QUOTES, RESPONSES, TIME_ORDER, padded_number
+from spreadhouse.plans.shared_sql import QUOTES, RESPONSES, SPREAD, TIME_ORDER, padded_number
 
 _LEVELS = f"""{QUOTES},
 sent_levels AS (
@@ -83,3 +83,14 @@ numbered AS (
     FROM observations)
 SELECT *, (batch_no - min(batch_no) OVER (PARTITION BY book, hour_start))::INT AS file_no
 FROM numbered"""
+
+POOLED_SPREAD = f"""
+WITH {QUOTES},
+batched AS (
+    SELECT *, (row_number() OVER (PARTITION BY book ORDER BY {TIME_ORDER}) - 1) // 600 AS pool_no
+    FROM observations),
+pools AS (
+    SELECT book, pool_no, min(orderbook_timestamp) AS orderbook_timestamp, count(*) AS snapshots,
+        max(bid) AS bid, min(ask) AS ask
+    FROM batched GROUP BY ALL)
+SELECT *, {SPREAD} AS spread FROM pools WHERE spread IS NOT NULL"""

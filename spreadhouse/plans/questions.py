@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spreadhouse.plans.inputs import loaded_warehouse
 from spreadhouse.plans.parameters import MONTH_BEFORE_REPORT, REPORT_DAY, loads
 from spreadhouse.sources.tables import read_sources
 from spreadhouse.storage import scratch_folder
@@ -68,6 +69,12 @@ def deposit_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.deposit_total(_activity(spark, data_dir, "deposits"))
 
 
+def report_day_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every business question as one figure for the report day, from a newly loaded warehouse."""
+    activity = Activity.from_warehouse(loaded_warehouse(spark, data_dir))
+    return questions.day_digest(activity, REPORT_DAY)
+
+
 def daily_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily report after three loads, each correcting the days it touches."""
     report = DailyReport(spark, scratch_folder(spark, "report"))

@@ -64,3 +64,22 @@ SELECT event_date, count(DISTINCT user_id) FILTER (amount > 0) AS active_users,
     count(DISTINCT currency) FILTER (entity = 'withdrawals') AS currencies_withdrawn,
     coalesce(sum(amount) FILTER (entity = 'deposits' AND currency = 'mxn'), 0) AS mxn_deposited
 FROM completed GROUP BY ALL"""
+
+_ON_THE_DAY = "event_date = '2022-05-23'"
+
+REPORT_DAY_DIGEST = f"""
+WITH {_FACTS},
+answers(question, answer) AS (
+    SELECT 'active_users', coalesce(max(active_users), 0) FROM ({ACTIVE_USERS}) WHERE {_ON_THE_DAY}
+    UNION ALL SELECT 'active_user_pairs', pairs FROM ({ACTIVE_USER_PAIRS})
+    UNION ALL SELECT 'users_without_deposits', count(*) FROM ({USERS_WITHOUT_DEPOSITS})
+    UNION ALL SELECT 'frequent_depositors', count(*) FROM ({FREQUENT_DEPOSITORS})
+    UNION ALL SELECT 'users_last_seen', count(*) FROM ({LAST_LOGIN}) WHERE last_login = '2022-05-23'
+    UNION ALL SELECT 'logins', count(*) FROM valid_logins WHERE {_ON_THE_DAY}
+    UNION ALL SELECT 'deposit_currencies', count(DISTINCT currency)
+        FROM completed WHERE entity = 'deposits' AND {_ON_THE_DAY}
+    UNION ALL SELECT 'withdrawal_currencies', count(DISTINCT currency)
+        FROM completed WHERE entity = 'withdrawals' AND {_ON_THE_DAY}
+    UNION ALL SELECT 'mxn_deposited', sum(amount)
+        FROM completed WHERE entity = 'deposits' AND currency = 'mxn' AND {_ON_THE_DAY})
+SELECT question, answer::DECIMAL(38, 18) AS answer FROM answers"""

@@ -158,7 +158,8 @@ qualifying AS (
     WHERE tx_status = 'complete' AND amount > 0 AND user_id IS NOT NULL AND event_date IS NOT NULL),
 logins AS (
     SELECT * FROM delivered
-    WHERE event_name IN ('login', 'login_api') AND user_id IS NOT NULL AND event_date IS NOT NULL)"""
+    WHERE event_name IN ('login', 'login_api')
+        AND user_id IS NOT NULL AND event_date IS NOT NULL)"""
 
 # What the warehouse accepts of a relation named ``delivered``.
 VALIDATION = """

@@ -66,4 +66,5 @@ def conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deposit_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete deposit's worth in pesos when it was made."""
-    return rates.deposit_valuation(read_table(spark, data_dir, "deposits"), read_quotes(spark, data_dir))
+    deposits = read_table(spark, data_dir, "deposits")
+    return rates.deposit_valuation(deposits, read_quotes(spark, data_dir))

@@ -5,7 +5,8 @@ from spreadhouse.plans.shared_sql import NEWEST_FIRST, QUOTES, STANDARD_THRESHOL
 _LAST_QUOTE_PER_INSTANT = f"""
 instants AS (
     SELECT * FROM quotes
-    QUALIFY row_number() OVER (PARTITION BY book, orderbook_timestamp ORDER BY {NEWEST_FIRST}) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY book, orderbook_timestamp ORDER BY {NEWEST_FIRST}) = 1)"""
 
 SPREAD_BARS = f"""
 WITH {QUOTES}

@@ -25,7 +25,9 @@ def _run_on_snapshots(spark: SparkSession, data_dir: str, start_job: Callable) -
     return root
 
 
-def _run_on_sources(start_job: Callable, sources: dict[str, DataFrame], **arguments: object) -> None:
+def _run_on_sources(
+    start_job: Callable, sources: dict[str, DataFrame], **arguments: object
+) -> None:
     backfill(start_job, list(sources.values()), stretches("batch_date", [REPORT_DAY]), **arguments)
 
 

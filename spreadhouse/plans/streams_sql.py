@@ -37,7 +37,8 @@ QUALIFY alert_state <> lag(alert_state, 1, 'cleared')
 
 STREAM_DEDUP = f"""
 WITH {QUOTES}
-SELECT book, date_trunc('second', orderbook_timestamp) AS second_start, snapshot_id, bid, ask, spread
+SELECT book, date_trunc('second', orderbook_timestamp) AS second_start,
+    snapshot_id, bid, ask, spread
 FROM quotes
 QUALIFY row_number() OVER (PARTITION BY book, second_start ORDER BY arrived_at, snapshot_id) = 1"""
 
@@ -83,4 +84,5 @@ WHERE entity = 'withdrawals' AND user_id IS NOT NULL AND event_timestamp IS NOT
     AND NOT EXISTS (
         SELECT 1 FROM logins l
         WHERE l.user_id = w.user_id
-            AND l.event_timestamp BETWEEN w.event_timestamp - INTERVAL 1 HOUR AND w.event_timestamp)"""
+            AND l.event_timestamp BETWEEN w.event_timestamp - INTERVAL 1 HOUR
+                AND w.event_timestamp)"""

@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadhouse.operators.joins import lookup_join
 from spreadhouse.sources.inherited_lake import DATASET, with_folders
 from spreadhouse.sources.raw_exports import EXPORT_NAMES
+from spreadhouse.storage import escape_glob, find, move
 
 LINES_PER_PIECE = 1_000_000
 
 
 def restore_lake(lines: DataFrame, markets_root: str) -> None:
-    """Write archived lake lines, unchanged, as files under their book, day and hour.
+    """Write archived lake lines, unchanged, as files in the inherited lake's layout.
 
     An hour's files are joined end to end, with or without their headers as they were.
     """
-    folders = ["lake_book", "dataset", "lake_day", "lake_hour"]
+    spark = lines.sparkSession
+    written = f"{markets_root}/_restoring"
+    folder = F.concat_ws("/", "lake_book", F.lit(DATASET), "lake_day", "lake_hour")
     (
         with_folders(lines)
-        .withColumn("dataset", F.lit(DATASET))
-        .hint("rebalance", *folders)
-        .sortWithinPartitions(*folders, "file_path", "line_no")
-        .select(*folders, "line_text")
-        .write.partitionBy(*folders)
-        # A line holds no line feed, so with that as the separator it is never quoted or split.
-        .options(sep="\n", quote="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(markets_root)
+        .withColumn("folder", folder)
+        .hint("rebalance", "folder")
+        .sortWithinPartitions("folder", "file_path", "line_no")
+        .select("folder", "line_text")
+        .write.partitionBy("folder")
+        .text(written)
     )
+    # Spark can only write key=value folders, so each finished file is moved into place.
+    for path in find(spark, f"{escape_glob(written)}/folder=*/part-*.txt"):
+        partition, name = path.removesuffix(".txt").split("/")[-2:]
+        move(spark, path, f"{markets_root}/{unquote(partition.removeprefix('folder='))}/{name}.csv")
 
 
 def restore_exports(

@@ -90,7 +90,7 @@ class SpreadLake:
         # In a lake written by a stream, Spark looks for the folder columns in the files too, unless
         # it may prune them.
         reader = self.spark.read.schema(self._schema).options(**_LAKE_DIALECT, columnPruning=True)
-        return reader.csv(self.path)
+        return reader.csv(self.path).fillna({"book": ""})
 
     def append(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Add files of at most ``rows_per_file`` rows. Several tasks share a crowded folder."""

@@ -11,9 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadhouse.functions.activity import filled
-from spreadhouse.functions.csv_text import field_text, split_fields
-from spreadhouse.functions.numbers import parse_double
+from spreadhouse.functions.csv_text import FIELD, field_text
+from spreadhouse.functions.numbers import NUMBER
 from spreadhouse.functions.times import parse_instant
 from spreadhouse.operators.frames import compute_once
 from spreadhouse.schemas import SPREAD_ROW, TEXT, schema_of
@@ -25,20 +24,19 @@ HEADER = "timestamp,book,bid,ask,spread"
 
 FOLDERS = ("lake_book", "lake_day", "lake_hour")
 
-# A folder is named by its bare value, or as key=value in a lake that Spark has restored.
-_FILE_PATH = (
-    rf"(?:\A|/)(?:lake_book=)?([^/]+)/(?:dataset=)?{DATASET}"
-    r"/(?:lake_day=)?(\d{8})/(?:lake_hour=)?(\d\d)/[^/]+\.csv\z"
-)
+_LAKE_FILE = rf"\A(?!\.\.?/)[^/]++/{DATASET}/\d{{8}}/\d\d/[^/]+\.csv\z"
+_ROW = rf'\A(?:"[^",]++"|[^",]++),(?!"",)({FIELD})(?:,{NUMBER}|,"{NUMBER}"){{3}}\r?\z'
 
 
 def with_folders(lines: DataFrame) -> DataFrame:
     """Keep the lines whose ``file_path`` lies in the lake, and add its folders as written."""
-    folders = {
-        name: F.regexp_extract("file_path", _FILE_PATH, group)
-        for group, name in enumerate(FOLDERS, start=1)
-    }
-    return lines.where(F.col("file_path").rlike(_FILE_PATH)).withColumns(folders)
+
+    def last_levels(count: int) -> Column:
+        return F.substring_index("file_path", "/", -count)
+
+    depths = {"lake_book": 5, "lake_day": 3, "lake_hour": 2}
+    folders = {name: F.substring_index(last_levels(n), "/", 1) for name, n in depths.items()}
+    return lines.where(last_levels(5).rlike(_LAKE_FILE)).withColumns(folders)
 
 
 def _any_case(name: str) -> str:
@@ -60,14 +58,14 @@ def read_lake_lines(
     ``markets_root`` holds the book folders, which match ``book`` in any letter case. Any mix of the
     filters works, such as one hour across all days and books.
     """
-    levels = {
-        "lake_book": "*" if book is None else _any_case(book),
-        "dataset": DATASET,
-        "lake_day": "*" if day is None else f"{day:%Y%m%d}",
-        "lake_hour": "*" if hour is None else f"{hour:02d}",
-    }
-    below_root = "/".join(f"{{{key}=,}}{value}" for key, value in levels.items())
-    folders = find(spark, f"{escape_glob(markets_root)}/{below_root}")
+    levels = (
+        escape_glob(markets_root),
+        "*" if book is None else _any_case(book),
+        DATASET,
+        "*" if day is None else f"{day:%Y%m%d}",
+        "*" if hour is None else f"{hour:02d}",
+    )
+    folders = find(spark, "/".join(levels))
     if not folders:
         return empty_frame(spark, schema_of(file_path=TEXT, line_text=TEXT))
     text = spark.read.text(list(map(escape_glob, folders)), lineSep="\n", pathGlobFilter="*.csv")
@@ -82,27 +80,34 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     The kind is ``row``, ``header``, ``empty`` or ``unreadable``. The fields are as written: the
     spread is not recomputed, and a row stays with the folder it was found in.
     """
+    line = F.col("line_text")
 
-    def field(index: int) -> Column:
-        return field_text(F.get("_fields", index))
+    def from_end(fields: int) -> Column:
+        return F.substring_index(line, ",", -fields)
 
-    line = F.col("line_text")
-    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    def first_field(text: Column) -> Column:
+        return F.btrim(F.substring_index(text, ",", 1), F.lit('"\r'))
+
+    # One match checks the whole line and yields the book, the only field that may hold a comma.
+    shaped = compute_once(
+        with_folders(lines), _book=F.regexp_extract(line, _ROW, 1), _time=first_field(line)
+    )
+    has_shape = F.col("_book") != ""
+    numbers = {"bid": from_end(3), "ask": from_end(2), "spread": from_end(1)}
     typed = compute_once(
-        compute_once(with_folders(lines), _fields=split_fields(line)),
-        orderbook_timestamp=parse_instant(field(0), allow_space=True),
-        book=field(1),
-        bid=parse_double(field(2)),
-        ask=parse_double(field(3)),
-        spread=parse_double(field(4)),
+        shaped,
+        orderbook_timestamp=F.when(has_shape, parse_instant(F.col("_time"), allow_space=True)),
+        book=field_text(F.col("_book")),
+        **{n: F.when(has_shape, first_field(text).cast("double")) for n, text in numbers.items()},
     )
+    all_finite = F.greatest(*map(F.abs, numbers)) < float("inf")
     kind = (
-        F.when((F.array_size("_fields") == len(SPREAD_ROW)) & filled(*SPREAD_ROW.names), "row")
-        .when(line == HEADER, "header")
-        .when(line == "", "empty")
+        F.when(F.col("orderbook_timestamp").isNotNull() & all_finite, "row")
+        .when(line.isin(HEADER, f"{HEADER}\r"), "header")
+        .when(line.isin("", "\r"), "empty")
         .otherwise("unreadable")
     )
-    return typed.withColumn("kind", kind).drop("_fields")
+    return typed.withColumn("kind", kind).drop("_book", "_time")
 
 
 def lake_rows(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ header. Large files are still split over many tasks.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,6 +32,12 @@ EXPORT_NAMES = {
     "events": "event_sample_data.csv",
 }
 
+_PARSERS = {
+    "id": parse_long,
+    "event_timestamp": partial(parse_instant, allow_space=True, assume_utc=True),
+    "amount": parse_amount,
+}
+
 
 def _entity_of(path: Column) -> Column:
     return F.coalesce(
@@ -107,18 +113,19 @@ def scan_records(lines: DataFrame) -> DataFrame:
     records = lookup_join(records, _layouts(lines), ["file_path"], "left", likely_small=True)
     records = compute_once(records, fields=split_fields(F.col("line_text")))
 
-    def text_of(name: str) -> Column:
-        field = F.try_element_at("fields", F.col(f"place.{name}"))
-        return F.when(_entity_has(name), field_text(field))
+    def field(name: str) -> Column:
+        return F.when(_entity_has(name), F.try_element_at("fields", F.col(f"place.{name}")))
 
-    records = compute_once(records, **{f"{name}_text": text_of(name) for name in RECORD.names})
-    typed = {name: F.col(f"{name}_text") for name in RECORD.names}
-    typed["id"] = parse_long(typed["id"])
-    typed["amount"] = parse_amount(typed["amount"])
-    typed["event_timestamp"] = parse_instant(
-        typed["event_timestamp"], allow_space=True, assume_utc=True
-    )
-    records = compute_once(records, **typed).withColumn("outcome", _outcome())
+    def value(name: str) -> Column:
+        text = F.col(f"{name}_text")
+        return _PARSERS[name](text) if name in _PARSERS else text
+
+    # Separate steps also keep each generated method small enough for the JVM to compile.
+    names = RECORD.names
+    records = compute_once(records, **{f"{name}_field": field(name) for name in names})
+    records = compute_once(records, **{f"{n}_text": field_text(F.col(f"{n}_field")) for n in names})
+    records = compute_once(records, **{name: value(name) for name in names})
+    records = records.withColumn("outcome", _outcome())
     return records.select(
         "file_path",
         "line_no",

@@ -46,6 +46,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path that is not yet taken, creating the folders above it."""
+    file_system, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    if not file_system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove a file or folder. Only for what the running job has itself just made."""
     file_system, location = _locate(spark, path)

@@ -55,9 +55,8 @@ def _first_sightings(seen: LoadTable, batch: DataFrame, batch_no: int) -> DataFr
 
 def deposit_totals_table(spark: SparkSession, root: str) -> MergeTable:
     """What :func:`start_deposit_totals` writes."""
-    schema = schema_of(
-        currency=TEXT, event_date=DATE, deposit_count=LONG, total_amount=TOTAL, load_no=INT, year=INT
-    )
+    figures = {"deposit_count": LONG, "total_amount": TOTAL}
+    schema = schema_of(currency=TEXT, event_date=DATE, **figures, load_no=INT, year=INT)
     path = f"{root}/deposit_totals"
     return MergeTable(spark, path, schema, key=("currency", "event_date"), partition="year")
 
@@ -102,7 +101,8 @@ def start_active_users(
     """Keep each day's exact numbers of users who deposited, who withdrew, and who did either."""
     spark = deposits.sparkSession
     counts = active_users_table(spark, root)
-    seen = LoadTable(spark, f"{root}/seen_users", schema_of(event_date=DATE, user_id=TEXT, role=TEXT))
+    sighting = schema_of(event_date=DATE, user_id=TEXT, role=TEXT)
+    seen = LoadTable(spark, f"{root}/seen_users", sighting)
 
     def add_up(batch: DataFrame, batch_no: int) -> None:
         increments = (

@@ -17,7 +17,7 @@ def backfill(
     stretches: Sequence[Column],
     **arguments: object,
 ) -> None:
-    """Feed stored ``tables`` to a ``start_*`` function, one stream each, with further ``arguments``.
+    """Feed stored ``tables`` to a ``start_*`` function, one stream each, with ``arguments``.
 
     ``stretches`` are conditions that divide the rows by arrival, oldest first. Each stretch is
     landed unchanged, and the job is started, left to catch up and stopped, so from the second on it

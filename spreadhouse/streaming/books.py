@@ -53,8 +53,9 @@ def start_observation_counter(
             union_all([arrivals, counters.read_previous(batch_no)]), ["book"], ARRIVAL_ORDER
         )
         number = F.col("observation_no")
+        opens_batch = (number - 1) % batch_size == 0
         numbered = series.up_to(observation_no=(F.sum, F.col("seen"))).rows.withColumns(
-            {"batch_no": batch_of(number, batch_size), "opens_batch": (number - 1) % batch_size == 0}
+            {"batch_no": batch_of(number, batch_size), "opens_batch": opens_batch}
         )
         observations.append(numbered.where(F.col("snapshot_id").isNotNull()), batch_no)
         counters.append(series.rows.groupBy("book").agg(F.sum("seen").alias("seen")), batch_no)

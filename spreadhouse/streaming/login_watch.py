@@ -80,9 +80,8 @@ class LoginWatch:
 
     @property
     def _logins(self) -> LoadTable:
-        schema = schema_of(
-            user_id=TEXT, period=INSTANT, covered_from=INSTANT, covered_until=INSTANT, event_date=DATE
-        )
+        covered = {"covered_from": INSTANT, "covered_until": INSTANT}
+        schema = schema_of(user_id=TEXT, period=INSTANT, **covered, event_date=DATE)
         return LoadTable(self.spark, f"{self.root}/login_coverage", schema)
 
     def start(

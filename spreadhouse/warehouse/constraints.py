@@ -40,7 +40,7 @@ def reasons(entity: str, user_is_listed: Column | None = None) -> Column:
 
 
 def conform(entity: str, rows: DataFrame) -> DataFrame:
-    """Give fact rows their warehouse form: an ``event_date``, and 0 for a missing deposit amount."""
+    """Give fact rows their warehouse form: an ``event_date``, and 0 for a null deposit amount."""
     zeroed = {
         name: F.coalesce(name, F.lit(0).cast(AMOUNT)) for name in ZERO_IF_NULL.get(entity, ())
     }
@@ -62,7 +62,8 @@ def with_reasons(entity: str, facts: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``reasons`` to source facts, given the distinct listed ``users``."""
     listed = users.select("user_id", F.lit(True).alias("_listed"))
     matched = lookup_join(facts, listed, ["user_id"], "left")
-    return matched.withColumn("reasons", reasons(entity, F.col("_listed").isNotNull())).drop("_listed")
+    is_listed = F.col("_listed").isNotNull()
+    return matched.withColumn("reasons", reasons(entity, is_listed)).drop("_listed")
 
 
 def invalid_users(users: DataFrame) -> DataFrame:

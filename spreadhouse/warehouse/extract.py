@@ -21,7 +21,12 @@ from spreadhouse.sinks.csv_dataset import read_csv, write_csv
 from spreadhouse.sinks.load_table import LoadTable
 from spreadhouse.sources.raw_exports import MISSING_COLUMN, OK, read_export_lines, scan_records
 from spreadhouse.storage import materialize, scratch_scope
-from spreadhouse.warehouse.loader import InvalidBatchError, LoadPolicy, stage_and_load
+from spreadhouse.warehouse.loader import (
+    InvalidBatchError,
+    LoadPolicy,
+    daily_load_no,
+    stage_and_load,
+)
 from spreadhouse.warehouse.store import Warehouse
 
 _REFUSED_RECORD = schema_of(**columns_of(EXPORT_LINE), outcome=TEXT)
@@ -90,7 +95,7 @@ def run_daily_job(
     The load's number is the batch date as yyyyMMdd, so running a day again only finishes what a
     stopped run left undone.
     """
-    load_no = int(f"{batch_date:%Y%m%d}")
+    load_no = daily_load_no(batch_date)
     zone.extract(raw_root)
     if policy.quarantine:
         unreadable_records(warehouse).append(zone.refused_records(), load_no)

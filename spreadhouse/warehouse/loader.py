@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ from spreadhouse.operators.keys import assign_keys
 from spreadhouse.storage import materialize, scratch_scope
 from spreadhouse.warehouse import constraints
 from spreadhouse.warehouse.model import DIMENSIONS, FACTS, USERS, Dimension, Fact
-from spreadhouse.warehouse.stage import Stage, stage_tables
+from spreadhouse.warehouse.stage import Stage, empty_stage_table, stage_tables
 from spreadhouse.warehouse.store import Warehouse, as_lookup
 
 
@@ -63,6 +63,11 @@ class InvalidBatchError(ValueError):
         super().__init__(f"batch refused: {', '.join(sorted(listing))}")
 
 
+def daily_load_no(batch_date: date) -> int:
+    """The load number of a daily batch: its date as yyyyMMdd."""
+    return int(f"{batch_date:%Y%m%d}")
+
+
 def load_batch(
     warehouse: Warehouse,
     sources: Mapping[str, DataFrame],
@@ -104,6 +109,9 @@ def load_staged(
     """
     spark = warehouse.spark
     stamp = F.lit(loaded_at or datetime.now(timezone.utc))
+    if policy.release_waiting and USERS.table in staged:
+        # New users can release facts of a kind that this batch does not bring.
+        staged = {fact.table: empty_stage_table(spark, fact.table) for fact in FACTS} | dict(staged)
 
     def is_due(spec: Dimension | Fact) -> bool:
         return spec.table in staged and not warehouse.table(spec).has(load_no)

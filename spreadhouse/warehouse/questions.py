@@ -18,6 +18,7 @@ from spreadhouse.functions.activity import has_login_name, is_complete, is_quali
 from spreadhouse.functions.times import DAY, midnight
 from spreadhouse.operators.frames import union_labelled
 from spreadhouse.operators.joins import lookup_join
+from spreadhouse.schemas import TOTAL
 from spreadhouse.warehouse.constraints import conform, is_well_formed, listed_users
 from spreadhouse.warehouse.model import FACTS, TRANSACTIONS, USERS
 from spreadhouse.warehouse.store import Warehouse
@@ -188,3 +189,24 @@ def deposit_total(
     complete = activity.of_listed_users(activity.between("deposits", day, day).where(is_complete()))
     amount = F.sum("amount").alias("total_amount_deposited")
     return _answer(complete, amount, currency=currency, event_date=day)
+
+
+def day_digest(activity: Activity, day: date, currency: str = "mxn") -> DataFrame:
+    """Every ``question`` boiled down to one ``answer`` for a day, as a morning report would."""
+    count = F.count("*")
+    answers = {
+        "active_users": active_users(activity, day),
+        "active_user_pairs": active_user_pairs(activity, day),
+        "users_without_deposits": users_without_deposits(activity).agg(count),
+        "frequent_depositors": frequent_depositors(activity, day).agg(count),
+        "users_last_seen": last_login(activity).where(F.col("last_login") == day).agg(count),
+        "logins": login_count(activity, day, day).agg(F.coalesce(F.sum("login_count"), F.lit(0))),
+        "deposit_currencies": deposit_currencies(activity, day),
+        "withdrawal_currencies": withdrawal_currencies(activity, day),
+        f"{currency}_deposited": deposit_total(activity, currency, day),
+    }
+    figures = {
+        question: answer.select(answer[-1].cast(TOTAL).alias("answer"))
+        for question, answer in answers.items()
+    }
+    return union_labelled(figures, "question")

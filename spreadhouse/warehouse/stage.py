@@ -25,6 +25,11 @@ def _schema(table: str) -> StructType:
     return schema_of(**{TABLES[table].name: TEXT})
 
 
+def empty_stage_table(spark: SparkSession, table: str) -> DataFrame:
+    """A stage table without rows."""
+    return empty_frame(spark, _schema(table))
+
+
 def stage_tables(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The stage tables that the given sources feed, by warehouse table name, as lazy frames.
 
@@ -72,7 +77,7 @@ class Stage:
         """The rows staged for a warehouse table."""
         path = f"{self.root}/{table}"
         if not exists(self.spark, path):
-            return empty_frame(self.spark, _schema(table))
+            return empty_stage_table(self.spark, table)
         return self.spark.read.schema(_schema(table)).parquet(path)
 
     def row_counts(self) -> DataFrame:
@@ -84,7 +89,7 @@ class Stage:
         """Replace every stage table with an empty one."""
 
         def clear_table(table: str) -> None:
-            nothing = empty_frame(self.spark, _schema(table))
+            nothing = empty_stage_table(self.spark, table)
             nothing.write.mode("overwrite").parquet(f"{self.root}/{table}")
 
         for_each(self.spark, TABLES, clear_table)

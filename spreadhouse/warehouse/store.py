@@ -55,10 +55,10 @@ class Warehouse:
 
     def read_through_keys(self, fact: Fact) -> DataFrame:
         """A fact with its text taken from the dimension members that its keys point to."""
-        rows = self.read(fact)
+        rows = self.read(fact).drop(*(dimension.column for dimension in fact.dimensions))
         for dimension in fact.dimensions:
             members = as_lookup(dimension, self.read(dimension))
-            rows = lookup_join(rows.drop(dimension.column), members, [dimension.foreign_key], "left")
+            rows = lookup_join(rows, members, [dimension.foreign_key], "left")
         return rows
 
     def register_views(self) -> None:

@@ -17,7 +17,8 @@ from spreadhouse.sources.tables import TABLE_SCHEMAS
 from tests.support import at
 
 USERS = [f"user{n}" for n in range(25)]
-ODD_USERS = [None, "", " ", "USER1", "user1 ", "é" * 41, "🪙" * 50, "x" * 51, 'a,"b"\\', "two\r\nlines"]
+ODD_USERS = [None, "", " ", "USER1", "user1 ", "é" * 41, "🪙" * 50, "x" * 51]
+ODD_USERS += ['a,"b"\\', "two\r\nlines"]
 BATCH_DATES = [date(2021, 4, 1), date(2022, 5, 22), date(2022, 5, 23), date(2022, 5, 24)]
 LANDMARKS = ["2021-04-01", "2021-12-31T23:30", "2022-03-13T05:30", "2022-04-23", "2022-05-23"]
 # Exactly on, and a microsecond off, the limits of sessions, transfers, logins and funnels.
@@ -44,8 +45,10 @@ UNUSUAL = {
     "event_name": [None, "", "Login", "e" * 50, "e" * 51],
 }
 BOOKS = ["btc_mxn"] * 5 + ["usd_mxn"] * 3 + ["btc_usd"] * 2 + ["eth_btc", "zun_eth", "eth_mxn"]
-ODD_BOOKS = ["BTC_MXN", "", "usd_usd", "mxn_mxn", "a_b_c", ' we/ird,"=%[1]*', "kivo_zun", "far_kivo"]
-ODD_NUMBERS = [None, "", "n/a", "NaN", "Infinity", "1,5", "1d", "0x10", "1e999", "0", "-2", " 99.5 ", "1e2"]
+ODD_BOOKS = ["BTC_MXN", "", "usd_usd", "mxn_mxn", "a_b_c", ' we/ird,"=%[1]*']
+ODD_BOOKS += ["kivo_zun", "far_kivo"]
+ODD_NUMBERS = [None, "", "n/a", "NaN", "Infinity", "1,5", "1d", "0x10", "1e999"]
+ODD_NUMBERS += ["0", "-2", " 99.5 ", "1e2"]
 
 
 def _pick(rng, usual, unusual, odds=0.06):
@@ -77,7 +80,8 @@ def _transfer_chain():
     """Coins passed along twenty accounts that take part in nothing else."""
     accounts = [f"mule{n * 7 % 20:02d}" for n in range(20)]
     hop = {"id": 10**6, "currency": "xrp", "tx_status": "complete", "batch_date": BATCH_DATES[0]}
-    hops = [{**hop, "event_timestamp": at("2021-06-01"), "amount": Decimal(n + 1)} for n in range(19)]
+    hop["event_timestamp"] = at("2021-06-01")
+    hops = [{**hop, "amount": Decimal(n)} for n in range(1, 20)]
     sent = [{**row, "user_id": user, "interface": "api"} for row, user in zip(hops, accounts)]
     return [{**row, "user_id": user} for row, user in zip(hops, accounts[1:])], sent
 
@@ -86,7 +90,8 @@ def _side(rng, best, direction):
     def level():
         price = repr(best + direction * rng.choice([0, 0, 0.05, 0.3, 2]))
         amount = rng.choice(["1", "50", "100", "2000.5"])
-        return {"price": _pick(rng, [price], ODD_NUMBERS), "amount": _pick(rng, [amount], ODD_NUMBERS)}
+        usual = {"price": price, "amount": amount}
+        return {name: _pick(rng, [text], ODD_NUMBERS) for name, text in usual.items()}
 
     levels = [_pick(rng, [level()], [None]) for _ in range(rng.randint(1, 5))]
     return _pick(rng, [levels], [None, []], 0.03)
@@ -123,8 +128,9 @@ def _responses(rng, snapshots):
             "bids": snapshot["bids"],
         }
         body = json.dumps({"payload": payload, "extra": [1]}, indent=rng.choice([None, 1]))
-        damaged = [None, "", "null", "{}", "<html>", body[:-1], f"{body} x", f"{body}]", f"[{body}]"]
-        damaged += [f"{body},{body}", '{"payload":[]}', json.dumps({"payload": json.dumps(payload)})]
+        damaged = [None, "", "null", "{}", "<html>", body[:-1], f"{body} x", f"{body}]"]
+        damaged += [f"[{body}]", f"{body},{body}", '{"payload":[]}']
+        damaged += [json.dumps({"payload": json.dumps(payload)})]
         rows.append(
             {
                 "response_id": snapshot["snapshot_id"],
@@ -163,7 +169,9 @@ def _export_lines(rng):
         layouts = [list(columns), rng.sample([*columns, "note"], len(columns) + 1)]
         layouts += [[*columns[:-1], "note"], list(columns)]
         for number, layout in enumerate(layouts):
-            records = [",".join(_pick(rng, usual[n], damage, 0.1) for n in layout) for _ in range(50)]
+            records = [
+                ",".join(_pick(rng, usual[name], damage, 0.1) for name in layout) for _ in range(50)
+            ]
             if layout == ["user_id"]:
                 records += damage
             header = ",".join(f'"{name}"' if number == 1 else name for name in layout)
