@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadhouse.accounts.transactions import is_deposit, signed_amount
@@ -12,6 +10,7 @@ from spreadhouse.functions.activity import filled, is_complete, is_qualifying
 from spreadhouse.functions.numbers import total
 from spreadhouse.functions.times import utc_date, utc_month
 from spreadhouse.operators.series import Series
+from spreadhouse.session import shuffle_partitions
 
 
 def daily_currency_flows(transactions: DataFrame) -> DataFrame:
@@ -53,27 +52,29 @@ def transaction_cube(transactions: DataFrame) -> DataFrame:
     ``rolled_up`` adds 8, 4, 2 and 1 for those left out, which tells them from values that are
     null. Amounts in different currencies are not added up.
     """
-    dimensions = ("event_month", "currency", "tx_status", "interface")
-    # Reducing to one row per user and cell first keeps busy accounts out of the 16-fold expansion.
-    cells = (
+    bits = {"event_month": 8, "currency": 4, "tx_status": 2, "interface": 1}
+    cell = ["entity", "rolled_up", *bits]
+    sums = [F.sum("transactions").alias("transactions"), total(F.col("amount")).alias("amount")]
+
+    def unless_left_out(dimension: str, column: str) -> Column:
+        return F.when(F.col("rolled_up").bitwiseAND(bits[dimension]) == 0, F.col(column))
+
+    # cube() with a distinct count would shuffle every user's cells sixteen times over. Here the
+    # cells are brought together by user once, and rolled up in place.
+    user_cells = (
         transactions.withColumn("event_month", utc_month("event_timestamp"))
-        .groupBy("entity", *dimensions, "user_id")
-        .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
-    )
-    subsets = [
-        ["entity", *subset]
-        for size in range(len(dimensions) + 1)
-        for subset in combinations(dimensions, size)
-    ]
-    cube = cells.groupingSets(subsets, "entity", *dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("rows").alias("transactions"),
-        F.count_distinct("user_id").alias("user_count"),
-        F.when(F.grouping("currency") == 0, total(F.col("amount"))).alias("total_amount"),
-    )
-    return cube.select(
-        "entity", "rolled_up", *dimensions, "transactions", "user_count", "total_amount"
+        .groupBy("user_id", "entity", *bits)
+        .agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount"))
+        .repartition(shuffle_partitions(transactions.sparkSession), "user_id")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns({dimension: unless_left_out(dimension, dimension) for dimension in bits})
+        .withColumn("amount", unless_left_out("currency", "amount"))
+        .groupBy("user_id", *cell)
+        .agg(*sums)
     )
+    cube = user_cells.groupBy(*cell).agg(*sums, F.count("user_id").alias("user_count"))
+    total_amount = unless_left_out("currency", "amount").alias("total_amount")
+    return cube.select(*cell, "transactions", "user_count", total_amount)
 
 
 def top_depositors(deposits: DataFrame, top: int = 10) -> DataFrame:

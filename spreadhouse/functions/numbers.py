@@ -19,6 +19,14 @@ def parse_double(text: Column, *, trim: bool = False) -> Column:
     return F.when(well_formed & (F.abs(number) < float("inf")), number)
 
 
+def parse_doubles(texts: Column) -> Column:
+    """:func:`parse_double`, with trimming, for every element of an array."""
+    # Most arrays hold only digits and points. One test finds those, and for them a cast is strict.
+    is_plain = F.array_join(texts, "").rlike(r"\A[\d.]{0,300}+\z")
+    one_by_one = F.transform(texts, lambda text: parse_double(text, trim=True))
+    return F.when(is_plain, texts.try_cast("array<double>")).otherwise(one_by_one)
+
+
 def parse_long(text: Column) -> Column:
     """The 64-bit integer that ``text`` spells, or null."""
     return F.when(text.rlike(r"\A[+-]?\d++\z"), text.try_cast("bigint"))

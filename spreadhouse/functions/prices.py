@@ -5,34 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spreadhouse.functions.numbers import parse_double
+from spreadhouse.functions.numbers import parse_doubles
 
 
 def typed_levels(side: Column) -> Column:
-    """A side's levels as ``(level_no, price, amount)``; unreadable numbers become null."""
-    return F.transform(
-        side,
-        lambda level, index: F.struct(
-            (index + 1).alias("level_no"),
-            parse_double(level["price"], trim=True).alias("price"),
-            parse_double(level["amount"], trim=True).alias("amount"),
-        ),
-    )
-
-
-def _prices(side: Column) -> Column:
-    # Taking the field outside the lambda lets the scan leave the amounts unread.
-    return F.transform(side["price"], lambda price: parse_double(price, trim=True))
+    """A side's levels as ``price`` and ``amount``, in place; unreadable numbers become null."""
+    numbers = F.arrays_zip(parse_doubles(side["price"]), parse_doubles(side["amount"]))
+    return numbers.cast("array<struct<price:double,amount:double>>")
 
 
 def best_bid(bids: Column) -> Column:
     """The highest readable price among the bids; null if there is none."""
-    return F.array_max(_prices(bids))
+    return F.array_max(parse_doubles(bids["price"]))
 
 
 def best_ask(asks: Column) -> Column:
     """The lowest readable price among the asks; null if there is none."""
-    return F.array_min(_prices(asks))
+    return F.array_min(parse_doubles(asks["price"]))
 
 
 def spread_percent(bid: Column, ask: Column) -> Column:

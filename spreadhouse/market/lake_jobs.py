@@ -113,7 +113,7 @@ def append_run(snapshots: DataFrame, lake_root: str, batch_size: int = BATCH_SIZ
             .join(taken, hour, "left")
             .withColumn("file_no", F.coalesce("last_file_no", F.lit(-1)) + place)
         )
-        lake.put_files(quotes.join(files, [*hour, "batch_no"]))
+        lake.put_files(quotes.join(files, [*hour, "batch_no"]), replace=False)
 
 
 def _last_per_minute(rows: DataFrame, order: tuple[str, ...], values: list[str]) -> DataFrame:
@@ -129,8 +129,8 @@ def store_pooled_spreads(snapshots: DataFrame, lake_root: str, pool_size: int =
     spark = snapshots.sparkSession
     with scratch_scope(spark):
         pools = pooled_spreads(snapshots, pool_size)
-        values = [TIME, "snapshots", "bid", "ask", "spread"]
-        pooled_lake(spark, lake_root).put_files(_last_per_minute(pools, ("pool_no",), values))
+        latest = _last_per_minute(pools, ("pool_no",), [TIME, "snapshots", "bid", "ask", "spread"])
+        pooled_lake(spark, lake_root).put_files(latest, replace=True)
 
 
 def store_minute_quotes(quotes: DataFrame, lake_root: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,42 +14,52 @@ from spreadhouse.operators.frames import compute_once
 _SIDES = {"bid": "bids", "ask": "asks"}
 
 
-def _by_side(snapshots: DataFrame, arrange: Callable[[Column], Column]) -> DataFrame:
-    """Two rows per snapshot, each with a ``side`` and its arranged ``levels``."""
+def _by_side(snapshots: DataFrame) -> DataFrame:
+    """Two rows per snapshot, each with a ``side`` and its typed ``levels``."""
     sides = (
-        F.struct(F.lit(side).alias("side"), arrange(F.col(column)).alias("levels"))
+        F.struct(F.lit(side).alias("side"), F.col(column).alias("sent"))
         for side, column in _SIDES.items()
     )
-    return snapshots.select("snapshot_id", "book", "updated_at", F.inline(F.array(*sides)))
+    sent = snapshots.select("snapshot_id", "book", "updated_at", F.inline(F.array(*sides)))
+    return compute_once(sent, levels=typed_levels(F.col("sent")))
 
 
 def book_levels(snapshots: DataFrame) -> DataFrame:
     """One row per level as sent, with its numbers in its own side's two columns."""
-    levels = _by_side(snapshots, typed_levels).withColumn("level", F.explode("levels"))
+    levels = _by_side(snapshots).select("*", F.posexplode("levels").alias("index", "level"))
+    level_no = (F.col("index") + 1).alias("level_no")
     numbers = (
         F.when(F.col("side") == side, F.col(f"level.{number}")).alias(f"{side}_{number}")
         for side in _SIDES
         for number in ("price", "amount")
     )
     return levels.select(
-        "snapshot_id", "book", F.col("updated_at").alias(TIME), "side", "level.level_no", *numbers
+        "snapshot_id", "book", F.col("updated_at").alias(TIME), "side", level_no, *numbers
     )
 
 
 def sorted_levels(snapshots: DataFrame) -> DataFrame:
     """Each side as a ladder, highest price first; equal prices keep the order they were sent in."""
 
-    def ladder(side: Column) -> Column:
-        priced = F.filter(typed_levels(side), lambda level: level["price"].isNotNull())
-        return F.sort_array(
-            F.transform(
-                priced, lambda level: F.struct((-level["price"]).alias("key"), level.alias("level"))
-            )
+    def rung(level: Column, index: Column) -> Column:
+        return F.struct(level["price"].alias("price"), (-index).alias("earliness"))
+
+    # Levels without a price sort last, so leaving them out makes no gap in the ranks.
+    ladder = F.sort_array(F.transform("levels", rung), asc=False)
+    index = -F.col("rung.earliness")
+    return (
+        _by_side(snapshots)
+        .select("*", F.posexplode(ladder).alias("place", "rung"))
+        .where(F.col("rung.price").isNotNull())
+        .select(
+            "snapshot_id",
+            "side",
+            (F.col("place") + 1).alias("price_rank"),
+            (index + 1).alias("level_no"),
+            "rung.price",
+            F.get("levels", index)["amount"].alias("amount"),
         )
-
-    rungs = _by_side(snapshots, ladder).select("snapshot_id", "side", F.posexplode("levels"))
-    price_rank = (F.col("pos") + 1).alias("price_rank")
-    return rungs.select("snapshot_id", "side", price_rank, "col.level.*")
+    )
 
 
 def book_depth(snapshots: DataFrame, bands: Sequence[float] = (0.1, 0.5, 1.0)) -> DataFrame:
@@ -87,10 +97,7 @@ def order_fill_cost(
 
     ``cost_ratio`` is the average price paid over the cheapest price on offer.
     """
-    offers = F.transform(
-        typed_levels(F.col("asks")),
-        lambda level: F.struct(level["price"].alias("price"), level["amount"].alias("amount")),
-    )
+    offers = typed_levels(F.col("asks"))
     ladder = F.sort_array(F.filter(offers, lambda ask: (ask["price"] > 0) & (ask["amount"] > 0)))
     budget = F.col("budget")
 

@@ -47,7 +47,7 @@ def price_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("ask").isNull(), "no_ask")
         .when(F.col("ask") == 0, "zero_ask")
     )
-    priced = price_snapshots(decode_responses(responses))
+    priced = price_snapshots(decode_responses(responses, amounts=False))
     return priced.withColumn("reason", reason).drop("outcome", "bids", "asks")
 
 

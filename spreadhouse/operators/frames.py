@@ -25,5 +25,7 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     With ``withColumns`` the optimizer copies an expression into every later filter that names it.
     A one-row generator keeps those filters above it, while others still reach the scan.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    hidden = {name: f"_once_{name}" for name in columns}
+    computed = rows.withColumns({hidden[name]: column for name, column in columns.items()})
+    values = F.struct(*(F.col(hidden[name]).alias(name) for name in columns))
+    return computed.select("*", F.inline(F.array(values))).drop(*hidden.values())

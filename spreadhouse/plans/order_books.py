@@ -18,7 +18,8 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response with its time, sequence number and depth, or why it has none."""
-    return decode_responses(read_table(spark, data_dir, "book_responses")).select(
+    responses = read_table(spark, data_dir, "book_responses")
+    return decode_responses(responses, amounts=False).select(
         "response_id",
         "book",
         "outcome",

@@ -72,6 +72,7 @@ def source_schema(entity: str) -> StructType:
 
 
 BOOK_SIDE = ArrayType(schema_of(price=TEXT, amount=TEXT))
+PRICES_ONLY = ArrayType(schema_of(price=TEXT))
 
 BOOK_SNAPSHOT = schema_of(
     snapshot_id=LONG,
@@ -87,10 +88,9 @@ BOOK_RESPONSE = schema_of(
     response_id=LONG, book=TEXT, received_at=INSTANT, http_status=INT, response_body=TEXT
 )
 
-# Scalars are declared as text because the exchange sends numbers both quoted and bare.
-RESPONSE_BODY = schema_of(
-    payload=schema_of(updated_at=TEXT, sequence=TEXT, bids=BOOK_SIDE, asks=BOOK_SIDE)
-)
+# The payload also holds "bids" and "asks", each a BOOK_SIDE. Numbers are declared as text because
+# the exchange sends them both quoted and bare.
+RESPONSE_BODY = schema_of(payload=schema_of(updated_at=TEXT, sequence=TEXT))
 
 SPREAD_ROW = schema_of(
     orderbook_timestamp=INSTANT, book=TEXT, bid=DOUBLE, ask=DOUBLE, spread=DOUBLE

@@ -29,7 +29,7 @@ _PUBLISHED = "_PUBLISHED"
 class MergeTable:
     """A plain partitioned table under ``<path>/current``, for a single writer.
 
-    ``key`` is never null and determines the ``partition`` column. Spark replaces a partition by
+    A ``key`` is never null and never changes ``partition``. Spark replaces a partition by
     deleting it and moving the new one in, so merged partitions are first saved under
     ``<path>/staged``; if a job dies in between, the next merge finishes the move.
     """

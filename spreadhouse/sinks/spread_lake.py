@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from spreadhouse.functions.times import utc_date, utc_hour, utc_minute
 from spreadhouse.schemas import SPREAD_ROW, TEXT, schema_of
+from spreadhouse.session import shuffle_partitions
 from spreadhouse.sinks.csv_dataset import DIALECT
 from spreadhouse.storage import empty_frame, exists
 
@@ -20,6 +21,7 @@ ROWS_PER_FILE = 600
 
 HOUR_FOLDERS = schema_of(lake_book=TEXT, lake_day=TEXT, lake_hour=TEXT)
 
+_TIME = "orderbook_timestamp"
 _LAKE_DIALECT = {**DIALECT, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"}
 
 
@@ -35,9 +37,9 @@ def with_lake_folders(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {
             "lake_book": F.col("book"),
-            "lake_day": F.date_format(utc_date("orderbook_timestamp"), "yyyyMMdd"),
-            "lake_hour": _two_digits(utc_hour("orderbook_timestamp")),
-            "lake_minute": _two_digits(utc_minute("orderbook_timestamp")),
+            "lake_day": F.date_format(utc_date(_TIME), "yyyyMMdd"),
+            "lake_hour": _two_digits(utc_hour(_TIME)),
+            "lake_minute": _two_digits(utc_minute(_TIME)),
         }
     )
 
@@ -76,11 +78,16 @@ class SpreadLake:
     def _schema(self) -> StructType:
         return StructType([*self.columns, *self.folders])
 
+    @property
+    def _tasks(self) -> int:
+        # The work lies in the number of files, so Spark must not merge tasks for having few bytes.
+        return shuffle_partitions(self.spark)
+
     def _filed(self, rows: DataFrame) -> DataFrame:
         return with_lake_folders(rows).select(*self._schema.names)
 
     def _writer(self, clustered: DataFrame) -> DataFrameWriter:
-        ordered = clustered.sortWithinPartitions(*self.folders.names, "orderbook_timestamp")
+        ordered = clustered.sortWithinPartitions(*self.folders.names, _TIME)
         return ordered.write.options(**_LAKE_DIALECT).partitionBy(*self.folders.names)
 
     def read(self) -> DataFrame:
@@ -93,17 +100,23 @@ class SpreadLake:
         return reader.csv(self.path).fillna({"book": ""})
 
     def append(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
-        """Add files of at most ``rows_per_file`` rows. Several tasks share a crowded folder."""
-        writer = self._writer(self._filed(rows).hint("rebalance", *self.folders.names))
+        """Add files of at most ``rows_per_file`` rows. Several tasks share a crowded folder.
+
+        ``rows`` are read twice, first to divide them evenly, so pass them materialized.
+        """
+        filed = self._filed(rows).withColumn("_origin", F.spark_partition_id())
+        divided = filed.repartitionByRange(self._tasks, *self.folders.names, _TIME, "_origin")
+        writer = self._writer(divided.drop("_origin"))
         writer.mode("append").option("maxRecordsPerFile", rows_per_file).csv(self.path)
 
-    def put_files(self, rows: DataFrame) -> None:
-        """Give each folder that ``rows`` touch one file, in place of what it held.
+    def put_files(self, rows: DataFrame, *, replace: bool) -> None:
+        """Write one file to each folder that ``rows`` touch, beside or in place of what it holds.
 
-        Only for folders that hold a bounded number of rows.
+        Only for folders that take a bounded number of rows.
         """
-        writer = self._writer(self._filed(rows).repartition(*self.folders.names))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").csv(self.path)
+        writer = self._writer(self._filed(rows).repartition(self._tasks, *self.folders.names))
+        mode = "overwrite" if replace else "append"
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").csv(self.path)
 
     def stream_writer(
         self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE

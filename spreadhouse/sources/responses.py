@@ -4,44 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import DataType
 
 from spreadhouse.functions.numbers import parse_long
 from spreadhouse.functions.times import parse_instant
 from spreadhouse.operators.frames import compute_once
-from spreadhouse.schemas import LONG, RESPONSE_BODY, columns_of, schema_of
+from spreadhouse.schemas import BOOK_SIDE, LONG, PRICES_ONLY, RESPONSE_BODY
 
 OK = "ok"
 
+# Where the body lies once it has been wrapped for parsing.
+_BODY = "$[0]"
 
-def _parse_body(body: Column) -> Column:
-    """The body under its declared schema; null unless it is exactly one JSON object.
 
-    A part of the wrong shape becomes null without harming its neighbours.
-    """
+def _parse_bodies(responses: DataFrame) -> DataFrame:
+    """Add ``_json``, and ``_body`` under its declared schema unless it is not one JSON object."""
     # Spark's JSON readers stop after the first value and overlook what follows. Reading the body
     # as an array element, ahead of a closing element of ours, exposes any trailing text.
+    body = F.col("response_body")
     seal = F.xxhash64(body)
-    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    elements = ArrayType(schema_of(**columns_of(RESPONSE_BODY), seal=LONG))
-    parsed = F.try_variant_get(F.try_parse_json(sealed), "$", elements.simpleString())
+    wrapped = F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = compute_once(responses, _json=F.try_parse_json(wrapped))
+    is_sealed = _part("$[1]", LONG) == seal
+    return compute_once(parsed, _body=F.when(is_sealed, _part(_BODY, RESPONSE_BODY)))
 
-    def unsealed(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & (F.get(pair, 1)["seal"] == seal), F.get(pair, 0))
 
-    return F.transform(F.array(parsed), unsealed)[0]
+def _part(path: str, schema: DataType) -> Column:
+    """Part of the parsed JSON. What has the wrong shape is null, without harm to its neighbours."""
+    return F.try_variant_get("_json", path, schema.simpleString())
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
+def decode_responses(responses: DataFrame, *, amounts: bool = True) -> DataFrame:
     """Turn responses, in batch or as a stream, into snapshots with an ``outcome``.
 
     The outcome is the first of ``http_error``, ``bad_json``, ``no_payload`` and ``bad_time`` that
     applies, or ``ok``. Only ok rows fill ``updated_at``, ``sequence_no``, ``bids`` and ``asks``.
+    Without ``amounts`` the levels hold only their price, which is cheaper.
     """
-    succeeded = F.col("http_status").eqNullSafe(200)
-    parsed = compute_once(responses, _body=F.when(succeeded, _parse_body(F.col("response_body"))))
     payload = F.col("_body.payload")
-    timed = compute_once(parsed, updated_at=parse_instant(payload["updated_at"]))
+    succeeded = F.col("http_status").eqNullSafe(200)
+    time = F.when(succeeded, parse_instant(payload["updated_at"]))
     is_ok = F.col("updated_at").isNotNull()
     outcome = (
         F.when(~succeeded, "http_error")
@@ -50,11 +52,13 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .when(~is_ok, "bad_time")
         .otherwise(OK)
     )
-    return timed.withColumns(
+    side = BOOK_SIDE if amounts else PRICES_ONLY
+    decoded = compute_once(_parse_bodies(responses), updated_at=time).withColumns(
         {
             "outcome": outcome,
             "sequence_no": F.when(is_ok, parse_long(payload["sequence"])),
-            "bids": F.when(is_ok, payload["bids"]),
-            "asks": F.when(is_ok, payload["asks"]),
+            "bids": F.when(is_ok, _part(f"{_BODY}.payload.bids", side)),
+            "asks": F.when(is_ok, _part(f"{_BODY}.payload.asks", side)),
         }
-    ).drop("_body")
+    )
+    return decoded.drop("_json", "_body")

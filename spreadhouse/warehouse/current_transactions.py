@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadhouse.operators.frames import union_all, union_labelled
-from spreadhouse.schemas import DATE, INT, TEXT, columns_of, schema_of, source_schema
+from spreadhouse.schemas import DATE, TEXT, columns_of, schema_of, source_schema
 from spreadhouse.sinks.load_table import LoadTable
 from spreadhouse.sinks.merge_table import MergeTable
 from spreadhouse.storage import empty_frame
 
+_KEY = ["entity", "id"]
+_FILED = "filed_month"
 _TRANSACTION = schema_of(entity=TEXT, **columns_of(source_schema("withdrawals")))
-_CURRENT = schema_of(**columns_of(_TRANSACTION), first_batch_date=DATE, id_range=INT)
+_CURRENT = schema_of(**columns_of(_TRANSACTION), first_batch_date=DATE, **{_FILED: DATE})
 
 
-def _newest_versions(versions: DataFrame) -> DataFrame:
+def _newest_versions(versions: DataFrame, *fixed: str) -> DataFrame:
     """One row per transaction. The ranking is total, so the order of loads cannot matter."""
     rank = F.struct(
         "batch_date",
@@ -31,9 +33,9 @@ def _newest_versions(versions: DataFrame) -> DataFrame:
         "interface",
     )
     return (
-        versions.groupBy("id_range", "entity", "id")
+        versions.groupBy(*_KEY, *fixed)
         .agg(F.max(rank).alias("winner"), F.min("first_batch_date").alias("first_batch_date"))
-        .select("id_range", "entity", "id", "first_batch_date", "winner.*")
+        .select(*_KEY, *fixed, "first_batch_date", "winner.*")
     )
 
 
@@ -41,20 +43,17 @@ def _newest_versions(versions: DataFrame) -> DataFrame:
 class CurrentTransactions:
     """A table under ``root`` with one row per entity and id.
 
-    The latest batch wins, and within a batch any status beats ``pending``. Consecutive ids share a
-    partition, so a daily load rewrites only the few that hold recent transactions. Ranges wrap
-    around after ``partitions``. Both numbers are fixed for the life of the table.
+    The latest batch wins, and within a batch any status beats ``pending``. A transaction stays
+    filed under the month in which it first came, so a daily load rewrites only recent months.
     """
 
     spark: SparkSession
     root: str
-    ids_per_range: int = 100_000_000
-    partitions: int = 1_024
 
     @property
     def _table(self) -> MergeTable:
         path = f"{self.root}/transactions"
-        return MergeTable(self.spark, path, _CURRENT, key=("entity", "id"), partition="id_range")
+        return MergeTable(self.spark, path, _CURRENT, key=tuple(_KEY), partition=_FILED)
 
     @property
     def without_id(self) -> LoadTable:
@@ -68,15 +67,17 @@ class CurrentTransactions:
         has_id = F.col("id").isNotNull()
         self.without_id.append(delivered.where(~has_id), load_no)
 
-        id_range = F.pmod(F.floor(F.col("id") / self.ids_per_range), F.lit(self.partitions))
-        versions = delivered.where(has_id).withColumns(
-            {"id_range": id_range, "first_batch_date": F.col("batch_date")}
+        versions = delivered.where(has_id).withColumn("first_batch_date", F.col("batch_date"))
+        known = self._table.read().join(versions.select(*_KEY).distinct(), _KEY, "left_semi")
+        changes = (
+            _newest_versions(versions)
+            .join(known.select(*_KEY, _FILED), _KEY, "left")
+            .withColumn(_FILED, F.coalesce(_FILED, F.trunc("first_batch_date", "month")))
         )
         self._table.merge(
-            _newest_versions(versions),
-            lambda stored, changes: _newest_versions(stored.unionByName(changes)),
+            changes, lambda stored, new: _newest_versions(stored.unionByName(new), _FILED)
         )
 
     def read(self) -> DataFrame:
         """The current version of every transaction, with the date it was first delivered."""
-        return self._table.read().drop("id_range")
+        return self._table.read().drop(_FILED)

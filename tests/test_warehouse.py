@@ -198,8 +198,7 @@ def test_an_export_replaces_the_last_and_loses_nothing(spark, odd_dir, warehouse
 def test_current_transactions_do_not_depend_on_the_order_of_loads(spark, odd_dir, tmp_path):
     deposits = read_table(spark, odd_dir, "deposits")
     at_once, piecemeal = (
-        CurrentTransactions(spark, str(tmp_path / name), ids_per_range=40, partitions=3)
-        for name in ("at_once", "piecemeal")
+        CurrentTransactions(spark, str(tmp_path / name)) for name in ("at_once", "piecemeal")
     )
     at_once.merge({"deposits": deposits}, 1)
     is_recent = F.col("batch_date") >= DAY
