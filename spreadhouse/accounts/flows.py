@@ -10,7 +10,7 @@ from spreadhouse.functions.activity import filled, is_complete, is_qualifying
 from spreadhouse.functions.numbers import total
 from spreadhouse.functions.times import utc_date, utc_month
 from spreadhouse.operators.series import Series
-from spreadhouse.session import shuffle_partitions
+from spreadhouse.session import heavy_task_count
 
 
 def daily_currency_flows(transactions: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def transaction_cube(transactions: DataFrame) -> DataFrame:
         transactions.withColumn("event_month", utc_month("event_timestamp"))
         .groupBy("user_id", "entity", *bits)
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount"))
-        .repartition(shuffle_partitions(transactions.sparkSession), "user_id")
+        .repartition(heavy_task_count(transactions), "user_id")
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
         .withColumns({dimension: unless_left_out(dimension, dimension) for dimension in bits})
         .withColumn("amount", unless_left_out("currency", "amount"))

@@ -38,10 +38,10 @@ def is_login() -> Column:
     return has_login_name() & filled("user_id", "event_timestamp")
 
 
-def login_recency() -> Column:
+def login_recency(time: str = "event_timestamp", name: str = "event_name") -> Column:
     """A login as a struct that sorts by time; at one instant ``login`` beats ``login_api``."""
     return F.struct(
-        F.col("event_timestamp").alias("last_login_at"),
-        (F.col("event_name") == "login").alias("interactive"),
-        F.col("event_name").alias("login_name"),
+        F.col(time).alias("last_login_at"),
+        (F.col(name) == "login").alias("interactive"),
+        F.col(name).alias("login_name"),
     )

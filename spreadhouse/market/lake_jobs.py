@@ -100,14 +100,9 @@ def append_run(snapshots: DataFrame, lake_root: str, batch_size: int = BATCH_SIZ
         batches = with_lake_folders(priced_batches(snapshots, batch_size).where(is_quote()))
         quotes = materialize(batches.select(*SPREAD_ROW.names, *hour, "batch_no"))
         days = [row.lake_day for row in quotes.select("lake_day").distinct().collect()]
-        taken = (
-            lake.read()
-            .where(F.col("lake_day").isin(days))
-            .groupBy(*hour)
-            .agg(F.max("file_no").alias("last_file_no"))
-        )
+        taken = lake.filled_folders(days).groupBy(*hour).agg(F.max("file_no").alias("last_file_no"))
         place = F.row_number().over(Window.partitionBy(*hour).orderBy("batch_no"))
-        files = (
+        files = materialize(
             quotes.select(*hour, "batch_no")
             .distinct()
             .join(taken, hour, "left")

@@ -31,19 +31,13 @@ def _calm_quotes(quotes: DataFrame, threshold: float, horizon: timedelta) -> Dat
 
 
 def _features(threshold: float) -> dict[str, Column]:
+    """Kept to two: quotes are many but separate breaches are few, and more features overfit."""
+
     def level(spread: Column) -> Column:
-        """The spread as a share of the threshold, held between 1/100 and 4."""
-        return F.least(F.greatest(spread / threshold, F.lit(0.01)), F.lit(4.0))
+        return F.log(F.least(F.greatest(spread / threshold, F.lit(0.01)), F.lit(4.0)))
 
     now = F.col("spread")
-    highest = F.greatest("trailing.highest", now)
-    return {
-        "level": level(now),
-        "log_level": F.log(level(now)),
-        "recent_mean": F.log(level(F.coalesce("trailing.mean", now))),
-        "recent_high": F.log(level(highest)),
-        "recent_breach": highest > threshold,
-    }
+    return {"level": level(now), "rise": level(now) - level(F.coalesce("trailing.mean", now))}
 
 
 def breach_scores(
@@ -51,8 +45,9 @@ def breach_scores(
 ) -> DataFrame:
     """For each calm quote from ``scored_from`` on, the probability of a breach within ``horizon``.
 
-    Features look only backwards, and the model learns only from quotes whose whole horizon lies
-    before ``scored_from``. ``breached`` is what then happened, for evaluation only.
+    The model weighs how near the threshold the spread is and how far above its recent mean. It
+    learns only from quotes whose whole horizon lies before ``scored_from``. ``breached`` is what
+    then happened, for evaluation only.
     """
     calm = materialize(_calm_quotes(quotes, threshold, horizon))
     training = calm.where(shift(TIME, horizon) < midnight(scored_from))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spreadhouse.accounts.transactions import is_deposit
 from spreadhouse.functions.activity import filled, has_login_name
 from spreadhouse.functions.times import utc_date
+from spreadhouse.operators.frames import union_all
 from spreadhouse.operators.joins import lookup_join
 from spreadhouse.operators.series import Series
 from spreadhouse.storage import materialize
@@ -32,29 +33,25 @@ def _distinct_occurrences(rows: DataFrame, *columns: str) -> DataFrame:
 def _account_days(transactions: DataFrame, events: DataFrame) -> DataFrame:
     """Per account and active day: its counts, and its largest amounts for their currency."""
     failed_login = F.col("event_name") == "login_failed"
-    sign_ins = (
-        _distinct_occurrences(events.where(has_login_name() | failed_login), "event_name")
-        .groupBy(*_ACCOUNT_DAY)
-        .agg(
-            F.count_if(has_login_name()).alias("logins"),
-            F.count_if(failed_login).alias("failed_logins"),
-        )
-    )
+    sign_ins = _distinct_occurrences(events.where(has_login_name() | failed_login), "event_name")
+
     magnitude = F.log(F.col("amount").cast("double"))
     currencies = transactions.groupBy("currency").agg(F.avg(magnitude).alias("usual_magnitude"))
-    size = magnitude - F.col("usual_magnitude")
     attempts = _distinct_occurrences(transactions, "entity", "currency", "amount")
-    money = (
-        lookup_join(attempts, currencies, ["currency"], "left", likely_small=True)
+    money = lookup_join(attempts, currencies, ["currency"], "left", likely_small=True)
+    size = magnitude - F.col("usual_magnitude")
+    return (
+        union_all([sign_ins, money.select(*_ACCOUNT_DAY, "entity", size.alias("size"))])
         .groupBy(*_ACCOUNT_DAY)
         .agg(
+            F.count_if(has_login_name()).alias("logins"),
+            F.count_if(failed_login).alias("failed_logins"),
             F.count_if(is_deposit()).alias("deposits"),
             F.count_if(~is_deposit()).alias("withdrawals"),
-            F.max(F.when(is_deposit(), size)).alias("deposit_size"),
-            F.max(F.when(~is_deposit(), size)).alias("withdrawal_size"),
+            F.max(F.when(is_deposit(), F.col("size"))).alias("deposit_size"),
+            F.max(F.when(~is_deposit(), F.col("size"))).alias("withdrawal_size"),
         )
     )
-    return sign_ins.join(money, _ACCOUNT_DAY, "full").fillna(0, list(_COUNTS))
 
 
 def _excess(signal: Column, everyone: Row) -> Column:

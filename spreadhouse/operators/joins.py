@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from spreadhouse.storage import materialize
 
 _SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
+_PIECES_PER_TASK = 8
+_MIN_SAMPLED_PIECE = 5
 
 
 def lookup_join(
@@ -25,7 +28,7 @@ def lookup_join(
     """Join ``rows`` to a ``table`` that has few rows per key; ``how`` is inner or a left join.
 
     A table under the session's broadcast threshold is broadcast. Beyond it the join shuffles,
-    with the rows of each hot key spread over all tasks and its table rows copied to each of them.
+    with the rows of each hot key spread over several tasks and its table rows copied to each.
 
     Spark overestimates what is left of a large input after filtering or grouping. For such a
     table pass ``likely_small``, and it is written out and measured before ``rows`` is shuffled.
@@ -37,13 +40,15 @@ def lookup_join(
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    tasks = shuffle_partitions(rows.sparkSession)
-    hot_hashes = _hot_key_hashes(rows, keys, tasks)
-    if not hot_hashes:
+    hot_keys = _salts_by_key_hash(rows, keys)
+    if not hot_keys:
         return rows.join(table, keys, how)
 
+    key_hash = F.xxhash64(*keys)
+    hashes = F.lit(list(hot_keys)).cast("array<bigint>")
+    hot_salts = F.map_from_arrays(hashes, F.lit(list(hot_keys.values())))[key_hash]
+    salts = F.when(key_hash.isin(list(hot_keys)), hot_salts).otherwise(1)
     # The input partition is the salt: it parts even identical rows, and a retried task repeats it.
-    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), tasks).otherwise(1)
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
@@ -55,18 +60,14 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(str(estimated_bytes)) <= max(settings.autoBroadcastJoinThreshold(), 0)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str], at_most: int) -> list[int]:
-    """Hashes of the commonest keys in a sample; a wrong guess costs balance, never rows.
+def _salts_by_key_hash(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+    """The keys that need splitting, and into how many pieces, judged from a sample.
 
-    No more than ``at_most`` keys can each hold more than one part in ``at_most`` of the rows.
+    A piece is a fraction of one task's fair share, which bounds both the number of such keys and
+    the copies made for them. A wrong guess costs balance, never rows.
     """
-    commonest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_SAMPLE_FRACTION, seed=1)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") >= 10)
-        .orderBy(F.desc("count"))
-        .limit(at_most)
-    )
-    return [row.key_hash for row in commonest.collect()]
+    pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLE_FRACTION, seed=1)
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(pieces + 1))
+    piece_size = max(counts.pop(None, 0) / pieces, _MIN_SAMPLED_PIECE)
+    return {key: math.ceil(n / piece_size) for key, n in counts.items() if n > piece_size}

@@ -109,7 +109,7 @@ def stream_last_login(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's latest login and number of logins, kept up from the feed."""
     root = scratch_folder(spark, "stream")
     _run_on_sources(activity.start_last_logins, read_sources(spark, data_dir, "events"), root=root)
-    return activity.last_logins_table(spark, root).read().drop("bucket")
+    return activity.last_logins_table(spark, root).read().drop("load_no", "bucket")
 
 
 def stream_withdrawals_without_login(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark import SparkConf, SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -46,6 +46,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def heavy_task_count(rows: DataFrame) -> int:
+    """Tasks for a shuffle whose rows are small but costly, which Spark would merge into too few.
+
+    It is one per core, or one per input file if that is more, up to the session's shuffle width.
+    """
+    spark = rows.sparkSession
+    by_size = min(len(rows.inputFiles()), shuffle_partitions(spark))
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where all tasks share one JVM and one disk."""
     master = spark.sparkContext.master

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,21 +58,23 @@ class MergeTable:
 
         self.merge(changes, replace_keys)
 
-    def accumulate(self, increments: DataFrame, load_no: int) -> None:
+    def accumulate(self, increments: DataFrame, load_no: int, **combined: Column) -> None:
         """Add ``increments``, one row per key, to the stored figures.
 
-        The schema needs a ``load_no`` column. It records the last load that a row has taken in, so
-        that a repeated load is not added twice.
+        Figures are summed unless ``combined`` gives another aggregate for them. The schema needs a
+        ``load_no`` column. It records the last load that a row has taken in, so that a repeated
+        load is not added twice.
         """
         group = list(dict.fromkeys([*self.key, self.partition]))
-        figures = [name for name in self.schema.names if name not in (*group, "load_no")]
+        figures = {name: F.sum(name) for name in self.schema.names if name not in group}
+        figures |= {**combined, "load_no": F.max("load_no")}
 
         def add_once(stored: DataFrame, changes: DataFrame) -> DataFrame:
             up_to_date = stored.where(F.col("load_no") >= load_no)
             return (
                 stored.unionByName(changes.join(up_to_date, list(self.key), "left_anti"))
                 .groupBy(*group)
-                .agg(F.max("load_no").alias("load_no"), *(F.sum(n).alias(n) for n in figures))
+                .agg(*(figure.alias(name) for name, figure in figures.items()))
             )
 
         self.merge(increments.withColumn("load_no", F.lit(load_no)), add_once)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadhouse.operators.joins import lookup_join
-from spreadhouse.session import shuffle_partitions
+from spreadhouse.session import heavy_task_count
 from spreadhouse.sources.inherited_lake import DATASET, with_folders
 from spreadhouse.sources.raw_exports import EXPORT_NAMES
 from spreadhouse.storage import escape_glob, find, move
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 100_000
 
 
 def restore_lake(lines: DataFrame, markets_root: str) -> None:
@@ -27,7 +27,7 @@ def restore_lake(lines: DataFrame, markets_root: str) -> None:
     (
         with_folders(lines)
         .withColumn("folder", folder)
-        .repartitionByRange(shuffle_partitions(spark), "folder", "file_path", "line_no")
+        .repartitionByRange(heavy_task_count(lines), "folder", "file_path", "line_no")
         .sortWithinPartitions("folder", "file_path", "line_no")
         .select("folder", "line_text")
         .write.partitionBy("folder")

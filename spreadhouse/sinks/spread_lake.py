@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -12,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from spreadhouse.functions.times import utc_date, utc_hour, utc_minute
 from spreadhouse.schemas import SPREAD_ROW, TEXT, schema_of
-from spreadhouse.session import shuffle_partitions
+from spreadhouse.session import heavy_task_count
 from spreadhouse.sinks.csv_dataset import DIALECT
-from spreadhouse.storage import empty_frame, exists
+from spreadhouse.storage import empty_frame, escape_glob, exists, find
 
 # Ten minutes of one-second observations.
 ROWS_PER_FILE = 600
@@ -22,6 +23,7 @@ ROWS_PER_FILE = 600
 HOUR_FOLDERS = schema_of(lake_book=TEXT, lake_day=TEXT, lake_hour=TEXT)
 
 _TIME = "orderbook_timestamp"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _LAKE_DIALECT = {**DIALECT, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"}
 
 
@@ -78,11 +80,6 @@ class SpreadLake:
     def _schema(self) -> StructType:
         return StructType([*self.columns, *self.folders])
 
-    @property
-    def _tasks(self) -> int:
-        # The work lies in the number of files, so Spark must not merge tasks for having few bytes.
-        return shuffle_partitions(self.spark)
-
     def _filed(self, rows: DataFrame) -> DataFrame:
         return with_lake_folders(rows).select(*self._schema.names)
 
@@ -99,13 +96,24 @@ class SpreadLake:
         reader = self.spark.read.schema(self._schema).options(**_LAKE_DIALECT, columnPruning=True)
         return reader.csv(self.path).fillna({"book": ""})
 
+    def filled_folders(self, lake_days: Sequence[str]) -> DataFrame:
+        """The folders of every file of those days. No file is opened and no other day listed."""
+        pattern = f"{escape_glob(self.path)}/lake_book=*/lake_day={{{','.join(lake_days)}}}"
+        days = find(self.spark, pattern)
+        if not days:
+            return empty_frame(self.spark, self.folders)
+        listing = self.spark.read.format("binaryFile").option("basePath", self.path)
+        files = listing.schema(f"{_FILE_LISTING}, {self.folders.toDDL()}").load(days)
+        return files.select(*self.folders.names)
+
     def append(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Add files of at most ``rows_per_file`` rows. Several tasks share a crowded folder.
 
         ``rows`` are read twice, first to divide them evenly, so pass them materialized.
         """
         filed = self._filed(rows).withColumn("_origin", F.spark_partition_id())
-        divided = filed.repartitionByRange(self._tasks, *self.folders.names, _TIME, "_origin")
+        order = [*self.folders.names, _TIME, "_origin"]
+        divided = filed.repartitionByRange(heavy_task_count(rows), *order)
         writer = self._writer(divided.drop("_origin"))
         writer.mode("append").option("maxRecordsPerFile", rows_per_file).csv(self.path)
 
@@ -114,9 +122,9 @@ class SpreadLake:
 
         Only for folders that take a bounded number of rows.
         """
-        writer = self._writer(self._filed(rows).repartition(self._tasks, *self.folders.names))
-        mode = "overwrite" if replace else "append"
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").csv(self.path)
+        divided = self._filed(rows).repartition(heavy_task_count(rows), *self.folders.names)
+        writer = self._writer(divided).mode("overwrite" if replace else "append")
+        writer.option("partitionOverwriteMode", "dynamic").csv(self.path)
 
     def stream_writer(
         self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE

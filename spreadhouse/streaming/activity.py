@@ -127,9 +127,8 @@ def start_active_users(
 
 def last_logins_table(spark: SparkSession, root: str) -> MergeTable:
     """What :func:`start_last_logins` writes."""
-    schema = schema_of(
-        user_id=TEXT, last_login_at=INSTANT, login_name=TEXT, login_count=LONG, bucket=INT
-    )
+    figures = {"last_login_at": INSTANT, "login_name": TEXT, "login_count": LONG}
+    schema = schema_of(user_id=TEXT, **figures, load_no=INT, bucket=INT)
     return MergeTable(spark, f"{root}/last_logins", schema, key=("user_id",), partition="bucket")
 
 
@@ -138,15 +137,19 @@ def start_last_logins(
 ) -> StreamingQuery:
     """Keep every user's latest login and number of logins; a late login never moves it back.
 
-    State is one row per user, and logins are combined before the shuffle. ``buckets`` is fixed for
-    the life of the table.
+    The table itself is the state: a micro-batch is reduced to one row per user and folded into it.
+    ``buckets`` is fixed for the life of the table.
     """
     table = last_logins_table(events.sparkSession, root)
-    users = (
-        events.where(is_login())
-        .groupBy("user_id")
-        .agg(F.max(login_recency()).alias("latest"), F.count("*").alias("login_count"))
-        .select("*", "latest.*", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket"))
-    )
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket")
+    login = ("last_login_at", "login_name")
+    later_login = {name: F.max(login_recency(*login))[name] for name in login}
+
+    def fold_in(logins: DataFrame, batch_no: int) -> None:
+        users = logins.groupBy("user_id").agg(
+            F.max(login_recency()).alias("latest"), F.count("*").alias("login_count")
+        )
+        table.accumulate(users.select("*", "latest.*", bucket), batch_no, **later_login)
+
     checkpoint = f"{root}/checkpoint/last_logins"
-    return start_batches(users, lambda changed, _: table.upsert(changed), checkpoint, interval)
+    return start_batches(events.where(is_login()), fold_in, checkpoint, interval)

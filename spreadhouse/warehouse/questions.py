@@ -67,9 +67,16 @@ class Activity:
         both = {entity: self.between(entity, first, last) for entity in TRANSACTIONS}
         return union_labelled(both, "entity")
 
-    def of_listed_users(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows of listed users. Apply it late, once the rows are filtered and reduced."""
-        return rows if self.is_loaded else lookup_join(rows, self.users, ["user_id"], "left_semi")
+    def of_listed_users(self, rows: DataFrame, *, reduced: bool = False) -> DataFrame:
+        """Keep the rows of listed users. Apply it late, once the rows are filtered.
+
+        Rows already ``reduced`` to one per user, or per user and day, have no hot key to look for.
+        """
+        if self.is_loaded:
+            return rows
+        if reduced:
+            return rows.join(self.users, "user_id", "left_semi")
+        return lookup_join(rows, self.users, ["user_id"], "left_semi")
 
 
 def _answer(rows: DataFrame, figure: Column, **choices: object) -> DataFrame:
@@ -100,8 +107,9 @@ def qualifying_transactions(activity: Activity, day: date) -> DataFrame:
 def active_users(activity: Activity, day: date | None = None) -> DataFrame:
     """How many users completed a deposit or a withdrawal of a positive amount."""
     qualifying = activity.transactions(day, day).where(is_qualifying())
-    user_days = activity.of_listed_users(qualifying.select("user_id", "event_date").distinct())
-    return _answer(user_days, F.count("*").alias("active_users"), event_date=day)
+    user_days = qualifying.select("user_id", "event_date").distinct()
+    listed = activity.of_listed_users(user_days, reduced=True)
+    return _answer(listed, F.count("*").alias("active_users"), event_date=day)
 
 
 def active_user_pairs(activity: Activity, day: date) -> DataFrame:
@@ -120,7 +128,7 @@ def active_user_pairs(activity: Activity, day: date) -> DataFrame:
         .agg((all_pairs - other_pairs).alias("pairs"))
         .where(F.col("pairs") > 0)
     )
-    return activity.of_listed_users(per_user).agg(
+    return activity.of_listed_users(per_user, reduced=True).agg(
         F.lit(day).alias("event_date"), F.coalesce(F.sum("pairs"), F.lit(0)).alias("pairs")
     )
 
@@ -142,7 +150,8 @@ def frequent_depositors(activity: Activity, day: date, min_deposits: int = 5) ->
         .agg(F.count("*").alias("historical_deposits"))
         .where(F.col("historical_deposits") >= min_deposits)
     )
-    return activity.of_listed_users(frequent).orderBy("historical_deposits", "user_id")
+    listed = activity.of_listed_users(frequent, reduced=True)
+    return listed.orderBy("historical_deposits", "user_id")
 
 
 def _logins_per_user(
@@ -150,7 +159,8 @@ def _logins_per_user(
 ) -> DataFrame:
     if user_id is not None:
         events = events.where(F.col("user_id") == user_id)
-    return activity.of_listed_users(events.where(has_login_name()).groupBy("user_id").agg(figure))
+    per_user = events.where(has_login_name()).groupBy("user_id").agg(figure)
+    return activity.of_listed_users(per_user, reduced=True)
 
 
 def last_login(activity: Activity, user_id: str | None = None) -> DataFrame:
