@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from spreadhouse.functions.activity import filled, is_qualifying
+from spreadhouse.functions.activity import is_qualifying
+from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.times import utc_date
 from spreadhouse.operators.series import Series
 from spreadhouse.schemas import DATE, INT, schema_of

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadhouse.accounts.profiles import listings
-from spreadhouse.functions.activity import filled, has_login_name, is_login, is_qualifying
+from spreadhouse.functions.activity import has_login_name, is_login, is_qualifying
+from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.times import (
     HOUR,
     MINUTE,

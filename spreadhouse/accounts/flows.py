@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadhouse.accounts.transactions import is_deposit, signed_amount
-from spreadhouse.functions.activity import filled, is_complete, is_qualifying
+from spreadhouse.functions.activity import is_complete, is_qualifying
+from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.numbers import total
 from spreadhouse.functions.times import utc_date, utc_month
 from spreadhouse.operators.series import Series

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadhouse.accounts.transactions import is_deposit
-from spreadhouse.functions.activity import filled, has_login_name, is_complete, is_login
+from spreadhouse.functions.activity import has_login_name, is_complete, is_login
+from spreadhouse.functions.nulls import filled
 
 
 def listings(users: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from spreadhouse.market.batches import BATCH_SIZE
 from spreadhouse.plans.catalog import PLANS
 from spreadhouse.schemas import BOOK_RESPONSE, BOOK_SNAPSHOT
 from spreadhouse.session import get_session
+from spreadhouse.sinks.load_table import LoadOrderError
 from spreadhouse.sinks.spread_lake import ROWS_PER_FILE
 from spreadhouse.sources import inherited_lake
 from spreadhouse.sources.tables import read_sources
@@ -112,7 +113,8 @@ def compact_lake(spark: SparkSession, args: Namespace) -> None:
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Extract one day's raw CSV exports, stage them and load the warehouse."""
     zone, warehouse = StageZone(spark, args.stage_zone), Warehouse(spark, args.warehouse)
-    run_daily_job(args.raw_root, zone, warehouse, args.batch_date, policy=_policy(args))
+    raw_root = _existing(spark, args.raw_root)
+    run_daily_job(raw_root, zone, warehouse, args.batch_date, policy=_policy(args))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -235,7 +237,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     try:
         result = args.run(get_session(args.master), args)
-    except (InvalidBatchError, FileNotFoundError) as error:
+    except (InvalidBatchError, LoadOrderError, FileNotFoundError) as error:
         raise SystemExit(f"spreadhouse: {error}") from error
     if result is not None and args.output:
         result.write.parquet(args.output)

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spreadhouse.functions.nulls import filled
+
 # The source system's names for a settled transaction and for a successful sign-in.
 COMPLETE = "complete"
 LOGIN_EVENTS = ("login", "login_api")
 
 
-def filled(*columns: str) -> Column:
-    """None of the columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
-
-
 def is_complete() -> Column:
     """The transaction settled, whatever its amount."""
     return F.col("tx_status") == COMPLETE

@@ -21,6 +21,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def as_interval(span: timedelta) -> str:
+    """``span`` as the text that Spark takes for windows, watermarks and triggers."""
+    return f"{micros(span)} microseconds"
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """The microseconds from one instant to another."""
     return F.unix_micros(later) - F.unix_micros(earlier)

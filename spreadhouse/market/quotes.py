@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadhouse.functions.activity import filled
+from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.prices import best_ask, best_bid, spread_percent
 from spreadhouse.operators.frames import compute_once
 from spreadhouse.sources.responses import OK, decode_responses

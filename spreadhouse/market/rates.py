@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadhouse.functions.activity import filled, is_complete
+from spreadhouse.functions.activity import is_complete
+from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.times import SECOND, micros, micros_between, utc_date
 from spreadhouse.market.quotes import TIME, TIME_ORDER
 from spreadhouse.operators.frames import union_all

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadhouse.functions.activity import filled, is_complete
+from spreadhouse.functions.activity import is_complete
+from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.times import DAY, midnight, utc_date
 
 

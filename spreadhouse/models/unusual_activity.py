@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from spreadhouse.accounts.transactions import is_deposit
-from spreadhouse.functions.activity import filled, has_login_name
+from spreadhouse.functions.activity import has_login_name
+from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.times import utc_date
 from spreadhouse.operators.frames import union_all
 from spreadhouse.operators.joins import lookup_join

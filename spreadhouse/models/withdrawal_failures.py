@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadhouse.functions.activity import COMPLETE, filled
+from spreadhouse.functions.activity import COMPLETE
+from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.times import midnight
 from spreadhouse.models.classifier import LogisticModel, base_rate, log_odds_lift
 from spreadhouse.operators.joins import lookup_join

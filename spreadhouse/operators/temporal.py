@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spreadhouse.functions.activity import filled
+from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.numbers import negate
 from spreadhouse.functions.times import floor_to, shift
 from spreadhouse.operators.frames import union_all

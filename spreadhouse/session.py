@@ -15,13 +15,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Unlike the legacy 96-bit form, these timestamps carry statistics that let scans skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keeps per-user streaming state on disk instead of on the heap.
+    # Keeps streaming state on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs the same few hundred generated classes each time; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

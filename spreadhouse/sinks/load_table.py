@@ -17,6 +17,10 @@ from spreadhouse.storage import empty_frame, escape_glob, exists, find, material
 _COMMITTED = "_COMMITTED"
 
 
+class LoadOrderError(ValueError):
+    """A load came after one with a higher number."""
+
+
 def event_days(rows: DataFrame) -> list[date]:
     """The distinct values of ``event_date``, a list that the calendar keeps short."""
     return [row.event_date for row in rows.select("event_date").distinct().collect()]
@@ -72,13 +76,20 @@ class LoadTable:
         """The rows of the last load before ``load_no``, for tables that store a state per load."""
         return self.read(loads=[number for number in self.loads() if number < load_no][-1:])
 
-    def append(self, rows: DataFrame, load_no: int) -> None:
-        """Store ``rows`` as that load, unless it has finished before."""
+    def awaits(self, load_no: int) -> bool:
+        """Whether that load has still to be written. Raises if a later one has overtaken it."""
         finished = self.loads()
         if load_no in finished:
+            return False
+        newest = max(finished, default=0)
+        if load_no < newest:
+            raise LoadOrderError(f"load {load_no} is out of order: {self.path} is at {newest}")
+        return True
+
+    def append(self, rows: DataFrame, load_no: int) -> None:
+        """Store ``rows`` as that load, unless it has finished before."""
+        if not self.awaits(load_no):
             return
-        if load_no < max(finished, default=0):
-            raise ValueError(f"load {load_no} is out of order: {self.path} holds {finished[-1:]}")
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         if self._is_dated:
             writer = (

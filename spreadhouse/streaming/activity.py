@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spreadhouse.accounts.transactions import combine, is_deposit
-from spreadhouse.functions.activity import (
-    filled,
-    is_complete,
-    is_login,
-    is_qualifying,
-    login_recency,
-)
+from spreadhouse.functions.activity import is_complete, is_login, is_qualifying, login_recency
+from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.numbers import total
 from spreadhouse.functions.times import MINUTE, utc_date
 from spreadhouse.schemas import DATE, INSTANT, INT, LONG, TEXT, TOTAL, record_schema, schema_of

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spreadhouse.functions.prices import spread_percent
-from spreadhouse.functions.times import MINUTE, SECOND, floor_to, micros, utc_date
+from spreadhouse.functions.times import MINUTE, SECOND, as_interval, floor_to, utc_date
 from spreadhouse.market.alerts import STANDARD_THRESHOLDS, threshold_array
 from spreadhouse.market.batches import BATCH_SIZE, batch_of
 from spreadhouse.market.quotes import ARRIVAL_ORDER, TIME, to_quotes
@@ -24,6 +24,7 @@ from spreadhouse.operators.series import Series
 from spreadhouse.schemas import BOOLEAN, DATE, DOUBLE, INSTANT, LONG, TEXT, schema_of
 from spreadhouse.sinks.load_table import LoadTable
 from spreadhouse.sinks.merge_table import MergeTable
+from spreadhouse.storage import materialize
 from spreadhouse.streaming.feeds import start_batches
 
 
@@ -132,9 +133,16 @@ def second_quotes_table(spark: SparkSession, root: str) -> LoadTable:
 
 
 def start_one_quote_per_second(
-    snapshots: DataFrame, root: str, interval: timedelta | None = MINUTE
+    snapshots: DataFrame,
+    root: str,
+    max_lateness: timedelta | None = None,
+    interval: timedelta | None = MINUTE,
 ) -> StreamingQuery:
-    """Keep the first quote to arrive for each book and second, however late it is."""
+    """Keep the first quote to arrive for each book and second, however late it is.
+
+    With ``max_lateness``, recent seconds are remembered in streaming state instead of being looked
+    up. Quotes later than that are then dropped, and of those that arrive together any one is kept.
+    """
     table = second_quotes_table(snapshots.sparkSession, root)
     key = ["book", "second_start", "event_date"]
 
@@ -142,13 +150,22 @@ def start_one_quote_per_second(
         firsts = batch.groupBy(*key).agg(F.min("quote").alias("quote")).select(*key, "quote.*")
         table.append(table.unseen(firsts, key), batch_no)
 
+    def keep_all(batch: DataFrame, batch_no: int) -> None:
+        # Spark updates its state only if the batch is computed, even one that is already stored.
+        table.append(materialize(batch), batch_no)
+
     quotes = to_quotes(snapshots).select(
         "book",
         floor_to(TIME, SECOND).alias("second_start"),
         utc_date(TIME).alias("event_date"),
         F.struct(*ARRIVAL_ORDER, "bid", "ask", "spread").alias("quote"),
     )
-    return start_batches(quotes, keep_new_seconds, f"{root}/checkpoint/second_quotes", interval)
+    checkpoint = f"{root}/checkpoint/second_quotes"
+    if max_lateness is None:
+        return start_batches(quotes, keep_new_seconds, checkpoint, interval)
+    recent = quotes.withWatermark("second_start", as_interval(max_lateness))
+    kept = recent.dropDuplicates(key).select(*key, "quote.*")
+    return start_batches(kept, keep_all, checkpoint, interval)
 
 
 def window_spreads_table(spark: SparkSession, root: str) -> MergeTable:
@@ -181,9 +198,9 @@ def start_window_spreads(
     table = window_spreads_table(snapshots.sparkSession, root)
     quotes = to_quotes(snapshots)
     if max_lateness is not None:
-        quotes = quotes.withWatermark(TIME, f"{micros(max_lateness)} microseconds")
+        quotes = quotes.withWatermark(TIME, as_interval(max_lateness))
     windows = (
-        quotes.groupBy("book", F.window(TIME, f"{micros(period)} microseconds"))
+        quotes.groupBy("book", F.window(TIME, as_interval(period)))
         .agg(
             F.count("*").alias("quotes"),
             F.max("bid").alias("pooled_bid"),

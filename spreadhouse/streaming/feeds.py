@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from spreadhouse.functions.times import micros
+from spreadhouse.functions.times import as_interval
 from spreadhouse.storage import scratch_scope
 
 # As an interval: process what has arrived so far, then stop.
@@ -28,7 +28,7 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: timedelta | None)
     if interval is UNTIL_CAUGHT_UP:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{micros(interval)} microseconds")
+        writer = writer.trigger(processingTime=as_interval(interval))
     return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spreadhouse.functions.activity import filled, is_login
+from spreadhouse.functions.activity import is_login
+from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.times import HOUR, MINUTE, floor_to, shift, utc_date
 from spreadhouse.operators.frames import union_labelled
 from spreadhouse.operators.joins import lookup_join

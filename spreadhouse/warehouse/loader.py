@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadhouse.concurrency import for_each
@@ -112,53 +112,50 @@ def load_staged(
     if policy.release_waiting and USERS.table in staged:
         # New users can release facts of a kind that this batch does not bring.
         staged = {fact.table: empty_stage_table(spark, fact.table) for fact in FACTS} | dict(staged)
+    due_facts = [f for f in FACTS if f.table in staged and warehouse.table(f).awaits(load_no)]
+    due_dimensions = [
+        d for d in DIMENSIONS if d.table in staged and not warehouse.table(d).has(load_no)
+    ]
 
-    def is_due(spec: Dimension | Fact) -> bool:
-        return spec.table in staged and not warehouse.table(spec).has(load_no)
+    def find_members(dimension: Dimension) -> DataFrame | None:
+        return _new_members(warehouse, dimension, staged[dimension.table], load_no)
+
+    def store(tables: Mapping[LoadTable, DataFrame]) -> None:
+        stamped = {table: rows.withColumn("create_at", stamp) for table, rows in tables.items()}
+        for_each(spark, stamped, lambda table: table.append(stamped[table], load_no))
 
     with scratch_scope(spark):
-        new_members = for_each(
-            spark,
-            filter(is_due, DIMENSIONS),
-            lambda dimension: _new_members(warehouse, dimension, staged[dimension.table], load_no),
-        )
-        preparation = _FactPreparation(warehouse, new_members, load_no, policy)
-        facts = for_each(
-            spark, filter(is_due, FACTS), lambda fact: preparation.run(fact, staged[fact.table])
-        )
+        found = for_each(spark, due_dimensions, find_members)
+        members = {dimension: rows for dimension, rows in found.items() if rows is not None}
+        preparation = _FactPreparation(warehouse, members, load_no, policy)
+        facts = for_each(spark, due_facts, lambda fact: preparation.run(fact, staged[fact.table]))
+
+        valid = {
+            warehouse.table(fact): constraints.conform(fact.entity, rows.where("is_valid"))
+            for fact, rows in facts.items()
+        }
         invalid = {fact.entity: rows.where(~F.col("is_valid")) for fact, rows in facts.items()}
         if USERS.table in staged:
             invalid["users"] = constraints.invalid_users(staged[USERS.table])
 
-        def quarantine(entity: str) -> None:
-            rows = invalid[entity].withColumn("create_at", stamp)
-            warehouse.quarantine(entity).append(rows, load_no)
-
-        def store_members(dimension: Dimension) -> None:
-            if not new_members[dimension].isEmpty():
-                rows = new_members[dimension].withColumn("create_at", stamp)
-                warehouse.table(dimension).append(rows, load_no)
-
-        def store_facts(fact: Fact) -> None:
-            rows = constraints.conform(fact.entity, facts[fact].where("is_valid"))
-            warehouse.table(fact).append(rows.withColumn("create_at", stamp), load_no)
-
+        ahead_of_facts = {warehouse.table(dimension): rows for dimension, rows in members.items()}
         if policy.quarantine:
-            for_each(spark, invalid, quarantine)
+            ahead_of_facts |= {warehouse.quarantine(name): rows for name, rows in invalid.items()}
         elif invalid:
             _refuse_invalid(invalid)
-        for_each(spark, new_members, store_members)
-        for_each(spark, facts, store_facts)
+        store(ahead_of_facts)
+        store(valid)
 
 
 def _new_members(
     warehouse: Warehouse, dimension: Dimension, candidates: DataFrame, load_no: int
-) -> DataFrame:
+) -> DataFrame | None:
+    """The candidates that the dimension lacks, with the next keys; ``None`` if there are none."""
     table = warehouse.table(dimension)
     eligible = constraints.eligible_members(dimension, candidates)
     unseen = eligible.join(table.read(), dimension.name, "left_anti")
     keyed = assign_keys(unseen, dimension.key, after=table.last_key(dimension.key))
-    return keyed.withColumn("load_no", F.lit(load_no))
+    return None if keyed.isEmpty() else keyed.withColumn("load_no", F.lit(load_no))
 
 
 def _refuse_invalid(invalid: Mapping[str, DataFrame]) -> None:
@@ -170,6 +167,12 @@ def _refuse_invalid(invalid: Mapping[str, DataFrame]) -> None:
         raise InvalidBatchError({(entity, reason): rows for entity, reason, rows in counts})
 
 
+def _required_key(dimension: Dimension) -> Column:
+    """A valid fact's key. It can only be missing if one load number was given to two batches."""
+    problem = f"{dimension.table} lacks a value of this load; was its number used before?"
+    return F.coalesce(dimension.foreign_key, F.when(F.col("is_valid"), F.raise_error(problem)))
+
+
 @dataclass(frozen=True)
 class _FactPreparation:
     """Checks and keys facts against the dimensions as they will be after the load."""
@@ -190,6 +193,7 @@ class _FactPreparation:
             rows = lookup_join(rows, members, [dimension.column], "left")
         reasons = constraints.reasons(fact.entity, F.col(USERS.foreign_key).isNotNull())
         rows = rows.withColumn("reasons", reasons).withColumn("is_valid", F.col("reasons") == "")
+        rows = rows.withColumns({d.foreign_key: _required_key(d) for d in fact.dimensions})
 
         table = self.warehouse.table(fact)
         if self.policy.repeats is Repeats.SKIP_EQUAL_ROWS:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,9 @@ CLUSTER_LIKE = {
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 
+# The sample tables, tables of awkward rows and tables without rows, each with its settings.
+DATA_SETS = {"sample": {}, "odd": CLUSTER_LIKE, "empty": {}}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -66,9 +70,22 @@ def empty_dir(tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request):
-    """The sample tables; awkward rows under large-input plans; and tables without rows."""
-    if request.param == "odd":
-        request.getfixturevalue("cluster_like")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(params=DATA_SETS)
+def data_dir(request, spark):
+    with settings(spark, DATA_SETS[request.param]):
+        yield request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module", params=DATA_SETS)
+def plan_runs(request, spark):
+    """The data folder, and a future result for each ``plan`` that the module's tests ask for.
+
+    On small tables a plan mostly waits for job start-up, so several are run at a time.
+    """
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = (test.callspec.params for test in tests)
+    plans = [case["plan"] for case in cases if case["plan_runs"] == request.param]
+    with settings(spark, DATA_SETS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield folder, {plan: pool.submit(plan, spark, folder) for plan in plans}
+        pool.shutdown(cancel_futures=True)

@@ -1,82 +1,55 @@
 """The load queries hold the rows that SQL says, under keys that obey the rules for keys."""
 
+from importlib import import_module
+from typing import NamedTuple
+
 import pytest
 
-from spreadhouse.plans import loads, loads_sql, streams, streams_sql
+from spreadhouse.plans import loads, streams
 from tests.support import assert_matches_sql
 
 
-def checked(frame, statement, data_dir, *keys):
-    assert_matches_sql(frame, statement, data_dir, besides=keys)
-    return frame.drop("event_timestamp", "amount").toPandas()
-
-
-def assert_gapless(keys):
-    assert sorted(keys) == list(range(1, len(keys) + 1))
-
-
-def assert_grows_with_loads(rows, key):
-    assert_gapless(rows[key])
-    assert rows.sort_values(key).load_no.is_monotonic_increasing
-
-
-def assert_one_key_per_value(rows, keys):
-    for value, key in keys.items():
-        pairs = rows[[value, key]].drop_duplicates()
-        assert pairs[value].is_unique and pairs[key].is_unique and (pairs[key] > 0).all()
-
-
-def test_full_load(spark, data_dir):
-    loaded = loads.warehouse_load(spark, data_dir)
-    rows = checked(loaded, loads_sql.WAREHOUSE_LOAD_WITHOUT_KEYS, data_dir, "sk")
-    for table, stored in rows.groupby("table_name"):
-        assert_gapless(stored.sk)
-        assert spark.sql(f"SELECT count(*) FROM {table}").first()[0] == len(stored)
-
-
-def test_incremental_load(spark, data_dir):
-    loaded = loads.incremental_load(spark, data_dir)
-    rows = checked(loaded, loads_sql.INCREMENTAL_LOAD_WITHOUT_KEYS, data_dir, "sk")
-    for _, facts in rows.groupby("entity"):
-        assert_grows_with_loads(facts, "sk")
-
+class Keys(NamedTuple):
+    """A result's own key, the column that names the table it counts in, and its foreign keys."""
 
-def test_lookup_dimensions(spark, data_dir):
-    loaded = loads.dim_lookups_load(spark, data_dir)
-    rows = checked(loaded, loads_sql.DIM_LOOKUPS_LOAD_WITHOUT_KEYS, data_dir, "sk")
-    for _, members in rows.groupby("table_name"):
-        assert_grows_with_loads(members, "sk")
+    own: str
+    table: str | None = None
+    foreign: tuple[tuple[str, str], ...] = ()
 
 
-def test_user_dimension(spark, data_dir):
-    loaded = loads.dim_users_load(spark, data_dir)
-    rows = checked(loaded, loads_sql.DIM_USERS_LOAD_WITHOUT_KEYS, data_dir, "user_sk")
-    assert_grows_with_loads(rows, "user_sk")
+MONEY_KEYS = (("user_id", "user_sk"), ("currency", "currency_sk"), ("tx_status", "status_sk"))
+EVENT_KEYS = (("user_id", "user_sk"), ("event_name", "event_dim_sk"))
 
-
-MONEY_KEYS = {"user_id": "user_sk", "currency": "currency_sk", "tx_status": "status_sk"}
-EVENT_KEYS = {"user_id": "user_sk", "event_name": "event_dim_sk"}
-FACT_PLANS = {
-    loads.fact_deposits_load: (loads_sql.FACT_DEPOSITS_LOAD_WITHOUT_KEYS, "deposit_sk", MONEY_KEYS),
-    loads.fact_withdrawals_load: (
-        loads_sql.FACT_WITHDRAWALS_LOAD_WITHOUT_KEYS,
-        "withdrawal_sk",
-        {**MONEY_KEYS, "interface": "interface_sk"},
-    ),
-    loads.fact_events_load: (loads_sql.FACT_EVENTS_LOAD_WITHOUT_KEYS, "event_sk", EVENT_KEYS),
-    streams.stream_warehouse_load: (
-        streams_sql.STREAM_WAREHOUSE_LOAD_WITHOUT_KEYS,
-        "event_sk",
-        EVENT_KEYS,
+KEYS = {
+    loads.warehouse_load: Keys("sk", "table_name"),
+    loads.incremental_load: Keys("sk", "entity"),
+    loads.dim_lookups_load: Keys("sk", "table_name"),
+    loads.dim_users_load: Keys("user_sk"),
+    loads.fact_deposits_load: Keys("deposit_sk", foreign=MONEY_KEYS),
+    loads.fact_withdrawals_load: Keys(
+        "withdrawal_sk", foreign=(*MONEY_KEYS, ("interface", "interface_sk"))
     ),
+    loads.fact_events_load: Keys("event_sk", foreign=EVENT_KEYS),
+    streams.stream_warehouse_load: Keys("event_sk", foreign=EVENT_KEYS),
 }
 
 
-@pytest.mark.parametrize("plan", FACT_PLANS)
-def test_fact_table(spark, data_dir, plan):
-    statement, own_key, foreign_keys = FACT_PLANS[plan]
-    rows = checked(plan(spark, data_dir), statement, data_dir, own_key, *foreign_keys.values())
-    assert_gapless(rows[own_key])
-    assert_one_key_per_value(rows, foreign_keys)
-    if "load_no" in rows:
-        assert_grows_with_loads(rows, own_key)
+@pytest.mark.parametrize("plan", KEYS)
+def test_rows_and_keys(spark, plan_runs, plan):
+    data_dir, runs = plan_runs
+    loaded, keys = runs[plan].result(), KEYS[plan]
+    statements = import_module(f"{plan.__module__}_sql")
+    statement = getattr(statements, f"{plan.__name__.upper()}_WITHOUT_KEYS")
+    all_keys = [keys.own, *dict(keys.foreign).values()]
+    assert_matches_sql(loaded, statement, data_dir, besides=all_keys)
+
+    rows = loaded.drop("event_timestamp", "amount").toPandas()
+    for name, table in rows.groupby(keys.table) if keys.table else [(None, rows)]:
+        assert sorted(table[keys.own]) == list(range(1, len(table) + 1))
+        if "load_no" in table:
+            assert table.sort_values(keys.own).load_no.is_monotonic_increasing
+        if plan is loads.warehouse_load:
+            assert spark.table(name).count() == len(table)
+    for value, key in keys.foreign:
+        pairs = rows[[value, key]].drop_duplicates()
+        assert pairs[value].is_unique and pairs[key].is_unique and (pairs[key] > 0).all()

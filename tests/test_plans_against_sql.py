@@ -8,12 +8,13 @@ from spreadhouse.plans.catalog import PLANS
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
-    name: statement
+    plan: statement
     for name, plan in PLANS.items()
     if (statement := getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None))
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.mark.parametrize("plan", STATEMENTS)
+def test_plan_matches_its_sql(plan_runs, plan):
+    data_dir, runs = plan_runs
+    assert_matches_sql(runs[plan].result(), STATEMENTS[plan], data_dir)

@@ -99,14 +99,12 @@ def test_late_quotes_are_dropped_only_on_request(spark, tmp_path, max_lateness,
     times = [at(f"2022-05-23T{clock}") for clock in ("10:00", "12:00", "12:01", "10:05")]
     side = [("1", "1")]
     rows = [(n, "usd_mxn", time, time, n, side, side) for n, time in enumerate(times)]
-    backfill(
-        books.start_window_spreads,
-        [spark.createDataFrame(rows, BOOK_SNAPSHOT)],
-        stretches("snapshot_id", [2, 3]),
-        root=str(tmp_path),
-        max_lateness=max_lateness,
-    )
-    windows = books.window_spreads_table(spark, str(tmp_path)).read()
+    snapshots, root = spark.createDataFrame(rows, BOOK_SNAPSHOT), str(tmp_path)
+    for start_job in (books.start_window_spreads, books.start_one_quote_per_second):
+        arrivals = stretches("snapshot_id", [2, 3])
+        backfill(start_job, [snapshots], arrivals, root=root, max_lateness=max_lateness)
+    assert books.second_quotes_table(spark, root).read().count() == counted + 2
+    windows = books.window_spreads_table(spark, root).read()
     assert dict(tuples(windows, "window_start", "quotes")) == {times[0]: counted, times[1]: 2}
 
 

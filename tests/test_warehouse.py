@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from spreadhouse.sinks.load_table import LoadTable
+from spreadhouse.sinks.load_table import LoadOrderError, LoadTable
 from spreadhouse.sinks.restore import restore_exports
 from spreadhouse.sources.database import SETTINGS_PREFIX, Database
 from spreadhouse.sources.raw_exports import read_export_lines, scan_records
@@ -94,6 +94,22 @@ def test_an_invalid_row_fails_the_load_before_anything_is_written(spark, warehou
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_a_load_that_was_overtaken_is_refused_before_anything_is_written(spark, warehouse):
+    load_batch(warehouse, as_sources(spark, FIRST), 1)
+    load_batch(warehouse, as_sources(spark, {"deposits": RECORDS["deposits"]}), 3)
+    with pytest.raises(LoadOrderError):
+        load_batch(warehouse, as_sources(spark, {"users": ["u6"], "deposits": []}), 2)
+    load_batch(warehouse, as_sources(spark, FIRST), 1)
+    assert (warehouse.read(USERS).count(), warehouse.read(DEPOSIT_FACT).count()) == (5, 20)
+
+
+def test_one_number_for_two_batches_cannot_leave_a_fact_without_its_key(spark, warehouse):
+    load_batch(warehouse, as_sources(spark, FIRST), 1)
+    with pytest.raises(Exception, match="dim_currencies lacks a value"):
+        load_batch(warehouse, as_sources(spark, {"withdrawals": RECORDS["withdrawals"]}), 1)
+    assert fact_counts(warehouse) == [10, 0, 0]
+
+
 def test_only_facts_that_merely_lacked_their_user_are_released_and_only_once(spark, warehouse):
     policy = LoadPolicy(quarantine=True, release_waiting=True)
     load_batch(warehouse, as_sources(spark, FAULTY), 1, policy=policy)
@@ -186,6 +202,14 @@ def test_a_refused_batch_leaves_no_member_and_says_why(spark, warehouse):
     assert tuples(faults, "batch_date", "reasons") == [(next_day, "event_timestamp:null")]
 
 
+def test_the_tables_can_be_queried_by_name(spark, warehouse):
+    load_batch(warehouse, as_sources(spark, FIRST), 1)
+    warehouse.register_views()
+    counts = {table: spark.sql(f"SELECT count(*) FROM {table}").first()[0] for table in TABLES}
+    filled = {"dim_users": 5, "dim_currencies": 4, "dim_statuses": 2, "fact_deposits": 10}
+    assert counts == dict.fromkeys(TABLES, 0) | filled
+
+
 def test_an_export_replaces_the_last_and_loses_nothing(spark, odd_dir, warehouse, tmp_path):
     load_batch(warehouse, read_sources(spark, odd_dir), 1, policy=QUARANTINE)
     for _ in range(2):
