@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from spreadhouse.operators.frames import compute_once, union_all
-from spreadhouse.session import shuffle_partitions
 from spreadhouse.storage import materialize
 
 # Session setting: the fewest rows worth a slice of their own.
 MIN_SLICE_ROWS_SETTING = "spark.spreadhouse.minSliceRows"
-_MIN_SLICE_ROWS = 50_000
+_MIN_SLICE_ROWS = 25_000
 _TARGET_SLICE_ROWS = 4_000_000
-_MAX_SLICES = 50_000
+_MIN_SLICES, _MAX_SLICES = 16, 50_000
 _SAMPLES_PER_SLICE = 20
 
 _JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -52,7 +51,7 @@ class Series:
     sliced: DataFrame
     by: tuple[str, ...]
     order: tuple[str, ...]
-    is_split: bool
+    slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Series:
@@ -62,7 +61,8 @@ class Series:
         slices = _slice_count(stored, row_count)
         position = F.struct(*by, *order, _ROW)
         cuts = _cut_points(stored, position, row_count, slices) if slices > 1 else []
-        return cls(_with_slices(stored, by, position, cuts), tuple(by), (*order, _ROW), bool(cuts))
+        sliced = _with_slices(stored, by, position, cuts)
+        return cls(sliced, tuple(by), (*order, _ROW), len(cuts) + 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -91,8 +91,9 @@ class Series:
         inputs = {name: column for name, (_, column) in aggregates.items()}
         functions = {name: function for name, (function, _) in aggregates.items()}
         rows = self.sliced.withColumns({**inputs, _BROUGHT_FORWARD: F.lit(False)})
-        if self.is_split:
-            rows = union_all([rows, self._brought_forward(rows, functions, direction)])
+        if self.slices > 1:
+            opened = union_all([rows, self._brought_forward(rows, functions, direction)])
+            rows = opened.repartitionById(self.slices, _SLICE)
         so_far = (
             Window.partitionBy(_SLICE, _IS_CUT, *self.by)
             .orderBy(F.desc(_BROUGHT_FORWARD), *map(direction, self.order))
@@ -125,10 +126,11 @@ class Series:
 
 
 def _slice_count(rows: DataFrame, row_count: int) -> int:
-    """Several slices per shuffle task, and more if that would make them large."""
+    """Two slices per core, and more if that would make them large."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    wanted = max(4 * shuffle_partitions(spark), math.ceil(row_count / _TARGET_SLICE_ROWS))
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(2 * cores, math.ceil(row_count / _TARGET_SLICE_ROWS), _MIN_SLICES)
     return max(1, min(wanted, row_count // min_rows, _MAX_SLICES))
 
 

@@ -24,19 +24,22 @@ DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the dataset at ``path``. Decimals keep all their places and never get an exponent."""
+def write_csv(rows: DataFrame, root: str, name: str) -> None:
+    """Replace the dataset ``name`` in the folder ``root``, leaving all else in it alone.
+
+    Decimals keep all their places and never get an exponent.
+    """
     plain_decimals = {
         field.name: F.col(field.name).try_cast("string")
         for field in rows.schema
         if isinstance(field.dataType, DecimalType)
     }
-    writer = rows.withColumns(plain_decimals).write.mode("overwrite")
     # Unquoted, a lone null or blank field would be an empty line, which readers skip.
-    single_column = len(rows.columns) == 1
-    writer.options(**DIALECT, quoteAll=single_column, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    options = {**DIALECT, "quoteAll": len(rows.columns) == 1, "maxRecordsPerFile": _ROWS_PER_FILE}
+    writer = rows.withColumns(plain_decimals).write.options(**options)
+    writer.mode("overwrite").csv(f"{root}/{name}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
     """Read a dataset that :func:`write_csv` wrote. Empty fields are null; damage is an error."""
-    return spark.read.schema(schema).options(**DIALECT).csv(path)
+    return spark.read.schema(schema).options(**DIALECT).csv(f"{root}/{name}")

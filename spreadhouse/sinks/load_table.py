@@ -112,15 +112,19 @@ class LoadTable:
                 return highest
         return 0
 
-    def stored_among(self, keys: DataFrame) -> DataFrame:
+    def stored_among(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
         """Those of the distinct, materialized ``keys`` that a stored row has; null equals null.
 
-        Only the days of the keys are read if they include ``event_date``. While the keys are few
-        enough to broadcast, the table is scanned without being shuffled.
+        Only stored rows ``within`` a condition are searched, and only on the days of the keys if
+        those include ``event_date``. While the keys are few enough to broadcast, the table is
+        scanned without being shuffled.
         """
         loads = self.loads()
         days = event_days(keys) if loads and "event_date" in keys.columns else None
-        stored = self.read(loads=loads, days=days).select(*keys.columns).distinct()
+        searched = self.read(loads=loads, days=days)
+        if within is not None:
+            searched = searched.where(within)
+        stored = searched.select(*keys.columns).distinct()
         return stored.join(keys, _same(stored, keys, keys.columns), "left_semi")
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:

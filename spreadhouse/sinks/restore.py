@@ -11,7 +11,7 @@ from spreadhouse.operators.joins import lookup_join
 from spreadhouse.session import heavy_task_count
 from spreadhouse.sources.inherited_lake import DATASET, with_folders
 from spreadhouse.sources.raw_exports import EXPORT_NAMES
-from spreadhouse.storage import escape_glob, find, move
+from spreadhouse.storage import discard, escape_glob, find, move
 
 LINES_PER_PIECE = 100_000
 
@@ -37,6 +37,7 @@ def restore_lake(lines: DataFrame, markets_root: str) -> None:
     for path in find(spark, f"{escape_glob(written)}/folder=*/part-*.txt"):
         partition, name = path.removesuffix(".txt").split("/")[-2:]
         move(spark, path, f"{markets_root}/{unquote(partition.removeprefix('folder='))}/{name}.csv")
+    discard(spark, written)
 
 
 def restore_exports(

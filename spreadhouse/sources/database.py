@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from spreadhouse.session import runs_in_one_process
 
@@ -17,11 +16,15 @@ SETTINGS_PREFIX = "spark.spreadhouse.jdbc."
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL, further Spark JDBC options, and how many connections a job may open at once."""
+    """A JDBC URL, further Spark JDBC options, and how many connections a job may open at once.
+
+    ``quote`` is the character that the database puts around column names.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    quote: str = '"'
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
@@ -44,16 +47,18 @@ class Database:
         )
         return cls(f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true")
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
+    def _reader(self, spark: SparkSession, query: str) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": "10000", **self.options}
-        return spark.read.format("jdbc").options(**options)
+        return spark.read.format("jdbc").options(**options, dbtable=f"({query}) selected")
 
     def read(self, spark: SparkSession, query: str, *, split_on: str | None = None) -> DataFrame:
         """The result of a SQL query, read in parallel ranges of the integer column ``split_on``."""
-        reader = self._reader(spark).option("dbtable", f"({query}) selected")
+        reader = self._reader(spark, query)
         if split_on is None:
             return reader.load()
-        lowest, highest = reader.load().agg(F.min(split_on), F.max(split_on)).first()
+        column = f"{self.quote}{split_on}{self.quote}"
+        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM ({query}) bounded"
+        lowest, highest = self._reader(spark, bounds).load().first()
         return reader.options(
             partitionColumn=split_on,
             lowerBound=lowest or 0,

@@ -20,14 +20,14 @@ def export_warehouse(warehouse: Warehouse, export_root: str) -> None:
 
     def export_table(name: str) -> None:
         rows = warehouse.read(TABLES[name]).select(*_SCHEMAS[name].names)
-        write_csv(rows, f"{export_root}/{name}")
+        write_csv(rows, export_root, name)
 
     for_each(warehouse.spark, TABLES, export_table)
 
 
 def read_export(spark: SparkSession, export_root: str, table: str) -> DataFrame:
     """An exported table. Warehouse text is never null, so an empty field is empty text."""
-    return read_csv(spark, f"{export_root}/{table}", _SCHEMAS[table]).fillna("")
+    return read_csv(spark, export_root, table, _SCHEMAS[table]).fillna("")
 
 
 def control_totals(spark: SparkSession, export_root: str) -> DataFrame:

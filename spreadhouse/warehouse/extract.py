@@ -50,7 +50,7 @@ class StageZone:
 
             def write_entity(entity: str) -> None:
                 rows = records.where(is_ok & (F.col("entity") == entity))
-                write_csv(rows.select(*ENTITY_COLUMNS[entity]), f"{self.root}/{entity}")
+                write_csv(rows.select(*ENTITY_COLUMNS[entity]), self.root, entity)
 
             refused = records.where(~is_ok).select(*_REFUSED_RECORD.names).hint("rebalance")
             refused.write.mode("overwrite").parquet(f"{self.root}/refused_records")
@@ -58,12 +58,12 @@ class StageZone:
 
     def read(self, entity: str) -> DataFrame:
         """An entity's typed records."""
-        return read_csv(self.spark, f"{self.root}/{entity}", record_schema(entity))
+        return read_csv(self.spark, self.root, entity, record_schema(entity))
 
     def read_text(self, entity: str) -> DataFrame:
         """An entity's records as the text that is stored."""
         schema = schema_of(**dict.fromkeys(ENTITY_COLUMNS[entity], TEXT))
-        return read_csv(self.spark, f"{self.root}/{entity}", schema)
+        return read_csv(self.spark, self.root, entity, schema)
 
     def refused_records(self) -> DataFrame:
         """The raw lines that the last extract could not read, each with its ``outcome``."""

@@ -218,7 +218,10 @@ class _FactPreparation:
 
     def _without_stored_ids(self, fact: Fact, rows: DataFrame) -> DataFrame:
         ids = materialize(rows.select("id").distinct())
-        stored = self.warehouse.table(fact).stored_among(ids).withColumn("_stored", F.lit(True))
+        # Ids grow over time, so their range lets the scan skip most older files.
+        in_range = F.col("id").between(*ids.agg(F.min("id"), F.max("id")).first())
+        stored = self.warehouse.table(fact).stored_among(ids, in_range)
+        stored = stored.withColumn("_stored", F.lit(True))
         marked = lookup_join(rows, stored, ["id"], "left", likely_small=True)
         return marked.where(F.col("_stored").isNull() | ~F.col("is_valid")).drop("_stored")
 

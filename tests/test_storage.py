@@ -131,9 +131,9 @@ def test_csv_gives_back_what_was_written(spark, cluster_like, tmp_path):
     amounts = [Decimal(0), Decimal("-1e-18"), Decimal(f"{'9' * 18}.{'9' * 18}")] * 4
     time = at("2022-03-13T02:30:00.250001")
     rows = [(text, amount, time, text) for text, amount in zip(AWKWARD_TEXT, amounts)]
-    write_csv(spark.createDataFrame(rows, schema).coalesce(1), str(tmp_path))
-    assert bag(read_csv(spark, str(tmp_path), schema)) == Counter(rows)
-    assert next(tmp_path.glob("*.csv")).read_text().splitlines()[:2] == [
+    write_csv(spark.createDataFrame(rows, schema).coalesce(1), str(tmp_path), "rows")
+    assert bag(read_csv(spark, str(tmp_path), "rows", schema)) == Counter(rows)
+    assert next(tmp_path.glob("rows/*.csv")).read_text().splitlines()[:2] == [
         "text,amount,time,last",
         " a ,0.000000000000000000,2022-03-13 02:30:00.250001+0000, a ",
     ]
@@ -142,5 +142,5 @@ def test_csv_gives_back_what_was_written(spark, cluster_like, tmp_path):
 def test_csv_with_one_column_keeps_blank_and_null_rows(spark, tmp_path):
     schema = schema_of(text=TEXT)
     rows = [(text,) for text in [*AWKWARD_TEXT, "text"]]
-    write_csv(spark.createDataFrame(rows, schema), str(tmp_path))
-    assert bag(read_csv(spark, str(tmp_path), schema)) == Counter(rows)
+    write_csv(spark.createDataFrame(rows, schema), str(tmp_path), "rows")
+    assert bag(read_csv(spark, str(tmp_path), "rows", schema)) == Counter(rows)
