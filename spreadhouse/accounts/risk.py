@@ -66,10 +66,9 @@ def transfer_links(transactions: DataFrame, within: timedelta) -> DataFrame:
     order = [_TIME, "is_deposit", "user_id"]
     moves = transactions.withColumn("is_deposit", is_deposit()).select(*money, *order).distinct()
     deposit_time = F.when(F.col("is_deposit"), F.col(_TIME))
-    neighbours = (
-        Series.of(moves, money, order)
-        .before(sender=(F.max, F.when(~F.col("is_deposit"), F.struct(_TIME, "user_id"))))
-        .after(next_deposit_at=(F.min, deposit_time))
+    neighbours = Series.of(moves, money, order).around(
+        before={"sender": (F.max, F.when(~F.col("is_deposit"), F.struct(_TIME, "user_id")))},
+        after={"next_deposit_at": (F.min, deposit_time)},
     )
     delay = micros_between(f"sender.{_TIME}", F.coalesce(deposit_time, "next_deposit_at"))
     linked = neighbours.rows.where(delay <= micros(within))

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from spreadhouse.functions.times import MINUTE, micros, micros_between
 from spreadhouse.market.quotes import TIME, TIME_ORDER
-from spreadhouse.operators.joins import lookup_join
+from spreadhouse.operators.moments import trailing_moments
 from spreadhouse.operators.series import Series
-from spreadhouse.operators.temporal import trailing_moments
 from spreadhouse.storage import materialize
 
 # The spreads, in percent, above which the markets team wants to be told.
@@ -82,24 +81,17 @@ def spread_anomalies(
     The baseline is the quotes of the ``baseline`` period before the quote's own instant. It needs
     ``min_quotes`` of them, not all equal.
     """
-
-    def z_score(spread: str) -> Column:
-        return F.try_divide(F.col(spread) - F.col("trailing.mean"), "trailing.stddev")
-
     quotes = materialize(quotes.select("snapshot_id", "book", TIME, "spread"))
-    unusual_instants = trailing_moments(quotes, ["book"], TIME, "spread", baseline).where(
-        (F.col("trailing.count") >= min_quotes)
-        & (F.col("trailing.lowest") < F.col("trailing.highest"))
-        & (z_score("highest_now") > min_z_score)
-    )
+    z_score = F.try_divide(F.col("spread") - F.col("trailing.mean"), "trailing.stddev")
+    varies = F.col("trailing.lowest") < F.col("trailing.highest")
     return (
-        lookup_join(quotes, unusual_instants, ["book", TIME], likely_small=True)
+        trailing_moments(quotes, quotes, ["book"], TIME, "spread", baseline)
+        .where((F.col("trailing.count") >= min_quotes) & varies & (z_score > min_z_score))
         .select(
             *quotes.columns,
             F.col("trailing.count").alias("baseline_quotes"),
             F.col("trailing.mean").alias("baseline_mean"),
             F.col("trailing.stddev").alias("baseline_stddev"),
-            z_score("spread").alias("z_score"),
+            z_score.alias("z_score"),
         )
-        .where(F.col("z_score") > min_z_score)
     )

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from spreadhouse.functions.times import MINUTE, micros, micros_between, midnight, shift
 from spreadhouse.market.quotes import TIME
 from spreadhouse.models.classifier import LogisticModel
-from spreadhouse.operators.joins import lookup_join
+from spreadhouse.operators.moments import trailing_moments
 from spreadhouse.operators.series import Series
-from spreadhouse.operators.temporal import trailing_moments
 from spreadhouse.storage import materialize
 
 
@@ -26,8 +25,7 @@ def _calm_quotes(quotes: DataFrame, threshold: float, horizon: timedelta) -> Dat
     ahead = series.after(next_breach=(F.min, F.when(~F.col("is_calm"), F.col(TIME))))
     breached = F.coalesce(micros_between(TIME, "next_breach") <= micros(horizon), F.lit(False))
     calm = ahead.rows.where("is_calm").withColumn("breached", breached)
-    recent = trailing_moments(series.rows, ["book"], TIME, "spread", horizon)
-    return lookup_join(materialize(calm), recent, ["book", TIME])
+    return trailing_moments(calm, series.rows, ["book"], TIME, "spread", horizon)
 
 
 def _features(threshold: float) -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from spreadhouse.operators.joins import lookup_join
 from spreadhouse.storage import materialize
 
+_MAX_INLINE_FILES = 64
+
 
 def assign_keys(rows: DataFrame, key: str, *, after: int = 0, only: str | None = None) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... in a new column ``key``, in any order.
@@ -21,19 +23,22 @@ def assign_keys(rows: DataFrame, key: str, *, after: int = 0, only: str | None =
     of the files before it. That needs no shuffle, and a retried task arrives at the same keys.
     Only one count per file is collected.
     """
+    is_keyed = F.col(only) if only else F.lit(True)
     stored = materialize(rows, partition_by=[only] if only else []).select(
         "*",
-        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_place"),
     )
-    keyed = stored.where(only) if only else stored
-    sizes = dict(sorted(keyed.groupBy("_file").count().collect()))
-    first_keys = list(accumulate(sizes.values(), initial=after + 1))[:-1]
-    files = rows.sparkSession.createDataFrame(
-        pa.table(
-            {"_file": pa.array(sizes, pa.string()), "_first_key": pa.array(first_keys, pa.int64())}
-        )
-    )
-    return lookup_join(stored, files, ["_file"], "left").select(
-        (F.col("_first_key") + F.col("_place")).alias(key), *rows.columns
-    )
+    sizes = dict(sorted(stored.where(is_keyed).groupBy("_file").count().collect()))
+    first_keys = dict(zip(sizes, accumulate(sizes.values(), initial=after + 1)))
+    number = F.when(is_keyed, F.col("_first_key") + F.col("_place"))
+    return _with_first_keys(stored, first_keys).select(number.alias(key), *rows.columns)
+
+
+def _with_first_keys(stored: DataFrame, first_keys: dict[str, int]) -> DataFrame:
+    # A join would inflate the result's estimated size, and keep a small one from being broadcast.
+    if len(first_keys) <= _MAX_INLINE_FILES:
+        inline = F.create_map(*map(F.lit, chain(*first_keys.items()))).cast("map<string,bigint>")
+        return stored.withColumn("_first_key", inline[F.col("_file")])
+    files = pa.table({"_file": list(first_keys), "_first_key": list(first_keys.values())})
+    return lookup_join(stored, stored.sparkSession.createDataFrame(files), ["_file"], "left")

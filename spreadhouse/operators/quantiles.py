@@ -19,16 +19,16 @@ def exact_quantiles(
     ranked across many tasks, and only those at the wanted places are kept. Nulls are ignored.
     """
     values = rows.where(F.col(value).isNotNull()).groupBy(*by, value).count()
+    count, below = F.col("count"), F.col("below")
     ranked = (
         Series.of(values, by, [value])
-        .up_to(not_above=(F.sum, F.col("count")))
-        .after(above=(F.sum, F.col("count")))
-        .rows
+        .around(before={"below": (F.sum, count)}, after={"above": (F.sum, count)})
+        .rows.fillna(0, ["below", "above"])
     )
-    last_place = F.col("not_above") + F.coalesce("above", F.lit(0)) - 1
+    last_place = below + count + F.col("above") - 1
 
     def value_at(place: Column) -> Column:
-        occupies = place.between(F.col("not_above") - F.col("count"), F.col("not_above") - 1)
+        occupies = place.between(below, below + count - 1)
         return F.max(F.when(occupies, F.col(value)))
 
     def interpolated(quantile: float) -> Column:

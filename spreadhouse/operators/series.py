@@ -9,7 +9,7 @@ and runs the window inside each slice. As in a ledger, a slice that continues a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
@@ -39,6 +39,23 @@ _BROUGHT_FORWARD = "_brought_forward"
 Aggregate = tuple[Callable[[str], Column], Column]
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """One running aggregate: which way it runs, and whether it ends on the row (0) or before."""
+
+    name: str
+    function: Callable[[str], Column]
+    column: Column
+    direction: Callable[[str], Column]
+    frame_end: int
+
+
+def _scans(
+    aggregates: Mapping[str, Aggregate], direction: Callable[[str], Column], frame_end: int
+) -> list[_Scan]:
+    return [_Scan(name, *aggregate, direction, frame_end) for name, aggregate in aggregates.items()]
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by ``by`` and sorted by ``order``, ascending with nulls first.
@@ -71,58 +88,59 @@ class Series:
 
     def up_to(self, **aggregates: Aggregate) -> Series:
         """Add aggregates over the group's rows up to and including this one."""
-        return self._scan(aggregates, F.asc, frame_end=0)
+        return self._run(_scans(aggregates, F.asc, frame_end=0))
 
     def before(self, **aggregates: Aggregate) -> Series:
         """Add aggregates over the group's earlier rows; null on its first row."""
-        return self._scan(aggregates, F.asc, frame_end=-1)
+        return self.around(before=aggregates, after={})
 
     def after(self, **aggregates: Aggregate) -> Series:
         """Add aggregates over the group's later rows; null on its last row."""
-        return self._scan(aggregates, F.desc, frame_end=-1)
+        return self.around(before={}, after=aggregates)
+
+    def around(self, *, before: Mapping[str, Aggregate], after: Mapping[str, Aggregate]) -> Series:
+        """Add aggregates over both the earlier and the later rows, with a single shuffle."""
+        return self._run(_scans(before, F.asc, frame_end=-1) + _scans(after, F.desc, frame_end=-1))
 
     def numbered(self, name: str) -> Series:
         """Add the row's place in its group, from 1."""
         return self.up_to(**{name: (F.sum, F.lit(1).cast("bigint"))})
 
-    def _scan(
-        self, aggregates: dict[str, Aggregate], direction: Callable[[str], Column], frame_end: int
-    ) -> Series:
-        inputs = {name: column for name, (_, column) in aggregates.items()}
-        functions = {name: function for name, (function, _) in aggregates.items()}
+    def _run(self, scans: list[_Scan]) -> Series:
+        def within_slice(scan: _Scan) -> Column:
+            so_far = (
+                Window.partitionBy(_SLICE, _IS_CUT, *self.by)
+                .orderBy(F.desc(_BROUGHT_FORWARD), *map(scan.direction, self.order))
+                .rowsBetween(Window.unboundedPreceding, scan.frame_end)
+            )
+            return scan.function(scan.name).over(so_far)
+
+        inputs = {scan.name: scan.column for scan in scans}
         rows = self.sliced.withColumns({**inputs, _BROUGHT_FORWARD: F.lit(False)})
         if self.slices > 1:
-            opened = union_all([rows, self._brought_forward(rows, functions, direction)])
+            opened = union_all([rows, self._brought_forward(rows, scans)])
             rows = opened.repartitionById(self.slices, _SLICE)
-        so_far = (
-            Window.partitionBy(_SLICE, _IS_CUT, *self.by)
-            .orderBy(F.desc(_BROUGHT_FORWARD), *map(direction, self.order))
-            .rowsBetween(Window.unboundedPreceding, frame_end)
-        )
-        scanned = rows.withColumns(
-            {name: function(name).over(so_far) for name, function in functions.items()}
-        )
+        scanned = rows.withColumns({scan.name: within_slice(scan) for scan in scans})
         return replace(self, sliced=scanned.where(~F.col(_BROUGHT_FORWARD)).drop(_BROUGHT_FORWARD))
 
-    def _brought_forward(
-        self,
-        rows: DataFrame,
-        functions: dict[str, Callable[[str], Column]],
-        direction: Callable[[str], Column],
-    ) -> DataFrame:
+    def _brought_forward(self, rows: DataFrame, scans: list[_Scan]) -> DataFrame:
         """The opening rows of groups that were cut: at most two per slice."""
-        totals = (
+
+        def over_passed_slices(scan: _Scan) -> Column:
+            passed = (
+                Window.partitionBy(_IS_CUT, *self.by)
+                .orderBy(scan.direction(_SLICE))
+                .rowsBetween(Window.unboundedPreceding, -1)
+            )
+            return scan.function(scan.name).over(passed)
+
+        return (
             rows.where(_IS_CUT)
             .groupBy(_SLICE, _IS_CUT, *self.by)
-            .agg(*(function(name).alias(name) for name, function in functions.items()))
-        )
-        passed_slices = (
-            Window.partitionBy(_IS_CUT, *self.by)
-            .orderBy(direction(_SLICE))
-            .rowsBetween(Window.unboundedPreceding, -1)
+            .agg(*(scan.function(scan.name).alias(scan.name) for scan in scans))
+            .withColumns({scan.name: over_passed_slices(scan) for scan in scans})
+            .withColumn(_BROUGHT_FORWARD, F.lit(True))
         )
-        carried = {name: function(name).over(passed_slices) for name, function in functions.items()}
-        return totals.withColumns({**carried, _BROUGHT_FORWARD: F.lit(True)})
 
 
 def _slice_count(rows: DataFrame, row_count: int) -> int:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.numbers import negate
-from spreadhouse.functions.times import floor_to, shift
+from spreadhouse.functions.times import shift
 from spreadhouse.operators.frames import union_all
 from spreadhouse.operators.series import Series
 
@@ -70,82 +70,3 @@ def trailing_sums(
     timeline = union_all([_at(rows, F.col(time), _LOOKS), entries, expiries])
     summed = Series.of(timeline, by, [_AT, _ROLE]).up_to(**aggregates)
     return summed.rows.where(F.col(_ROLE) == _LOOKS).drop(_AT, _ROLE)
-
-
-def trailing_moments(
-    rows: DataFrame, by: Sequence[str], time: str, value: str, span: timedelta
-) -> DataFrame:
-    """Describe ``value`` over the ``span`` before each distinct instant of each group.
-
-    Returns ``by``, ``time``, ``highest_now`` (the instant's own highest value) and ``trailing``,
-    a struct of ``count``, ``mean``, sample ``stddev``, ``lowest`` and ``highest`` over the period
-    from ``span`` earlier, inclusive, to the instant, exclusive.
-
-    Time is cut into blocks of length ``span``, so a period is the end of one block plus the start
-    of the next. Both are running aggregates: the cost is linear however dense the data, and a task
-    sees at most the distinct instants of two blocks.
-    """
-    instants = rows.groupBy(*by, time).agg(
-        F.count(value).alias("n"),
-        F.avg(value).alias("mean"),
-        (F.var_pop(value) * F.count(value)).alias("m2"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
-    )
-    # Every instant is echoed one span later, which is when it is last inside a period.
-    is_echo = F.col("is_echo")
-    timeline = (
-        instants.withColumn("is_echo", F.explode(F.lit([False, True])))
-        .withColumn(_AT, F.when(is_echo, shift(time, span)).otherwise(F.col(time)))
-        .withColumn("block", floor_to(_AT, span))
-    )
-    block = Window.partitionBy(*by, "block")
-    earlier = block.orderBy(_AT, is_echo).rowsBetween(Window.unboundedPreceding, -1)
-    later = block.orderBy(F.desc(_AT), is_echo.desc()).rowsBetween(Window.unboundedPreceding, -1)
-    timeline = _with_moments(timeline, "head", ~is_echo, earlier)
-    timeline = _with_moments(timeline, "tail", is_echo, later)
-    return timeline.where(~is_echo).select(
-        *by,
-        time,
-        F.col("highest").alias("highest_now"),
-        _merged_moments(F.col("head"), F.col("tail")).alias("trailing"),
-    )
-
-
-def _with_moments(timeline: DataFrame, name: str, counts: Column, frame: WindowSpec) -> DataFrame:
-    """Add the moments of the instants in ``frame`` for which ``counts`` holds."""
-
-    def counted(column: Column | str) -> Column:
-        return F.when(counts, F.col(column) if isinstance(column, str) else column)
-
-    # Measuring from a value inside the frame keeps the variance precise when it is tiny.
-    origin = F.first(counted("mean"), ignorenulls=True).over(
-        frame.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    offset = F.col("mean") - F.col("origin")
-    n = F.sum(counted("n")).over(frame)
-    first = F.sum(counted(F.col("n") * offset)).over(frame)
-    second = F.sum(counted(F.col("m2") + F.col("n") * offset * offset)).over(frame)
-    moments = F.struct(
-        F.coalesce(n, F.lit(0)).alias("n"),
-        F.coalesce(F.col("origin") + first / n, F.lit(0.0)).alias("mean"),
-        F.greatest(second - first * first / n, F.lit(0.0)).alias("m2"),
-        F.min(counted("lowest")).over(frame).alias("lowest"),
-        F.max(counted("highest")).over(frame).alias("highest"),
-    )
-    return timeline.withColumn("origin", origin).withColumn(name, moments).drop("origin")
-
-
-def _merged_moments(a: Column, b: Column) -> Column:
-    """Combine the moments of two disjoint sets of values (Chan, Golub and LeVeque, 1979)."""
-    n = a["n"] + b["n"]
-    a_share, b_share = F.try_divide(a["n"], n), F.try_divide(b["n"], n)
-    gap = a["mean"] - b["mean"]
-    m2 = a["m2"] + b["m2"] + gap * gap * a["n"] * b_share
-    return F.struct(
-        n.alias("count"),
-        (a["mean"] * a_share + b["mean"] * b_share).alias("mean"),
-        F.sqrt(F.try_divide(m2, n - 1)).alias("stddev"),
-        F.least(a["lowest"], b["lowest"]).alias("lowest"),
-        F.greatest(a["highest"], b["highest"]).alias("highest"),
-    )

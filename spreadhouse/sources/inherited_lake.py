@@ -24,7 +24,9 @@ HEADER = "timestamp,book,bid,ask,spread"
 
 FOLDERS = ("lake_book", "lake_day", "lake_hour")
 
+# The last five levels of a lake file's path; a book cannot be called "." or "..".
 _LAKE_FILE = rf"\A(?!\.\.?/)[^/]++/{DATASET}/\d{{8}}/\d\d/[^/]+\.csv\z"
+# A time, a book that is not empty and three numbers, each of them possibly quoted.
 _ROW = rf'\A(?:"[^",]++"|[^",]++),(?!"",)({FIELD})(?:,{NUMBER}|,"{NUMBER}"){{3}}\r?\z'
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from spreadhouse.operators.components import connected_components
 from spreadhouse.operators.joins import lookup_join
 from spreadhouse.operators.keys import assign_keys
+from spreadhouse.operators.moments import trailing_moments
 from spreadhouse.operators.quantiles import exact_quantiles
 from spreadhouse.operators.series import Series
 from spreadhouse.operators.smoothing import exponential_average
-from spreadhouse.operators.temporal import asof_join, trailing_moments, trailing_sums
+from spreadhouse.operators.temporal import asof_join, trailing_sums
 from tests.support import at, bag, plan_of, settings, tuples
 
 START = at("2022-05-22T23:55")
@@ -105,8 +106,9 @@ def test_lookup_join_broadcasts_a_table_under_the_threshold(spark):
     assert "BroadcastHashJoin" in plan_of(joined)
 
 
-def test_keys_are_gapless_stable_and_skip_unwanted_rows(spark, both_plan_sizes):
-    rows = spark.range(0, 1_000, 1, 7).withColumn("wanted", F.col("id") % 4 > 0)
+@pytest.mark.parametrize("files", [7, 70])
+def test_keys_are_gapless_stable_and_skip_unwanted_rows(spark, both_plan_sizes, files):
+    rows = spark.range(0, 1_000, 1, files).withColumn("wanted", F.col("id") % 4 > 0)
     keyed = assign_keys(rows, "sk", after=40, only="wanted")
     found = tuples(keyed)
     assert sorted(sk for sk, _, wanted in found if wanted) == list(range(41, 791))
@@ -115,6 +117,11 @@ def test_keys_are_gapless_stable_and_skip_unwanted_rows(spark, both_plan_sizes):
         assert bag(keyed.select("*")) == Counter(found)
 
 
+def test_keys_go_beyond_32_bits(spark):
+    keyed = assign_keys(spark.range(0, 4, 1, 2), "sk", after=2**31 - 2)
+    assert sorted(tuples(keyed, "sk")) == [(2**31 + step,) for step in (-1, 0, 1, 2)]
+
+
 def test_asof_join_and_trailing_sums_equal_a_loop(spark, both_plan_sizes):
     schema = "k string, t timestamp, value int"
     probes, history = timed_rows(1, 120), timed_rows(2, 90)
@@ -136,7 +143,7 @@ def test_asof_join_and_trailing_sums_equal_a_loop(spark, both_plan_sizes):
     )
 
 
-def test_trailing_moments_stay_precise_after_a_huge_outlier(spark):
+def test_trailing_moments_stay_precise_after_a_huge_outlier(spark, both_plan_sizes):
     rng = random.Random(3)
     rows = [(START, -1e9)] + [
         (START + timedelta(seconds=rng.randrange(1, 400) / 2), 0.05 + rng.randrange(5) * 1e-9)
@@ -144,7 +151,9 @@ def test_trailing_moments_stay_precise_after_a_huge_outlier(spark):
     ]
     span = timedelta(seconds=30)
     frame = spark.createDataFrame(rows, "t timestamp, value double")
-    for time, _, found in tuples(trailing_moments(frame, [], "t", "value", span)):
+    described = tuples(trailing_moments(frame, frame, [], "t", "value", span))
+    assert Counter(row[:2] for row in described) == Counter(rows)
+    for time, _, found in described:
         values = [value for moment, value in rows if time - span <= moment < time]
         assert found["count"] == len(values)
         if len(set(values)) > 1:
