@@ -1,7 +1,11 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from spreadhouse import cli
 from spreadhouse.market.lake_jobs import hourly_lake
+from spreadhouse.plans.catalog import PLANS
 from spreadhouse.streaming.monitor import read_spread_alerts
 from tests.small_exchange import RECORDS, write_exports
 from tests.support import bag
@@ -57,3 +61,8 @@ def test_monitor_and_ingest_fill_the_same_lake(run, spark, odd_dir, tmp_path):
 def test_a_query_result_can_be_saved_whole(run, spark, odd_dir, tmp_path):
     assert run("--output", tmp_path / "result", "query", "snapshot_spreads", odd_dir) == []
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2_400
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(PLANS)
