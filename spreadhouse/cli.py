@@ -92,6 +92,12 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     await_all([*queries, start_spread_alerts(responses, args.lake_root, thresholds, alert_every)])
 
 
+def append_run(spark: SparkSession, args: Namespace) -> None:
+    """Add a collection run of snapshots to the lake as numbered files, one per batch and hour."""
+    snapshots = spark.read.load(args.snapshots, args.format, BOOK_SNAPSHOT)
+    lake_jobs.append_run(snapshots, args.lake_root, args.batch_size)
+
+
 def pool(spark: SparkSession, args: Namespace) -> None:
     """Store one spread per pool of consecutive snapshots, by minute."""
     snapshots = spark.read.load(args.snapshots, args.format, BOOK_SNAPSHOT)
@@ -104,6 +110,12 @@ def scan_lake(spark: SparkSession, args: Namespace) -> DataFrame:
     return inherited_lake.scan_lake(spark, root, book=args.book, day=args.day, hour=args.hour)
 
 
+def audit_lake(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the faults of every file in the inherited CSV lake."""
+    root = _existing(spark, args.markets_root)
+    return lake_upkeep.audit_lake(inherited_lake.read_lake_lines(spark, root, numbered=True))
+
+
 def compact_lake(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the inherited CSV lake as one clean Parquet table."""
     lines = inherited_lake.read_lake_lines(spark, _existing(spark, args.markets_root))
@@ -200,8 +212,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     ingesting = command(ingest, "responses", "lake_root")
     monitoring = command(monitor, "landing", "lake_root")
+    appending = command(append_run, "snapshots", "lake_root")
     pooling = command(pool, "snapshots", "lake_root")
-    for reading in (ingesting, monitoring, pooling):
+    for reading in (ingesting, monitoring, appending, pooling):
         reading.add_argument("--format", choices=["parquet", "json"], default="parquet")
     for writing in (ingesting, monitoring):
         writing.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
@@ -210,12 +223,14 @@ def build_parser() -> argparse.ArgumentParser:
     monitoring.add_argument(
         "--threshold", type=float, action="append", default=[], help="a further alert percentage"
     )
+    appending.add_argument("--batch-size", type=int, default=BATCH_SIZE)
     pooling.add_argument("--pool-size", type=int, default=BATCH_SIZE)
 
     scanning = command(scan_lake, "markets_root")
     scanning.add_argument("--book")
     scanning.add_argument("--day", **_DAY)
     scanning.add_argument("--hour", type=int, choices=range(24), metavar="0..23")
+    command(audit_lake, "markets_root")
     command(compact_lake, "markets_root", "target_root")
 
     _add_load_options(command(daily, "raw_root", "stage_zone", "warehouse"))

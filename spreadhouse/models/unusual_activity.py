@@ -9,7 +9,7 @@ from spreadhouse.accounts.transactions import is_deposit
 from spreadhouse.functions.activity import has_login_name
 from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.times import utc_date
-from spreadhouse.operators.frames import union_all
+from spreadhouse.operators.frames import compute_once, union_all
 from spreadhouse.operators.joins import lookup_join
 from spreadhouse.operators.series import Series
 from spreadhouse.storage import materialize
@@ -55,16 +55,25 @@ def _account_days(transactions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _excess(signal: Column, everyone: Row) -> Column:
-    """Standard deviations by which a day's signal exceeds the account's other days; at least 0."""
+def _against_account(signal: Column, everyone: Row) -> Column:
+    """A day's signal less everyone's mean, beside its sums over the account's other days."""
     account = Window.partitionBy("user_id")
-    centred = signal - (everyone.mean or 0.0)
-    weight = F.count(signal).over(account) - 1 + _PRIOR_DAYS
-    mean = (F.sum(centred).over(account) - centred) / weight
-    squares = F.sum(centred * centred).over(account) - centred * centred
-    variance = (squares + _PRIOR_DAYS * (everyone.variance or 0.0)) / weight - mean * mean
-    deviation = F.sqrt(F.greatest(variance, F.lit(_MIN_VARIANCE)))
-    return F.greatest((centred - mean) / deviation, F.lit(0.0))
+    today = signal - (everyone.mean or 0.0)
+    return F.struct(
+        today.alias("today"),
+        (F.count(today).over(account) - 1).alias("days"),
+        (F.sum(today).over(account) - today).alias("sum"),
+        (F.sum(today * today).over(account) - today * today).alias("squares"),
+    )
+
+
+def _excess(history: Column, everyone: Row) -> Column:
+    """Standard deviations by which a day's signal exceeds the account's other days; at least 0."""
+    weight = history["days"] + _PRIOR_DAYS
+    mean = history["sum"] / weight
+    squares = history["squares"] + _PRIOR_DAYS * (everyone.variance or 0.0)
+    deviation = F.sqrt(F.greatest(squares / weight - mean * mean, F.lit(_MIN_VARIANCE)))
+    return F.greatest((history["today"] - mean) / deviation, F.lit(0.0))
 
 
 def unusual_account_days(
@@ -87,8 +96,12 @@ def unusual_account_days(
         )
     ).first()
 
-    scored = days.withColumns(
-        {f"{name}_excess": _excess(signal, everyone[name]) for name, signal in signals.items()}
+    compared = days.withColumns(
+        {f"{name}_history": _against_account(signals[name], everyone[name]) for name in signals}
+    )
+    scored = compute_once(
+        compared,
+        **{f"{name}_excess": _excess(F.col(f"{name}_history"), everyone[name]) for name in signals},
     )
     excesses = {name: F.col(f"{name}_excess") for name in signals}
     strongest = F.greatest(

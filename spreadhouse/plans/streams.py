@@ -18,9 +18,9 @@ from spreadhouse.streaming.login_watch import LoginWatch
 from spreadhouse.warehouse.model import EVENT_FACT, TRANSACTIONS
 
 
-def _run_on_snapshots(spark: SparkSession, data_dir: str, start_job: Callable) -> str:
+def _run_on_snapshots(spark: SparkSession, data_dir: str, start_job: Callable, *unused: str) -> str:
     root = scratch_folder(spark, "stream")
-    snapshots = read_table(spark, data_dir, "book_snapshots")
+    snapshots = read_table(spark, data_dir, "book_snapshots").drop(*unused)
     backfill(start_job, [snapshots], collection_runs(), root=root)
     return root
 
@@ -54,7 +54,7 @@ def stream_spread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot's number and batch among its book's arrivals."""
-    root = _run_on_snapshots(spark, data_dir, books.start_observation_counter)
+    root = _run_on_snapshots(spark, data_dir, books.start_observation_counter, "bids", "asks")
     return books.observations_table(spark, root).read().drop("load_no")
 
 

@@ -48,7 +48,7 @@ def restore_exports(
     So that no task writes a huge file alone, a long one is cut into pieces that each start with
     its first line.
     """
-    export_name = F.create_map(*(F.lit(text) for pair in EXPORT_NAMES.items() for text in pair))
+    export_name = F.map_from_arrays(F.lit([*EXPORT_NAMES]), F.lit([*EXPORT_NAMES.values()]))
     placed = lines.where(F.col("entity").isin(*EXPORT_NAMES)).withColumns(
         {"piece": F.floor(F.col("line_no") / lines_per_piece), "name": export_name[F.col("entity")]}
     )

@@ -15,7 +15,8 @@ from spreadhouse.functions.csv_text import FIELD, field_text
 from spreadhouse.functions.numbers import NUMBER
 from spreadhouse.functions.times import parse_instant
 from spreadhouse.operators.frames import compute_once
-from spreadhouse.schemas import SPREAD_ROW, TEXT, schema_of
+from spreadhouse.schemas import FILE_LINE, SPREAD_ROW
+from spreadhouse.sources.text_lines import number_lines
 from spreadhouse.storage import empty_frame, escape_glob, find
 
 # The lake's dataset folder and the header line of its files.
@@ -54,11 +55,13 @@ def read_lake_lines(
     book: str | None = None,
     day: date | None = None,
     hour: int | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
     """``file_path`` and ``line_text`` of the files in the chosen folders; no others are listed.
 
     ``markets_root`` holds the book folders, which match ``book`` in any letter case. Any mix of the
-    filters works, such as one hour across all days and books.
+    filters works, such as one hour across all days and books. ``numbered`` adds ``line_no``, which
+    an audit needs, at the cost of a scratch copy.
     """
     levels = (
         escape_glob(markets_root),
@@ -69,10 +72,13 @@ def read_lake_lines(
     )
     folders = find(spark, "/".join(levels))
     if not folders:
-        return empty_frame(spark, schema_of(file_path=TEXT, line_text=TEXT))
+        nothing = empty_frame(spark, FILE_LINE)
+        return nothing if numbered else nothing.drop("line_no")
     text = spark.read.text(list(map(escape_glob, folders)), lineSep="\n", pathGlobFilter="*.csv")
     # Spark reports paths percent-encoded; url_decode would also turn a plus into a blank.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    if numbered:
+        return number_lines(text, path)
     return compute_once(text, file_path=path).select("file_path", F.col("value").alias("line_text"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadhouse.functions.csv_text import field_text, split_fields
@@ -18,8 +18,8 @@ from spreadhouse.functions.numbers import parse_amount, parse_long
 from spreadhouse.functions.times import parse_instant
 from spreadhouse.operators.frames import compute_once
 from spreadhouse.operators.joins import lookup_join
-from spreadhouse.schemas import ENTITY_COLUMNS, RECORD
-from spreadhouse.storage import materialize
+from spreadhouse.schemas import ENTITY_COLUMNS, EXPORT_LINE, RECORD
+from spreadhouse.sources.text_lines import number_lines
 
 OK = "ok"
 MISSING_COLUMN = "missing_column"
@@ -40,12 +40,11 @@ _PARSERS = {
 
 
 def _entity_of(path: Column) -> Column:
-    return F.coalesce(
-        *(
-            F.when(path.rlike(rf"[/=]\Q{name}\E(/[^/]+)?\z"), entity)
-            for entity, name in EXPORT_NAMES.items()
-        )
-    )
+    """The entity that a file is named after, or else its folder, with or without a ``key=``."""
+    entities = F.map_from_arrays(F.lit([*EXPORT_NAMES.values()]), F.lit([*EXPORT_NAMES]))
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    names = F.substring_index(path, "/", -1), F.substring_index(folder, "=", -1)
+    return F.coalesce(*(entities[name] for name in names))
 
 
 def read_export_lines(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -56,29 +55,8 @@ def read_export_lines(spark: SparkSession, raw_root: str) -> DataFrame:
     """
     path = F.col("_metadata.file_path")
     text = spark.read.text(raw_root, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        text.where(_entity_of(path).isNotNull()).select(
-            path.alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    earlier_splits = (
-        Window.partitionBy("file_path")
-        .orderBy("split_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    first_line_no = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)) + 1
-    splits = (
-        lines.groupBy("file_path", "split_start")
-        .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
-        .select("file_path", "split_start", (first_line_no - F.col("first_read")).alias("offset"))
-        .withColumn("entity", _entity_of(F.col("file_path")))
-    )
-    return lookup_join(lines, splits, ["file_path", "split_start"], likely_small=True).select(
-        "file_path", (F.col("read_order") + F.col("offset")).alias("line_no"), "entity", "line_text"
-    )
+    lines = number_lines(text.where(_entity_of(path).isNotNull()), path)
+    return lines.withColumn("entity", _entity_of(F.col("file_path"))).select(*EXPORT_LINE.names)
 
 
 def _entity_has(column: str) -> Column:

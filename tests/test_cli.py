@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from spreadhouse import cli
-from spreadhouse.market.lake_jobs import hourly_lake
+from spreadhouse.market.lake_jobs import hourly_lake, numbered_lake, pooled_lake
 from spreadhouse.plans.catalog import PLANS
 from spreadhouse.streaming.monitor import read_spread_alerts
 from tests.small_exchange import RECORDS, write_exports
@@ -58,6 +58,26 @@ def test_monitor_and_ingest_fill_the_same_lake(run, spark, odd_dir, tmp_path):
     assert sorted(alerts) == [(0.1,), (0.3,), (0.5,), (1.0,)]
 
 
+def test_snapshots_fill_the_numbered_and_the_pooled_lake(run, spark, odd_dir, tmp_path):
+    snapshots = f"{odd_dir}/book_snapshots.parquet"
+    run("append-run", snapshots, tmp_path, "--batch-size", 100)
+    run("pool", snapshots, tmp_path, "--pool-size", 100)
+    files = bag(numbered_lake(spark, str(tmp_path)).read(), "book", "lake_hour", "file_no")
+    assert 50 < max(files.values()) <= 100
+    assert max(bag(pooled_lake(spark, str(tmp_path)).read(), "snapshots")) == (100,)
+
+
+def test_the_inherited_lake_can_be_scanned_audited_and_compacted(run, tmp_path):
+    markets = tmp_path / "markets"
+    folder = markets / "usd_mxn" / "bid_ask_spread" / "20231001" / "21"
+    folder.mkdir(parents=True)
+    (folder / "part-0.csv").write_text('"2023-10-01 21:00:00+00:00","usd_mxn",99,100,1\n' * 2)
+    assert len(run("scan-lake", markets, "--day", "2023-10-01", "--hour", 21)) == 2
+    assert [row[1:] for row in run("audit-lake", markets)] == [["false", "2", "0", "1", "0", "0"]]
+    run("compact-lake", markets, tmp_path / "new")
+    assert (tmp_path / "new" / "compacted" / "lake_book=usd_mxn" / "lake_day=20231001").is_dir()
+
+
 def test_a_query_result_can_be_saved_whole(run, spark, odd_dir, tmp_path):
     assert run("--output", tmp_path / "result", "query", "snapshot_spreads", odd_dir) == []
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2_400

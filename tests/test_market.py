@@ -145,6 +145,16 @@ def test_a_scan_lists_only_the_chosen_folders(spark, inherited, filters, files,
     assert (len(scan.inputFiles()), scan.count()) == (files, rows)
 
 
+def test_an_audit_of_real_files_finds_each_fault(spark, inherited):
+    audit = lake_upkeep.audit_lake(read_lake_lines(spark, str(inherited), numbered=True))
+    figures = ["has_header", "lake_rows", "unreadable_lines", "misfiled_rows", "wrong_spreads"]
+    assert tuples(audit.orderBy("file_path"), *figures) == [
+        (False, 1, 1, 1, 1),
+        (True, 1, 0, 0, 1),
+        (False, 2, 0, 1, 2),
+    ]
+
+
 def test_compaction_refiles_rows_and_leaves_the_old_lake_alone(spark, inherited, tmp_path):
     old_files, target = files_in(inherited), str(tmp_path / "new")
     for _ in range(2):

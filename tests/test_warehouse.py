@@ -165,9 +165,10 @@ def test_the_stage_zone_is_replaced_and_names_files_that_lack_columns(zone, ware
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path, both_plan_sizes):
     raw = write_exports(tmp_path / "raw", {"users": [f"user{n}" for n in range(2, 300)]})
+    (tmp_path / "raw" / "old_user_id_sample_data.csv").write_text("user_id\nnot an export\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        lines = dict(tuples(read_export_lines(spark, raw), "line_no", "line_text"))
-    assert lines == {1: "user_id", **{n: f"user{n}" for n in range(2, 300)}}
+        lines = sorted(tuples(read_export_lines(spark, raw), "line_no", "line_text"))
+    assert lines == [(1, "user_id"), *((n, f"user{n}") for n in range(2, 300))]
 
 
 def test_exports_restored_in_pieces_hold_the_same_records(spark, odd_dir, tmp_path):
