@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from spreadhouse.functions.prices import spread_percent
 from spreadhouse.market.quotes import TIME
 from spreadhouse.schemas import SPREAD_ROW
+from spreadhouse.session import heavy_task_count
 from spreadhouse.sinks.spread_lake import HOUR_FOLDERS, with_lake_folders
 from spreadhouse.sources.inherited_lake import classify_lines
 from spreadhouse.storage import materialize, scratch_scope
@@ -49,7 +50,8 @@ def compact_lake(lines: DataFrame, target_root: str) -> None:
     """Rewrite lake lines as Parquet, each distinct row once and filed under its own time.
 
     Replaces ``<target_root>/compacted`` and ``<target_root>/unreadable_lines``, and only reads the
-    old lake. Book and day are folders; the hour is a sorted column, which keeps files large.
+    old lake. Book and day are folders. The hour is a column, which keeps files large; each file
+    covers one stretch of time, so a read of one hour skips the others.
     """
     folders = ["lake_book", "lake_day"]
     is_unreadable = F.col("kind") == "unreadable"
@@ -68,7 +70,7 @@ def compact_lake(lines: DataFrame, target_root: str) -> None:
         (
             with_lake_folders(rows)
             .select(*SPREAD_ROW.names, *HOUR_FOLDERS.names)
-            .hint("rebalance", *folders)
+            .repartitionByRange(heavy_task_count(parsed), *folders, *SPREAD_ROW.names)
             .sortWithinPartitions(*folders, TIME)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")

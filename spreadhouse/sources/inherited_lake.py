@@ -76,7 +76,9 @@ def read_lake_lines(
         return nothing if numbered else nothing.drop("line_no")
     text = spark.read.text(list(map(escape_glob, folders)), lineSep="\n", pathGlobFilter="*.csv")
     # Spark reports paths percent-encoded; url_decode would also turn a plus into a blank.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    reported = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(reported, F.lit("+"), F.lit("%2B")))
+    path = F.when(reported.contains("%"), decoded).otherwise(reported)
     if numbered:
         return number_lines(text, path)
     return compute_once(text, file_path=path).select("file_path", F.col("value").alias("line_text"))
