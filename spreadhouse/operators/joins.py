@@ -24,6 +24,7 @@ def lookup_join(
     how: str = "inner",
     *,
     likely_small: bool = False,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key; ``how`` is inner or a left join.
 
@@ -32,12 +33,15 @@ def lookup_join(
 
     Spark overestimates what is left of a large input after filtering or grouping. For such a
     table pass ``likely_small``, and it is written out and measured before ``rows`` is shuffled.
+    It underestimates a table of very long values; for that pass ``broadcast=False``.
     Filter ``rows`` before calling: Spark does not push filters through the salt.
     """
     keys = list(on)
     if likely_small and not _fits_broadcast(table):
         table = materialize(table)
-    if _fits_broadcast(table):
+    if not broadcast:
+        table = table.hint("merge")
+    elif _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
     hot_keys = _salts_by_key_hash(rows, keys)

@@ -35,6 +35,19 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full address."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return full_address(spark, path)
+
+
 def escape_glob(text: str) -> str:
     """A glob pattern that matches exactly ``text``."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
