@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadhouse.session import shuffle_partitions
+from spreadhouse.session import estimated_bytes, shuffle_partitions
 from spreadhouse.storage import materialize
 
 _SALT = "_salt"
@@ -60,8 +60,7 @@ def lookup_join(
 
 def _fits_broadcast(table: DataFrame) -> bool:
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    estimated_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimated_bytes)) <= max(settings.autoBroadcastJoinThreshold(), 0)
+    return estimated_bytes(table) <= max(settings.autoBroadcastJoinThreshold(), 0)
 
 
 def _salts_by_key_hash(rows: DataFrame, keys: list[str]) -> dict[int, int]:

@@ -48,13 +48,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size; for a scan, that of the files it reads."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def heavy_task_count(rows: DataFrame) -> int:
     """Tasks for a shuffle whose rows are small but costly, which Spark would merge into too few.
 
-    It is one per core, or one per input file if that is more, up to the session's shuffle width.
+    It is one per core, and more once the files behind ``rows`` would give each task over a split.
     """
     spark = rows.sparkSession
-    by_size = min(len(rows.inputFiles()), shuffle_partitions(spark))
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    settings = spark._jsparkSession.sessionState().conf()
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    known_bytes = sum(size for size in sizes if size < settings.defaultSizeInBytes())
+    by_size = known_bytes // settings.filesMaxPartitionBytes()
     return max(spark.sparkContext.defaultParallelism, by_size)
 
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from spreadhouse.schemas import ENTITY_COLUMNS, source_schema
 from spreadhouse.sources.raw_exports import EXPORT_NAMES
-from tests.support import at
+from tests.support import at, frame_of
 
 DAY = date(2022, 5, 23)
 
@@ -49,8 +49,8 @@ def as_sources(spark, records=RECORDS):
         return (*(_PARSERS.get(name, str)(text) if text else None for name, text in fields), DAY)
 
     return {
-        entity: spark.createDataFrame(
-            [typed(entity, record) for record in lines], source_schema(entity)
+        entity: frame_of(
+            spark, [typed(entity, record) for record in lines], source_schema(entity)
         ).coalesce(1)
         for entity, lines in records.items()
     }

@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spreadhouse.sources.tables import TABLE_SCHEMAS
 
@@ -34,6 +37,13 @@ def settings(spark, changes):
                 spark.conf.set(name, value)
 
 
+def frame_of(spark, rows, schema):
+    """A DataFrame of tuples that the JVM holds, so that scanning it starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def _sorted(rows):
     def place(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -82,6 +92,11 @@ def assert_same_rows(actual, expected):
         assert all(map(same, got, wanted)), f"got {got}, wanted {wanted}"
 
 
+def assert_rows(frame, columns, *expected):
+    """The blank-separated ``columns`` of a DataFrame hold exactly these rows, in any order."""
+    assert_same_rows(tuples(frame, *columns.split()), expected)
+
+
 def assert_matches_sql(frame, sql, data_dir, *, besides=()):
     """The DataFrame has the columns and rows of ``sql``, apart from the columns ``besides``."""
     columns, expected = run_sql(sql, data_dir)
