@@ -69,6 +69,7 @@ class Series:
     by: tuple[str, ...]
     order: tuple[str, ...]
     slices: int
+    row_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Series:
@@ -79,7 +80,7 @@ class Series:
         position = F.struct(*by, *order, _ROW)
         cuts = _cut_points(stored, position, row_count, slices) if slices > 1 else []
         sliced = _with_slices(stored, by, position, cuts)
-        return cls(sliced, tuple(by), (*order, _ROW), len(cuts) + 1)
+        return cls(sliced, tuple(by), (*order, _ROW), len(cuts) + 1, row_count)
 
     @property
     def rows(self) -> DataFrame:

@@ -4,52 +4,82 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadhouse.operators.frames import union_all
 from spreadhouse.operators.series import Series
 
-# How far a value's weight decays within one block: far below what a double can tell apart from 0
-# next to a recent value, yet far from overflowing when inverted.
-_BLOCK_DECAY = 1e-150
+BLOCK_ROWS = 4096
 
 
 def exponential_average(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, alpha: float, name: str
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    alpha: float,
+    name: str,
+    *,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``name = alpha * value + (1 - alpha) * previous``, starting at each group's first value.
 
-    Unrolled, the recurrence is a running sum of values scaled by powers of ``1 - alpha``. The
-    series is cut into blocks, each summed by its own task and opened with the closing level of the
-    block before. A block is long enough (6,733 rows at ``alpha`` 0.05) that anything older than
-    that cannot change a digit.
+    Every earlier value counts, however old. The average of some values lies between the least and
+    the greatest of them, and rounding is not allowed to carry it outside.
     """
     if not 0 < alpha < 1:
         raise ValueError(f"alpha must lie strictly between 0 and 1, not {alpha}")
-    decay = 1 - alpha
-    block_rows = int(math.log(_BLOCK_DECAY) / math.log(decay))
-
-    place, step = F.col("_number") - 1, F.col("_step")
-    weight = F.when(place == 0, 1.0).otherwise(alpha)
-    terms = (
-        Series.of(rows, by, order)
-        .numbered("_number")
-        .rows.withColumns({"_block": F.floor(place / block_rows), "_step": place % block_rows})
-        .withColumn("_term", weight * F.col(value) * F.pow(F.lit(decay), -step))
-    )
-    openings = terms.groupBy(*by, (F.col("_block") + 1).alias("_block")).agg(
-        (F.sum("_term") * decay**block_rows).alias("_term")
-    )
-    so_far = (
-        Window.partitionBy(*by, "_block")
-        .orderBy(step.asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        union_all([terms, openings])
-        .withColumn(name, F.sum("_term").over(so_far) * F.pow(F.lit(decay), step))
-        .where(step.isNotNull())
-        .select(*rows.columns, name)
+    series = Series.of(rows, by, order)
+    seen = series.up_to(
+        _number=(F.sum, F.lit(1).cast("bigint")),
+        _least=(F.min, F.col(value)),
+        _greatest=(F.max, F.col(value)),
     )
+    weight = F.when(F.col("_number") == 1, 1.0).otherwise(alpha)
+    terms = seen.rows.withColumns({"_place": F.col("_number") - 1, "_sum": weight * F.col(value)})
+    sums = _decayed_sums(terms, by, (1 - alpha, 1.0), series.row_count, block_rows)
+    average = F.greatest("_least", F.least("_sum", "_greatest"))
+    return sums.select(*rows.columns, average.alias(name))
+
+
+def _decayed_sums(
+    terms: DataFrame, by: Sequence[str], decay: tuple[float, float], length: int, block_rows: int
+) -> DataFrame:
+    """Add to each ``_sum`` the decayed one at the ``_place`` before it, in series up to ``length``.
+
+    A task runs the recurrence over one block, opened with the sum at the end of the block before.
+    Those closing sums obey the same recurrence, with a block as one step. The decay comes as two
+    factors, because that of a long stretch can underflow while a huge sum still shows through it.
+    """
+    first, second = decay
+
+    def step(earlier, term):
+        return term + earlier * first * second
+
+    def run_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("_place")
+        sums = pa.array(accumulate(block["_sum"].to_pylist(), step), pa.float64())
+        return block.set_column(block.column_names.index("_sum"), "_sum", sums)
+
+    blocks = terms.withColumn("_block", F.floor(F.col("_place") / block_rows))
+    if length > block_rows:
+        in_order = F.sort_array(F.collect_list(F.struct("_place", "_sum")))["_sum"]
+        own_sums = blocks.groupBy(*by, "_block").agg(
+            F.aggregate(in_order, F.lit(0.0), step).alias("_sum")
+        )
+        half = max((first * second) ** (block_rows / 2), math.ulp(0))
+        closing = _decayed_sums(
+            own_sums.withColumnRenamed("_block", "_place"),
+            by,
+            (half, half),
+            math.ceil(length / block_rows),
+            block_rows,
+        )
+        openings = closing.withColumns({"_block": F.col("_place") + 1, "_place": F.lit(-1)})
+        blocks = union_all([blocks, openings])
+    summed = blocks.groupBy(*by, "_block").applyInArrow(run_block, blocks.schema.toNullable())
+    return summed.where(F.col("_place") >= 0).drop("_block")

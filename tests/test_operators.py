@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter
 from datetime import timedelta
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from spreadhouse.operators.quantiles import exact_quantiles
 from spreadhouse.operators.series import Series
 from spreadhouse.operators.smoothing import exponential_average
 from spreadhouse.operators.temporal import asof_join, trailing_sums
-from tests.support import at, bag, plan_of, settings, tuples
+from tests.support import at, bag, frame_of, plan_of, settings, tuples
 
 START = at("2022-05-22T23:55")
 NO_REPLANNING = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -185,6 +186,22 @@ def test_exponential_average_equals_the_recurrence_across_blocks(spark, alpha, l
     assert [level for (level,) in tuples(smoothed, "level")] == pytest.approx(expected, rel=1e-12)
 
 
+@pytest.mark.parametrize("block_rows", [4_096, 25])
+def test_exponential_average_remembers_extreme_values_and_keeps_a_constant(spark, block_rows):
+    series = {"constant": [0.5] * 14_000}
+    for name, spike in (("huge", -1e155), ("huger", -1e200), ("largest", 1e308)):
+        series[name] = [0.5] * 6_732 + [spike] + [0.5] * 7_267
+    rows = [(name, t, value) for name, values in series.items() for t, value in enumerate(values)]
+    frame = frame_of(spark, rows, "name string, t int, value double")
+    smoothed = exponential_average(
+        frame, ["name"], ["t"], "value", 0.05, "level", block_rows=block_rows
+    ).toPandas()
+    for name, levels in smoothed.sort_values("t").groupby("name").level:
+        expected = accumulate(series[name], lambda level, value: 0.05 * value + 0.95 * level)
+        assert list(levels) == pytest.approx(list(expected), rel=1e-9)
+        assert name != "constant" or set(levels) == {0.5}
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, both_plan_sizes):
     chain = random.Random(6).sample(range(40), 40)
     edges = list(zip(chain, chain[1:])) + [(199, leaf) for leaf in range(100, 150)]
