@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from spreadhouse.storage import materialize
 
-# Features are logarithms, scores and shares, so anything beyond this is a data error.
-_FEATURE_LIMIT = 50.0
 
-
-def _bounded(feature: Column) -> Column:
-    known = F.nanvl(F.coalesce(feature.cast("double"), F.lit(0.0)), F.lit(0.0))
-    return F.greatest(F.least(known, F.lit(_FEATURE_LIMIT)), F.lit(-_FEATURE_LIMIT))
+def _known(feature: Column) -> Column:
+    """A feature's value, or 0 if it is null or not a finite number."""
+    value = feature.cast("double")
+    return F.when(F.abs(value) < math.inf, value).otherwise(0.0)
 
 
 def log_odds_lift(hits: Column, trials: Column, base_rate: float, prior_trials: float) -> Column:
@@ -46,7 +44,7 @@ class LogisticModel:
     def fit(cls, rows: DataFrame, label: str, features: Mapping[str, Column]) -> LogisticModel:
         """Fit the boolean column ``label``. With only one outcome, or none, it is a constant."""
         examples = materialize(
-            rows.select(label, F.array(*map(_bounded, features.values())).alias("features"))
+            rows.select(label, F.array(*map(_known, features.values())).alias("features"))
         )
         hits, trials = examples.agg(F.count_if(label), F.count("*")).first()
         if hits in (0, trials):
@@ -62,5 +60,5 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """The predicted probability, for rows that have the columns the features use."""
-        terms = (weight * _bounded(self.features[name]) for name, weight in self.weights.items())
+        terms = (weight * _known(self.features[name]) for name, weight in self.weights.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))

@@ -32,7 +32,8 @@ def _features(threshold: float) -> dict[str, Column]:
     """Kept to two: quotes are many but separate breaches are few, and more features overfit."""
 
     def level(spread: Column) -> Column:
-        return F.log(F.least(F.greatest(spread / threshold, F.lit(0.01)), F.lit(4.0)))
+        # Like a logarithm near the threshold, yet defined for locked and crossed books.
+        return F.asinh(10 * spread / threshold)
 
     now = F.col("spread")
     return {"level": level(now), "rise": level(now) - level(F.coalesce("trailing.mean", now))}
