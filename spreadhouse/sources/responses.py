@@ -9,13 +9,22 @@ from pyspark.sql.types import DataType
 from spreadhouse.functions.numbers import parse_long
 from spreadhouse.functions.times import parse_instant
 from spreadhouse.operators.frames import compute_once
-from spreadhouse.schemas import BOOK_SIDE, LONG, PRICES_ONLY, RESPONSE_BODY
+from spreadhouse.schemas import BOOK_SIDE, PRICES_ONLY, RESPONSE_BODY
 
 OK = "ok"
 
 # Where the body lies once it has been wrapped for parsing.
 _BODY = "$[0]"
 
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+# Matches every string. Of a long key, the groups hold only the beginning and the closing quote.
+_LONG_KEY = rf'("{_CHARACTER}{{64}}+){_CHARACTER}++(")(?=\s*+:)|("(?:[^"\\]++|\\.)*+")'
+
 
 def _parse_bodies(responses: DataFrame) -> DataFrame:
     """Add ``_json``, and ``_body`` under its declared schema unless it is not one JSON object."""
@@ -24,9 +33,51 @@ def _parse_bodies(responses: DataFrame) -> DataFrame:
     body = F.col("response_body")
     seal = F.xxhash64(body)
     wrapped = F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = compute_once(responses, _json=F.try_parse_json(wrapped))
-    is_sealed = _part("$[1]", LONG) == seal
-    return compute_once(parsed, _body=F.when(is_sealed, _part(_BODY, RESPONSE_BODY)))
+    parsed = compute_once(responses, _quick=F.try_parse_json(wrapped))
+
+    quick = F.col("_quick")
+    # No reader takes very long keys. None of ours is long, so shortening them changes nothing.
+    refused = F.when(quick.isNull(), F.regexp_replace(body, _LONG_KEY, "$1$2$3"))
+    document = F.when(F.col("_refused").isNotNull(), _parse_patiently(F.col("_refused"))).when(
+        F.try_variant_get(quick, "$[1]", "bigint") == seal, quick
+    )
+    parsed = compute_once(compute_once(parsed, _refused=refused), _json=document)
+    return compute_once(parsed.drop("_quick", "_refused"), _body=_part(_BODY, RESPONSE_BODY))
+
+
+def _parse_patiently(body: Column) -> Column:
+    """The declared parts of a body that the quick parser refused; null unless it is well-formed.
+
+    That parser also refuses repeated keys, deep nesting and very long numbers. This one skips
+    whatever is not declared, and lets the last of repeated keys win.
+    """
+
+    def read(text: Column, schema: str) -> Column:
+        return F.from_json(text, schema, _STRICT_AND_UNLIMITED)
+
+    def last_opens_with(raw: Column, bracket: str) -> Column:
+        # The reader would keep an earlier value of a key if the last has the wrong shape.
+        return F.coalesce(raw.startswith(bracket), F.lit(True))
+
+    def side(name: str) -> Column:
+        def as_type(data_type: str) -> Column:
+            return read(body, f"payload struct<{name}: {data_type}>")["payload"][name]
+
+        # One by one, a level of the wrong shape spoils no other; at once, any depth can be skipped.
+        level = BOOK_SIDE.elementType.simpleString()
+        one_by_one = F.transform(as_type("array<string>"), lambda text: read(text, level))
+        levels = F.coalesce(one_by_one, as_type(f"array<{level}>"))
+        return F.when(last_opens_with(as_type("string"), "["), levels)
+
+    seal = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    objects = read(wrapped, "array<struct<_seal: string>>")
+    is_one_object = body.rlike(r"\A\s*+\{") & (F.get(objects, 1)["_seal"] == seal)
+
+    payload = read(body, RESPONSE_BODY.simpleString())["payload"]
+    payload = payload.withField("bids", side("bids")).withField("asks", side("asks"))
+    payload = F.when(last_opens_with(read(body, "payload string")["payload"], "{"), payload)
+    return F.when(is_one_object, F.to_variant_object(F.array(F.struct(payload.alias("payload")))))
 
 
 def _part(path: str, schema: DataType) -> Column:
