@@ -2,42 +2,32 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadhouse.operators.joins import lookup_join
 from spreadhouse.session import heavy_task_count
-from spreadhouse.sources.inherited_lake import DATASET, with_folders
-from spreadhouse.sources.raw_exports import EXPORT_NAMES
-from spreadhouse.storage import discard, escape_glob, find, move
+from spreadhouse.sources.inherited_lake import FOLDERS, with_folders
+from spreadhouse.sources.raw_exports import EXPORT_NAMES, PIECE_FOLDERS, PIECE_SOURCES
 
 LINES_PER_PIECE = 100_000
 
 
 def restore_lake(lines: DataFrame, markets_root: str) -> None:
-    """Write archived lake lines, unchanged, as files in the inherited lake's layout.
+    """Write archived lake lines, unchanged, under ``key=value`` folders that the lake reader takes.
 
-    An hour's files are joined end to end, with or without their headers as they were.
+    An hour's files are joined end to end, with or without their headers as they were. Jobs that
+    report on single files take the archive's lines instead.
     """
-    spark = lines.sparkSession
-    written = f"{markets_root}/_restoring"
-    folder = F.concat_ws("/", "lake_book", F.lit(DATASET), "lake_day", "lake_hour")
+    order = [*FOLDERS, "file_path", "line_no"]
     (
         with_folders(lines)
-        .withColumn("folder", folder)
-        .repartitionByRange(heavy_task_count(lines), "folder", "file_path", "line_no")
-        .sortWithinPartitions("folder", "file_path", "line_no")
-        .select("folder", "line_text")
-        .write.partitionBy("folder")
-        .text(written)
+        .repartitionByRange(heavy_task_count(lines), *order)
+        .sortWithinPartitions(*order)
+        .select(*FOLDERS, "line_text")
+        .write.partitionBy(*FOLDERS)
+        .text(markets_root)
     )
-    # Spark can only write key=value folders, so each finished file is moved into place.
-    for path in find(spark, f"{escape_glob(written)}/folder=*/part-*.txt"):
-        partition, name = path.removesuffix(".txt").split("/")[-2:]
-        move(spark, path, f"{markets_root}/{unquote(partition.removeprefix('folder='))}/{name}.csv")
-    discard(spark, written)
 
 
 def restore_exports(
@@ -45,31 +35,35 @@ def restore_exports(
 ) -> None:
     """Write archived export lines as a raw zone, each file under its entity's export name.
 
-    So that no task writes a huge file alone, a long one is cut into pieces that each start with
-    its first line.
+    So that no task writes a huge file alone, every file is stored as pieces that each start with
+    its first line. The export reader gives their lines the original path and number.
     """
     export_name = F.map_from_arrays(F.lit([*EXPORT_NAMES]), F.lit([*EXPORT_NAMES.values()]))
-    placed = lines.where(F.col("entity").isin(*EXPORT_NAMES)).withColumns(
-        {"piece": F.floor(F.col("line_no") / lines_per_piece), "name": export_name[F.col("entity")]}
+    number = F.col("line_no")
+    placed = lines.where(F.col("entity").isin(*EXPORT_NAMES) & (number != 1)).withColumns(
+        {
+            "export": F.md5("file_path"),
+            "first_line": number - F.pmod(number - 2, F.lit(lines_per_piece)),
+            "name": export_name[F.col("entity")],
+        }
+    )
+    pieces = placed.select("file_path", *PIECE_FOLDERS).distinct()
+    headers = lines.where(number == 1).select("file_path", "line_text")
+    openings = lookup_join(pieces, headers, ["file_path"], "left").withColumn(
+        "line_no", F.col("first_line") - 1
     )
-    is_first = F.col("line_no") == 1
-    piece = ["file_path", "piece", "name"]
-    openings = lookup_join(
-        placed.select(*piece).distinct(),
-        lines.where(is_first).select("file_path", "line_text"),
-        ["file_path"],
-        "left",
-    ).fillna({"line_text": ""})
-    records = placed.where(~is_first).select(*piece, "line_no", "line_text")
 
-    readable_path = F.regexp_replace(F.right("file_path", F.lit(100)), r"\W", "_")
-    folders = ["export", "piece", "name"]
+    # Empty lines stand in for those that the archive lacks, so the others keep their numbers.
+    missing = number - F.lag(number).over(Window.partitionBy(*PIECE_FOLDERS).orderBy(number)) - 1
+    text = F.concat_ws("", F.repeat(F.lit("\n"), missing.cast("int")), "line_text")
+    columns = [*PIECE_FOLDERS, "line_no", "line_text"]
     (
-        records.unionByName(openings, allowMissingColumns=True)
-        .repartition(*piece)
-        .withColumn("export", F.concat_ws("-", readable_path, F.md5("file_path")))
-        .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
-        .select(*folders, "line_text")
-        .write.partitionBy(*folders)
+        placed.select(*columns)
+        .union(openings.select(*columns))
+        .withColumn("line_text", text)
+        .sortWithinPartitions(*PIECE_FOLDERS, "line_no")
+        .drop("line_no")
+        .write.partitionBy(*PIECE_FOLDERS)
         .text(raw_root)
     )
+    pieces.select("export", "file_path").distinct().write.parquet(f"{raw_root}/{PIECE_SOURCES}")

@@ -15,7 +15,7 @@ from spreadhouse.functions.csv_text import FIELD, field_text
 from spreadhouse.functions.numbers import NUMBER
 from spreadhouse.functions.times import parse_instant
 from spreadhouse.operators.frames import compute_once
-from spreadhouse.schemas import FILE_LINE, SPREAD_ROW
+from spreadhouse.schemas import FILE_LINE, SPREAD_ROW, TEXT, schema_of
 from spreadhouse.sources.text_lines import number_lines
 from spreadhouse.storage import empty_frame, escape_glob, find
 
@@ -33,6 +33,8 @@ _ROW = rf'\A(?:"[^",]++"|[^",]++),(?!"",)({FIELD})(?:,{NUMBER}|,"{NUMBER}"){{3}}
 
 def with_folders(lines: DataFrame) -> DataFrame:
     """Keep the lines whose ``file_path`` lies in the lake, and add its folders as written."""
+    if set(FOLDERS) <= set(lines.columns):
+        return lines
 
     def last_levels(count: int) -> Column:
         return F.substring_index("file_path", "/", -count)
@@ -48,6 +50,10 @@ def _any_case(name: str) -> str:
     )
 
 
+def _time_globs(day: date | None, hour: int | None) -> tuple[str, str]:
+    return "*" if day is None else f"{day:%Y%m%d}", "*" if hour is None else f"{hour:02d}"
+
+
 def read_lake_lines(
     spark: SparkSession,
     markets_root: str,
@@ -67,8 +73,7 @@ def read_lake_lines(
         escape_glob(markets_root),
         "*" if book is None else _any_case(book),
         DATASET,
-        "*" if day is None else f"{day:%Y%m%d}",
-        "*" if hour is None else f"{hour:02d}",
+        *_time_globs(day, hour),
     )
     folders = find(spark, "/".join(levels))
     if not folders:
@@ -134,5 +139,31 @@ def scan_lake(
     day: date | None = None,
     hour: int | None = None,
 ) -> DataFrame:
-    """The rows filed under the given book, day and hour; a filter left out matches every folder."""
-    return lake_rows(read_lake_lines(spark, markets_root, book=book, day=day, hour=hour))
+    """The rows filed under the given book, day and hour; a filter left out matches every folder.
+
+    The lake may also be a restored one, whose folders are named ``key=value``.
+    """
+    is_restored = bool(find(spark, f"{escape_glob(markets_root)}/{FOLDERS[0]}=*"))
+    read = _read_restored_lines if is_restored else read_lake_lines
+    return lake_rows(read(spark, markets_root, book=book, day=day, hour=hour))
+
+
+def holds_lake(spark: SparkSession, markets_root: str) -> bool:
+    """Whether a folder holds books in the inherited layout."""
+    return bool(find(spark, f"{escape_glob(markets_root)}/*/{DATASET}"))
+
+
+def _read_restored_lines(
+    spark: SparkSession, markets_root: str, *, book: str | None, day: date | None, hour: int | None
+) -> DataFrame:
+    """The folders and ``line_text``. Spark escapes book names, so it is left to prune those."""
+    levels = [f"{name}={glob}" for name, glob in zip(FOLDERS, ("*", *_time_globs(day, hour)))]
+    while len(levels) > 1 and levels[-1].endswith("*"):
+        levels.pop()
+    schema = schema_of(**dict.fromkeys(("line_text", *FOLDERS), TEXT))
+    folders = find(spark, "/".join([escape_glob(markets_root), *levels]))
+    if not folders:
+        return empty_frame(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", markets_root)
+    lines = reader.text(list(map(escape_glob, folders)), lineSep="\n")
+    return lines if book is None else lines.where(F.lower("lake_book") == F.lower(F.lit(book)))

@@ -20,6 +20,7 @@ from spreadhouse.operators.frames import compute_once
 from spreadhouse.operators.joins import lookup_join
 from spreadhouse.schemas import ENTITY_COLUMNS, EXPORT_LINE, RECORD
 from spreadhouse.sources.text_lines import number_lines
+from spreadhouse.storage import exists
 
 OK = "ok"
 MISSING_COLUMN = "missing_column"
@@ -32,6 +33,11 @@ EXPORT_NAMES = {
     "events": "event_sample_data.csv",
 }
 
+# A long export may be stored as pieces that each start with its header. Their folders name the
+# export and the number of the line after the header, and a Parquet table gives each export's path.
+PIECE_FOLDERS = ("export", "first_line", "name")
+PIECE_SOURCES = "piece_sources"
+
 _PARSERS = {
     "id": parse_long,
     "event_timestamp": partial(parse_instant, allow_space=True, assume_utc=True),
@@ -51,12 +57,32 @@ def read_export_lines(spark: SparkSession, raw_root: str) -> DataFrame:
     """``file_path``, ``line_no``, ``entity`` and ``line_text`` of the exports below a folder.
 
     An export lies at any depth, as a file with a name from ``EXPORT_NAMES`` or as a folder of that
-    name whose files each have a header. Other files are not read.
+    name whose files each have a header. Other files are not read. The pieces of a restored export
+    read as the one file that they came from.
     """
     path = F.col("_metadata.file_path")
     text = spark.read.text(raw_root, lineSep="\n", recursiveFileLookup=True)
     lines = number_lines(text.where(_entity_of(path).isNotNull()), path)
-    return lines.withColumn("entity", _entity_of(F.col("file_path"))).select(*EXPORT_LINE.names)
+    lines = lines.withColumn("entity", _entity_of(F.col("file_path")))
+    if exists(spark, f"{raw_root}/{PIECE_SOURCES}"):
+        reader = spark.read.schema("export string, file_path string")
+        lines = _join_pieces(lines, reader.parquet(f"{raw_root}/{PIECE_SOURCES}"))
+    return lines.select(*EXPORT_LINE.names)
+
+
+def _join_pieces(lines: DataFrame, sources: DataFrame) -> DataFrame:
+    """Give the lines of pieces their export's path and their number in it, and it one header."""
+    folders = r"/export=(\w+)/first_line=(-?\d+)/[^/]+/[^/]+\z"
+    export, first_line = (F.regexp_extract("file_path", folders, group) for group in (1, 2))
+    named = sources.withColumnRenamed("file_path", "source")
+    located = lookup_join(lines.withColumn("export", export), named, ["export"], "left")
+
+    is_header = F.col("line_no") == 1
+    path = {"file_path": F.coalesce("source", "file_path")}
+    shift = F.when(F.col("source").isNotNull(), first_line.try_cast("bigint") - 2).otherwise(0)
+    records = located.where(~is_header).withColumns({**path, "line_no": F.col("line_no") + shift})
+    headers = located.where(is_header).withColumns(path).dropDuplicates(["file_path"])
+    return records.where(~is_header).unionByName(headers)
 
 
 def _entity_has(column: str) -> Column:
