@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spreadhouse.schemas import DATE, INT, columns_of, schema_of
-from spreadhouse.storage import empty_frame, escape_glob, exists, find, materialize, touch
+from spreadhouse.schemas import DATE, INT, TEXT, columns_of, schema_of
+from spreadhouse.sinks.commits import Manifest
+from spreadhouse.storage import empty_frame, escape_glob, find, materialize, size_of
 
-_COMMITTED = "_COMMITTED"
+# This many neighbouring segments of one generation become one, unless they are large already.
+SEGMENTS_PER_MERGE = 24
+_MAX_MERGED_BYTES = 16 << 30
+# A month's rows are gathered from this many tasks at most, so a one-month load is not one group.
+_TASKS_PER_GROUP = 16
 
 
 class LoadOrderError(ValueError):
-    """A load came after one with a higher number."""
+    """A load's number is not above all earlier ones."""
 
 
 def event_days(rows: DataFrame) -> list[date]:
@@ -26,88 +31,110 @@ def event_days(rows: DataFrame) -> list[date]:
     return [row.event_date for row in rows.select("event_date").distinct().collect()]
 
 
+def gather_months(rows: DataFrame, month: Column) -> DataFrame:
+    """Shuffle rows into partitions of a good size that each hold few months."""
+    keys = {"_month": month, "_tasks": F.floor(F.spark_partition_id() / _TASKS_PER_GROUP)}
+    return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
+
+
+class _Segment(NamedTuple):
+    """A folder with the rows of the loads ``first`` to ``last``, and the event days in it."""
+
+    first: int
+    last: int
+    generation: int
+    size: int
+    days: list[str]
+
+
 @dataclass(frozen=True)
 class LoadTable:
-    """A table with one ``load_no=N`` folder per load, for a single writer.
+    """A table that gains a folder with every load, for one writer at a time.
 
-    A load counts once its folder has a marker, written last. So a stopped load is invisible and is
-    simply written again, and a finished one is skipped when it is repeated.
+    A load counts once the manifest names it. So a stopped load is invisible and is simply written
+    again, and a finished one is skipped when it is repeated. The manifest also knows each folder's
+    days, and small folders are merged as they pile up, so a read costs no more as the table ages.
 
     A table with an ``event_date`` is further split by ``event_month`` and sorted by day. Folders by
     day would scatter every load's late rows over dozens of tiny files.
+
+    With ``fold``, loads hold changes, and ``fold`` reduces any run of them to their net effect. An
+    update then writes only what it changes; :meth:`current` and the merges apply the fold.
+
+    Without ``gather``, loads are taken to come in partitions of a good size and are not shuffled.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-
-    @property
-    def _is_dated(self) -> bool:
-        return "event_date" in self.schema.names
-
-    def _folder(self, load_no: int) -> str:
-        return f"{self.path}/load_no={load_no}"
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    gather: bool = True
 
     def loads(self) -> list[int]:
-        """The numbers of the finished loads, ascending."""
-        markers = find(self.spark, f"{escape_glob(self.path)}/load_no=*/{_COMMITTED}")
-        return sorted(int(re.findall(r"load_no=(\d+)", marker)[-1]) for marker in markers)
+        """The numbers of all finished loads, ascending."""
+        return [number for first, last in self._state()[0] for number in range(first, last + 1)]
+
+    def last_load(self, before: float = float("inf")) -> int | None:
+        """The newest finished load, optionally ``before`` a given one."""
+        ends = (min(last, before - 1) for first, last in self._state()[0] if first < before)
+        return max(ends, default=None)
 
     def has(self, load_no: int) -> bool:
         """Whether that load has finished."""
-        return exists(self.spark, f"{self._folder(load_no)}/{_COMMITTED}")
+        return self.last_load(before=load_no + 1) == load_no
+
+    def awaits(self, load_no: int) -> bool:
+        """Whether that load has still to be written. Raises if a later one has overtaken it."""
+        newest = self.last_load()
+        if newest is None or newest < load_no:
+            return True
+        if not self.has(load_no):
+            raise LoadOrderError(f"load {load_no} is out of order: {self.path} is at {newest}")
+        return False
 
     def read(
         self, *, loads: Sequence[int] | None = None, days: Collection[date] | None = None
     ) -> DataFrame:
-        """The stored rows with their ``load_no``, optionally only of some loads or event days."""
-        folders = [self._folder(number) for number in (self.loads() if loads is None else loads)]
-        months = {"event_month": DATE} if self._is_dated else {}
-        schema = schema_of(**columns_of(self.schema), load_no=INT, **months)
-        if not folders:
-            return empty_frame(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if days is None:
-            return rows
-        in_months = F.col("event_month").isin(sorted({day.replace(day=1) for day in days}))
-        return rows.where(in_months & F.col("event_date").isin(list(days)))
+        """The stored rows with their ``load_no``, optionally only of some loads or event days.
+
+        Only the folders that hold them are listed.
+        """
+        segments = self._state()[1]
+        if loads is not None:
+            segments = [s for s in segments if any(s.first <= number <= s.last for number in loads)]
+        rows = self._scan(segments, days)
+        return rows if loads is None else rows.where(F.col("load_no").isin(list(loads)))
 
     def read_previous(self, load_no: int) -> DataFrame:
         """The rows of the last load before ``load_no``, for tables that store a state per load."""
-        return self.read(loads=[number for number in self.loads() if number < load_no][-1:])
+        previous = self.last_load(before=load_no)
+        return self.read(loads=[] if previous is None else [previous])
 
-    def awaits(self, load_no: int) -> bool:
-        """Whether that load has still to be written. Raises if a later one has overtaken it."""
-        finished = self.loads()
-        if load_no in finished:
-            return False
-        newest = max(finished, default=0)
-        if load_no < newest:
-            raise LoadOrderError(f"load {load_no} is out of order: {self.path} is at {newest}")
-        return True
+    def current(self) -> DataFrame:
+        """The net effect of all loads."""
+        return self._folded(self.read()).select(*self.schema.names)
 
     def append(self, rows: DataFrame, load_no: int) -> None:
         """Store ``rows`` as that load, unless it has finished before."""
         if not self.awaits(load_no):
             return
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self._is_dated:
-            writer = (
-                rows.withColumn("event_month", F.trunc("event_date", "month"))
-                .hint("rebalance", "event_month")
-                .sortWithinPartitions("event_month", "event_date")
-                .write.partitionBy("event_month")
-            )
-        else:
-            writer = rows.hint("rebalance").write
-        folder = self._folder(load_no)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
-        touch(self.spark, f"{folder}/{_COMMITTED}")
+        runs, segments = self._state()
+        numbered = rows.withColumn("load_no", F.lit(load_no))
+        segments.append(self._write(numbered, load_no, load_no, generation=0))
+        continues = runs and runs[-1][1] == load_no - 1
+        runs.append([runs.pop()[0] if continues else load_no, load_no])
+        self._manifest.write({"loads": runs, "segments": self._merge_newest(segments)})
+
+    def unused_folders(self) -> list[str]:
+        """Folders that merges have replaced or stopped loads have left; they are never read."""
+        used = {self._folder(*segment[:2]).rpartition("/")[2] for segment in self._state()[1]}
+        found = find(self.spark, f"{escape_glob(self.path)}/loads=*")
+        return [folder for folder in found if folder.rpartition("/")[2] not in used]
 
     def last_key(self, key: str) -> int:
         """The highest value of a key that grows from load to load; 0 in an empty table."""
-        for load_no in reversed(self.loads()):
-            highest = self.read(loads=[load_no]).agg(F.max(key)).first()[0]
+        for segment in reversed(self._state()[1]):
+            highest = self._scan([segment]).agg(F.max(key)).first()[0]
             if highest is not None:
                 return highest
         return 0
@@ -119,9 +146,7 @@ class LoadTable:
         those include ``event_date``. While the keys are few enough to broadcast, the table is
         scanned without being shuffled.
         """
-        loads = self.loads()
-        days = event_days(keys) if loads and "event_date" in keys.columns else None
-        searched = self.read(loads=loads, days=days)
+        searched = self.read(days=event_days(keys) if "event_date" in keys.columns else None)
         if within is not None:
             searched = searched.where(within)
         stored = searched.select(*keys.columns).distinct()
@@ -129,12 +154,84 @@ class LoadTable:
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Of ``rows``, which are unique in ``key``, those whose key is not stored yet."""
-        if not self.loads():
+        if self.last_load() is None:
             return rows
         rows = materialize(rows)
         seen = self.stored_among(rows.select(*key))
         return rows.join(seen, _same(rows, seen, key), "left_anti")
 
+    @property
+    def _is_dated(self) -> bool:
+        return "event_date" in self.schema.names
+
+    @property
+    def _columns(self) -> StructType:
+        return schema_of(**columns_of(self.schema), load_no=INT)
+
+    @property
+    def _manifest(self) -> Manifest:
+        return Manifest(self.spark, f"{self.path}/_manifest")
+
+    def _state(self) -> tuple[list[list[int]], list[_Segment]]:
+        """The finished loads as runs of consecutive numbers, and the segments, oldest first."""
+        state = {"loads": [], "segments": []} | self._manifest.read()
+        return state["loads"], [_Segment(*fields) for fields in state["segments"]]
+
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self.path}/loads={first}_{last}"
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self.fold(rows) if self.fold else rows
+
+    def _scan(self, segments: list[_Segment], days: Collection[date] | None = None) -> DataFrame:
+        folders = [self._folder(*segment[:2]) for segment in segments]
+        if days is not None:
+            wanted = set(map(str, days))
+            folders = [
+                f"{folder}/event_month={month}-01"
+                for folder, segment in zip(folders, segments)
+                for month in sorted({day[:-3] for day in wanted.intersection(segment.days)})
+            ]
+        schema = self._columns.add("event_month", DATE) if self._is_dated else self._columns
+        if not folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema.add("loads", TEXT)).option("basePath", self.path)
+        rows = reader.parquet(*folders).drop("loads")
+        if days is None:
+            return rows
+        in_months = F.col("event_month").isin(sorted({day.replace(day=1) for day in days}))
+        return rows.where(in_months & F.col("event_date").isin(list(days)))
+
+    def _write(self, rows: DataFrame, first: int, last: int, *, generation: int) -> _Segment:
+        gather = self.gather or generation > 0
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._columns))
+        if self._is_dated:
+            rows = rows.withColumn("event_month", F.trunc("event_date", "month"))
+            rows = gather_months(rows, F.col("event_month")) if gather else rows
+            ordered = rows.sortWithinPartitions("event_month", "event_date")
+            writer = ordered.write.partitionBy("event_month")
+        else:
+            writer = (rows.hint("rebalance") if gather else rows).write
+        folder = self._folder(first, last)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+        segment = _Segment(first, last, generation, size_of(self.spark, folder), days=[])
+        if self._is_dated:
+            segment.days.extend(sorted(map(str, event_days(self._scan([segment])))))
+        return segment
+
+    def _merge_newest(self, segments: list[_Segment]) -> list[_Segment]:
+        """Merge as digits carry, so a row is rewritten once per generation and folders stay few."""
+        older, newest = segments[:-SEGMENTS_PER_MERGE], segments[-SEGMENTS_PER_MERGE:]
+        generation = newest[-1].generation
+        if [segment.generation for segment in newest] != [generation] * SEGMENTS_PER_MERGE:
+            return segments
+        if sum(segment.size for segment in newest) > _MAX_MERGED_BYTES:
+            return segments
+        rows = self._folded(self._scan(newest))
+        merged = self._write(rows, newest[0].first, newest[-1].last, generation=generation + 1)
+        return self._merge_newest([*older, merged])
+
 
 def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[Column]:
     return [left[name].eqNullSafe(right[name]) for name in columns]

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", def
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -59,14 +59,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new path that is not yet taken, creating the folders above it."""
-    file_system, destination = _locate(spark, target)
-    file_system.mkdirs(destination.getParent())
-    if file_system.exists(destination):
-        raise FileExistsError(target)
-    if not file_system.rename(_locate(spark, source)[1], destination):
-        raise OSError(f"could not move {source} to {target}")
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all, under a name not yet taken."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def discard(spark: SparkSession, path: str) -> None:

@@ -118,9 +118,9 @@ class LoginWatch:
         self.flagged.append(judged.where(~F.col("explained")), batch_no)
 
     def _clear_earlier_flags(self, batch_no: int) -> None:
-        earlier = [load_no for load_no in self.flagged.loads() if load_no < batch_no]
-        if earlier:
+        if self.flagged.last_load(before=batch_no) is not None:
             new_coverage = self._logins.read(loads=[batch_no])
-            flags = self.flagged.read(loads=earlier, days=event_days(new_coverage))
-            explained = _with_verdict(flags, new_coverage).where("explained")
+            flags = self.flagged.read(days=event_days(new_coverage))
+            earlier = flags.where(F.col("load_no") < batch_no)
+            explained = _with_verdict(earlier, new_coverage).where("explained")
             self.cleared.append(explained.select(*_MOMENT).distinct(), batch_no)

@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 from spreadhouse.operators.frames import union_all, union_labelled
 from spreadhouse.schemas import DATE, TEXT, columns_of, schema_of, source_schema
 from spreadhouse.sinks.load_table import LoadTable
-from spreadhouse.sinks.merge_table import MergeTable
 from spreadhouse.storage import empty_frame
 
 _KEY = ["entity", "id"]
-_FILED = "filed_month"
 _TRANSACTION = schema_of(entity=TEXT, **columns_of(source_schema("withdrawals")))
-_CURRENT = schema_of(**columns_of(_TRANSACTION), first_batch_date=DATE, **{_FILED: DATE})
+_CURRENT = schema_of(**columns_of(_TRANSACTION), first_batch_date=DATE)
 
 
-def _newest_versions(versions: DataFrame, *fixed: str) -> DataFrame:
+def _newest_versions(versions: DataFrame) -> DataFrame:
     """One row per transaction. The ranking is total, so the order of loads cannot matter."""
     rank = F.struct(
         "batch_date",
@@ -32,28 +30,29 @@ def _newest_versions(versions: DataFrame, *fixed: str) -> DataFrame:
         "currency",
         "interface",
     )
-    return (
-        versions.groupBy(*_KEY, *fixed)
-        .agg(F.max(rank).alias("winner"), F.min("first_batch_date").alias("first_batch_date"))
-        .select(*_KEY, *fixed, "first_batch_date", "winner.*")
+    newest = versions.groupBy(*_KEY).agg(
+        F.max(rank).alias("winner"),
+        F.min("first_batch_date").alias("first_batch_date"),
+        F.max("load_no").alias("load_no"),
     )
+    return newest.select(*_KEY, "first_batch_date", "load_no", "winner.*")
 
 
 @dataclass(frozen=True)
 class CurrentTransactions:
     """A table under ``root`` with one row per entity and id.
 
-    The latest batch wins, and within a batch any status beats ``pending``. A transaction stays
-    filed under the month in which it first came, so a daily load rewrites only recent months.
+    The latest batch wins, and within a batch any status beats ``pending``. A load writes only its
+    own transactions and reads no others; older versions fall away on reading and in later merges.
     """
 
     spark: SparkSession
     root: str
 
     @property
-    def _table(self) -> MergeTable:
-        path = f"{self.root}/transactions"
-        return MergeTable(self.spark, path, _CURRENT, key=tuple(_KEY), partition=_FILED)
+    def versions(self) -> LoadTable:
+        """Each load's newest version of the transactions that it delivered."""
+        return LoadTable(self.spark, f"{self.root}/transactions", _CURRENT, fold=_newest_versions)
 
     @property
     def without_id(self) -> LoadTable:
@@ -67,17 +66,13 @@ class CurrentTransactions:
         has_id = F.col("id").isNotNull()
         self.without_id.append(delivered.where(~has_id), load_no)
 
-        versions = delivered.where(has_id).withColumn("first_batch_date", F.col("batch_date"))
-        known = self._table.read().join(versions.select(*_KEY).distinct(), _KEY, "left_semi")
-        changes = (
-            _newest_versions(versions)
-            .join(known.select(*_KEY, _FILED), _KEY, "left")
-            .withColumn(_FILED, F.coalesce(_FILED, F.trunc("first_batch_date", "month")))
-        )
-        self._table.merge(
-            changes, lambda stored, new: _newest_versions(stored.unionByName(new), _FILED)
-        )
+        arrival = {"first_batch_date": F.col("batch_date"), "load_no": F.lit(load_no)}
+        newest = _newest_versions(delivered.where(has_id).withColumns(arrival))
+        self.versions.append(newest, load_no)
 
     def read(self) -> DataFrame:
-        """The current version of every transaction, with the date it was first delivered."""
-        return self._table.read().drop(_FILED)
+        """The current version of every transaction, with the date it was first delivered.
+
+        A filter on entity or id reaches the scan.
+        """
+        return self.versions.current()

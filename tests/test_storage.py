@@ -6,14 +6,17 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from spreadhouse import storage
 from spreadhouse.concurrency import for_each
 from spreadhouse.schemas import AMOUNT, DATE, INSTANT, INT, LONG, TEXT, schema_of
+from spreadhouse.sinks import load_table as load_tables
+from spreadhouse.sinks.commits import Manifest
 from spreadhouse.sinks.csv_dataset import read_csv, write_csv
 from spreadhouse.sinks.load_table import LoadTable
 from spreadhouse.sinks.merge_table import MergeTable
-from tests.support import at, bag, plan_of, settings
+from tests.support import at, bag, frame_of, plan_of, settings
 
 MAY, JUNE = date(2022, 5, 23), date(2022, 6, 1)
 
@@ -45,7 +48,7 @@ def load_table(spark, tmp_path):
 
 
 def rows_for(table, *rows):
-    return table.spark.createDataFrame(list(rows), table.schema)
+    return frame_of(table.spark, rows, table.schema)
 
 
 def test_a_load_is_stored_once_and_in_order(load_table):
@@ -61,7 +64,7 @@ def test_a_load_is_stored_once_and_in_order(load_table):
 
 def test_a_stopped_load_is_invisible_and_is_written_again(load_table):
     half_written = rows_for(load_table, (1, MAY))
-    half_written.write.parquet(f"{load_table.path}/load_no=1/event_month=2022-05-01")
+    half_written.write.parquet(f"{load_table.path}/loads=1_1/event_month=2022-05-01")
     assert load_table.read().count() == 0
     load_table.append(rows_for(load_table, (1, MAY), (2, JUNE)), 1)
     assert bag(load_table.read(), "sk") == Counter([(1,), (2,)])
@@ -74,6 +77,44 @@ def test_reading_days_prunes_months(load_table):
     assert "2022-06-01" in plan_of(june).split("PartitionFilters")[1].splitlines()[0]
 
 
+def test_a_read_lists_only_the_loads_that_hold_its_days(load_table):
+    for load_no, day in enumerate([MAY, MAY.replace(day=2), JUNE]):
+        load_table.append(rows_for(load_table, (load_no, day)), load_no)
+    [listed] = load_table.read(days=[MAY]).inputFiles()
+    assert "/loads=0_0/" in listed
+    assert load_table.read(days=[MAY.replace(day=9)]).inputFiles() == []
+
+
+def test_small_loads_are_merged_and_stay_addressable(load_table, monkeypatch):
+    monkeypatch.setattr(load_tables, "SEGMENTS_PER_MERGE", 2)
+    numbers = [1, 2, 3, 7, 8]
+    for load_no in [*numbers, 2]:
+        load_table.append(rows_for(load_table, (load_no, MAY)), load_no)
+    assert bag(load_table.read(), "sk", "load_no") == Counter(zip(numbers, numbers))
+    assert (len(load_table.read().inputFiles()), len(load_table.unused_folders())) == (2, 6)
+    assert (load_table.loads(), load_table.last_key("sk")) == (numbers, 8)
+    assert bag(load_table.read_previous(7), "sk") == Counter([(3,)])
+
+
+def test_changes_are_folded_on_reading_and_in_merges(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("name").agg(F.sum("n").alias("n"), F.max("load_no").alias("load_no"))
+
+    monkeypatch.setattr(load_tables, "SEGMENTS_PER_MERGE", 2)
+    table = LoadTable(spark, str(tmp_path), schema_of(name=TEXT, n=LONG), fold=add_up)
+    for load_no in range(3):
+        table.append(rows_for(table, ("a", 1)), load_no)
+    assert (bag(table.current()), table.read().count()) == (Counter([("a", 3)]), 2)
+
+
+def test_the_newest_of_many_manifest_versions_is_found(spark, tmp_path):
+    manifest = Manifest(spark, str(tmp_path))
+    assert manifest.read() == {}
+    for version in range(20):
+        manifest.write({"version": version, "note": "ñ"})
+        assert manifest.read() == {"version": version, "note": "ñ"}
+
+
 def test_unseen_rows_compare_null_with_null(load_table, both_plan_sizes):
     load_table.append(rows_for(load_table, (1, MAY), (None, MAY)), 1)
     arriving = rows_for(load_table, (1, MAY), (None, MAY), (None, JUNE), (2, MAY))
