@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadhouse.market import batches, levels
+from spreadhouse.market.level_changes import level_changes
 from spreadhouse.market.quotes import TIME, price_snapshots
 from spreadhouse.schemas import SPREAD_ROW
 from spreadhouse.sources.responses import decode_responses
@@ -45,6 +46,11 @@ def sorted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.sorted_levels(_snapshots(spark, data_dir))
 
 
+def book_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price levels that each snapshot added, resized and removed."""
+    return level_changes(_snapshots(spark, data_dir))
+
+
 def book_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume within 0.1, 0.5 and 1 percent of every quote's mid price."""
     return levels.book_depth(_snapshots(spark, data_dir))

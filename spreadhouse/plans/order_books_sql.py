@@ -46,6 +46,27 @@ SELECT snapshot_id, side,
     level_no, price, amount
 FROM levels WHERE price IS NOT NULL"""
 
+BOOK_LEVEL_CHANGES = f"""
+WITH {_LEVELS},
+volumes AS (
+    SELECT snapshot_id, side, {padded_number("sent.price")} AS price,
+        sum(TRY_CAST(sent.amount AS DECIMAL(36, 18))) AS volume
+    FROM sent_levels WHERE price > 0 AND {padded_number("sent.amount")} > 0 GROUP BY ALL),
+steps AS (
+    SELECT snapshot_id, book, orderbook_timestamp,
+        lag(snapshot_id) OVER (PARTITION BY book ORDER BY {TIME_ORDER}) AS previous_id
+    FROM observations),
+sides AS (
+    SELECT *, false AS is_new, previous_id AS shown_id FROM steps
+    UNION ALL SELECT *, true, snapshot_id FROM steps)
+SELECT s.snapshot_id, book, orderbook_timestamp, side, price,
+    coalesce(sum(volume) FILTER (NOT is_new), 0) AS old_volume,
+    coalesce(sum(volume) FILTER (is_new), 0) AS new_volume,
+    CASE WHEN old_volume = 0 THEN 'added' WHEN new_volume = 0 THEN 'removed' ELSE 'resized' END
+        AS change_kind
+FROM sides s JOIN volumes v ON v.snapshot_id = shown_id
+GROUP BY s.snapshot_id, book, orderbook_timestamp, side, price HAVING old_volume <> new_volume"""
+
 BOOK_DEPTH = f"""
 WITH {_LEVELS},
 bands AS (
