@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadhouse.plans.inputs import loaded_warehouse
+from spreadhouse.plans.inputs import QUARANTINE, loaded_warehouse, new_warehouse
 from spreadhouse.plans.parameters import MONTH_BEFORE_REPORT, REPORT_DAY, loads
 from spreadhouse.sources.tables import read_sources
 from spreadhouse.storage import scratch_folder
 from spreadhouse.warehouse import questions
 from spreadhouse.warehouse.daily_report import DailyReport
+from spreadhouse.warehouse.loader import load_batch
 from spreadhouse.warehouse.model import TRANSACTIONS
 from spreadhouse.warehouse.questions import Activity
+from spreadhouse.warehouse.reconciliation import reconcile
+from spreadhouse.warehouse.status_history import StatusHistory
 
 
 def _activity(spark: SparkSession, data_dir: str, *facts: str) -> Activity:
@@ -82,3 +85,19 @@ def daily_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for load_no, batch in loads(read_sources(spark, data_dir, *TRANSACTIONS)).items():
         report.update(Activity.from_sources(users | batch), load_no)
     return report.read()
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer from the sources beside that from a warehouse filled by two loads."""
+    warehouse, sources = new_warehouse(spark), read_sources(spark, data_dir)
+    for load_no, batch in loads(sources, [REPORT_DAY]).items():
+        load_batch(warehouse, batch, load_no, policy=QUARANTINE)
+    return reconcile(warehouse, sources, REPORT_DAY, logins_from=MONTH_BEFORE_REPORT)
+
+
+def user_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's spells of activity and depositor tier after three loads that correct the past."""
+    history = StatusHistory(spark, scratch_folder(spark, "history"))
+    for load_no, batch in loads(read_sources(spark, data_dir, "users", *TRANSACTIONS)).items():
+        history.update(batch, load_no)
+    return history.read()
