@@ -18,23 +18,17 @@ from spreadhouse.plans.catalog import PLANS
 from spreadhouse.schemas import BOOK_RESPONSE, BOOK_SNAPSHOT
 from spreadhouse.session import get_session
 from spreadhouse.sinks.load_table import LoadOrderError
-from spreadhouse.sinks.spread_lake import ROWS_PER_FILE
+from spreadhouse.sinks.spread_lake import ROWS_PER_FILE, SpreadLake, in_folders
 from spreadhouse.sources import inherited_lake
 from spreadhouse.sources.tables import read_sources
 from spreadhouse.storage import exists
 from spreadhouse.streaming.backfill import await_all
 from spreadhouse.streaming.feeds import UNTIL_CAUGHT_UP, read_feed
 from spreadhouse.streaming.monitor import start_spread_alerts, start_spread_monitor
-from spreadhouse.warehouse import questions
+from spreadhouse.warehouse import questions, reconciliation
 from spreadhouse.warehouse.export import control_totals, export_warehouse
 from spreadhouse.warehouse.extract import StageZone, run_daily_job
-from spreadhouse.warehouse.loader import (
-    InvalidBatchError,
-    LoadPolicy,
-    Repeats,
-    daily_load_no,
-    load_batch,
-)
+from spreadhouse.warehouse.loader import InvalidBatchError, LoadPolicy, Repeats, load_batch
 from spreadhouse.warehouse.store import Warehouse
 
 QUESTIONS = (
@@ -78,7 +72,7 @@ def _policy(args: Namespace) -> LoadPolicy:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Append landed order-book responses to the hourly spread lake."""
     responses = spark.read.load(args.responses, args.format, BOOK_RESPONSE)
-    lake_jobs.ingest_responses(responses, args.lake_root, args.rows_per_file)
+    lake_jobs.ingest_responses(responses, args.lake_root, args.rows_per_file, run=args.name)
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
@@ -88,8 +82,8 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
         UNTIL_CAUGHT_UP if args.once else timedelta(seconds=seconds) for seconds in (args.every, 1)
     )
     thresholds = [*STANDARD_THRESHOLDS, *args.threshold]
-    queries = start_spread_monitor(responses, args.lake_root, write_every, args.rows_per_file)
-    await_all([*queries, start_spread_alerts(responses, args.lake_root, thresholds, alert_every)])
+    writing = start_spread_monitor(responses, args.lake_root, write_every, args.rows_per_file)
+    await_all([writing, start_spread_alerts(responses, args.lake_root, thresholds, alert_every)])
 
 
 def append_run(spark: SparkSession, args: Namespace) -> None:
@@ -104,22 +98,39 @@ def pool(spark: SparkSession, args: Namespace) -> None:
     lake_jobs.store_pooled_spreads(snapshots, args.lake_root, args.pool_size)
 
 
+def _own_lake(spark: SparkSession, root: str) -> SpreadLake | None:
+    """The lake that ``ingest`` and ``monitor`` fill under ``root``; ``None`` if inherited."""
+    lake = lake_jobs.hourly_lake(spark, _existing(spark, root))
+    if exists(spark, lake.path):
+        return lake
+    if not inherited_lake.holds_lake(spark, root):
+        raise FileNotFoundError(f"no spread lake in {root}")
+    return None
+
+
 def scan_lake(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Read the inherited CSV lake by any mix of book, day and hour."""
-    root = _existing(spark, args.markets_root)
-    return inherited_lake.scan_lake(spark, root, book=args.book, day=args.day, hour=args.hour)
+    """Read the hourly or an inherited CSV lake by any mix of book, day and hour."""
+    filters = {"book": args.book, "day": args.day, "hour": args.hour}
+    if lake := _own_lake(spark, args.lake_root):
+        return in_folders(lake.read(), **filters)
+    return inherited_lake.scan_lake(spark, args.lake_root, **filters)
 
 
 def audit_lake(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Count the faults of every file in the inherited CSV lake."""
-    root = _existing(spark, args.markets_root)
-    return lake_upkeep.audit_lake(inherited_lake.read_lake_lines(spark, root, numbered=True))
+    """Count the faults of every file in the hourly or an inherited CSV lake."""
+    if lake := _own_lake(spark, args.lake_root):
+        return lake_upkeep.audit_records(lake.records())
+    lines = inherited_lake.read_lake_lines(spark, args.lake_root, numbered=True)
+    return lake_upkeep.audit_lake(lines)
 
 
 def compact_lake(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the inherited CSV lake as one clean Parquet table."""
-    lines = inherited_lake.read_lake_lines(spark, _existing(spark, args.markets_root))
-    lake_upkeep.compact_lake(lines, args.target_root)
+    """Rewrite the hourly or an inherited CSV lake as one clean Parquet table."""
+    if lake := _own_lake(spark, args.lake_root):
+        lake_upkeep.compact_records(lake.records(), args.target_root)
+    else:
+        lines = inherited_lake.read_lake_lines(spark, args.lake_root)
+        lake_upkeep.compact_lake(lines, args.target_root)
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
@@ -135,7 +146,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     sources = read_sources(spark, args.data_dir)
     batch = {entity: rows.where(in_batch) for entity, rows in sources.items()}
     warehouse = Warehouse(spark, args.warehouse)
-    load_batch(warehouse, batch, daily_load_no(args.batch_date), policy=_policy(args))
+    load_batch(warehouse, batch, args.batch_date, policy=_policy(args))
 
 
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -144,6 +155,15 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
     return control_totals(spark, args.export_root)
 
 
+def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the answers on which the warehouse and the typed source tables disagree."""
+    warehouse = Warehouse(spark, _existing(spark, args.warehouse))
+    answers = reconciliation.reconcile(
+        warehouse, read_sources(spark, args.data_dir), args.day, args.logins_from, args.min_deposits
+    )
+    return answers.where(~F.col("agrees"))
+
+
 def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a business question from the warehouse."""
     activity = questions.Activity.from_warehouse(Warehouse(spark, _existing(spark, args.warehouse)))
@@ -218,6 +238,7 @@ def build_parser() -> argparse.ArgumentParser:
         reading.add_argument("--format", choices=["parquet", "json"], default="parquet")
     for writing in (ingesting, monitoring):
         writing.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    ingesting.add_argument("--name", help="a name for the run, so that repeating it adds nothing")
     monitoring.add_argument("--every", type=int, default=600, help="seconds between lake writes")
     monitoring.add_argument("--once", action="store_true", help="catch up, then stop")
     monitoring.add_argument(
@@ -226,18 +247,22 @@ def build_parser() -> argparse.ArgumentParser:
     appending.add_argument("--batch-size", type=int, default=BATCH_SIZE)
     pooling.add_argument("--pool-size", type=int, default=BATCH_SIZE)
 
-    scanning = command(scan_lake, "markets_root")
+    scanning = command(scan_lake, "lake_root")
     scanning.add_argument("--book")
     scanning.add_argument("--day", **_DAY)
     scanning.add_argument("--hour", type=int, choices=range(24), metavar="0..23")
-    command(audit_lake, "markets_root")
-    command(compact_lake, "markets_root", "target_root")
+    command(audit_lake, "lake_root")
+    command(compact_lake, "lake_root", "target_root")
 
     _add_load_options(command(daily, "raw_root", "stage_zone", "warehouse"))
     loading = command(load, "data_dir", "warehouse")
     _add_load_options(loading)
     loading.add_argument("--since", help="also take the batches from this day on", **_DAY)
     command(export, "warehouse", "export_root")
+    reconciling = command(reconcile, "warehouse", "data_dir")
+    reconciling.add_argument("--day", required=True, **_DAY)
+    reconciling.add_argument("--logins-from", required=True, **_DAY)
+    reconciling.add_argument("--min-deposits", type=int, default=5)
     _add_questions(command(ask))
     command(sql, "warehouse", "statement")
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spreadhouse.concurrency import for_each
 from spreadhouse.functions.times import MINUTE, floor_to
 from spreadhouse.market.batches import BATCH_SIZE, pooled_spreads, priced_batches
 from spreadhouse.market.quotes import ARRIVAL_ORDER, TIME, is_quote, price_responses
@@ -18,6 +21,7 @@ from spreadhouse.schemas import (
     columns_of,
     schema_of,
 )
+from spreadhouse.sinks.commits import BatchLedger
 from spreadhouse.sinks.merge_table import MergeTable
 from spreadhouse.sinks.spread_lake import (
     HOUR_FOLDERS,
@@ -25,19 +29,26 @@ from spreadhouse.sinks.spread_lake import (
     SpreadLake,
     with_lake_folders,
 )
-from spreadhouse.storage import materialize, scratch_scope
+from spreadhouse.storage import empty_frame, exists, materialize, scratch_scope
 
-REJECTED_COLUMNS = (*BOOK_RESPONSE.names, "reason")
+_REJECTED = schema_of(**columns_of(BOOK_RESPONSE), reason=TEXT)
 
 
 def hourly_lake(spark: SparkSession, lake_root: str) -> SpreadLake:
-    """Every quote, by book, day and hour."""
-    return SpreadLake(spark, f"{lake_root}/spreads")
+    """Every quote, by book, day and hour, whether a batch or the monitor wrote it."""
+    folders = schema_of(**columns_of(HOUR_FOLDERS), load_no=INT)
+    ledger = BatchLedger(spark, f"{lake_root}/runs")
+    return SpreadLake(spark, f"{lake_root}/spreads", folders=folders, ledger=ledger)
 
 
-def rejected_responses_path(lake_root: str) -> str:
-    """Where unusable responses are kept whole, as Parquet, with their reason."""
-    return f"{lake_root}/rejected_responses"
+def rejected_responses(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The unusable responses of the hourly lake's runs, whole, with their ``reason``."""
+    path = f"{lake_root}/rejected_responses"
+    if not exists(spark, path):
+        return empty_frame(spark, _REJECTED)
+    rows = spark.read.schema(schema_of(**columns_of(_REJECTED), load_no=INT)).parquet(path)
+    is_accepted = hourly_lake(spark, lake_root).ledger.is_accepted(F.col("load_no"))
+    return rows.where(is_accepted).drop("load_no")
 
 
 def numbered_lake(spark: SparkSession, lake_root: str) -> SpreadLake:
@@ -70,10 +81,24 @@ def minute_lake(spark: SparkSession, lake_root: str) -> MergeTable:
 
 
 def ingest_responses(
-    responses: DataFrame, lake_root: str, rows_per_file: int = ROWS_PER_FILE
+    responses: DataFrame,
+    lake_root: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    *,
+    run: str | None = None,
 ) -> None:
-    """Append every usable response to the hourly lake, and set the others aside with a reason."""
+    """Append every usable response to the hourly lake, and set the others aside with a reason.
+
+    Both become visible together, so a stopped run leaves nothing and is simply run again. A ``run``
+    with a name is stored once, however often it is repeated.
+    """
     spark = responses.sparkSession
+    lake, run = hourly_lake(spark, lake_root), run or uuid.uuid4().hex
+    if lake.ledger.accepted_as(run) is not None:
+        return
+    load_no = lake.ledger.given_out().stop
+    lake.ledger.begin(run, load_no)
+
     is_rejected = F.col("reason").isNotNull()
     with scratch_scope(spark):
         # The JSON is parsed once for both outputs, and only rejected bodies are carried along.
@@ -82,9 +107,14 @@ def ingest_responses(
                 "response_body", F.when(is_rejected, F.col("response_body"))
             )
         )
-        rejected = priced.where(is_rejected).select(*REJECTED_COLUMNS).hint("rebalance")
-        rejected.write.mode("append").parquet(rejected_responses_path(lake_root))
-        hourly_lake(spark, lake_root).append(priced.where(~is_rejected), rows_per_file)
+        quotes = priced.where(~is_rejected).withColumn("load_no", F.lit(load_no))
+        rejected = priced.where(is_rejected).select(*_REJECTED.names).hint("rebalance")
+        writes = (
+            lambda: lake.append(quotes, rows_per_file),
+            lambda: rejected.write.parquet(f"{lake_root}/rejected_responses/load_no={load_no}"),
+        )
+        for_each(spark, writes, lambda write: write())
+    lake.ledger.accept(load_no)
 
 
 def append_run(snapshots: DataFrame, lake_root: str, batch_size: int = BATCH_SIZE) -> None:

@@ -1,28 +1,44 @@
-"""Checking the inherited CSV lake, and replacing it with a clean typed table."""
+"""Checking a CSV lake, and replacing it with a clean typed table.
+
+The ``*_lake`` functions take the lines of the inherited lake. The ``*_records`` functions take
+those once classified, or the records of a lake that this library wrote.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spreadhouse.functions.prices import spread_percent
 from spreadhouse.market.quotes import TIME
-from spreadhouse.schemas import SPREAD_ROW
+from spreadhouse.schemas import LONG, SPREAD_ROW, columns_of, schema_of
 from spreadhouse.session import heavy_task_count
 from spreadhouse.sinks.spread_lake import HOUR_FOLDERS, with_lake_folders
 from spreadhouse.sources.inherited_lake import classify_lines
 from spreadhouse.storage import materialize, scratch_scope
 
+_COMPACTED = schema_of(**columns_of(SPREAD_ROW), stored_rows=LONG, **columns_of(HOUR_FOLDERS))
+
 
 def audit_lake(lines: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """:func:`audit_records` for numbered lines of the inherited lake."""
+    return audit_records(classify_lines(lines), tolerance)
+
+
+def compact_lake(lines: DataFrame, target_root: str) -> None:
+    """:func:`compact_records` for lines of the inherited lake."""
+    compact_records(classify_lines(lines), target_root)
+
+
+def audit_records(records: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Per file: whether it has a header, and how many of its lines are wrong in which way.
 
     A row is misfiled if its own time lies outside its folder's hour. Its spread is wrong if it is
-    further than ``tolerance`` from what its bid and ask give.
+    further than ``tolerance`` from what its bid and ask give. Where records have a ``line_no``, a
+    header counts only as the first line.
     """
-    filed = classify_lines(lines).withColumnsRenamed({"lake_day": "day", "lake_hour": "hour"})
-    opens_file = (F.col("line_no") == 1).alias("opens_file")
+    filed = records.withColumnsRenamed({"lake_day": "day", "lake_hour": "hour"})
+    opens_file = F.col("line_no") == 1 if "line_no" in records.columns else F.lit(True)
     distinct_lines = with_lake_folders(
         filed.groupBy("file_path", "day", "hour", "kind", *SPREAD_ROW.names).agg(
             F.count("*").alias("copies"), F.bool_or(opens_file).alias("opens_file")
@@ -46,8 +62,8 @@ def audit_lake(lines: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     )
 
 
-def compact_lake(lines: DataFrame, target_root: str) -> None:
-    """Rewrite lake lines as Parquet, each distinct row once and filed under its own time.
+def compact_records(records: DataFrame, target_root: str) -> None:
+    """Write each distinct row as Parquet, filed under its own time, with its ``stored_rows``.
 
     Replaces ``<target_root>/compacted`` and ``<target_root>/unreadable_lines``, and only reads the
     old lake. Book and day are folders. The hour is a column, which keeps files large; each file
@@ -56,9 +72,9 @@ def compact_lake(lines: DataFrame, target_root: str) -> None:
     folders = ["lake_book", "lake_day"]
     is_unreadable = F.col("kind") == "unreadable"
     evidence = ("file_path", "line_text")
-    with scratch_scope(lines.sparkSession):
+    with scratch_scope(records.sparkSession):
         parsed = materialize(
-            classify_lines(lines).select(
+            records.select(
                 "kind",
                 *SPREAD_ROW.names,
                 *(F.when(is_unreadable, F.col(name)).alias(name) for name in evidence),
@@ -66,10 +82,10 @@ def compact_lake(lines: DataFrame, target_root: str) -> None:
         )
         unreadable = parsed.where(is_unreadable).select(*evidence).hint("rebalance")
         unreadable.write.mode("overwrite").parquet(f"{target_root}/unreadable_lines")
-        rows = parsed.where(F.col("kind") == "row").select(*SPREAD_ROW.names).distinct()
+        rows = parsed.where(F.col("kind") == "row").groupBy(*SPREAD_ROW.names)
         (
-            with_lake_folders(rows)
-            .select(*SPREAD_ROW.names, *HOUR_FOLDERS.names)
+            with_lake_folders(rows.agg(F.count("*").alias("stored_rows")))
+            .select(*_COMPACTED.names)
             .repartitionByRange(heavy_task_count(parsed), *folders, *SPREAD_ROW.names)
             .sortWithinPartitions(*folders, TIME)
             .write.mode("overwrite")
@@ -80,6 +96,5 @@ def compact_lake(lines: DataFrame, target_root: str) -> None:
 
 
 def read_compacted(spark: SparkSession, target_root: str) -> DataFrame:
-    """The table that :func:`compact_lake` wrote; narrow it with ``in_folders``."""
-    schema = StructType([*SPREAD_ROW, *HOUR_FOLDERS])
-    return spark.read.schema(schema).parquet(f"{target_root}/compacted")
+    """The table that :func:`compact_records` wrote; narrow it with ``in_folders``."""
+    return spark.read.schema(_COMPACTED).parquet(f"{target_root}/compacted")

@@ -11,11 +11,19 @@ from spreadhouse.market import alerts, lake_jobs, lake_upkeep
 from spreadhouse.market.quotes import TIME, to_quotes
 from spreadhouse.operators.frames import union_labelled
 from spreadhouse.plans.inputs import restored_lake
-from spreadhouse.plans.parameters import ALERT_THRESHOLDS, collection_runs
+from spreadhouse.plans.parameters import (
+    ALERT_THRESHOLDS,
+    COLLECTOR_RESTART,
+    MONITOR_START,
+    collection_runs,
+    stretches,
+)
 from spreadhouse.schemas import SPREAD_ROW
-from spreadhouse.sources.inherited_lake import lake_rows, read_lake_lines, scan_lake
+from spreadhouse.sources.inherited_lake import lake_rows, scan_lake
 from spreadhouse.sources.tables import read_table
 from spreadhouse.storage import scratch_folder
+from spreadhouse.streaming.backfill import backfill
+from spreadhouse.streaming.monitor import start_spread_monitor
 
 LAKE_COLUMNS = (*SPREAD_ROW.names, "lake_day", "lake_hour")
 
@@ -27,6 +35,21 @@ def spread_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_jobs.hourly_lake(spark, root).read().select(*LAKE_COLUMNS)
 
 
+def spread_lake_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One lake that is backfilled, fed live, has the gap filled, and is audited and compacted."""
+    root = scratch_folder(spark, "lake")
+    responses = read_table(spark, data_dir, "book_responses")
+    history, gap, live = stretches("received_at", [COLLECTOR_RESTART, MONITOR_START])
+    lake_jobs.ingest_responses(responses.where(history), root, run="history")
+    backfill(start_spread_monitor, [responses], [live], lake_root=root)
+    lake_jobs.ingest_responses(responses.where(gap), root, run="gap")
+
+    records = lake_jobs.hourly_lake(spark, root).records()
+    lake_upkeep.audit_records(records).write.parquet(f"{root}/audit")
+    lake_upkeep.compact_records(records, root)
+    return lake_upkeep.read_compacted(spark, root).select(*LAKE_COLUMNS, "stored_rows")
+
+
 def lake_append_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lake after two collection runs, the second continuing the first's numbers."""
     root = scratch_folder(spark, "lake")
@@ -71,7 +94,7 @@ def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inherited lake rewritten as a typed table, without repeated or misfiled rows."""
     target = scratch_folder(spark, "lake")
-    lake_upkeep.compact_lake(read_lake_lines(spark, restored_lake(spark, data_dir)), target)
+    lake_upkeep.compact_lake(read_table(spark, data_dir, "lake_csv_lines"), target)
     return lake_upkeep.read_compacted(spark, target).select(*LAKE_COLUMNS)
 
 

@@ -15,6 +15,9 @@ _ROW = "orderbook_timestamp, book, bid, ask, spread"
 
 SPREAD_LAKE_INGEST = f"WITH {RESPONSES} SELECT {_ROW}, {LAKE_FOLDERS} FROM response_quotes"
 
+SPREAD_LAKE_LIFECYCLE = f"""
+SELECT *, count(*) AS stored_rows FROM ({SPREAD_LAKE_INGEST}) GROUP BY ALL"""
+
 LAKE_APPEND_RESUME = f"""
 WITH {QUOTES},
 batched AS (

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +15,14 @@ from spreadhouse.plans.parameters import HISTORY_START, REPORT_DAY, loads
 from spreadhouse.schemas import RECORD
 from spreadhouse.sources.tables import read_sources
 from spreadhouse.storage import scratch_folder
-from spreadhouse.warehouse import export, strict
+from spreadhouse.warehouse import constraints, export, strict
 from spreadhouse.warehouse.current_transactions import CurrentTransactions
 from spreadhouse.warehouse.extract import StageZone, run_daily_job
 from spreadhouse.warehouse.loader import (
+    InvalidBatchError,
     LoadPolicy,
     Repeats,
+    accepted_load,
     load_batch,
     load_staged,
     stage_and_load,
@@ -31,26 +36,37 @@ from spreadhouse.warehouse.model import (
     TRANSACTIONS,
     USERS,
     WITHDRAWAL_FACT,
+    Dimension,
+    Fact,
 )
 from spreadhouse.warehouse.stage import stage_tables
+from spreadhouse.warehouse.store import Warehouse
 
 _FACT_COLUMNS = ("id", "event_timestamp", "event_date", "user_id", "user_sk")
 
 
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the eight tables after a full load. They are also registered as SQL views."""
-    warehouse = new_warehouse(spark)
-    stage_and_load(warehouse, read_sources(spark, data_dir), 1, policy=QUARANTINE)
-    warehouse.register_views()
+def _stored_rows(
+    warehouse: Warehouse, dimensions: Iterable[Dimension], read_fact: Callable[[Fact], DataFrame]
+) -> DataFrame:
+    """Some dimensions and all facts, under source names and with their own key as ``sk``."""
     tables = {
         dimension.table: warehouse.read(dimension).withColumnsRenamed(
             {dimension.key: "sk", dimension.name: dimension.column}
         )
-        for dimension in DIMENSIONS
+        for dimension in dimensions
     }
     for fact in FACTS:
-        tables[fact.table] = warehouse.read_through_keys(fact).withColumnRenamed(fact.key, "sk")
-    return union_labelled(tables, "table_name").select("table_name", "sk", *RECORD.names)
+        tables[fact.table] = read_fact(fact).withColumnRenamed(fact.key, "sk")
+    return union_labelled(tables, "table_name")
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the eight tables after a full load. They are also registered as SQL views."""
+    warehouse = new_warehouse(spark)
+    stage_and_load(warehouse, read_sources(spark, data_dir), 1, policy=QUARANTINE)
+    warehouse.register_views()
+    stored = _stored_rows(warehouse, DIMENSIONS, warehouse.read_through_keys)
+    return stored.select("table_name", "sk", *RECORD.names)
 
 
 def warehouse_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +76,35 @@ def warehouse_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return strict.batch_outcomes(warehouse, 2)
 
 
+def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts and lookup dimensions after a refused day is loaded again behind later ones.
+
+    ``load_no`` counts the attempts: the valid history, the report day as delivered, the valid later
+    days, and the report day without its invalid rows. The last two are then replayed.
+    """
+    warehouse = loaded_warehouse(spark, data_dir, "users")
+    users = warehouse.read(USERS)
+    history, day, later = loads(read_sources(spark, data_dir, *TRANSACTIONS, "events")).values()
+
+    def corrected(facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {name: constraints.valid_facts(name, rows, users) for name, rows in facts.items()}
+
+    catching_up = [("later days", corrected(later)), (REPORT_DAY, corrected(day))]
+    attempts = [("history", corrected(history)), (REPORT_DAY, day), *catching_up, *catching_up]
+    attempt_of_load = {}
+    for attempt, (batch, facts) in enumerate(attempts, start=1):
+        try:
+            load_batch(warehouse, facts, batch)
+            attempt_of_load.setdefault(accepted_load(warehouse, batch), attempt)
+        except InvalidBatchError as refusal:
+            logging.getLogger(__name__).warning("%s: %s", batch, refusal)
+
+    attempt = F.map_from_arrays(F.lit([*attempt_of_load]), F.lit([*attempt_of_load.values()]))
+    return _stored_rows(warehouse, LOOKUP_DIMENSIONS, warehouse.read).select(
+        "table_name", attempt[F.col("load_no")].alias("load_no"), "sk", *RECORD.names
+    )
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after three loads that skip stored ids, despite an interruption and a replay.
 

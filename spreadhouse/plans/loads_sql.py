@@ -34,6 +34,26 @@ SELECT batch_date, source_rows, source_rows - coalesce(valid_rows, 0) AS invalid
     invalid_rows = 0 AS accepted, if(accepted, source_rows, 0) AS loaded_rows
 FROM batches LEFT JOIN passed USING (batch_date)"""
 
+WAREHOUSE_BACKFILL_WITHOUT_KEYS = f"""
+WITH {VALID_FACTS},
+report_day AS (
+    SELECT count(*) > (SELECT count(*) FROM valid WHERE load_no = 2) AS is_refused
+    FROM delivered WHERE load_no = 2 AND entity <> 'users'),
+stored AS (
+    SELECT 'fact_' || entity AS table_name, if(load_no = 2 AND is_refused, 4, load_no) AS load_no,
+        {RECORD_COLUMNS}
+    FROM valid, report_day),
+members AS (
+    SELECT 'dim_events' AS table_name, min(load_no) AS load_no, event_name FROM stored GROUP BY ALL
+    UNION ALL BY NAME SELECT 'dim_interfaces' AS table_name, min(load_no) AS load_no, interface
+        FROM stored GROUP BY ALL
+    UNION ALL BY NAME SELECT 'dim_statuses' AS table_name, min(load_no) AS load_no, tx_status
+        FROM stored GROUP BY ALL
+    UNION ALL BY NAME SELECT 'dim_currencies' AS table_name, min(load_no) AS load_no, currency
+        FROM stored GROUP BY ALL)
+SELECT * FROM stored UNION ALL BY NAME
+SELECT * FROM members WHERE coalesce(event_name, interface, tx_status, currency) IS NOT NULL"""
+
 _FIRST_LISTINGS = "listings AS (SELECT user_id, min(load_no) AS listed_in FROM listed GROUP BY ALL)"
 
 INCREMENTAL_LOAD_WITHOUT_KEYS = f"""

@@ -17,6 +17,8 @@ MONTH_BEFORE_REPORT = date(2022, 4, 23)
 
 # When one order-book collection run ends and the next begins.
 COLLECTOR_RESTART = datetime(2022, 5, 22, 23, 59, 45, tzinfo=timezone.utc)
+# When the live monitor takes over from the backfill.
+MONITOR_START = datetime(2022, 5, 23, 0, 0, 10, tzinfo=timezone.utc)
 
 # The history before the report day, that day, and the days after it.
 THREE_LOADS = (REPORT_DAY, REPORT_DAY + DAY)

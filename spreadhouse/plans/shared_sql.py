@@ -181,7 +181,7 @@ VALID_FACTS = f"{DELIVERED}, {VALIDATION}"
 # Every non-null value that a delivered row offers to a dimension.
 MEMBERS = """
 offered AS (
-    SELECT load_no, batch_date, member.*
+    SELECT load_no, batch_date, entity, member.*
     FROM delivered, unnest([
         {table_name: 'dim_users', member_name: if(entity = 'users', user_id, NULL), room: 50},
         {table_name: 'dim_events', member_name: event_name, room: 50},

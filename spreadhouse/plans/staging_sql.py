@@ -88,3 +88,26 @@ DATABASE_STAGE_SYNC = """
 SELECT user_id, min(batch_date) OVER (PARTITION BY user_id) >= '2022-05-23' AS is_new
 FROM exchange_users WHERE length(user_id) <= 50
 QUALIFY batch_date >= '2022-05-23'"""
+
+DATABASE_STAGE_LOAD = f"""
+WITH {DELIVERED}, {MEMBERS},
+members AS (SELECT * FROM offered WHERE length(member_name) <= room),
+staged AS (
+    SELECT DISTINCT table_name, member_name, entity FROM members
+    WHERE load_no > 1 AND entity <> 'users'
+    UNION ALL
+    SELECT 'dim_users', user_id, entity FROM delivered WHERE load_no > 1 AND entity = 'users')
+SELECT 'fact_' || entity AS table_name, {RECORD_COLUMNS}
+FROM delivered WHERE load_no > 1 AND entity <> 'users'
+UNION ALL BY NAME
+SELECT table_name,
+    if(table_name = 'dim_users', member_name, NULL) AS user_id,
+    if(table_name = 'dim_interfaces', member_name, NULL) AS interface,
+    if(table_name = 'dim_currencies', member_name, NULL) AS currency,
+    if(table_name = 'dim_statuses', member_name, NULL) AS tx_status,
+    if(table_name = 'dim_events', member_name, NULL) AS event_name,
+    NOT EXISTS (
+        SELECT * FROM members m
+        WHERE load_no = 1 AND m.table_name = s.table_name AND m.member_name = s.member_name
+    ) AS is_new
+FROM staged s"""

@@ -81,9 +81,7 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event fact loaded from the feed, with each re-sent row stored once."""
     warehouse = loaded_warehouse(spark, data_dir, "users")
     events = read_sources(spark, data_dir, "events")
-    _run_on_sources(
-        activity.start_fact_load, events, entity="events", warehouse=warehouse, first_load=2
-    )
+    _run_on_sources(activity.start_fact_load, events, entity="events", warehouse=warehouse)
     return warehouse.read(EVENT_FACT).select(
         "event_sk", "id", "event_timestamp", "user_id", "user_sk", "event_name", "event_dim_sk"
     )
@@ -109,7 +107,7 @@ def stream_last_login(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's latest login and number of logins, kept up from the feed."""
     root = scratch_folder(spark, "stream")
     _run_on_sources(activity.start_last_logins, read_sources(spark, data_dir, "events"), root=root)
-    return activity.last_logins_table(spark, root).read().drop("load_no", "bucket")
+    return activity.last_logins_table(spark, root).current()
 
 
 def stream_withdrawals_without_login(spark: SparkSession, data_dir: str) -> DataFrame:

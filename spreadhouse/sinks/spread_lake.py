@@ -8,12 +8,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from spreadhouse.functions.times import utc_date, utc_hour, utc_minute
+from spreadhouse.functions.nulls import filled
+from spreadhouse.functions.times import parse_instant, utc_date, utc_hour, utc_minute
+from spreadhouse.operators.frames import compute_once
 from spreadhouse.schemas import SPREAD_ROW, TEXT, schema_of
 from spreadhouse.session import heavy_task_count
+from spreadhouse.sinks.commits import BatchLedger
 from spreadhouse.sinks.csv_dataset import DIALECT
 from spreadhouse.storage import empty_frame, escape_glob, exists, find
 
@@ -69,12 +71,16 @@ def in_folders(
 
 @dataclass(frozen=True)
 class SpreadLake:
-    """Headed CSV files of ``columns`` under ``key=value`` ``folders``."""
+    """Headed CSV files of ``columns`` under ``key=value`` ``folders``.
+
+    With a ``ledger``, one folder is ``load_no``, and only the loads that it has accepted are read.
+    """
 
     spark: SparkSession
     path: str
     columns: StructType = field(default_factory=lambda: SPREAD_ROW)
     folders: StructType = field(default_factory=lambda: HOUR_FOLDERS)
+    ledger: BatchLedger | None = None
 
     @property
     def _schema(self) -> StructType:
@@ -87,14 +93,42 @@ class SpreadLake:
         ordered = clustered.sortWithinPartitions(*self.folders.names, _TIME)
         return ordered.write.options(**_LAKE_DIALECT).partitionBy(*self.folders.names)
 
-    def read(self) -> DataFrame:
-        """All rows with their folders; narrow them with :func:`in_folders`."""
+    def _scan(self, columns: StructType, **options: object) -> DataFrame:
+        schema = StructType([*columns, *self.folders])
         if not exists(self.spark, self.path):
-            return empty_frame(self.spark, self._schema)
-        # In a lake written by a stream, Spark looks for the folder columns in the files too, unless
-        # it may prune them.
-        reader = self.spark.read.schema(self._schema).options(**_LAKE_DIALECT, columnPruning=True)
-        return reader.csv(self.path).fillna({"book": ""})
+            return empty_frame(self.spark, schema.add("file_path", TEXT))
+        files = self.spark.read.schema(schema).options(**_LAKE_DIALECT | options).csv(self.path)
+        rows = files.withColumn("file_path", F.col("_metadata.file_path"))
+        if self.ledger is not None:
+            rows = rows.where(self.ledger.is_accepted(F.col("load_no")))
+        # Empty text reads back as null, from a field and from a folder name alike.
+        return rows.fillna({"book": "", "lake_book": ""})
+
+    def read(self) -> DataFrame:
+        """All rows with their folders; narrow them with :func:`in_folders`. Damage is an error."""
+        return self._scan(self.columns).drop("file_path")
+
+    def records(self) -> DataFrame:
+        """Every record of every file, for audit and compaction, so that damage is no error.
+
+        Beside the columns and folders are ``file_path``, ``line_text`` and the ``kind``: ``row``,
+        ``header`` or ``unreadable``.
+        """
+        names = self.columns.names
+        fields = schema_of(**dict.fromkeys([*names, "misshapen"], TEXT))
+        text = self._scan(
+            fields, header=False, mode="PERMISSIVE", columnNameOfCorruptRecord="misshapen"
+        ).withColumn("line_text", F.coalesce("misshapen", F.concat_ws(",", *names)))
+        values = {name: F.col(name).try_cast(self.columns[name].dataType) for name in names}
+        values[_TIME] = parse_instant(F.col(_TIME), allow_space=True)
+        row = F.struct(*(value.alias(name) for name, value in values.items()))
+        typed = compute_once(text, row=row).drop(*names).select("*", "row.*")
+        kind = (
+            F.when(filled(*names) & F.col("misshapen").isNull(), "row")
+            .when(F.col("line_text") == ",".join(names), "header")
+            .otherwise("unreadable")
+        )
+        return typed.withColumn("kind", kind).drop("row", "misshapen")
 
     def filled_folders(self, lake_days: Sequence[str]) -> DataFrame:
         """The folders of every file of those days. No file is opened and no other day listed."""
@@ -104,7 +138,7 @@ class SpreadLake:
             return empty_frame(self.spark, self.folders)
         listing = self.spark.read.format("binaryFile").option("basePath", self.path)
         files = listing.schema(f"{_FILE_LISTING}, {self.folders.toDDL()}").load(days)
-        return files.select(*self.folders.names)
+        return files.select(*self.folders.names).fillna({"lake_book": ""})
 
     def append(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Add files of at most ``rows_per_file`` rows. Several tasks share a crowded folder.
@@ -125,14 +159,3 @@ class SpreadLake:
         divided = self._filed(rows).repartition(heavy_task_count(rows), *self.folders.names)
         writer = self._writer(divided).mode("overwrite" if replace else "append")
         writer.option("partitionOverwriteMode", "dynamic").csv(self.path)
-
-    def stream_writer(
-        self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE
-    ) -> DataStreamWriter:
-        """An exactly-once streaming sink. Spark then shows only its files, so give it the lake."""
-        return (
-            self._filed(rows)
-            .writeStream.format("csv")
-            .options(**_LAKE_DIALECT, path=self.path, maxRecordsPerFile=rows_per_file)
-            .partitionBy(*self.folders.names)
-        )

@@ -56,16 +56,21 @@ class Database:
         reader = self._reader(spark, query)
         if split_on is None:
             return reader.load()
-        column = f"{self.quote}{split_on}{self.quote}"
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM ({query}) bounded"
-        lowest, highest = self._reader(spark, bounds).load().first()
+        lowest, highest = self.bounds(spark, query, split_on)
         return reader.options(
             partitionColumn=split_on,
-            lowerBound=lowest or 0,
-            upperBound=(highest or 0) + 1,
+            lowerBound=lowest,
+            upperBound=highest + 1,
             numPartitions=self.connections,
         ).load()
 
+    def bounds(self, spark: SparkSession, query: str, column: str) -> tuple[int, int]:
+        """The least and greatest value of an integer column of a query; both 0 without rows."""
+        quoted = f"{self.quote}{column}{self.quote}"
+        bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM ({query}) bounded"
+        lowest, highest = self._reader(spark, bounds).load().first()
+        return lowest or 0, highest or 0
+
     def write(self, rows: DataFrame, table: str, *, replace: bool, column_types: str = "") -> None:
         """Replace a table or append to it, creating it if need be.
 

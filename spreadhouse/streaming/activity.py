@@ -16,7 +16,7 @@ from spreadhouse.functions.times import MINUTE, utc_date
 from spreadhouse.schemas import DATE, INSTANT, INT, LONG, TEXT, TOTAL, record_schema, schema_of
 from spreadhouse.sinks.load_table import LoadTable
 from spreadhouse.sinks.merge_table import MergeTable
-from spreadhouse.streaming.feeds import start_batches
+from spreadhouse.streaming.feeds import batch_name, start_batches
 from spreadhouse.warehouse.loader import LoadPolicy, Repeats, load_batch
 from spreadhouse.warehouse.store import Warehouse
 
@@ -25,20 +25,21 @@ def start_fact_load(
     facts: DataFrame,
     entity: str,
     warehouse: Warehouse,
-    first_load: int,
     interval: timedelta | None = 10 * MINUTE,
 ) -> StreamingQuery:
     """Load one entity's feed into the star schema, storing equal rows once.
 
-    Each micro-batch is an ordinary load, numbered from ``first_load``, which must be the same on
-    every restart. Invalid rows are quarantined.
+    Each micro-batch is an ordinary named load, so daily loads may take turns with the stream.
+    Invalid rows are quarantined.
     """
     policy = LoadPolicy(quarantine=True, repeats=Repeats.SKIP_EQUAL_ROWS)
+    checkpoint = f"{warehouse.root}/checkpoint/{entity}"
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        load_batch(warehouse, {entity: batch}, first_load + batch_no, policy=policy)
+        name = batch_name(warehouse.spark, checkpoint, batch_no)
+        load_batch(warehouse, {entity: batch}, name, policy=policy)
 
-    return start_batches(facts, load, f"{warehouse.root}/checkpoint/{entity}", interval)
+    return start_batches(facts, load, checkpoint, interval)
 
 
 def _first_sightings(seen: LoadTable, batch: DataFrame, batch_no: int) -> DataFrame:
@@ -120,31 +121,37 @@ def start_active_users(
     return start_batches(sightings, add_up, f"{root}/checkpoint/active_users", interval)
 
 
-def last_logins_table(spark: SparkSession, root: str) -> MergeTable:
-    """What :func:`start_last_logins` writes."""
-    figures = {"last_login_at": INSTANT, "login_name": TEXT, "login_count": LONG}
-    schema = schema_of(user_id=TEXT, **figures, load_no=INT, bucket=INT)
-    return MergeTable(spark, f"{root}/last_logins", schema, key=("user_id",), partition="bucket")
+def _latest_logins(logins: DataFrame) -> DataFrame:
+    users = logins.groupBy("user_id").agg(
+        F.max(login_recency("last_login_at", "login_name")).alias("latest"),
+        F.sum("login_count").alias("login_count"),
+        F.max("load_no").alias("load_no"),
+    )
+    return users.select("*", "latest.*")
+
+
+def last_logins_table(spark: SparkSession, root: str) -> LoadTable:
+    """What :func:`start_last_logins` writes; its ``current()`` rows are one per user."""
+    schema = schema_of(user_id=TEXT, last_login_at=INSTANT, login_name=TEXT, login_count=LONG)
+    return LoadTable(spark, f"{root}/last_logins", schema, fold=_latest_logins)
 
 
 def start_last_logins(
-    events: DataFrame, root: str, buckets: int = 16, interval: timedelta | None = 10 * MINUTE
+    events: DataFrame, root: str, interval: timedelta | None = 10 * MINUTE
 ) -> StreamingQuery:
     """Keep every user's latest login and number of logins; a late login never moves it back.
 
-    The table itself is the state: a micro-batch is reduced to one row per user and folded into it.
-    ``buckets`` is fixed for the life of the table.
+    The table itself is the state, and a micro-batch writes one row for each of its own users.
     """
     table = last_logins_table(events.sparkSession, root)
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket")
-    login = ("last_login_at", "login_name")
-    later_login = {name: F.max(login_recency(*login))[name] for name in login}
 
-    def fold_in(logins: DataFrame, batch_no: int) -> None:
-        users = logins.groupBy("user_id").agg(
-            F.max(login_recency()).alias("latest"), F.count("*").alias("login_count")
-        )
-        table.accumulate(users.select("*", "latest.*", bucket), batch_no, **later_login)
+    def add_users(batch: DataFrame, batch_no: int) -> None:
+        table.append(_latest_logins(batch.withColumn("load_no", F.lit(batch_no))), batch_no)
 
-    checkpoint = f"{root}/checkpoint/last_logins"
-    return start_batches(events.where(is_login()), fold_in, checkpoint, interval)
+    logins = events.where(is_login()).select(
+        "user_id",
+        F.col("event_timestamp").alias("last_login_at"),
+        F.col("event_name").alias("login_name"),
+        F.lit(1).alias("login_count"),
+    )
+    return start_batches(logins, add_users, f"{root}/checkpoint/last_logins", interval)

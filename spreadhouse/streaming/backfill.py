@@ -12,7 +12,7 @@ from spreadhouse.streaming.feeds import UNTIL_CAUGHT_UP, read_feed
 
 
 def backfill(
-    start_job: Callable[..., StreamingQuery | Sequence[StreamingQuery]],
+    start_job: Callable[..., StreamingQuery],
     tables: Sequence[DataFrame],
     stretches: Sequence[Column],
     **arguments: object,
@@ -29,8 +29,7 @@ def backfill(
         for table, folder in zip(tables, landing):
             table.where(stretch).write.mode("append").parquet(folder)
         feeds = (read_feed(spark, folder, table.schema) for table, folder in zip(tables, landing))
-        started = start_job(*feeds, **arguments, interval=UNTIL_CAUGHT_UP)
-        await_all([started] if isinstance(started, StreamingQuery) else started)
+        await_all([start_job(*feeds, **arguments, interval=UNTIL_CAUGHT_UP)])
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

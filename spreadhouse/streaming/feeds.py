@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from spreadhouse.functions.times import as_interval
-from spreadhouse.storage import scratch_scope
+from spreadhouse.storage import read_text, scratch_scope
 
 # As an interval: process what has arrived so far, then stop.
 UNTIL_CAUGHT_UP = None
@@ -23,6 +24,12 @@ def read_feed(
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
 
 
+def batch_name(spark: SparkSession, checkpoint: str, batch_no: int) -> str:
+    """A name for a micro-batch that a restart repeats and no other stream shares."""
+    stream_id = json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
+    return f"stream {stream_id} batch {batch_no}"
+
+
 def start(writer: DataStreamWriter, checkpoint: str, interval: timedelta | None) -> StreamingQuery:
     """Start a query that runs every ``interval``, or ``UNTIL_CAUGHT_UP``."""
     if interval is UNTIL_CAUGHT_UP:

@@ -6,16 +6,15 @@ from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spreadhouse.functions.times import MINUTE, SECOND
 from spreadhouse.market.alerts import STANDARD_THRESHOLDS, spread_alerts
-from spreadhouse.market.lake_jobs import REJECTED_COLUMNS, hourly_lake, rejected_responses_path
-from spreadhouse.market.quotes import price_responses, response_quotes
+from spreadhouse.market.lake_jobs import ingest_responses
+from spreadhouse.market.quotes import response_quotes
 from spreadhouse.schemas import DOUBLE, LONG, SPREAD_ROW, columns_of, schema_of
 from spreadhouse.sinks.spread_lake import ROWS_PER_FILE
-from spreadhouse.streaming.feeds import start
+from spreadhouse.streaming.feeds import batch_name, start, start_batches
 
 _ALERT = schema_of(response_id=LONG, threshold=DOUBLE, **columns_of(SPREAD_ROW))
 
@@ -25,24 +24,18 @@ def start_spread_monitor(
     lake_root: str,
     interval: timedelta | None = 10 * MINUTE,
     rows_per_file: int = ROWS_PER_FILE,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append every usable response of every book to the hourly lake, and set the others aside.
 
-    Returns the two queries. They keep no state and shuffle nothing.
+    Each micro-batch is an ordinary ingest, so the monitor and backfills may take turns on one lake.
     """
-    lake = hourly_lake(responses.sparkSession, lake_root)
-    quotes = lake.stream_writer(response_quotes(responses), rows_per_file)
-    rejected = (
-        price_responses(responses)
-        .where(F.col("reason").isNotNull())
-        .select(*REJECTED_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", rejected_responses_path(lake_root))
-    )
-    return [
-        start(quotes, f"{lake_root}/checkpoint/spreads", interval),
-        start(rejected, f"{lake_root}/checkpoint/rejected_responses", interval),
-    ]
+    checkpoint = f"{lake_root}/checkpoint/spreads"
+
+    def ingest(batch: DataFrame, batch_no: int) -> None:
+        run = batch_name(batch.sparkSession, checkpoint, batch_no)
+        ingest_responses(batch, lake_root, rows_per_file, run=run)
+
+    return start_batches(responses, ingest, checkpoint, interval)
 
 
 def start_spread_alerts(

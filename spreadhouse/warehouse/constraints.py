@@ -66,6 +66,12 @@ def with_reasons(entity: str, facts: DataFrame, users: DataFrame) -> DataFrame:
     return matched.withColumn("reasons", reasons(entity, is_listed)).drop("_listed")
 
 
+def valid_facts(entity: str, facts: DataFrame, users: DataFrame) -> DataFrame:
+    """The source facts that a load would accept, given the distinct listed ``users``."""
+    well_formed = facts.where(is_well_formed(entity))
+    return lookup_join(well_formed, users.select("user_id"), ["user_id"], "left_semi")
+
+
 def invalid_users(users: DataFrame) -> DataFrame:
     """The rows of a users source that the user dimension refuses, with their ``reasons``."""
     return users.withColumn("reasons", reasons("users")).where(F.col("reasons") != "")

@@ -24,7 +24,7 @@ from spreadhouse.storage import materialize, scratch_scope
 from spreadhouse.warehouse.loader import (
     InvalidBatchError,
     LoadPolicy,
-    daily_load_no,
+    accepted_load,
     stage_and_load,
 )
 from spreadhouse.warehouse.store import Warehouse
@@ -92,17 +92,21 @@ def run_daily_job(
 ) -> None:
     """Extract the raw exports, stage them and load the star schema.
 
-    The load's number is the batch date as yyyyMMdd, so running a day again only finishes what a
-    stopped run left undone.
+    Days may come in any order. Running a day again finishes what a stopped run left undone, and a
+    day that was refused can be run again once it is corrected.
     """
-    load_no = daily_load_no(batch_date)
+    if accepted_load(warehouse, batch_date) is not None:
+        return
     zone.extract(raw_root)
+    set_aside = {}
     if policy.quarantine:
-        unreadable_records(warehouse).append(zone.refused_records(), load_no)
+        set_aside[unreadable_records(warehouse)] = zone.refused_records()
     elif counts := zone.refused_records().groupBy("entity", "outcome").count().collect():
         raise InvalidBatchError({(entity, outcome): rows for entity, outcome, rows in counts})
     sources = {
         entity: zone.read(entity).withColumn("batch_date", F.lit(batch_date))
         for entity in ENTITY_COLUMNS
     }
-    stage_and_load(warehouse, sources, load_no, policy=policy, loaded_at=loaded_at)
+    stage_and_load(
+        warehouse, sources, batch_date, policy=policy, loaded_at=loaded_at, set_aside=set_aside
+    )

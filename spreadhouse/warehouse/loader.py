@@ -4,8 +4,10 @@ A load first works everything out in scratch storage: the new dimension members
 and every fact with its keys or its reasons for refusal. Only then does it write, the quarantine
 and dimensions before the facts, so a stored fact never points to a missing member.
 
-The caller numbers the loads, ascending. Running a number again finishes what a stopped run left
-undone and otherwise changes nothing, so one number must always mean the same batch.
+A batch is known by its date or by any name, and the warehouse gives it the next load number, so
+batches may come in any order. Running one again finishes what a stopped run left undone and
+otherwise changes nothing. A caller may instead number the loads itself, ascending, until the first
+named batch; one number must then always mean the same batch.
 """
 
 from __future__ import annotations
@@ -19,13 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadhouse.concurrency import for_each
+from spreadhouse.functions.times import utc_month
 from spreadhouse.operators.frames import union_all, union_labelled
 from spreadhouse.operators.joins import lookup_join
 from spreadhouse.operators.keys import assign_keys
-from spreadhouse.sinks.load_table import LoadTable
+from spreadhouse.sinks.load_table import LoadOrderError, LoadTable, gather_months
 from spreadhouse.storage import materialize, scratch_scope
 from spreadhouse.warehouse import constraints
-from spreadhouse.warehouse.model import DIMENSIONS, FACTS, USERS, Dimension, Fact
+from spreadhouse.warehouse.model import DIMENSIONS, FACTS, TABLES, USERS, Dimension, Fact
 from spreadhouse.warehouse.stage import Stage, empty_stage_table, stage_tables
 from spreadhouse.warehouse.store import Warehouse, as_lookup
 
@@ -64,71 +67,99 @@ class InvalidBatchError(ValueError):
         super().__init__(f"batch refused: {', '.join(sorted(listing))}")
 
 
-def daily_load_no(batch_date: date) -> int:
-    """The load number of a daily batch: its date as yyyyMMdd."""
-    return int(f"{batch_date:%Y%m%d}")
+# A batch's date or name, or else a load number of the caller's own.
+Batch = date | str | int
+
+
+@dataclass(frozen=True)
+class _Load:
+    """One attempt at a batch: its number, and those of earlier attempts that stopped on the way."""
+
+    number: int
+    name: str | None = None
+    stopped: tuple[int, ...] = ()
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, batch: Batch) -> _Load:
+        if not isinstance(batch, int):
+            stopped = warehouse.ledger.attempts(str(batch))
+            return cls(warehouse.next_load_no(), str(batch), tuple(stopped))
+        given_out = warehouse.ledger.given_out()
+        if given_out and batch >= given_out.start:
+            raise LoadOrderError(f"{warehouse.root} numbers its own loads; name the batch instead")
+        return cls(batch)
+
+    def has_written(self, table: LoadTable) -> bool:
+        return any(map(table.has, (self.number, *self.stopped)))
+
+
+def accepted_load(warehouse: Warehouse, batch: Batch) -> int | None:
+    """The load that completed a dated or named batch, if one has."""
+    return None if isinstance(batch, int) else warehouse.ledger.accepted_as(str(batch))
 
 
 def load_batch(
     warehouse: Warehouse,
     sources: Mapping[str, DataFrame],
-    load_no: int,
+    batch: Batch,
     *,
     policy: LoadPolicy = LoadPolicy(),
     loaded_at: datetime | None = None,
 ) -> None:
     """Load any of the four sources, given by entity, without storing a stage."""
-    load_staged(warehouse, stage_tables(sources), load_no, policy=policy, loaded_at=loaded_at)
+    load_staged(warehouse, stage_tables(sources), batch, policy=policy, loaded_at=loaded_at)
 
 
 def stage_and_load(
-    warehouse: Warehouse,
-    sources: Mapping[str, DataFrame],
-    load_no: int,
-    *,
-    policy: LoadPolicy = LoadPolicy(),
-    loaded_at: datetime | None = None,
+    warehouse: Warehouse, sources: Mapping[str, DataFrame], batch: Batch, **options
 ) -> None:
-    """Store the stage, load from it and then empty it. Suits sources that are costly to read."""
+    """Store the stage, run :func:`load_staged` on it and empty it. Suits sources costly to read.
+
+    Whatever a refused or stopped batch left in the stage is not loaded.
+    """
     stage = Stage(warehouse.spark, f"{warehouse.root}/stage")
-    staged = {table: stage.read(table) for table in stage.write(sources)}
-    load_staged(warehouse, staged, load_no, policy=policy, loaded_at=loaded_at)
+    staged = {table: stage.read(table) for table in stage.write(sources, afresh=True)}
+    load_staged(warehouse, staged, batch, **options)
     stage.clear()
 
 
 def load_staged(
     warehouse: Warehouse,
     staged: Mapping[str, DataFrame],
-    load_no: int,
+    batch: Batch,
     *,
     policy: LoadPolicy = LoadPolicy(),
     loaded_at: datetime | None = None,
+    set_aside: Mapping[LoadTable, DataFrame] | None = None,
 ) -> None:
     """Load the warehouse tables for which ``staged`` has a stage table.
 
-    New rows are stamped with ``loaded_at``, by default the present.
+    New rows are stamped with ``loaded_at``, by default the present. ``set_aside`` holds rows for
+    further tables, which are stored with the quarantine.
     """
-    spark = warehouse.spark
+    if accepted_load(warehouse, batch) is not None:
+        return
+    spark, load = warehouse.spark, _Load.of(warehouse, batch)
     stamp = F.lit(loaded_at or datetime.now(timezone.utc))
     if policy.release_waiting and USERS.table in staged:
         # New users can release facts of a kind that this batch does not bring.
         staged = {fact.table: empty_stage_table(spark, fact.table) for fact in FACTS} | dict(staged)
-    due_facts = [f for f in FACTS if f.table in staged and warehouse.table(f).awaits(load_no)]
-    due_dimensions = [
-        d for d in DIMENSIONS if d.table in staged and not warehouse.table(d).has(load_no)
-    ]
+    due = {name for name in staged if not load.has_written(warehouse.table(TABLES[name]))}
+    due_facts = [f for f in FACTS if f.table in due and warehouse.table(f).awaits(load.number)]
+    # The retry of a named batch may have been corrected, so it looks for new members again.
+    due_dimensions = [d for d in DIMENSIONS if d.table in (staged if load.name else due)]
 
     def find_members(dimension: Dimension) -> DataFrame | None:
-        return _new_members(warehouse, dimension, staged[dimension.table], load_no)
+        return _new_members(warehouse, dimension, staged[dimension.table], load.number)
 
     def store(tables: Mapping[LoadTable, DataFrame]) -> None:
         stamped = {table: rows.withColumn("create_at", stamp) for table, rows in tables.items()}
-        for_each(spark, stamped, lambda table: table.append(stamped[table], load_no))
+        for_each(spark, stamped, lambda table: table.append(stamped[table], load.number))
 
     with scratch_scope(spark):
         found = for_each(spark, due_dimensions, find_members)
         members = {dimension: rows for dimension, rows in found.items() if rows is not None}
-        preparation = _FactPreparation(warehouse, members, load_no, policy)
+        preparation = _FactPreparation(warehouse, members, load, policy)
         facts = for_each(spark, due_facts, lambda fact: preparation.run(fact, staged[fact.table]))
 
         valid = {
@@ -139,13 +170,20 @@ def load_staged(
         if USERS.table in staged:
             invalid["users"] = constraints.invalid_users(staged[USERS.table])
 
-        ahead_of_facts = {warehouse.table(dimension): rows for dimension, rows in members.items()}
+        refused = dict(set_aside or {})
         if policy.quarantine:
-            ahead_of_facts |= {warehouse.quarantine(name): rows for name, rows in invalid.items()}
+            refused |= {warehouse.quarantine(name): rows for name, rows in invalid.items()}
         elif invalid:
             _refuse_invalid(invalid)
-        store(ahead_of_facts)
+        if load.name:
+            warehouse.ledger.begin(load.name, load.number)
+        store(
+            {warehouse.table(dimension): rows for dimension, rows in members.items()}
+            | {table: rows for table, rows in refused.items() if not load.has_written(table)}
+        )
         store(valid)
+    if load.name:
+        warehouse.ledger.accept(load.number)
 
 
 def _new_members(
@@ -180,12 +218,12 @@ class _FactPreparation:
 
     warehouse: Warehouse
     new_members: Mapping[Dimension, DataFrame]
-    load_no: int
+    load: _Load
     policy: LoadPolicy
 
     def run(self, fact: Fact, rows: DataFrame) -> DataFrame:
         """The rows to store, keyed, and those to refuse; ``is_valid`` tells them apart."""
-        rows = rows.withColumn("received_load", F.lit(self.load_no))
+        rows = rows.withColumn("received_load", F.lit(self.load.number))
         if self.policy.release_waiting:
             rows = rows.unionByName(self._released(fact).select(*rows.columns))
         # Users come last, so that only the one join that may have to shuffle does.
@@ -199,8 +237,10 @@ class _FactPreparation:
         table = self.warehouse.table(fact)
         if self.policy.repeats is Repeats.SKIP_EQUAL_ROWS:
             rows = self._without_equal_rows(fact, materialize(rows))
-        elif self.policy.repeats is Repeats.SKIP_STORED_IDS and table.loads():
+        elif self.policy.repeats is Repeats.SKIP_STORED_IDS and table.last_load() is not None:
             rows = self._without_stored_ids(fact, rows)
+        # Keyed rows are stored without another shuffle, so this one decides the fact's files.
+        rows = gather_months(rows, utc_month("event_timestamp"))
         return assign_keys(rows, fact.key, after=table.last_key(fact.key), only="is_valid")
 
     def _members(self, dimension: Dimension) -> DataFrame:
@@ -212,8 +252,9 @@ class _FactPreparation:
         """Waiting facts of this load's new users. A user is new once, so none is released twice."""
         is_waiting = F.col("reasons") == constraints.UNKNOWN_USER
         quarantined = self.warehouse.quarantine(fact.entity).read()
-        waiting = quarantined.where(is_waiting & (F.col("load_no") < self.load_no))
-        new_users = self._members(USERS).where(F.col("load_no") == self.load_no).select("user_id")
+        of_this_batch = F.col("load_no").isin(self.load.number, *self.load.stopped)
+        waiting = quarantined.where(is_waiting & ~of_this_batch)
+        new_users = self._members(USERS).where(of_this_batch).select("user_id")
         released = lookup_join(waiting, new_users, ["user_id"], "left_semi")
         return released.withColumnRenamed("load_no", "received_load")
 

@@ -16,12 +16,12 @@ from spreadhouse.storage import empty_frame, exists
 from spreadhouse.warehouse.model import DIMENSIONS, FACTS, LOOKUP_DIMENSIONS, TABLES, USERS
 
 # The stage tables that hold a whole source, and that source.
-_WHOLE_SOURCES = {USERS.table: "users", **{fact.table: fact.entity for fact in FACTS}}
+WHOLE_SOURCES = {USERS.table: "users", **{fact.table: fact.entity for fact in FACTS}}
 
 
 def _schema(table: str) -> StructType:
-    if table in _WHOLE_SOURCES:
-        return source_schema(_WHOLE_SOURCES[table])
+    if table in WHOLE_SOURCES:
+        return source_schema(WHOLE_SOURCES[table])
     return schema_of(**{TABLES[table].name: TEXT})
 
 
@@ -37,7 +37,7 @@ def stage_tables(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """
     tables = {
         table: sources[entity].to(_schema(table))
-        for table, entity in _WHOLE_SOURCES.items()
+        for table, entity in WHOLE_SOURCES.items()
         if entity in sources
     }
     for dimension in LOOKUP_DIMENSIONS:
@@ -59,16 +59,17 @@ class Stage:
     spark: SparkSession
     root: str
 
-    def write(self, sources: Mapping[str, DataFrame]) -> list[str]:
+    def write(self, sources: Mapping[str, DataFrame], *, afresh: bool = False) -> list[str]:
         """Stage a batch and return the tables written; a source without rows changes nothing.
 
-        Users and facts replace what was staged before. Lookup values are added to it.
+        Users and facts replace what was staged before. Lookup values are added to it, unless
+        ``afresh``: then the tables written hold this batch alone.
         """
         is_empty = for_each(self.spark, sources, lambda entity: sources[entity].isEmpty())
         tables = stage_tables({name: rows for name, rows in sources.items() if not is_empty[name]})
 
         def write_table(table: str) -> None:
-            mode = "overwrite" if table in _WHOLE_SOURCES else "append"
+            mode = "overwrite" if afresh or table in WHOLE_SOURCES else "append"
             tables[table].write.mode(mode).parquet(f"{self.root}/{table}")
 
         return list(for_each(self.spark, tables, write_table))

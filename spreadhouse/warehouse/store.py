@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from spreadhouse.operators.frames import union_labelled
 from spreadhouse.operators.joins import lookup_join
-from spreadhouse.schemas import INSTANT, TEXT, columns_of, schema_of, source_schema
+from spreadhouse.schemas import ENTITY_COLUMNS, INSTANT, TEXT, columns_of, schema_of, source_schema
+from spreadhouse.sinks.commits import BatchLedger
 from spreadhouse.sinks.load_table import LoadTable
 from spreadhouse.warehouse.constraints import UNKNOWN_USER
 from spreadhouse.warehouse.model import FACTS, TABLES, USERS, Dimension, Fact
@@ -30,9 +31,19 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    @property
+    def ledger(self) -> BatchLedger:
+        """The named batches that the warehouse has accepted, and their load numbers."""
+        return BatchLedger(self.spark, f"{self.root}/ledger")
+
+    def next_load_no(self) -> int:
+        """A number above that of every load so far, finished or not."""
+        tables = [*map(self.table, TABLES.values()), *map(self.quarantine, ENTITY_COLUMNS)]
+        return max(self.ledger.given_out().stop, *((t.last_load() or 0) + 1 for t in tables))
+
     def table(self, spec: Dimension | Fact) -> LoadTable:
-        """Where a dimension or fact is stored."""
-        return LoadTable(self.spark, f"{self.root}/{spec.table}", spec.schema)
+        """Where a dimension or fact is stored. Their loads are read from files, ready to copy."""
+        return LoadTable(self.spark, f"{self.root}/{spec.table}", spec.schema, gather=False)
 
     def read(self, spec: Dimension | Fact) -> DataFrame:
         """All rows of a dimension or fact."""

@@ -5,6 +5,7 @@ import pytest
 
 from spreadhouse import cli
 from spreadhouse.market.lake_jobs import hourly_lake, numbered_lake, pooled_lake
+from spreadhouse.market.lake_upkeep import read_compacted
 from spreadhouse.plans.catalog import PLANS
 from spreadhouse.streaming.monitor import read_spread_alerts
 from tests.small_exchange import RECORDS, write_exports
@@ -57,6 +58,14 @@ def test_monitor_and_ingest_fill_the_same_lake(run, spark, odd_dir, tmp_path):
     alerts = bag(read_spread_alerts(spark, str(tmp_path / "live")), "threshold")
     assert sorted(alerts) == [(0.1,), (0.3,), (0.5,), (1.0,)]
 
+    late_evenings = run("--show", 1_000, "scan-lake", tmp_path / "live", "--hour", 23)
+    assert len(late_evenings) == live.where("lake_hour = '23'").count() > 0
+    assert {row[1] for row in run("audit-lake", tmp_path / "live")} == {"true"}
+    run("compact-lake", tmp_path / "live", tmp_path / "new")
+    assert read_compacted(spark, str(tmp_path / "new")).count() == live.distinct().count()
+    with pytest.raises(SystemExit, match="no spread lake"):
+        run("scan-lake", landing)
+
 
 def test_snapshots_fill_the_numbered_and_the_pooled_lake(run, spark, odd_dir, tmp_path):
     snapshots = f"{odd_dir}/book_snapshots.parquet"

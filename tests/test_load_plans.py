@@ -22,6 +22,7 @@ EVENT_KEYS = (("user_id", "user_sk"), ("event_name", "event_dim_sk"))
 
 KEYS = {
     loads.warehouse_load: Keys("sk", "table_name"),
+    loads.warehouse_backfill: Keys("sk", "table_name"),
     loads.incremental_load: Keys("sk", "entity"),
     loads.dim_lookups_load: Keys("sk", "table_name"),
     loads.dim_users_load: Keys("user_sk"),

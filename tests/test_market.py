@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from spreadhouse.market import lake_jobs, lake_upkeep
 from spreadhouse.market.alerts import spread_alerts
 from spreadhouse.market.batches import observation_batches
-from spreadhouse.market.quotes import price_snapshots, to_quotes
-from spreadhouse.schemas import BOOK_SNAPSHOT
-from spreadhouse.sinks.spread_lake import in_folders
+from spreadhouse.market.quotes import price_snapshots, response_quotes, to_quotes
+from spreadhouse.plans import lakes
+from spreadhouse.schemas import BOOK_SNAPSHOT, SPREAD_ROW
+from spreadhouse.sinks.commits import BatchLedger
+from spreadhouse.sinks.restore import restore_lake
+from spreadhouse.sinks.spread_lake import SpreadLake, in_folders
 from spreadhouse.sources.inherited_lake import read_lake_lines, scan_lake
 from spreadhouse.sources.tables import read_table
-from tests.support import at, bag, plan_of, tuples
+from spreadhouse.streaming.backfill import await_all
+from spreadhouse.streaming.feeds import UNTIL_CAUGHT_UP, read_feed
+from spreadhouse.streaming.monitor import start_spread_monitor
+from tests.support import at, bag, frame_of, plan_of, tuples
 
 START = at("2023-10-01T21:55")
 
@@ -30,7 +36,7 @@ def snapshots(spark, sides, start=START):
         (n, "usd_mxn", time, time, n, levels(bids), levels(asks))
         for n, (time, (bids, asks)) in enumerate(zip(times, sides))
     ]
-    return spark.createDataFrame(rows, BOOK_SNAPSHOT)
+    return frame_of(spark, rows, BOOK_SNAPSHOT)
 
 
 def files_in(folder):
@@ -68,7 +74,7 @@ def test_ingest_accounts_for_every_response_in_small_headed_files(spark, odd_dir
     responses = read_table(spark, odd_dir, "book_responses")
     lake_jobs.ingest_responses(responses, str(tmp_path), rows_per_file=25)
     lake = lake_jobs.hourly_lake(spark, str(tmp_path)).read()
-    rejected = spark.read.parquet(lake_jobs.rejected_responses_path(str(tmp_path)))
+    rejected = lake_jobs.rejected_responses(spark, str(tmp_path))
 
     assert lake.count() + rejected.count() == responses.count()
     assert rejected.drop("reason").exceptAll(responses).isEmpty()
@@ -83,6 +89,60 @@ def test_ingest_accounts_for_every_response_in_small_headed_files(spark, odd_dir
     assert "btc_mxn" in plan_of(late_evenings).split("PartitionFilters")[1].splitlines()[0]
 
 
+def test_ingests_and_the_monitor_share_one_lake_and_survive_stops(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    root, landing = str(tmp_path / "lake"), str(tmp_path / "landing")
+    responses = read_table(spark, odd_dir, "book_responses")
+    history, live, gap = (responses.where(F.col("response_id") % 3 == n) for n in range(3))
+    live.write.parquet(landing)
+
+    def go_live():
+        feed = read_feed(spark, landing, responses.schema)
+        await_all([start_spread_monitor(feed, root, UNTIL_CAUGHT_UP)])
+
+    def die(ledger, load_no):
+        raise RuntimeError("made-up failure after the files are written")
+
+    lake = lake_jobs.hourly_lake(spark, root)
+    lake_jobs.ingest_responses(history, root)
+    for run in (go_live, lambda: lake_jobs.ingest_responses(gap, root, run="gap")):
+        before = lake.read().count()
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+            patch.setattr(BatchLedger, "accept", die)
+            run()
+        assert lake.read().count() == before
+        run()
+        run()
+    assert bag(lake.read(), *SPREAD_ROW.names) == bag(response_quotes(responses), *SPREAD_ROW.names)
+    rejected = lake_jobs.rejected_responses(spark, root)
+    assert lake.read().count() + rejected.count() == responses.count()
+
+
+def test_the_hourly_lake_can_be_audited_and_compacted_despite_damage(spark, tmp_path):
+    lake, book = SpreadLake(spark, str(tmp_path / "lake")), 'a "b",\nc'
+    lake.append(to_quotes(snapshots(spark, [("99", "100")]).withColumn("book", F.lit(book))))
+    # Deliberately damaged for the test: a misfiled row twice, a wrong spread and a cut-off line.
+    lines = [*["2023-10-01 23:00:00Z,x,99,100,1"] * 2, "2023-10-01 21:00:00Z,,99,100,2", "2023-"]
+    next(iter(files_in(tmp_path))).with_name("stray.csv").write_text("\n".join(lines))
+
+    assert sorted(tuples(lake_upkeep.audit_records(lake.records()).drop("file_path"))) == [
+        (False, 3, 1, 1, 2, 1),
+        (True, 1, 0, 0, 0, 0),
+    ]
+    lake_upkeep.compact_records(lake.records(), str(tmp_path))
+    compacted = lake_upkeep.read_compacted(spark, str(tmp_path))
+    assert dict(tuples(compacted, "book", "stored_rows")) == {book: 1, "x": 2, "": 1}
+
+
+def test_a_book_without_a_name_continues_its_numbers_too(spark, tmp_path):
+    nameless = snapshots(spark, [("99", "100")]).withColumn("book", F.lit(""))
+    for _ in range(2):
+        lake_jobs.append_run(nameless, str(tmp_path))
+    stored = in_folders(lake_jobs.numbered_lake(spark, str(tmp_path)).read(), book="")
+    assert sorted(tuples(stored, "book", "file_no")) == [("", 0), ("", 1)]
+
+
 def test_a_second_run_continues_the_numbers_and_touches_no_file(spark, tmp_path):
     quote, empty = ("99", "100"), ("", "")
     lake_jobs.append_run(snapshots(spark, [quote] * 3), str(tmp_path), batch_size=2)
@@ -165,3 +225,22 @@ def test_compaction_refiles_rows_and_leaves_the_old_lake_alone(spark, inherited,
     in_its_file = F.col("file_path").endswith("BTC_MXN/bid_ask_spread/20231002/22/part-0.csv")
     assert tuples(unreadable, in_its_file, "line_text") == [(True, '"2023-10-0')]
     assert files_in(inherited) == old_files
+
+
+def test_unreadable_archived_lines_keep_their_own_path(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(lakes, "scratch_folder", lambda *_: str(tmp_path))
+    lakes.lake_compaction(spark, odd_dir)
+    unreadable = bag(spark.read.parquet(f"{tmp_path}/unreadable_lines"))
+    archive = bag(read_table(spark, odd_dir, "lake_csv_lines"), "file_path", "line_text")
+    assert Counter() < unreadable <= archive
+
+
+def test_a_restored_lake_is_scanned_where_it_was_written(spark, inherited, tmp_path):
+    restored = str(tmp_path / "restored")
+    restore_lake(read_lake_lines(spark, str(inherited), numbered=True), restored)
+    for filters in ({}, {"book": "btc_mxn"}, {"hour": 22}, {"day": date(2023, 10, 3)}):
+        scans = (scan_lake(spark, root, **filters) for root in (restored, str(inherited)))
+        assert bag(next(scans)) == bag(next(scans))
+    assert all("lake_hour=22" in path for path in scan_lake(spark, restored, hour=22).inputFiles())
+    by_book = plan_of(scan_lake(spark, restored, book="btc_mxn"))
+    assert "btc_mxn" in by_book.split("PartitionFilters")[1].splitlines()[0]

@@ -14,7 +14,7 @@ from spreadhouse.sources.tables import read_table
 from spreadhouse.streaming import activity, books, feeds, login_watch, monitor
 from spreadhouse.streaming.backfill import backfill
 from tests.small_exchange import as_sources
-from tests.support import assert_matches_sql, at, tuples
+from tests.support import assert_matches_sql, at, bag, tuples
 
 KEYS = ["event_sk", "user_sk", "event_dim_sk"]
 
@@ -108,6 +108,15 @@ def test_late_quotes_are_dropped_only_on_request(spark, tmp_path, max_lateness,
     assert dict(tuples(windows, "window_start", "quotes")) == {times[0]: counted, times[1]: 2}
 
 
+def test_a_micro_batch_writes_only_its_own_users(spark, tmp_path):
+    logins = [f"{n // 1_000},2022-05-2{n // 1_000},u{n % 1_000},login" for n in range(1_040)]
+    events = as_sources(spark, {"events": logins})["events"]
+    backfill(activity.start_last_logins, [events], stretches("id", [1]), root=str(tmp_path))
+    table = activity.last_logins_table(spark, str(tmp_path))
+    assert table.read(loads=[1]).count() == 40
+    assert bag(table.current(), "login_count") == {(1,): 960, (2,): 40}
+
+
 def test_a_late_login_clears_the_flag_it_explains(spark, tmp_path):
     sources = as_sources(
         spark,

@@ -6,23 +6,28 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from spreadhouse.schemas import EXPORT_LINE
 from spreadhouse.sinks.load_table import LoadOrderError, LoadTable
 from spreadhouse.sinks.restore import restore_exports
 from spreadhouse.sources.database import SETTINGS_PREFIX, Database
 from spreadhouse.sources.raw_exports import read_export_lines, scan_records
 from spreadhouse.sources.tables import read_sources, read_table
+from spreadhouse.streaming.activity import start_fact_load
+from spreadhouse.streaming.backfill import await_all
+from spreadhouse.streaming.feeds import UNTIL_CAUGHT_UP, read_feed
 from spreadhouse.warehouse import export, strict
 from spreadhouse.warehouse.current_transactions import CurrentTransactions
 from spreadhouse.warehouse.daily_report import DailyReport
-from spreadhouse.warehouse.database_stage import DatabaseUsers
+from spreadhouse.warehouse.database_stage import DatabaseStage, DatabaseUsers
 from spreadhouse.warehouse.extract import StageZone, run_daily_job, unreadable_records
 from spreadhouse.warehouse.loader import InvalidBatchError, LoadPolicy, Repeats, load_batch
 from spreadhouse.warehouse.model import CURRENCIES, DEPOSIT_FACT, FACTS, TABLES, USERS
 from spreadhouse.warehouse.questions import Activity
+from spreadhouse.warehouse.reconciliation import reconcile
 from spreadhouse.warehouse.stage import Stage
 from spreadhouse.warehouse.store import Warehouse
 from tests.small_exchange import DAY, RECORDS, as_sources, write_exports
-from tests.support import at, bag, settings, tuples
+from tests.support import at, bag, plan_of, settings, tuples
 
 QUARANTINE = LoadPolicy(quarantine=True)
 FIRST = {"users": RECORDS["users"], "deposits": RECORDS["deposits"]}
@@ -152,6 +157,72 @@ def test_a_stopped_daily_job_is_finished_by_its_retry(
     assert dict(tuples(stage.row_counts())) == dict.fromkeys(TABLES, 0)
 
 
+def test_a_refused_day_leaves_no_member_and_loads_corrected_after_a_later_one(
+    zone, warehouse, tmp_path
+):
+    def run(name, day, deposit):
+        raw = write_exports(tmp_path / name, {"users": ["u1"], "deposits": [deposit]})
+        run_daily_job(raw, zone, warehouse, day)
+
+    with pytest.raises(InvalidBatchError, match="user_id:unknown"):
+        run("refused", DAY, "1,2022-05-23 10:00:00,u9,1,JUNK,complete")
+    run("next", DAY + timedelta(days=1), "2,2022-05-24 10:00:00,u1,1,mxn,complete")
+    run("corrected", DAY, "1,2022-05-23 10:00:00,u1,1,usd,complete")
+    run("replayed", DAY, "3,2022-05-23 10:00:00,u1,1,eth,complete")
+    assert sorted(tuples(warehouse.read(CURRENCIES), "currency_name")) == [("mxn",), ("usd",)]
+    assert sorted(tuples(warehouse.read(DEPOSIT_FACT), "deposit_sk", "id")) == [(1, 2), (2, 1)]
+
+
+def test_a_stream_and_daily_loads_take_turns(spark, warehouse, tmp_path):
+    def deposit(number):
+        return as_sources(spark, {"deposits": [f"{number},2022-05-23,u1,1,mxn,complete"]})
+
+    def stream(number):
+        landing, rows = str(tmp_path / "landing"), deposit(number)["deposits"]
+        rows.write.mode("append").parquet(landing)
+        feed = read_feed(spark, landing, rows.schema)
+        await_all([start_fact_load(feed, "deposits", warehouse, UNTIL_CAUGHT_UP)])
+
+    load_batch(warehouse, as_sources(spark, {"users": ["u1"]}) | deposit(1), DAY)
+    stream(2)
+    load_batch(warehouse, deposit(3), DAY + timedelta(days=1))
+    stream(4)
+    assert sorted(tuples(warehouse.read(DEPOSIT_FACT), "id", "load_no")) == [
+        (number, number) for number in (1, 2, 3, 4)
+    ]
+    with pytest.raises(LoadOrderError, match="name the batch"):
+        load_batch(warehouse, deposit(5), 4)
+
+
+def test_a_stopped_batch_is_finished_after_another_has_overtaken_it(spark, warehouse, monkeypatch):
+    append = LoadTable.append
+
+    def append_or_die(table, rows, load_no):
+        if table.path.endswith("fact_events"):
+            raise Stopped
+        append(table, rows, load_no)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(LoadTable, "append", append_or_die)
+        load_batch(warehouse, as_sources(spark), DAY)
+    load_batch(warehouse, as_sources(spark, {"events": ["9,2022-05-24,u1,login"]}), "another")
+    load_batch(warehouse, as_sources(spark), DAY)
+    assert fact_counts(warehouse) == [10, 4, 6]
+
+
+def test_reconciliation_shows_what_a_refused_fact_costs(spark, warehouse):
+    lacking_one = {**RECORDS, "deposits": RECORDS["deposits"][1:]}
+    load_batch(warehouse, as_sources(spark, lacking_one), 1)
+    answers = reconcile(warehouse, as_sources(spark), DAY, logins_from=DAY)
+    lost_day = DAY.replace(day=19)
+    assert sorted(tuples(answers.where("NOT agrees").drop("agrees"))) == [
+        ("active_users", lost_day, None, None, 1, None),
+        ("deposit_currencies", lost_day, None, None, 1, None),
+        ("deposit_total", lost_day, "mxn", None, 10, None),
+        ("frequent_depositors", None, None, "u1", 5, None),
+    ]
+
+
 def test_the_stage_zone_is_replaced_and_names_files_that_lack_columns(zone, warehouse, tmp_path):
     zone.extract(write_exports(tmp_path / "monday"))
     tuesday = write_exports(tmp_path / "tuesday", {"users": ["u7"]})
@@ -175,8 +246,24 @@ def test_exports_restored_in_pieces_hold_the_same_records(spark, odd_dir, tmp_pa
     archive = read_table(spark, odd_dir, "raw_csv_lines")
     restore_exports(archive, str(tmp_path / "raw"), lines_per_piece=25)
     restored = read_export_lines(spark, str(tmp_path / "raw"))
-    records = [scan_records(lines).drop("file_path", "line_no") for lines in (archive, restored)]
-    assert bag(records[0]) == bag(records[1])
+    assert bag(scan_records(restored)) == bag(scan_records(archive))
+
+
+def test_a_long_export_is_reported_under_its_own_path_and_line_numbers(spark, zone, tmp_path):
+    number = F.col("id")
+    record = F.when(number == 150_000, "too,many").otherwise("u1")
+
+    def export(path, header):
+        text = F.when(number == 1, header).otherwise(record)
+        lines = spark.range(1, 250_001).where(number != 120_000)
+        return lines.select(F.lit(path), number, F.lit("users"), text).toDF(*EXPORT_LINE.names)
+
+    archive = export("temp/a b/users.csv", "user_id").union(export("temp/lacking.csv", "name"))
+    restore_exports(archive, str(tmp_path / "raw"))
+    zone.extract(str(tmp_path / "raw"))
+    assert tuples(zone.files_lacking_columns()) == [("temp/lacking.csv", "users", 249_998)]
+    miscounted = zone.refused_records().where("outcome = 'field_count'")
+    assert tuples(miscounted, "file_path", "line_no") == [("temp/a b/users.csv", 150_000)]
 
 
 def test_an_empty_source_leaves_its_stage_tables_as_they_were(spark, tmp_path):
@@ -233,6 +320,16 @@ def test_current_transactions_do_not_depend_on_the_order_of_loads(spark, odd_dir
     assert piecemeal.without_id.read().count() == deposits.where("id IS NULL").count() > 0
 
 
+def test_restating_one_transaction_writes_one_row(spark, tmp_path):
+    table = CurrentTransactions(spark, str(tmp_path))
+    table.merge(as_sources(spark, {"deposits": RECORDS["deposits"]}), 1)
+    table.merge(as_sources(spark, {"deposits": ["10,2022-05-24,u3,50,eth,reversed"]}), 2)
+    assert table.versions.read(loads=[2]).count() == 1
+    lookup = table.read().where("id = 10")
+    assert "EqualTo(id,10)" in plan_of(lookup).split("PushedFilters")[1].splitlines()[0]
+    assert (tuples(lookup, "tx_status"), table.read().count()) == ([("reversed",)], 10)
+
+
 def test_the_daily_report_corrects_a_past_day_once(spark, tmp_path):
     report = DailyReport(spark, str(tmp_path))
     report.update(Activity.from_sources(as_sources(spark)), 1)
@@ -263,6 +360,24 @@ def test_the_database_stage_is_replaced_except_by_an_empty_batch(spark):
     assert sorted(tuples(tables.members())) == [(1, "u1"), (2, "u2")]
 
 
+def test_a_whole_batch_is_staged_in_a_database_with_all_its_digits(spark):
+    stage = DatabaseStage(spark, Database.from_session(spark))
+    stage.create_tables()
+    stage.add_members(as_sources(spark, {"deposits": RECORDS["deposits"][:1]}))
+    wide = f"1,2022-03-13 02:30:00.000001,{'u' * 40_000},{'9' * 18}.{'9' * 18},mxn ,complete"
+    last = as_sources(spark, {"deposits": [wide, ",,,,,"], "users": []})
+    stage.stage(as_sources(spark, {"users": ["u1", ""], "deposits": RECORDS["deposits"][:1]}))
+    stage.stage(last)
+
+    staged, columns = stage.staged(), DEPOSIT_FACT.columns
+    assert bag(staged.where("is_new IS NULL"), *columns) == bag(last["deposits"], *columns)
+    value = F.coalesce("user_id", "currency", "tx_status")
+    assert bag(staged.where("is_new IS NOT NULL"), value, "is_new") == Counter(
+        [("u1", True), (None, True), ("mxn", False), ("mxn ", True), *[("complete", False)] * 2]
+    )
+    assert tuples(stage.members(CURRENCIES)) == [("mxn",)]
+
+
 def test_the_session_can_name_the_database(spark):
     # The address and the account are made up.
     url = "jdbc:postgresql://db.invalid/x"
