@@ -38,7 +38,7 @@ Weights = dict[str, np.ndarray]
 
 
 class AttentionModel:
-    """The network for a vocabulary with these token counts. Untrained, it is their unigram model."""
+    """The network for tokens with these counts. Untrained, it is their unigram model."""
 
     def __init__(self, token_counts: np.ndarray):
         mass = (token_counts + 0.5) / (token_counts + 0.5).sum()

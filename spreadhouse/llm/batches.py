@@ -109,7 +109,7 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
 
 
 def places_in(wanted: pa.Array, known: pa.Array) -> np.ndarray:
-    """Where each distinct ``wanted`` value stands in ``known``, or -1. Only ``wanted`` is hashed."""
+    """Where each of the distinct ``wanted`` stands in ``known``, or -1; ``known`` may be large."""
     found = pc.index_in(known, wanted).fill_null(-1).to_numpy()
     hits = np.flatnonzero(found >= 0)
     places = np.full(len(wanted), -1)

@@ -29,13 +29,14 @@ def archive_pages(
 ) -> None:
     """Write each page (``page_id``, ``url``, ``html``) as a transaction to a new folder.
 
-    A transaction is a request, a response with the html in UTF-8, and metadata with the ``page-id``.
-    Of equal payloads of at least ``min_revisit_bytes`` only that with the largest id is stored, and
-    the others are revisits of it. A null id ranks lowest, and a hash of the URL breaks ties.
-
-    Null html is an empty payload, and html may have any length. A null URL is ``about:invalid``, and
-    blanks and line breaks in a URL are percent-encoded. Repeated rows get the same record ids, so
-    they assemble into one capture. Other columns are ignored, and an empty table writes no file.
+    A transaction is a request, a response with the html in UTF-8, and metadata with the
+    ``page-id``. Of equal payloads of at least ``min_revisit_bytes`` only that with the largest id
+    is stored, and the others are revisits of it. A null id ranks lowest, and a hash of the URL
+    breaks ties.
+
+    Null html is an empty payload, and html may have any length. A null URL is ``about:invalid``,
+    and blanks and line breaks in a URL are percent-encoded. Repeated rows get the same record ids,
+    so they assemble into one capture. Other columns are ignored, and an empty table writes no file.
     """
     payload = or_empty("html").cast("binary")
     fetched = pages.select("page_id", _target_uri().alias("uri"), payload.alias("payload"))
@@ -108,7 +109,7 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     response), ``payload_bytes``, ``payload_digest``, ``payload`` and ``n_records``. A revisit whose
     response is missing has only the digest that it states.
     """
-    page_ids = F.transform("metadata", lambda record: record["fields"]["page-id"].try_cast("bigint"))
+    page_ids = F.transform("metadata.fields", lambda fields: fields["page-id"].try_cast("bigint"))
     pages = stored(
         captures.where(F.col("response").isNotNull()).select(
             F.array_max(page_ids).alias("page_id"),
@@ -182,7 +183,9 @@ def _transaction(date: str) -> Column:
         return record_bytes({**common, **headers}, block)
 
     host, target = (F.regexp_extract(uri, r"://([^/?#]*)/?([^#]*)", group) for group in (1, 2))
-    request = F.concat(F.lit("GET /"), target, F.lit(" HTTP/1.1\r\nHost: "), host, F.lit("\r\n\r\n"))
+    request = F.concat(
+        F.lit("GET /"), target, F.lit(" HTTP/1.1\r\nHost: "), host, F.lit("\r\n\r\n")
+    )
     status = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         F.col("content.size").cast("string"),

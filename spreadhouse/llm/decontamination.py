@@ -63,9 +63,9 @@ def find_overlaps(
 ) -> DataFrame:
     """One row for each way in which a document overlaps an item (``item_id``, ``text``).
 
-    Columns: the document's ``key``, ``doc_id``, ``item_id``, ``start_word`` and ``end_word`` (from 0,
-    end excluded), and ``item_start_word``. The span runs from the first overlapping window of that
-    alignment to the last. Words are runs of letters and digits, compared without case.
+    Columns: the document's ``key``, ``doc_id``, ``item_id``, ``start_word`` and ``end_word`` (from
+    0, end excluded), and ``item_start_word``. The span runs from the first overlapping window of
+    that alignment to the last. Words are runs of letters and digits, compared without case.
 
     An item shorter than the window must appear whole and unchanged; one shorter than every mask is
     too common a phrase to count. Null and empty texts overlap nothing, texts may have any length,

@@ -147,10 +147,10 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, judged from the whole ``text`` alone.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows
-    no language. A tie goes to the language that sorts first. Rows are independent, so null ids and
-    repeated rows pass through. Columns with the names of the results are replaced, and an empty
-    table gives an empty one.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
+    knows no language. A tie goes to the language that sorts first. Rows are independent, so null
+    ids and repeated rows pass through. Columns with the names of the results are replaced, and an
+    empty table gives an empty one.
     """
     prediction = _prediction(docs.sparkSession, model)
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})

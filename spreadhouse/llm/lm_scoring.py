@@ -41,7 +41,7 @@ _WORDS_PER_WINDOW = 4
 
 
 class EncodedTexts(NamedTuple):
-    """Some texts as ``words`` and as subword ``ids``; ``counts`` is 0 for words not in the lexicon."""
+    """Some texts as ``words`` and as subword ``ids``; ``counts`` is 0 outside the lexicon."""
 
     words: Words
     counts: np.ndarray
@@ -58,7 +58,7 @@ class Lexicon:
     ids: pa.Array
 
     def encode(self, texts: pa.Array) -> EncodedTexts:
-        """Spell each text's words in subwords, followed by an end id that is not the tokenizer's."""
+        """Spell each text's words in subwords, and add an end id beyond the tokenizer's."""
         words = Words.of(texts)
         places = places_in(words.distinct, self.words)
         listed, others = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
@@ -98,10 +98,10 @@ def train_corpus_model(
     """Learn from ``docs``. Each text is its words and one end; null is empty and repeats count.
 
     Word and subword counts cover every text. The network starts from a sample of at most
-    ``warm_up_windows`` windows. In each epoch every task then trains a copy on ``gradient_share`` of
-    its documents, chosen by hash, and the copies are averaged. A gradient step costs several times
-    as much as scoring, so a share of 1 is for those who can pay for it. The averaged weights depend
-    slightly on how the input is partitioned. Without rows, all subwords are equally likely.
+    ``warm_up_windows`` windows. In each epoch every task then trains a copy on ``gradient_share``
+    of its documents, chosen by hash, and the copies are averaged. A gradient step costs several
+    times as much as scoring, so a share of 1 is for those who can pay for it. The averaged weights
+    depend slightly on how the input is partitioned. Without rows, all subwords are equally likely.
 
     At most ``max_broadcast_words`` short words are broadcast; that bound does not affect results.
     """
@@ -195,7 +195,8 @@ def _vocabulary(docs: DataFrame, tokenizer: LibraryTokenizer) -> DataFrame:
     def spell(batches: Batches) -> Batches:
         for batch in slices(batches, "word"):
             words = batch["word"].cast(pa.string())
-            yield pa.record_batch([words, batch["count"], _spell(shared.value, words)], schema=spelled)
+            ids = _spell(shared.value, words)
+            yield pa.record_batch([words, batch["count"], ids], schema=spelled)
 
     partial = map_batches(docs.select("text"), count, counted)
     return map_batches(partial.groupBy("word").agg(F.sum("count").alias("count")), spell, spelled)

@@ -43,7 +43,7 @@ def document_key() -> Column:
 
 
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``docs``, columns unchanged, less those whose :func:`document_key` is a ``key`` of ``keys``."""
+    """``docs``, columns unchanged, less those whose :func:`document_key` is in ``keys``."""
     wrapped = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
     return lookup_join(wrapped, stored(keys.select("key")), ["key"], "left_anti").select("row.*")
 

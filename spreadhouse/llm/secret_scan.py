@@ -1,7 +1,7 @@
 """Finding credentials in text, with a random forest that tells them from look-alikes.
 
 A generous pattern proposes candidates. Most are checksums, identifiers, placeholders or long words,
-and a forest trained on reviewed findings removes those. No Python runs on the executors.
+and a forest trained on labelled findings removes those. No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -48,13 +48,15 @@ _FINDING = ("value", "before", "after", "path")
 
 
 def find_candidates(docs: DataFrame, *, path: str | None = None) -> DataFrame:
-    """Every string that might be a credential, with what a reviewer or the forest needs to judge it.
+    """Every string that might be a credential, with what it takes to judge it.
 
-    Columns: ``doc_id``, ``start`` and ``end`` (characters from 0, end excluded), ``value``, the text
-    ``before`` and ``after`` it up to the next candidate, and ``path``, from the column of that name.
+    Columns: ``doc_id``, ``start`` and ``end`` (characters from 0, end excluded), ``value``, the
+    text ``before`` and ``after`` it up to the next candidate, and ``path``, from the column of that
+    name.
 
-    Null and empty texts have no candidates, and texts may have any length. Ids and paths may be null.
-    A repeated row is reported once, other columns are ignored, and an empty table gives an empty one.
+    Null and empty texts have no candidates, and texts may have any length. Ids and paths may be
+    null. A repeated row is reported once, other columns are ignored, and an empty table gives an
+    empty one.
     """
     located = or_empty(F.col(path).cast("string") if path else F.lit(None))
     texts = docs.where(F.col("text").rlike(_CANDIDATE)).select(
@@ -106,7 +108,7 @@ def train_secret_filter(
     trees: int = 40,
     depth: int = 10,
 ) -> SecretFilter:
-    """Learn from reviewed findings: the columns of :func:`find_candidates` and ``is_secret``.
+    """Learn from labelled findings: the columns of :func:`find_candidates` and ``is_secret``.
 
     At most ``max_findings`` distinct ones are used, chosen by hash. Findings without a label or a
     value are ignored. If none is left, the filter lets every candidate through.

@@ -71,7 +71,8 @@ def _count_shingles(texts: DataFrame, size: int, bits: int) -> np.ndarray:
             np.add.at(counts, _counters(shingles, len(counts)), np.float32(1))
         if counts.any():
             stripes = np.arange(_SKETCH_STRIPES, dtype=np.int32)
-            yield pa.record_batch([stripes, Ragged(counts, stripe_offsets).to_binary()], schema=schema)
+            packed = Ragged(counts, stripe_offsets).to_binary()
+            yield pa.record_batch([stripes, packed], schema=schema)
 
     def add(batches: Batches) -> Batches:
         sums: dict[int, np.ndarray] = {}
@@ -80,7 +81,8 @@ def _count_shingles(texts: DataFrame, size: int, bits: int) -> np.ndarray:
             for stripe, counts in zip(batch["stripe"].to_pylist(), rows):
                 sums[stripe] = sums.get(stripe, 0) + counts
         if sums:
-            yield pa.record_batch([list(sums), [row.tobytes() for row in sums.values()]], schema=schema)
+            packed = [row.tobytes() for row in sums.values()]
+            yield pa.record_batch([list(sums), packed], schema=schema)
 
     tasks = min(texts.sparkSession.sparkContext.defaultParallelism, _SKETCH_STRIPES)
     partial = map_batches(texts, count, schema).repartitionById(tasks, "stripe")

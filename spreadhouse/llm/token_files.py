@@ -9,9 +9,9 @@ A folder holds, with all numbers little-endian:
 ``ranks.bin``
     The token id of each rank, as unsigned 32-bit integers.
 ``tokens-*.svb``
-    The documents; file names sort in their order. A file is ``SVB1`` and then blocks. A block is its
-    numbers of documents, tokens and data bytes (64 bits each), a record per document (id, whether
-    it has one, number of tokens), the control bytes and the data bytes.
+    The documents; file names sort in their order. A file is ``SVB1`` and then blocks. A block is
+    its numbers of documents, tokens and data bytes (64 bits each), a record per document (id,
+    whether it has one, number of tokens), the control bytes and the data bytes.
 ``index``
     A Parquet table of the files, each with the number of tokens before it. It is written last.
 """

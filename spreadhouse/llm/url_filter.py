@@ -88,8 +88,8 @@ def mine_block_rules(
     """Rules from rows of ``url`` and ``blocked``: ``tokens``, ``support`` and ``confidence``.
 
     Support is the share of all rows that hold the tokens and are blocked; at least ``min_count``
-    must. Confidence is the blocked share of the rows that hold them. A rule that only adds tokens to
-    another is pruned. ``token`` is the rule's rarest, under which it is indexed.
+    must. Confidence is the blocked share of the rows that hold them. A rule that only adds tokens
+    to another is pruned. ``token`` is the rule's rarest, under which it is indexed.
 
     FP-growth would list every subset of a long URL that is often repeated. So a URL proposes
     combinations of its ``basket_tokens`` most suspicious frequent tokens, and each proposal is then
@@ -132,8 +132,8 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule`` and its ``confidence``.
 
     The longest listed ``rule`` that fits decides, and of equally long ones the first. Without one,
-    a URL is blocked if it holds all tokens of a mined rule; the most confident is reported, then the
-    best supported, then the one that sorts last.
+    a URL is blocked if it holds all tokens of a mined rule; the most confident is reported, then
+    the best supported, then the one that sorts last.
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed. URLs may have any
     length, and repeated rows stay repeated. Columns with the names of the results are replaced, all
@@ -195,7 +195,8 @@ def _transactions(baskets: DataFrame, frequent: DataFrame, basket_tokens: int) -
 
 def _indexed(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
     """Each itemset as sorted ``tokens``, with the rarest of them as its index ``token``."""
-    members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
+    tokens = F.sort_array("items").alias("tokens")
+    members = itemsets.select(tokens, F.explode("items").alias("token"))
     rarest = F.min(F.struct("seen", "token"))["token"]
     return lookup_join(members, frequent, ["token"]).groupBy("tokens").agg(rarest.alias("token"))
 

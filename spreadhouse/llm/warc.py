@@ -45,10 +45,9 @@ _FIELD = re.compile(r"^([^:\r\n]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 def payload_digest(payload: Column) -> Column:
     """The SHA-1 of some bytes in base 32, as archives state it."""
     groups = F.regexp_extract_all(F.sha1(payload), F.lit(".{10}"), 0)
-    digits = F.array_join(F.transform(groups, lambda bits: F.lpad(F.conv(bits, 16, 32), 8, "0")), "")
-    return F.translate(
-        digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-    )
+    digits = F.transform(groups, lambda bits: F.lpad(F.conv(bits, 16, 32), 8, "0"))
+    alphabets = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    return F.translate(F.array_join(digits, ""), *alphabets)
 
 
 def record_bytes(headers: Mapping[str, Column], block: Column) -> Column:
@@ -88,9 +87,9 @@ def read_warc(spark: SparkSession, folder: str, *, with_payload: bool = True) ->
 
     The payload is the block less any HTTP headers, as stored; its size and digest are measured,
     except that a revisit has the digest it states. Unless ``with_payload``, the payload is null and
-    is never held in memory. ``fields`` holds a ``warc-fields`` block under lower-case names, the last
-    of repeated ones winning. A record without an id gets its file and number as one. A file that is
-    malformed or cut short raises.
+    is never held in memory. ``fields`` holds a ``warc-fields`` block under lower-case names, the
+    last of repeated ones winning. A record without an id gets its file and number as one. A file
+    that is malformed or cut short raises.
     """
     listing = spark.read.format("binaryFile").options(
         pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
