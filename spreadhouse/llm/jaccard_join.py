@@ -2,8 +2,8 @@
 
 After Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search" (2021):
 
-1. Documents with equal sets become one set, and sets that share a min-hash pivot form groups of
-   bounded size. A poor grouping costs time, never a link.
+1. Documents with equal sets become one set, and sets of like size that share a min-hash pivot form
+   bounded groups. A poor grouping costs time, never a link.
 2. Two sets can be similar only if they share one of their rarest shingles. The matrix rows of those
    shingles bound what two groups can have in common, which rules out nearly all pairs of groups.
 3. The groups that are left store their whole union. A query opens a group only if the union holds
@@ -37,6 +37,10 @@ from spreadhouse.operators.joins import lookup_join
 _KEY = pa.struct({"lacks_id": pa.bool_(), "doc_id": pa.int64(), "text_hash": pa.int64()})
 # A set counts as one member of its group for every so many shingles.
 _MEMBER_SHINGLES = 512
+# The sets of a group differ in size by less than this factor, which keeps its bounds tight.
+_SIZE_BAND = 1.05
+# One in so many of a set's shingles is indexed beyond those that must be.
+_SURPLUS_DIVISOR = 32
 _ROW_BYTES = 500
 
 
@@ -89,7 +93,7 @@ def _classes(
 
     sets = stored(
         profiles.where(F.col("size") > 0)
-        .groupBy("fingerprint", "size", "pivot")
+        .groupBy("fingerprint", "size", "surplus", "pivot")
         .agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("rare").alias("rare"))
     )
     grouped = _with_groups(sets, group_members)
@@ -118,7 +122,7 @@ def _classes(
 def _profiles(texts: DataFrame, words: int, share: Fraction, commonness: Commonness) -> DataFrame:
     """Each text's set in short: ``size``, ``fingerprint``, ``rare`` shingles and ``pivot``.
 
-    A similar set may lack all but one of the rare shingles, and no more. The pivot is the least hash
+    A similar set must hold more than ``surplus`` of the rare shingles. The pivot is the least hash
     among the commonest of them, so variants of a much-copied text meet despite their own edits.
     """
     shared = texts.sparkSession.sparkContext.broadcast(commonness)
@@ -126,43 +130,49 @@ def _profiles(texts: DataFrame, words: int, share: Fraction, commonness: Commonn
         {
             "key": _KEY,
             "size": pa.int64(),
+            "surplus": pa.int64(),
             "fingerprint": pa.binary(),
             "pivot": pa.int64(),
             "rare": pa.list_(pa.int64()),
         }
     )
 
-    def describe(shingles: np.ndarray) -> tuple[int, bytes, int | None, np.ndarray]:
+    def describe(shingles: np.ndarray) -> tuple[int, int, bytes, int | None, np.ndarray]:
         levels = shared.value.of(shingles)
-        spare = len(shingles) - math.ceil(share * len(shingles))
-        rarest = np.argsort(levels, kind="stable")[: spare + 1]
+        needed = math.ceil(share * len(shingles))
+        surplus = min(2 + len(shingles) // _SURPLUS_DIVISOR, max(needed - 1, 0))
+        rarest = np.argsort(levels, kind="stable")[: len(shingles) - needed + 1 + surplus]
         rare = shingles.view(np.int64)[rarest]
         pivot = int(rare[levels[rarest].argmax()]) if len(rare) else None
-        return len(shingles), xxhash.xxh3_128_digest(shingles), pivot, rare
+        return len(shingles), surplus, xxhash.xxh3_128_digest(shingles), pivot, rare
 
     def profile(batches: Batches) -> Batches:
         for batch in slices(batches):
             *columns, rare = zip(*map(describe, shingle_sets(batch["text"], words)))
             offsets = pa.array(offsets_of([len(row) for row in rare]), pa.int32())
             lists = pa.ListArray.from_arrays(offsets, np.concatenate(rare))
-            yield pa.record_batch([batch["key"].cast(_KEY), *map(list, columns), lists], schema=schema)
+            keys = batch["key"].cast(_KEY)
+            yield pa.record_batch([keys, *map(list, columns), lists], schema=schema)
 
     return map_batches(texts, profile, schema)
 
 
 def _with_groups(sets: DataFrame, group_members: int) -> DataFrame:
-    """Add each set's ``group``: its pivot's, or one of several if that would be too large."""
+    """Add each set's ``group``: that of its pivot and size, or one of several if crowded."""
+    band = F.floor(F.log(_SIZE_BAND, "size"))
+    sets = sets.withColumn("family", F.xxhash64("pivot", band))
     weight = F.greatest(F.col("size") / _MEMBER_SHINGLES, F.lit(1))
-    sizes = sets.groupBy("pivot").agg(F.ceil(F.sum(weight) / group_members).alias("pieces"))
-    sized = lookup_join(sets, stored(sizes.where(F.col("pieces") > 1)), ["pivot"], "left")
+    sizes = sets.groupBy("family").agg(F.ceil(F.sum(weight) / group_members).alias("pieces"))
+    sized = lookup_join(sets, stored(sizes.where(F.col("pieces") > 1)), ["family"], "left")
     piece = F.pmod(F.xxhash64("fingerprint"), F.col("pieces"))
-    return sized.withColumn("group", F.xxhash64("pivot", piece))
+    return sized.withColumn("group", F.xxhash64("family", piece))
 
 
 def _rare_unions(grouped: DataFrame) -> DataFrame:
     return grouped.groupBy("group").agg(
         F.array_distinct(F.flatten(F.collect_list("rare"))).alias("rare"),
         F.count("*").alias("members"),
+        F.min("surplus").alias("surplus"),
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
     )
@@ -172,11 +182,13 @@ def _candidate_pairs(unions: DataFrame, share: Fraction) -> DataFrame:
     """The pairs (``group``, ``other``) that may hold a link, including a group with itself.
 
     Similar sets of sizes m <= n have m >= t * n, and share more than t / (1 + t) * (m - t * n) of
-    their rare shingles. The groups' ranges of sizes turn both into bounds for all their members.
+    their rare shingles beyond the lesser surplus. The groups' ranges of sizes turn both into bounds
+    for all their members.
     """
     above, below = share.numerator, share.denominator
-    cells = unions.select(F.explode("rare").alias("shingle"), "group", "smallest", "largest")
-    others = cells.toDF("shingle", "other", "other_smallest", "other_largest")
+    bounds = ("smallest", "largest", "surplus")
+    cells = unions.select(F.explode("rare").alias("shingle"), "group", *bounds)
+    others = cells.toDF("shingle", "other", *(f"other_{name}" for name in bounds))
     sizes_fit = (F.col("largest") * below >= F.col("other_smallest") * above) & (
         F.col("other_largest") * below >= F.col("smallest") * above
     )
@@ -184,12 +196,14 @@ def _candidate_pairs(unions: DataFrame, share: Fraction) -> DataFrame:
         F.least("smallest", "other_smallest") * below
         - F.greatest("largest", "other_largest") * above
     )
+    surplus = F.least("surplus", "other_surplus")
+    needed = F.greatest(F.floor(slack * (above / (below * (above + below)))), F.lit(1)) + surplus
     between = (
         cells.join(others.hint("merge"), "shingle")
         .where((F.col("group") < F.col("other")) & sizes_fit)
         .groupBy("group", "other")
-        .agg(F.count("*").alias("shared"), F.min(slack).alias("slack"))
-        .where(F.col("shared") >= F.floor(F.col("slack") * (above / (below * (above + below)))))
+        .agg(F.count("*").alias("shared"), F.min(needed).alias("needed"))
+        .where(F.col("shared") >= F.col("needed"))
     )
     within = unions.where(F.col("members") > 1).withColumn("other", F.col("group"))
     return union_all(pairs.select("group", "other") for pairs in (between, within))
@@ -235,7 +249,7 @@ def _matrix(texts: DataFrame, grouped: DataFrame, pairs: DataFrame, words: int)
 
 
 def _open_groups(pairs: DataFrame, matrix: DataFrame, share: Fraction) -> DataFrame:
-    """For each pair and each ``key`` with a link in it: its ``partners``, and a connected ``root``."""
+    """For each pair and each linked ``key`` in it: its ``partners``, and a connected ``root``."""
     schema = pa.schema({"key": _KEY, "root": _KEY, "partners": pa.int64()})
 
     def load(row: dict) -> TokenGroup:
@@ -265,9 +279,9 @@ def _open_groups(pairs: DataFrame, matrix: DataFrame, share: Fraction) -> DataFr
         found = (edge for left, right in rows for edge in edges(left.as_py(), right.as_py()))
         return batches_of(found, schema)
 
-    contents = matrix.select("group", F.struct(*matrix.columns[1:]).alias("left")).hint("merge")
-    with_left = pairs.join(contents, "group")
-    between = with_left.where(F.col("group") != F.col("other"))
+    content = F.struct(*matrix.columns[1:]).alias("left")
+    contents = matrix.select("group", content).hint("merge")
+    between = pairs.where(F.col("group") != F.col("other")).join(contents, "group")
     both = between.join(contents.toDF("other", "right"), "other").select("left", "right")
-    within = with_left.where(F.col("group") == F.col("other")).select("left")
+    within = matrix.where(F.size("keys") > 1).select(content)
     return map_batches(union_all([both, within]), open_pairs, schema)
