@@ -4,8 +4,9 @@ All rows start in one group. Each level splits the open groups by their next byt
 settled once it holds one row or its text has ended. Rows that end together have agreed in every
 byte, so no digest is trusted.
 
-The first digit is a text's length and first few bytes, which settles nearly all unique texts.
-Only the others go on, with digits that widen quickly, so even long copies take few levels.
+The first digit is a text's length and first few bytes, which settles nearly all unique texts
+where they lie. Only the others are shuffled, with digits that widen quickly, so even long copies
+take few levels.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadhouse.llm.rows import lower_ascii, or_empty, stored
+from spreadhouse.llm.rows import lower_ascii, or_empty, sieve, stored
 from spreadhouse.operators.frames import union_all
 from spreadhouse.operators.joins import lookup_join
 
@@ -51,9 +52,8 @@ def _partition(docs: DataFrame, ignore_case: bool) -> DataFrame:
     def compared_bytes(text: Column) -> Column:
         return (lower_ascii(text) if ignore_case else text).cast("binary")
 
-    rows = _first_level(docs, compared_bytes)
+    alone, undecided = _first_level(docs, compared_bytes)
     text = or_empty("row.text")
-    undecided = rows.where("shared")
     level = undecided.select(
         F.struct("row.doc_id", "row_no").alias("rank"),
         "group",
@@ -74,7 +74,7 @@ def _partition(docs: DataFrame, ignore_case: bool) -> DataFrame:
         "group_size",
         (F.col("rank.row_no") == F.col("top.row_no")).alias("kept"),
     )
-    unique = rows.where(~F.col("shared")).select(
+    unique = alone.select(
         "row",
         F.col("row.doc_id").alias("keep_id"),
         F.lit(1).cast("bigint").alias("group_size"),
@@ -83,8 +83,10 @@ def _partition(docs: DataFrame, ignore_case: bool) -> DataFrame:
     return unique.unionByName(undecided.join(verdicts, "row_no").select("row", *_RESULTS))
 
 
-def _first_level(docs: DataFrame, compared_bytes: Callable[[Column], Column]) -> DataFrame:
-    """Store the rows, numbered; those that share their first digit have its ``group``."""
+def _first_level(
+    docs: DataFrame, compared_bytes: Callable[[Column], Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose first digit is their own, and the others with a ``group`` and ``row_no``."""
     text = or_empty("text")
     opening = compared_bytes(F.substring(text, 1, _FIRST_DIGIT_BYTES))
     keyed = docs.select(
@@ -92,15 +94,14 @@ def _first_level(docs: DataFrame, compared_bytes: Callable[[Column], Column]) ->
         F.octet_length(text).alias("length"),
         F.substring(opening, 1, _FIRST_DIGIT_BYTES).alias("digit"),
     )
-    repeated = keyed.groupBy("length", "digit").count().where(F.col("count") > 1)
-    groups = repeated.select("length", "digit", F.monotonically_increasing_id().alias("group"))
-    placed = lookup_join(keyed, stored(groups), ["length", "digit"], "left").select(
-        "row",
-        F.monotonically_increasing_id().alias("row_no"),
-        "group",
-        F.col("group").isNotNull().alias("shared"),
-    )
-    return stored(placed, partition_by=["shared"])
+    digit = ["length", "digit"]
+    repeated = keyed.groupBy(*digit).count().where(F.col("count") > 1)
+    groups = stored(repeated.select(*digit, F.monotonically_increasing_id().alias("group")))
+    likely, others = sieve(keyed, groups, digit)
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    placed = stored(lookup_join(likely, groups, digit, "left").select("row", "group", row_no))
+    has_group = F.col("group").isNotNull()
+    return union_all([others, placed.where(~has_group)]).select("row"), placed.where(has_group)
 
 
 def _split(level: DataFrame, width: int) -> DataFrame:
