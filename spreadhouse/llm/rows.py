@@ -61,7 +61,9 @@ def sieve(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFra
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs``, columns unchanged, less those whose :func:`document_key` is in ``keys``."""
     wrapped = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
-    return lookup_join(wrapped, stored(keys.select("key")), ["key"], "left_anti").select("row.*")
+    keys = stored(keys.select("key"))
+    likely, others = sieve(wrapped, keys, ["key"])
+    return others.unionByName(lookup_join(likely, keys, ["key"], "left_anti")).select("row.*")
 
 
 def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
