@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spreadhouse.accounts.profiles import activity_counts
 from spreadhouse.models import deposit_forecast
 from spreadhouse.models.churn import churn_scores
 from spreadhouse.models.segments import segment_users
 from spreadhouse.models.spread_breaches import breach_scores
+from spreadhouse.models.takeovers import takeover_scores
 from spreadhouse.models.unusual_activity import unusual_account_days
 from spreadhouse.models.withdrawal_failures import failure_scores
 from spreadhouse.plans.inputs import read_quotes, read_transactions
@@ -48,3 +50,10 @@ def unusual_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account days that depart from the account's own habits, most unusual first."""
     events = read_table(spark, data_dir, "user_events")
     return unusual_account_days(read_transactions(spark, data_dir), events)
+
+
+def account_takeover_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every insured account day's chance of being a takeover, learnt from upheld claims."""
+    activity = read_table(spark, data_dir, "insured_activity")
+    claims = read_table(spark, data_dir, "takeover_claims")
+    return takeover_scores(activity, claims, is_held_out=F.crc32("user_id") % 4 == 0)

@@ -71,6 +71,12 @@ def source_schema(entity: str) -> StructType:
     return record_schema(entity).add("batch_date", DATE)
 
 
+INSURED_ACTIVITY = schema_of(entity=TEXT, **columns_of(RECORD), batch_date=DATE)
+
+TAKEOVER_CLAIM = schema_of(
+    claim_id=LONG, user_id=TEXT, claimed_date=DATE, filed_at=INSTANT, verdict=TEXT
+)
+
 BOOK_SIDE = ArrayType(schema_of(price=TEXT, amount=TEXT))
 PRICES_ONLY = ArrayType(schema_of(price=TEXT))
 

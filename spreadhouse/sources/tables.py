@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
     "book_snapshots": schemas.BOOK_SNAPSHOT,
     "book_responses": schemas.BOOK_RESPONSE,
     "lake_csv_lines": schemas.FILE_LINE,
+    "insured_activity": schemas.INSURED_ACTIVITY,
+    "takeover_claims": schemas.TAKEOVER_CLAIM,
 }
 
 

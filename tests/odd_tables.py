@@ -217,7 +217,7 @@ def _write(folder, tables):
 
 
 def write_odd_tables(folder, seed=0):
-    """Write all eight tables, with one user and one book holding about a third of the rows."""
+    """Write all tables, with one user and one book holding about a third of the rows."""
     rng = random.Random(seed)
     snapshots = _snapshots(rng, 2_400)
     received, sent = _transfer_chain()
@@ -237,5 +237,5 @@ def write_odd_tables(folder, seed=0):
 
 
 def write_empty_tables(folder):
-    """Write all eight tables without rows."""
+    """Write all tables without rows."""
     return _write(folder, {})

@@ -181,3 +181,11 @@ def test_unusual_days_are_ranked_by_score(spark, data_dir):
     assert list(found.unusual_rank) == list(range(1, len(found) + 1))
     assert pd.Series(found.score).is_monotonic_decreasing
     assert np.isfinite(found.score.astype(float)).all()
+
+
+def test_upheld_takeovers_of_held_out_accounts_rank_near_the_top(spark, large_dir, empty_dir):
+    days = models.account_takeover_model(spark, large_dir).where("held_out").toPandas()
+    reviewed = days.nlargest(len(days) // 50, "takeover_probability")
+    assert reviewed.upheld.sum() >= days.upheld.sum() / 3 > 10
+    assert area_under_roc(days.upheld, days.takeover_probability) > 0.8
+    assert models.account_takeover_model(spark, empty_dir).count() == 0
