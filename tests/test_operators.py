@@ -196,7 +196,7 @@ def test_exponential_average_remembers_extreme_values_and_keeps_a_constant(spark
     smoothed = exponential_average(
         frame, ["name"], ["t"], "value", 0.05, "level", block_rows=block_rows
     ).toPandas()
-    for name, levels in smoothed.sort_values("t").groupby("name").level:
+    for name, levels in smoothed.sort_values("t").groupby("name")["level"]:
         expected = accumulate(series[name], lambda level, value: 0.05 * value + 0.95 * level)
         assert list(levels) == pytest.approx(list(expected), rel=1e-9)
         assert name != "constant" or set(levels) == {0.5}

@@ -139,15 +139,15 @@ def test_a_statement_counts_a_resent_row_once_and_nets_one_instant(spark):
 
 
 def test_the_cube_adds_amounts_only_within_a_currency(transactions):
-    by_interface_or_pesos = "rolled_up = 14 OR rolled_up = 7 AND currency = 'mxn'"
+    by_interface_or_pesos = "rolled_up = 14 OR rolled_up = 11 AND currency = 'mxn'"
     assert_rows(
         flows.transaction_cube(transactions).where(by_interface_or_pesos),
         "entity rolled_up interface transactions user_count total_amount",
         ("deposits", 14, None, 10, 3, None),
         ("withdrawals", 14, "app", 2, 2, None),
         ("withdrawals", 14, "web", 2, 2, None),
-        ("deposits", 7, None, 7, 2, Decimal("152.5")),
-        ("withdrawals", 7, None, 1, 1, 5),
+        ("deposits", 11, None, 7, 2, Decimal("152.5")),
+        ("withdrawals", 11, None, 1, 1, 5),
     )
 
 
