@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadhouse.llm.batches import Batches, batches_of, map_batches, offsets_of, slices
-from spreadhouse.llm.rows import document_key, stored, without_documents
+from spreadhouse.llm.rows import document_key, sieve, stored, without_documents
 from spreadhouse.llm.shingles import Commonness, shingle_sets
 from spreadhouse.llm.token_groups import TokenGroup, first_connected_rows
 from spreadhouse.operators.components import connected_components
@@ -243,7 +243,8 @@ def _matrix(texts: DataFrame, grouped: DataFrame, pairs: DataFrame, words: int)
 
     needed = pairs.select(F.explode(F.array("group", "other")).alias("group")).distinct()
     wanted = stored(grouped.join(needed, "group", "left_semi").select("key", "group", "copies"))
-    fetched = lookup_join(texts, wanted, ["key"]).dropDuplicates(["key"])
+    likely, _ = sieve(texts, wanted, ["key"])
+    fetched = lookup_join(likely, wanted, ["key"]).dropDuplicates(["key"])
     ordered = fetched.repartition("group").sortWithinPartitions("group", "key")
     return map_batches(ordered, lambda batches: batches_of(groups(batches), schema), schema)
 

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from spreadhouse.llm.batches import Batches, Ragged, Words, map_batches, run_starts, slices
+from spreadhouse.session import shuffle_partitions
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH_STRIPES = 256
@@ -84,7 +85,7 @@ def _count_shingles(texts: DataFrame, size: int, bits: int) -> np.ndarray:
             packed = [row.tobytes() for row in sums.values()]
             yield pa.record_batch([list(sums), packed], schema=schema)
 
-    tasks = min(texts.sparkSession.sparkContext.defaultParallelism, _SKETCH_STRIPES)
+    tasks = min(shuffle_partitions(texts.sparkSession), _SKETCH_STRIPES)
     partial = map_batches(texts, count, schema).repartitionById(tasks, "stripe")
     totals = np.zeros(1 << bits, np.float32)
     for stripe, counts in map_batches(partial, add, schema).collect():
