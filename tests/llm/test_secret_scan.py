@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spreadhouse.llm.secret_scan import find_candidates, scan_secrets, train_secret_filter
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import bag, plan_of, tuples
+from tests.support import bag, plan_of
 
 FILE = "doc_id bigint, text string, file string"
 
