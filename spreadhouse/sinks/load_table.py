@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -40,6 +41,7 @@ def gather_months(rows: DataFrame, month: Column) -> DataFrame:
 class _Segment(NamedTuple):
     """A folder with the rows of the loads ``first`` to ``last``, and the event days in it."""
 
+    folder: str
     first: int
     last: int
     generation: int
@@ -127,7 +129,7 @@ class LoadTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that merges have replaced or stopped loads have left; they are never read."""
-        used = {self._folder(*segment[:2]).rpartition("/")[2] for segment in self._state()[1]}
+        used = {segment.folder for segment in self._state()[1]}
         found = find(self.spark, f"{escape_glob(self.path)}/loads=*")
         return [folder for folder in found if folder.rpartition("/")[2] not in used]
 
@@ -177,14 +179,11 @@ class LoadTable:
         state = {"loads": [], "segments": []} | self._manifest.read()
         return state["loads"], [_Segment(*fields) for fields in state["segments"]]
 
-    def _folder(self, first: int, last: int) -> str:
-        return f"{self.path}/loads={first}_{last}"
-
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self.fold(rows) if self.fold else rows
 
     def _scan(self, segments: list[_Segment], days: Collection[date] | None = None) -> DataFrame:
-        folders = [self._folder(*segment[:2]) for segment in segments]
+        folders = [f"{self.path}/{segment.folder}" for segment in segments]
         if days is not None:
             wanted = set(map(str, days))
             folders = [
@@ -212,10 +211,12 @@ class LoadTable:
             writer = ordered.write.partitionBy("event_month")
         else:
             writer = (rows.hint("rebalance") if gather else rows).write
-        folder = self._folder(first, last)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+        # Every attempt has a folder of its own, so nothing is ever overwritten.
+        folder = f"loads={first}_{last}_{uuid.uuid4().hex[:12]}"
+        writer.parquet(f"{self.path}/{folder}")
 
-        segment = _Segment(first, last, generation, size_of(self.spark, folder), days=[])
+        size = size_of(self.spark, f"{self.path}/{folder}")
+        segment = _Segment(folder, first, last, generation, size, days=[])
         if self._is_dated:
             segment.days.extend(sorted(map(str, event_days(self._scan([segment])))))
         return segment

@@ -64,7 +64,7 @@ def test_a_load_is_stored_once_and_in_order(load_table):
 
 def test_a_stopped_load_is_invisible_and_is_written_again(load_table):
     half_written = rows_for(load_table, (1, MAY))
-    half_written.write.parquet(f"{load_table.path}/loads=1_1/event_month=2022-05-01")
+    half_written.write.parquet(f"{load_table.path}/loads=1_1_stopped/event_month=2022-05-01")
     assert load_table.read().count() == 0
     load_table.append(rows_for(load_table, (1, MAY), (2, JUNE)), 1)
     assert bag(load_table.read(), "sk") == Counter([(1,), (2,)])
@@ -81,7 +81,7 @@ def test_a_read_lists_only_the_loads_that_hold_its_days(load_table):
     for load_no, day in enumerate([MAY, MAY.replace(day=2), JUNE]):
         load_table.append(rows_for(load_table, (load_no, day)), load_no)
     [listed] = load_table.read(days=[MAY]).inputFiles()
-    assert "/loads=0_0/" in listed
+    assert "/loads=0_0_" in listed
     assert load_table.read(days=[MAY.replace(day=9)]).inputFiles() == []
 
 
