@@ -9,6 +9,7 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from spreadhouse.operators.frames import union_all
 from spreadhouse.operators.series import Series
@@ -56,6 +57,10 @@ def _decayed_sums(
     factors, because that of a long stretch can underflow while a huge sum still shows through it.
     """
     first, second = decay
+    blocks = terms.withColumn("_block", F.floor(F.col("_place") / block_rows))
+    schema = blocks.schema.toNullable()
+    # Spark sends instants labelled with the session's zone, but wants them back as UTC.
+    returned = to_arrow_schema(schema)
 
     def step(earlier, term):
         return term + earlier * first * second
@@ -63,9 +68,8 @@ def _decayed_sums(
     def run_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("_place")
         sums = pa.array(accumulate(block["_sum"].to_pylist(), step), pa.float64())
-        return block.set_column(block.column_names.index("_sum"), "_sum", sums)
+        return block.set_column(block.column_names.index("_sum"), "_sum", sums).cast(returned)
 
-    blocks = terms.withColumn("_block", F.floor(F.col("_place") / block_rows))
     if length > block_rows:
         in_order = F.sort_array(F.collect_list(F.struct("_place", "_sum")))["_sum"]
         own_sums = blocks.groupBy(*by, "_block").agg(
@@ -81,5 +85,5 @@ def _decayed_sums(
         )
         openings = closing.withColumns({"_block": F.col("_place") + 1, "_place": F.lit(-1)})
         blocks = union_all([blocks, openings])
-    summed = blocks.groupBy(*by, "_block").applyInArrow(run_block, blocks.schema.toNullable())
+    summed = blocks.groupBy(*by, "_block").applyInArrow(run_block, schema)
     return summed.where(F.col("_place") >= 0).drop("_block")
