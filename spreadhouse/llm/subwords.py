@@ -86,6 +86,8 @@ class ChunkedEncoder:
 
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = flags(self._is_blank)[:-1] & flags(self._opens_word)[1:]
+        # What follows the last blank of a text belongs to another text.
+        is_cut[text_offsets - 1] = False
         is_cut[1:-1] |= flags(self._is_letter)[:-1] & flags(self._is_punctuation)[1:]
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)

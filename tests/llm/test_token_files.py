@@ -7,7 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -50,6 +50,7 @@ def test_any_numbers_come_back(numbers):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=20).map("".join), min_size=1))
+@example(texts=["ends in blanks\n\n", "next"])
 def test_encoding_by_chunks_equals_encoding_whole_texts(both_tokenizers, texts):
     chunked, library = both_tokenizers
     rows = [row.tolist() for row in chunked.encode(pa.array(texts)).rows()]
