@@ -17,16 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipping = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the Python workers, and bound their batches unless the session does.
+
+    Spark's default batches suit narrow rows. Of texts they hold tens of megabytes, which an
+    executor then keeps several times over outside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     added_files = Path(SparkFiles.getRootDirectory())
     archive = added_files / "outgoing" / f"{_PACKAGE.name}.zip"
     with _shipping:
@@ -43,8 +50,15 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """Pass each partition's Arrow batches through ``function``, which yields ``schema``."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema))
+
+    def run_and_release(batches: Batches) -> Batches:
+        # On one heap, NumPy can reuse what Arrow has freed, and an idle worker can return both.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from function(batches)
+        pa.system_memory_pool().release_unused()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(run_and_release, from_arrow_schema(schema))
 
 
 def sum_over_partitions(

@@ -18,7 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadhouse.llm.batches import Batches, run_starts, ship_package, slices, sum_over_partitions
+from spreadhouse.llm.batches import (
+    Batches,
+    prepare_workers,
+    run_starts,
+    slices,
+    sum_over_partitions,
+)
 
 UNDETERMINED = "und"
 
@@ -186,7 +192,7 @@ def _count_ngrams(labelled: DataFrame, languages: list[str], hasher: NgramHasher
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")
