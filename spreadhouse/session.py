@@ -1,6 +1,6 @@
 """A Spark session suited to the library's jobs.
 
-Every job also runs on a session of the caller's own, and none changes its settings.
+Every job also runs on a session of the caller's own.
 """
 
 from __future__ import annotations
