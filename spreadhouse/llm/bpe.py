@@ -11,7 +11,6 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +22,7 @@ from tokenizers import Tokenizer
 
 from spreadhouse.llm.batches import Batches, Ragged, map_batches, offsets_of, slices
 from spreadhouse.llm.rows import doc_id
-from spreadhouse.llm.subwords import ChunkedEncoder, has_plain_added_tokens, ids_array, ids_type
+from spreadhouse.llm.subwords import ChunkMemory, has_plain_added_tokens, ids_array, ids_type
 from spreadhouse.llm.transducer import MergeList, TextDecoder, WordTransducer
 
 # How word-end tokenizers prepare text. Where a text may be cut depends on these.
@@ -37,6 +36,9 @@ _LONGEST_CONTRACTION = 3
 
 _READ_CHARACTERS = 4096
 _DECODE_IDS = 1 << 16
+# Ids and decoded text are several times the size of the input, so little is taken at a time.
+_SLICE_BYTES = 1 << 20
+_CACHE_BYTES = 14 << 20
 
 
 def encode(docs: DataFrame, tokenizer_path: str, *, packed: bool = False) -> DataFrame:
@@ -91,7 +93,7 @@ def _encode(docs: DataFrame, tokenizer_path: str, packed: bool, decoding: str |
     schema = pa.schema({**types, "decoded": pa.string()} if decoding else types)
 
     def encode_partition(batches: Batches) -> Batches:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=_SLICE_BYTES):
             ids = shared.value.encode(batch["text"])
             columns = [batch["doc_id"], ids.lengths.astype(np.int64), ids_array(ids, packed)]
             if decoding:
@@ -126,7 +128,7 @@ class WordEndTokenizer:
 
         library = Tokenizer.from_file(path)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer[0]
-        self._vocabulary = vocabulary = model["vocab"]
+        vocabulary = model["vocab"]
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
@@ -138,10 +140,12 @@ class WordEndTokenizer:
             inner=[vocabulary[letter] for letter in _byte_alphabet()],
             final=[vocabulary[letter + self._suffix] for letter in _byte_alphabet()],
         )
+        self._spellings = self._spell({**vocabulary, **self._special})
+        self.memory = ChunkMemory(list(self._special), _CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Words that this worker has met before are not merged again."""
-        return self._chunked(texts)
+        return self.memory.encode(texts, self._encode_chunks)
 
     def stream(self, text: str) -> Iterator[list[int]]:
         """The ids of one text, a few at a time, with working memory of constant size."""
@@ -194,14 +198,9 @@ class WordEndTokenizer:
             offsets.append(len(ids))
         return Ragged(np.array(ids, "<u4"), np.array(offsets))
 
-    @cached_property
-    def _chunked(self) -> ChunkedEncoder:
-        return ChunkedEncoder(self._encode_chunks, list(self._special))
-
-    @cached_property
-    def _spellings(self) -> dict[str, pa.Array]:
+    def _spell(self, ids: dict[str, int]) -> dict[str, pa.Array]:
+        """The bytes of each id in either style of decoding."""
         byte_of = {letter: byte for byte, letter in enumerate(_byte_alphabet())}
-        ids = {**self._vocabulary, **self._special}
         verbatim = [b""] * (max(ids.values()) + 1)
         readable = list(verbatim)
         for token, token_id in ids.items():

@@ -28,6 +28,8 @@ _SEQUENCES_PER_CALL = 64
 # First bytes, in UTF-8, of every character that may count as white space.
 _SPACE_LEADS = string.whitespace.encode() + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 
+Encoder = Callable[[pa.Array], Ragged]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -52,32 +54,31 @@ def has_plain_added_tokens(definition: dict) -> bool:
     return not any(token[flag] for token in definition["added_tokens"] for flag in flags)
 
 
-class ChunkedEncoder:
-    """Encodes texts by passing the chunks that it has not met before to ``encode_chunks``.
+class ChunkMemory:
+    """The ids of the chunks met so far, in about ``max_bytes`` at most.
 
     A chunk starts at the last blank before a word, or at punctuation that follows a letter, unless
-    an added token could be involved. The memory of chunks is bounded.
+    an added token could be involved.
     """
 
-    def __init__(self, encode_chunks: Callable[[pa.Array], Ragged], added_tokens: list[str]):
-        self._encode_chunks = encode_chunks
+    def __init__(self, added_tokens: list[str], max_bytes: int):
+        self.max_bytes = max_bytes
         self._chunks = pa.array([], pa.binary())
         self._ids = pa.array([], pa.binary())
 
         # A chunk starts at a byte whose flags match those of the byte after it or before it.
         reserved = set("".join(added_tokens).encode())
-        openers = {token.encode()[0] for token in added_tokens}
         self._is_blank = _byte_flags(set(string.whitespace.encode()) - reserved)
-        self._opens_word = _byte_flags(set(range(256)) - set(_SPACE_LEADS) - openers)
+        self._opens_word = _word_openers(added_tokens)
         self._is_letter = _byte_flags(set(string.ascii_letters.encode()))
         self._is_punctuation = _byte_flags(set(string.punctuation.encode()) - reserved)
 
-    def __call__(self, texts: pa.Array) -> Ragged:
-        """The ids of each text; a null text has none."""
+    def encode(self, texts: pa.Array, encode_new: Encoder) -> Ragged:
+        """The ids of each text, asking ``encode_new`` about unseen chunks; null has none."""
         data, text_offsets = Ragged.from_binary(texts.fill_null(""), "u1")
         cuts = self._cuts(data.tobytes(), text_offsets)
         chunks = pc.dictionary_encode(Ragged(data, cuts).to_binary())
-        ids = self._ids_of(chunks.dictionary).take(chunks.indices)
+        ids = self._ids_of(chunks.dictionary, encode_new).take(chunks.indices)
         return Ragged.from_binary(ids).joined(np.searchsorted(cuts, text_offsets))
 
     def _cuts(self, data: bytes, text_offsets: np.ndarray) -> np.ndarray:
@@ -92,16 +93,16 @@ class ChunkedEncoder:
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        while self._chunks.nbytes + self._ids.nbytes > _CACHE_BYTES:
+    def _ids_of(self, distinct: pa.Array, encode_new: Encoder) -> pa.Array:
+        while self._chunks.nbytes + self._ids.nbytes > self.max_bytes:
             # The chunks met first are the frequent ones.
-            half = len(self._chunks) // 2
-            self._chunks, self._ids = self._chunks[:half], self._ids[:half]
+            kept = len(self._chunks) * 3 // 4
+            self._chunks, self._ids = self._chunks[:kept], self._ids[:kept]
         places = places_in(distinct, self._chunks)
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._chunks) + np.arange(len(unseen))
         new = distinct.take(unseen)
-        new_ids = self._encode_chunks(new.cast(pa.string())).to_binary()
+        new_ids = encode_new(new.cast(pa.string())).to_binary()
         self._chunks = pa.concat_arrays([self._chunks, new])
         self._ids = pa.concat_arrays([self._ids, new_ids])
         return self._ids.take(places)
@@ -111,6 +112,12 @@ def _byte_flags(members: set[int]) -> bytes:
     return bytes(value in members for value in range(256))
 
 
+def _word_openers(added_tokens: list[str]) -> bytes:
+    """Flags the bytes that can begin neither white space nor an added token."""
+    reserved = {token.encode()[0] for token in added_tokens}
+    return _byte_flags(set(range(256)) - set(_SPACE_LEADS) - reserved)
+
+
 class LibraryTokenizer:
     """A tokenizer of the ``tokenizers`` library, made for broadcasting: it loads on first use.
 
@@ -136,7 +143,7 @@ class LibraryTokenizer:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; a null text has none."""
         if self._spells_out_bytes:
-            return self._chunked(texts)
+            return self._memory.encode(texts, self.encode_each)
         return self.encode_each(texts.fill_null(""))
 
     def encode_each(self, texts: pa.Array) -> Ragged:
@@ -172,8 +179,8 @@ class LibraryTokenizer:
         return tokenizer
 
     @cached_property
-    def _chunked(self) -> ChunkedEncoder:
-        return ChunkedEncoder(self.encode_each, self._added_tokens)
+    def _memory(self) -> ChunkMemory:
+        return ChunkMemory(self._added_tokens, _CACHE_BYTES)
 
     @cached_property
     def _widths(self) -> np.ndarray:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from spreadhouse.llm import bpe, queries, subwords
+from spreadhouse.llm import bpe, queries
 from spreadhouse.llm.subwords import tokenizer_file
 from spreadhouse.llm.tables import read_corpus_table
 from spreadhouse.llm.transducer import MergeList, TextDecoder, WordTransducer
@@ -75,7 +75,7 @@ def test_an_empty_table_gives_an_empty_one(spark, path):
 def test_neither_chunks_nor_reading_steps_change_the_ids(tokenizer, library, text, step):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(bpe, "_READ_CHARACTERS", step)
-        patch.setattr(subwords, "_CACHE_BYTES", 2000)
+        patch.setattr(tokenizer.memory, "max_bytes", 2000)
         streamed = [token for stable in tokenizer.stream(text) for token in stable]
         chunked = tokenizer.encode(pa.array([text])).values.tolist()
     assert streamed == chunked == library_ids(library, text)
