@@ -37,27 +37,28 @@ def mark_exact_copies(docs: DataFrame, *, ignore_case: bool = True) -> DataFrame
     pass through, and an empty table gives an empty one.
     """
     names = [name for name in docs.columns if name.lower() not in _RESULTS]
-    passed = (F.col("row")[name].alias(name) for name in names)
-    return _partition(docs, ignore_case).select(*passed, *_RESULTS)
+    passed = [F.col("row")[name].alias(name) for name in names]
+    unique, others = (rows.select(*passed, *_RESULTS) for rows in _partition(docs, ignore_case))
+    return unique.union(others)
 
 
 def drop_exact_copies(docs: DataFrame, *, ignore_case: bool = True) -> DataFrame:
     """The rows that :func:`mark_exact_copies` keeps, with all their columns unchanged."""
-    return _partition(docs, ignore_case).where("kept").select("row.*")
+    unique, others = _partition(docs, ignore_case)
+    return unique.select("row.*").union(others.where("kept").select("row.*"))
 
 
-def _partition(docs: DataFrame, ignore_case: bool) -> DataFrame:
-    """Each input row as a struct ``row``, with the results beside it."""
+def _partition(docs: DataFrame, ignore_case: bool) -> tuple[DataFrame, DataFrame]:
+    """The rows settled by the first digit and the others, as a struct ``row`` and the results."""
 
     def compared_bytes(text: Column) -> Column:
         return (lower_ascii(text) if ignore_case else text).cast("binary")
 
     alone, undecided = _first_level(docs, compared_bytes)
-    text = or_empty("row.text")
     level = undecided.select(
         F.struct("row.doc_id", "row_no").alias("rank"),
-        "group",
-        F.substr(compared_bytes(text), F.lit(_FIRST_DIGIT_BYTES + 1)).alias("rest"),
+        F.col("length").alias("group"),
+        compared_bytes(or_empty("row.text")).alias("rest"),
     )
 
     is_settled = (F.col("group_size") == 1) | F.col("ended")
@@ -80,13 +81,16 @@ def _partition(docs: DataFrame, ignore_case: bool) -> DataFrame:
         F.lit(1).cast("bigint").alias("group_size"),
         F.lit(True).alias("kept"),
     )
-    return unique.unionByName(undecided.join(verdicts, "row_no").select("row", *_RESULTS))
+    return unique, undecided.join(verdicts, "row_no")
 
 
 def _first_level(
     docs: DataFrame, compared_bytes: Callable[[Column], Column]
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows whose first digit is their own, and the others with a ``group`` and ``row_no``."""
+    """Rows whose first digit is surely their own, and the others with a ``row_no``.
+
+    The next level reads the others from their first byte again, which is cheaper than a join.
+    """
     text = or_empty("text")
     opening = compared_bytes(F.substring(text, 1, _FIRST_DIGIT_BYTES))
     keyed = docs.select(
@@ -96,12 +100,8 @@ def _first_level(
     )
     digit = ["length", "digit"]
     repeated = keyed.groupBy(*digit).count().where(F.col("count") > 1)
-    groups = stored(repeated.select(*digit, F.monotonically_increasing_id().alias("group")))
-    likely, others = sieve(keyed, groups, digit)
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    placed = stored(lookup_join(likely, groups, digit, "left").select("row", "group", row_no))
-    has_group = F.col("group").isNotNull()
-    return union_all([others, placed.where(~has_group)]).select("row"), placed.where(has_group)
+    likely, alone = sieve(keyed, stored(repeated), digit)
+    return alone, stored(likely.withColumn("row_no", F.monotonically_increasing_id()))
 
 
 def _split(level: DataFrame, width: int) -> DataFrame:

@@ -22,7 +22,7 @@ def brute_force(rows, normalise):
 
 def test_texts_that_differ_at_any_depth_are_told_apart(spark, both_plan_sizes):
     # The last byte of each lies just before, on or after the end of a digit.
-    lengths = (63, 64, 65, 4_160, 4_161, 266_304, 300_000)
+    lengths = (63, 64, 65, 4_096, 4_097, 4_160, 4_161, 266_240, 266_304, 300_000)
     texts = ["x" * (length - 1) + last for length in lengths for last in "aAb"]
     texts += ["é" * 40 + "Z", "é" * 40 + "z", "É" * 40 + "z", "a" + "é" * 32, "a" + "é" * 31 + "è"]
     rows = [*ODD_ROWS, *enumerate([*texts, "a ", "a", "a\0", *["hot copy"] * 600])]
