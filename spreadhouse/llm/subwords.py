@@ -9,9 +9,9 @@ from __future__ import annotations
 import json
 import os
 import string
+from array import array
 from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -148,26 +148,27 @@ class LibraryTokenizer:
 
     def encode_each(self, texts: pa.Array) -> Ragged:
         """The ids of each text, with no memory of earlier ones. Suits lists of distinct words."""
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
         if not self._spells_out_bytes:
-            return self._call_library(strings, is_pretokenized=False)
-        # Many words share a sequence, and the widths of the tokens tell where each word ends.
-        step = _CHUNKS_PER_SEQUENCE
-        sequences = [strings[start : start + step] for start in range(0, len(strings), step)]
-        ids = self._call_library(sequences, is_pretokenized=True).values
-        word_ends = Ragged.from_binary(texts, "u1").offsets
-        return Ragged(ids, np.searchsorted(offsets_of(self._widths[ids]), word_ends))
-
-    def _call_library(self, inputs: list, is_pretokenized: bool) -> Ragged:
-        lists = [
-            encoding.ids
-            for start in range(0, len(inputs), _SEQUENCES_PER_CALL)
-            for encoding in self._library.encode_batch_fast(
-                inputs[start : start + _SEQUENCES_PER_CALL], is_pretokenized, False
-            )
-        ]
-        ids = np.fromiter(chain.from_iterable(lists), "<u4")
-        return Ragged(ids, offsets_of([len(row) for row in lists]))
+            return self._call_library(texts)
+        # A call costs more than a word, so texts that open with a blank and a word are appended to
+        # the one before. The widths of the tokens then tell where each text ends.
+        data, offsets = Ragged.from_binary(texts, "u1")
+        long = np.flatnonzero(np.diff(offsets) > 1)
+        opens_word = np.frombuffer(_word_openers(self._added_tokens), bool)
+        continues = np.zeros(len(offsets), bool)
+        continues[long] = (data[offsets[long]] == ord(" ")) & opens_word[data[offsets[long] + 1]]
+        continues[::_CHUNKS_PER_SEQUENCE] = False
+        ids = self._call_library(Ragged(data, offsets[~continues]).to_binary()).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._widths[ids]), offsets))
+
+    def _call_library(self, texts: pa.Array) -> Ragged:
+        ids, offsets = array("I"), [0]
+        for start in range(0, len(texts), _SEQUENCES_PER_CALL):
+            sequences = texts[start : start + _SEQUENCES_PER_CALL].cast(pa.string()).to_pylist()
+            for encoding in self._library.encode_batch_fast(sequences, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return Ragged(np.array(ids, "<u4"), np.array(offsets))
 
     @cached_property
     def _library(self) -> Tokenizer:
