@@ -186,24 +186,22 @@ def _candidate_pairs(unions: DataFrame, share: Fraction) -> DataFrame:
     for all their members.
     """
     above, below = share.numerator, share.denominator
-    bounds = ("smallest", "largest", "surplus")
-    cells = unions.select(F.explode("rare").alias("shingle"), "group", *bounds)
-    others = cells.toDF("shingle", "other", *(f"other_{name}" for name in bounds))
-    sizes_fit = (F.col("largest") * below >= F.col("other_smallest") * above) & (
-        F.col("other_largest") * below >= F.col("smallest") * above
-    )
-    slack = (
-        F.least("smallest", "other_smallest") * below
-        - F.greatest("largest", "other_largest") * above
-    )
-    surplus = F.least("surplus", "other_surplus")
-    needed = F.greatest(F.floor(slack * (above / (below * (above + below)))), F.lit(1)) + surplus
+    # Both sides of the join have the very same plan, without inferred null filters, so that Spark
+    # shuffles the cells only once.
+    numbers = ("group", "smallest", "largest", "surplus")
+    cells = unions.fillna(0, numbers).select(F.explode("rare").alias("shingle"), *numbers)
+    groups, smallest, largest, surplus = ([F.col(f"a.{n}"), F.col(f"b.{n}")] for n in numbers)
+
+    sizes_fit = F.least(*largest) * below >= F.greatest(*smallest) * above
+    slack = F.least(*smallest) * below - F.greatest(*largest) * above
+    beyond_surplus = F.greatest(F.floor(slack * (above / (below * (above + below)))), F.lit(1))
     between = (
-        cells.join(others.hint("merge"), "shingle")
-        .where((F.col("group") < F.col("other")) & sizes_fit)
-        .groupBy("group", "other")
-        .agg(F.count("*").alias("shared"), F.min(needed).alias("needed"))
-        .where(F.col("shared") >= F.col("needed"))
+        cells.alias("a")
+        .join(cells.alias("b").hint("merge"), "shingle")
+        .where((groups[0] < groups[1]) & sizes_fit)
+        .groupBy(groups[0].alias("group"), groups[1].alias("other"))
+        .agg((F.count("*") >= F.min(beyond_surplus + F.least(*surplus))).alias("shares_enough"))
+        .where("shares_enough")
     )
     within = unions.where(F.col("members") > 1).withColumn("other", F.col("group"))
     return union_all(pairs.select("group", "other") for pairs in (between, within))

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from spreadhouse.llm.batches import Batches, Ragged, Words, map_batches, run_starts, slices
+from spreadhouse.llm.rows import stored
 from spreadhouse.session import shuffle_partitions
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -48,7 +49,8 @@ class Commonness:
     def __init__(self, docs: DataFrame, size: int, bits: int):
         counts = _count_shingles(docs.select("text"), size, bits)
         usual = np.median(counts[:: max(1, len(counts) >> 16)])
-        counts -= np.float32(usual + 5 * np.sqrt(usual) + 2)
+        # A count stands out once it is two standard deviations above that of a counter by chance.
+        counts -= np.float32(usual + 2 * np.sqrt(usual) + 2)
         self._levels = np.frexp(np.maximum(counts, 0, out=counts).round(out=counts))[1].astype("u1")
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
@@ -88,6 +90,6 @@ def _count_shingles(texts: DataFrame, size: int, bits: int) -> np.ndarray:
     tasks = min(shuffle_partitions(texts.sparkSession), _SKETCH_STRIPES)
     partial = map_batches(texts, count, schema).repartitionById(tasks, "stripe")
     totals = np.zeros(1 << bits, np.float32)
-    for stripe, counts in map_batches(partial, add, schema).collect():
+    for stripe, counts in stored(map_batches(partial, add, schema)).collect():
         totals[stripe_offsets[stripe] : stripe_offsets[stripe + 1]] = np.frombuffer(counts, "f4")
     return totals

@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from spreadhouse.llm.jaccard_join import drop_near_copies, similarity_classes
+from spreadhouse.llm.jaccard_join import _candidate_pairs, drop_near_copies, similarity_classes
+from spreadhouse.llm.rows import stored
 from spreadhouse.llm.token_groups import first_connected_rows
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -17,7 +19,7 @@ from tests.llm.corpus import (
     random_words,
     words_of,
 )
-from tests.support import bag
+from tests.support import bag, frame_of, plan_of
 
 
 def brute_force(rows, size, percent):
@@ -94,6 +96,14 @@ def test_a_table_without_words_has_no_links(spark, rows):
     assert bag(similarity_classes(documents(spark, rows))) == brute_force(rows, 5, 80)
 
 
+def test_the_cells_of_the_matrix_are_shuffled_once(spark):
+    rows = [(group, [7, 8], 1, 0, 9, 9) for group in (1, 2)]
+    schema = "group long, rare array<long>, members long, surplus long, smallest long, largest long"
+    pairs = _candidate_pairs(stored(frame_of(spark, rows, schema)), Fraction(4, 5))
+    assert bag(pairs) == Counter([(1, 2)])
+    assert "ReusedExchange" in plan_of(pairs)
+
+
 def test_spanning_edges_connect_a_zigzag():
     linked = (np.eye(6, 7) + np.eye(6, 7, 1)).astype(bool)[[3, 1, 5, 0, 4, 2]]
     rows, columns = first_connected_rows(linked)
