@@ -190,7 +190,7 @@ def _transactions(baskets: DataFrame, frequent: DataFrame, basket_tokens: int) -
     firsts = F.sequence(F.lit(1), F.col("repeats"), F.lit(step))
     copies = F.sequence(first, F.least(first + step - 1, F.col("repeats")))
     repeated = distinct.withColumn("first", F.explode(firsts)).withColumn("copy", F.explode(copies))
-    return repeated.repartition("basket_id", "first").select("items")
+    return repeated.repartition("basket_id", "copy").select("items")
 
 
 def _indexed(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
