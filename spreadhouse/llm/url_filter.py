@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spreadhouse.llm.rows import lower_ascii, or_empty, stored
+from spreadhouse.operators.frames import union_all
 from spreadhouse.operators.joins import lookup_join
+from spreadhouse.session import shuffle_partitions
 from spreadhouse.storage import empty_frame
 
 # Words that mark the host names of gambling, drug, adult and advertising sites.
@@ -91,10 +93,12 @@ def mine_block_rules(
     must. Confidence is the blocked share of the rows that hold them. A rule that only adds tokens
     to another is pruned. ``token`` is the rule's rarest, under which it is indexed.
 
-    FP-growth would list every subset of a long URL that is often repeated. So a URL proposes
-    combinations of its ``basket_tokens`` most suspicious frequent tokens, and each proposal is then
-    counted over all tokens of all rows. Rows without a label are ignored and repeated rows count
-    each time. Without enough blocked rows there are no rules.
+    FP-growth would list every subset of a long URL that is often repeated. So such a URL becomes
+    several transactions of at most ``basket_tokens``, which between them hold each of its possible
+    rules, and what FP-growth proposes is counted again over the rows. The bound affects only speed.
+
+    Rows without a label are ignored and repeated rows count each time. Without enough blocked rows
+    there are no rules.
     """
     rows = labelled.where(F.col("blocked").isNotNull())
     baskets = stored(
@@ -103,24 +107,27 @@ def mine_block_rules(
         )
     )
     sums = [F.sum(name).alias(name) for name in ("seen", "blocked")]
-    total, blocked = baskets.agg(*sums).first()
-    needed = max(min_count, math.ceil(min_support * (total or 0)), 1)
-    if (blocked or 0) < needed:
-        return empty_frame(labelled.sparkSession, StructType.fromDDL(_RULE_SCHEMA))
+    total = baskets.agg(F.sum("seen")).first()[0] or 0
+    needed = max(min_count, math.ceil(min_support * total), 1)
+    is_frequent, confidence = F.col("blocked") >= needed, F.col("blocked") / F.col("seen")
 
     by_token = baskets.withColumn("token", F.explode("basket")).groupBy("token").agg(*sums)
-    frequent = stored(by_token.where(F.col("blocked") >= needed))
-    transactions = stored(_transactions(baskets, frequent, basket_tokens))
-    growth = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / blocked)
+    frequent = stored(
+        by_token.where(is_frequent).withColumn("is_rule", confidence >= min_confidence)
+    )
+    if frequent.isEmpty():
+        return empty_frame(labelled.sparkSession, StructType.fromDDL(_RULE_SCHEMA))
+
+    weighted = _transactions(baskets, frequent, max_rule_tokens, basket_tokens)
+    transactions = stored(_repeated(weighted, needed))
+    growth = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / transactions.count())
     itemsets = growth.fit(transactions).freqItemsets.where(F.size("items") <= max_rule_tokens)
 
     proposals = stored(_indexed(itemsets, frequent))
     counted = _matches(baskets, proposals).groupBy("tokens", "token").agg(*sums)
-    rated = counted.select(
-        "tokens",
-        "token",
-        (F.col("blocked") / total).alias("support"),
-        (F.col("blocked") / F.col("seen")).alias("confidence"),
+    support = (F.col("blocked") / total).alias("support")
+    rated = counted.where(is_frequent).select(
+        "tokens", "token", support, confidence.alias("confidence")
     )
     confident = stored(rated.where(F.col("confidence") >= min_confidence))
     within = _matches(confident.select(F.col("tokens").alias("basket")), confident)
@@ -171,26 +178,45 @@ def _longest_listed(listed: Sequence[ListedRule]) -> Column:
     return choice
 
 
-def _transactions(baskets: DataFrame, frequent: DataFrame, basket_tokens: int) -> DataFrame:
-    """The ``items`` of each blocked URL: its frequent tokens that are most often blocked."""
+def _transactions(
+    baskets: DataFrame, frequent: DataFrame, rule_tokens: int, basket_tokens: int
+) -> DataFrame:
+    """``items`` and ``repeats`` that hold every possible rule as often as the blocked URLs do.
+
+    A token that is a rule by itself stands alone, since longer rules with it would be pruned. A
+    URL's other frequent tokens are cut into parts, and each choice of ``rule_tokens`` parts is a
+    transaction. For a URL with few of them that is a single one.
+    """
     tokens = baskets.where(F.col("blocked") > 0).select(
-        F.md5(F.array_join("basket", " ")).alias("basket_id"),
-        F.col("blocked").alias("repeats"),
-        F.explode_outer("basket").alias("token"),
+        F.md5(F.array_join("basket", " ")).alias("basket_id"), "blocked", "basket"
     )
-    suspicion = F.struct((F.col("blocked") / F.col("seen")).alias("share"), "token")
-    ranked = F.sort_array(F.collect_list(F.when(F.col("seen").isNotNull(), suspicion)), asc=False)
-    distinct = (
-        lookup_join(tokens, frequent, ["token"], "left")
-        .groupBy("basket_id", "repeats")
-        .agg(F.slice(ranked["token"], 1, basket_tokens).alias("items"))
+    tokens = tokens.select("basket_id", "blocked", F.explode("basket").alias("token"))
+    chosen = (
+        lookup_join(tokens, frequent.where(~F.col("is_rule")).select("token"), ["token"])
+        .groupBy("basket_id", "blocked")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .withColumns({"part": F.lit(-1), "items": F.array().cast("array<string>")})
     )
-    # FP-growth takes no weights. Repeating in two steps keeps the arrays small for a hot URL.
+    width, part = max(basket_tokens // rule_tokens, 1), F.col("part")
+    parts = F.greatest(F.ceil(F.size("tokens") / width), F.lit(rule_tokens)).cast("int")
+    for to_choose in range(rule_tokens, 0, -1):
+        chosen = chosen.withColumn("part", F.explode(F.sequence(part + 1, parts - to_choose)))
+        added = F.slice("tokens", part * width + 1, width)
+        chosen = chosen.withColumn("items", F.concat("items", added))
+    alone = frequent.where("is_rule").withColumn("items", F.array("token"))
+    repeats = F.col("blocked").alias("repeats")
+    return union_all(rows.select("items", repeats) for rows in (chosen, alone))
+
+
+def _repeated(transactions: DataFrame, needed: int) -> DataFrame:
+    """A row for each repeat, as FP-growth takes no weights; ``needed`` already make it frequent."""
+    repeats = F.least("repeats", F.lit(needed))
+    # Repeating in two steps keeps the arrays small for a hot URL.
     step, first = 10_000, F.col("first")
-    firsts = F.sequence(F.lit(1), F.col("repeats"), F.lit(step))
-    copies = F.sequence(first, F.least(first + step - 1, F.col("repeats")))
-    repeated = distinct.withColumn("first", F.explode(firsts)).withColumn("copy", F.explode(copies))
-    return repeated.repartition("basket_id", "copy").select("items")
+    firsts = F.explode(F.sequence(F.lit(1), repeats, F.lit(step)))
+    copies = F.explode(F.sequence(first, F.least(first + step - 1, repeats)))
+    repeated = transactions.withColumn("first", firsts).withColumn("copy", copies)
+    return repeated.select("items").repartition(shuffle_partitions(transactions.sparkSession))
 
 
 def _indexed(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def crawl(seed, count):
         yield url, host == "lucky" or (host, page) == ("free", "prize")
 
 
-def test_mined_rules_equal_brute_force(spark, both_plan_sizes):
+@pytest.mark.parametrize("basket_tokens", [12, 3])
+def test_mined_rules_equal_brute_force(spark, both_plan_sizes, basket_tokens):
     rng = random.Random(1)
     rows = [(url, blocked != (rng.random() < 0.1)) for url, blocked in crawl(1, 400)]
     seen, bad = Counter(), Counter()
@@ -42,10 +43,26 @@ def test_mined_rules_equal_brute_force(spark, both_plan_sizes):
         if not any(set(other) < set(subset) for other in good)
     }
     labelled = documents(spark, [*rows, ("https://no.label/", None)], LABELLED)
-    mined = mine_block_rules(labelled, min_support=0.01, min_confidence=0.92).collect()
+    mined = mine_block_rules(
+        labelled, min_support=0.01, min_confidence=0.92, basket_tokens=basket_tokens
+    ).collect()
     assert {tuple(row.tokens): (row.support, row.confidence) for row in mined} == expected != {}
 
 
+def test_a_rule_among_the_least_suspicious_tokens_of_a_long_url_is_found(spark):
+    # Made-up URLs with 23 frequent tokens, blocked only where three ordinary ones meet.
+    filler, telling = random_words(4, 20), ["a", "m", "z"]
+
+    def url(words):
+        return "http:///" + "/".join(words)
+
+    pairs = list(combinations(telling, 2))
+    allowed = [*(url([*filler, *pair]) for pair in pairs), *map(url, pairs * 5)]
+    rows = [(url(filler + telling), True)] * 3 + [(address, False) for address in allowed]
+    mined = mine_block_rules(documents(spark, rows, LABELLED)).collect()
+    assert [(row.tokens, row.confidence) for row in mined] == [(["path:a", "path:m", "path:z"], 1)]
+
+
 def test_rules_carry_over_to_unseen_urls_despite_a_long_hot_one(spark):
     hot = ("http://spam.test/" + "/".join(random_words(1, 14)), True)
     labelled = [*crawl(2, 300), *[hot] * 150, (None, True)]
