@@ -42,6 +42,7 @@ _SIZE_BAND = 1.05
 # One in so many of a set's shingles is indexed beyond those that must be.
 _SURPLUS_DIVISOR = 32
 _ROW_BYTES = 500
+_SIDES = ("asks", "answers")
 
 
 def similarity_classes(docs: DataFrame, **options) -> DataFrame:
@@ -208,10 +209,14 @@ def _candidate_pairs(unions: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _matrix(texts: DataFrame, grouped: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """A row for each group in ``pairs``, with its members and their whole union."""
+    """A row for each group in ``pairs``, with its members and their whole union.
+
+    ``asks`` and ``answers`` tell on which side it stands in any pair of two different groups.
+    """
     schema = pa.schema(
         {
             "group": pa.int64(),
+            **dict.fromkeys(_SIDES, pa.bool_()),
             "keys": pa.list_(_KEY),
             "copies": pa.list_(pa.int64()),
             "sizes": pa.list_(pa.int64()),
@@ -231,6 +236,7 @@ def _matrix(texts: DataFrame, grouped: DataFrame, pairs: DataFrame, words: int)
             group = TokenGroup.of(sets)
             row = {
                 "group": number,
+                **{side: rows[0][side] for side in _SIDES},
                 "keys": [member["key"] for member in rows],
                 "copies": [member["copies"] for member in rows],
                 "sizes": group.sizes,
@@ -239,10 +245,15 @@ def _matrix(texts: DataFrame, grouped: DataFrame, pairs: DataFrame, words: int)
             }
             yield row, group.union.nbytes + group.holders.nbytes + _ROW_BYTES * len(rows)
 
-    needed = pairs.select(F.explode(F.array("group", "other")).alias("group")).distinct()
-    wanted = stored(grouped.join(needed, "group", "left_semi").select("key", "group", "copies"))
+    is_between = (F.col("group") != F.col("other")).alias("is_between")
+    ends = pairs.select(is_between, F.posexplode(F.array("group", "other")).alias("side", "group"))
+    sides = (F.bool_or(F.col("is_between") & (F.col("side") == side)) for side in (0, 1))
+    needed = ends.groupBy("group").agg(*sides).toDF("group", *_SIDES)
+    wanted = stored(grouped.join(needed, "group").select("key", "group", "copies", *_SIDES))
     likely, _ = sieve(texts, wanted, ["key"])
-    fetched = lookup_join(likely, wanted, ["key"]).dropDuplicates(["key"])
+    # One aggregation both joins the texts and drops repeated rows, the latter before the shuffle.
+    values = (F.any_value(name, True).alias(name) for name in (*wanted.columns[1:], "text"))
+    fetched = union_all([wanted, likely]).groupBy("key").agg(*values).dropna(subset="group")
     ordered = fetched.repartition("group").sortWithinPartitions("group", "key")
     return map_batches(ordered, lambda batches: batches_of(groups(batches), schema), schema)
 
@@ -278,9 +289,9 @@ def _open_groups(pairs: DataFrame, matrix: DataFrame, share: Fraction) -> DataFr
         found = (edge for left, right in rows for edge in edges(left.as_py(), right.as_py()))
         return batches_of(found, schema)
 
-    content = F.struct(*matrix.columns[1:]).alias("left")
-    contents = matrix.select("group", content).hint("merge")
-    between = pairs.where(F.col("group") != F.col("other")).join(contents, "group")
-    both = between.join(contents.toDF("other", "right"), "other").select("left", "right")
+    content = F.struct(*matrix.drop("group", *_SIDES).columns).alias("left")
+    asking, asked = (matrix.where(side).select("group", content).hint("merge") for side in _SIDES)
+    between = pairs.where(F.col("group") != F.col("other")).join(asking, "group")
+    both = between.join(asked.toDF("other", "right"), "other").select("left", "right")
     within = matrix.where(F.size("keys") > 1).select(content)
     return map_batches(union_all([both, within]), open_pairs, schema)
