@@ -90,7 +90,7 @@ def train_corpus_model(
     docs: DataFrame,
     tokenizer_path: str,
     *,
-    gradient_share: float = 1 / 32,
+    gradient_share: float = 1,
     epochs: int = 1,
     warm_up_windows: int = 100_000,
     max_broadcast_words: int = 1_000_000,
@@ -98,10 +98,12 @@ def train_corpus_model(
     """Learn from ``docs``. Each text is its words and one end; null is empty and repeats count.
 
     Word and subword counts cover every text. The network starts from a sample of at most
-    ``warm_up_windows`` windows. In each epoch every task then trains a copy on ``gradient_share``
-    of its documents, chosen by hash, and the copies are averaged. A gradient step costs several
-    times as much as scoring, so a share of 1 is for those who can pay for it. The averaged weights
-    depend slightly on how the input is partitioned. Without rows, all subwords are equally likely.
+    ``warm_up_windows`` windows. In each epoch every task then trains a copy on all its documents,
+    and the copies are averaged. The averaged weights depend on how the input is partitioned.
+    Without rows, all subwords are equally likely.
+
+    A ``gradient_share`` below 1 limits each epoch to that share of the documents, chosen by hash;
+    the word order of the others is then not learned.
 
     At most ``max_broadcast_words`` short words are broadcast; that bound does not affect results.
     """

@@ -117,6 +117,17 @@ def test_training_on_the_executors_alone_prefers_held_out_text_to_its_shuffle(sp
     assert natural.score > natural.base_score / 2 > shuffled.score
 
 
+def test_the_word_order_of_every_training_document_is_learned(spark, path):
+    # Made-up texts, each a cycle of three letters of its own. Counts cannot tell its direction.
+    cycles = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "vwx"]
+    training = documents(spark, enumerate(" ".join(cycle * 10_000) for cycle in cycles))
+    model = train_corpus_model(training.coalesce(1), path, warm_up_windows=0)
+    texts = [" ".join(order * 20) for cycle in cycles for order in (cycle, cycle[::-1])]
+    scored = score_documents(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    for cycle, forwards, backwards in zip(cycles, scored[::2], scored[1::2], strict=True):
+        assert forwards.score > backwards.score / 2, cycle
+
+
 def test_empty_tables(spark, path):
     model = train_corpus_model(documents(spark, []), path)
     assert score_documents(documents(spark, []), model).count() == 0
