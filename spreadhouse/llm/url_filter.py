@@ -31,6 +31,7 @@ SPAM_TERMS = (
 
 _URL = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 _RULE_SCHEMA = "tokens array<string>, token string, support double, confidence double"
+_PROPOSED_TOKENS = 3
 _RESULTS = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
 
 
@@ -84,18 +85,21 @@ def mine_block_rules(
     min_support: float = 0.002,
     min_count: int = 3,
     min_confidence: float = 0.95,
-    max_rule_tokens: int = 3,
+    max_rule_tokens: int | None = None,
     basket_tokens: int = 12,
 ) -> DataFrame:
     """Rules from rows of ``url`` and ``blocked``: ``tokens``, ``support`` and ``confidence``.
 
     Support is the share of all rows that hold the tokens and are blocked; at least ``min_count``
     must. Confidence is the blocked share of the rows that hold them. A rule that only adds tokens
-    to another is pruned. ``token`` is the rule's rarest, under which it is indexed.
+    to another is pruned. ``token`` is the rule's rarest, under which it is indexed. Rules may have
+    any length, unless ``max_rule_tokens`` is given.
 
     FP-growth would list every subset of a long URL that is often repeated. So such a URL becomes
     several transactions of at most ``basket_tokens``, which between them hold each of its possible
-    rules, and what FP-growth proposes is counted again over the rows. The bound affects only speed.
+    rules of up to three tokens, and what FP-growth proposes is counted again over the rows. The
+    bound affects only speed. Itemsets that are frequent but not yet confident are then extended, a
+    token at a time, until none is left.
 
     Rows without a label are ignored and repeated rows count each time. Without enough blocked rows
     there are no rules.
@@ -118,17 +122,29 @@ def mine_block_rules(
     if frequent.isEmpty():
         return empty_frame(labelled.sparkSession, StructType.fromDDL(_RULE_SCHEMA))
 
-    weighted = _transactions(baskets, frequent, max_rule_tokens, basket_tokens)
+    def counted(itemsets: DataFrame) -> DataFrame:
+        proposals = stored(_indexed(itemsets, frequent))
+        totals = _matches(baskets, proposals).groupBy("tokens", "token").agg(*sums)
+        return stored(totals.where(is_frequent))
+
+    max_size = math.inf if max_rule_tokens is None else max_rule_tokens
+    size = min(_PROPOSED_TOKENS, max_size)
+    weighted = _transactions(baskets, frequent, size, basket_tokens)
     transactions = stored(_repeated(weighted, needed))
     growth = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / transactions.count())
-    itemsets = growth.fit(transactions).freqItemsets.where(F.size("items") <= max_rule_tokens)
+    found = [counted(growth.fit(transactions).freqItemsets.where(F.size("items") <= size))]
+
+    undecided = found[0].where(confidence < min_confidence)
+    while size < max_size:
+        longest = found[-1].where((F.size("tokens") == size) & (confidence < min_confidence))
+        undecided = stored(_worth_extending(longest, undecided))
+        if undecided.isEmpty():
+            break
+        found.append(counted(_extended(undecided, size)))
+        size += 1
 
-    proposals = stored(_indexed(itemsets, frequent))
-    counted = _matches(baskets, proposals).groupBy("tokens", "token").agg(*sums)
     support = (F.col("blocked") / total).alias("support")
-    rated = counted.where(is_frequent).select(
-        "tokens", "token", support, confidence.alias("confidence")
-    )
+    rated = union_all(found).select("tokens", "token", support, confidence.alias("confidence"))
     confident = stored(rated.where(F.col("confidence") >= min_confidence))
     within = _matches(confident.select(F.col("tokens").alias("basket")), confident)
     redundant = within.where(F.size("tokens") < F.size("basket")).select("basket").toDF("tokens")
@@ -219,6 +235,27 @@ def _repeated(transactions: DataFrame, needed: int) -> DataFrame:
     return repeated.select("items").repartition(shuffle_partitions(transactions.sparkSession))
 
 
+def _worth_extending(itemsets: DataFrame, undecided: DataFrame) -> DataFrame:
+    """The itemsets that, without any one of their tokens, are ``undecided`` and seen more often.
+
+    A token that excludes no row could be left out of any longer rule, which would thus be pruned.
+    This spares listing the subsets of tokens that always come together.
+    """
+    subsets = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
+    shortened = itemsets.select("tokens", "seen", F.explode(subsets).alias("subset"))
+    known = undecided.select("tokens", "seen").toDF("subset", "subset_seen")
+    wider = lookup_join(shortened, known, ["subset"]).where(F.col("subset_seen") > F.col("seen"))
+    return wider.groupBy("tokens", "seen").count().where(F.col("count") == F.size("tokens"))
+
+
+def _extended(itemsets: DataFrame, size: int) -> DataFrame:
+    """The ``items`` of every two itemsets of ``size`` tokens that differ only in their last."""
+    ends = itemsets.select(F.slice("tokens", 1, size - 1), F.element_at("tokens", size))
+    pairs = lookup_join(ends.toDF("stem", "last"), ends.toDF("stem", "added"), ["stem"])
+    items = F.concat("stem", F.array("last", "added")).alias("items")
+    return pairs.where(F.col("last") < F.col("added")).select(items)
+
+
 def _indexed(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
     """Each itemset as sorted ``tokens``, with the rarest of them as its index ``token``."""
     tokens = F.sort_array("items").alias("tokens")

@@ -63,6 +63,23 @@ def test_a_rule_among_the_least_suspicious_tokens_of_a_long_url_is_found(spark):
     assert [(row.tokens, row.confidence) for row in mined] == [(["path:a", "path:m", "path:z"], 1)]
 
 
+def test_rules_of_four_and_five_tokens_are_found_in_long_urls(spark, both_plan_sizes):
+    # Made-up URLs that share 20 tokens, blocked only where all letters of a rule meet.
+    filler, rules = random_words(4, 20), ["abcd", "vwxyz"]
+    rows = [
+        ("http:///" + "/".join([*filler, *letters]), size == len(rule))
+        for rule in rules
+        for size in (len(rule) - 1, len(rule))
+        for letters in combinations(rule, size)
+    ]
+    labelled = documents(spark, rows * 3, LABELLED)
+    mined = mine_block_rules(labelled)
+    expected = [([f"path:{letter}" for letter in rule], 1) for rule in rules]
+    assert sorted((row.tokens, row.confidence) for row in mined.collect()) == expected
+    judged = judge_urls(labelled, [], mined)
+    assert set(tuples(judged, "blocked", "verdict")) == {(True, "block"), (False, "allow")}
+
+
 def test_rules_carry_over_to_unseen_urls_despite_a_long_hot_one(spark):
     hot = ("http://spam.test/" + "/".join(random_words(1, 14)), True)
     labelled = [*crawl(2, 300), *[hot] * 150, (None, True)]
