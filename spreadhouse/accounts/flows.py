@@ -61,12 +61,13 @@ def transaction_cube(transactions: DataFrame) -> DataFrame:
         return F.when(F.col("rolled_up").bitwiseAND(bits[dimension]) == 0, F.col(column))
 
     # cube() with a distinct count would shuffle every user's cells sixteen times over. Here the
-    # cells are brought together by user once, and rolled up in place.
+    # cells are brought together by user once, and rolled up in place. A task then holds sixteen
+    # cells for each that it read, each about twice as wide as a source row.
     user_cells = (
         transactions.withColumn("event_month", utc_month("event_timestamp"))
         .groupBy("user_id", "entity", *bits)
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount"))
-        .repartition(heavy_task_count(transactions), "user_id")
+        .repartition(heavy_task_count(transactions, growth=32), "user_id")
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
         .withColumns({dimension: unless_left_out(dimension, dimension) for dimension in bits})
         .withColumn("amount", unless_left_out("currency", "amount"))

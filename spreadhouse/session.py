@@ -53,18 +53,23 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def heavy_task_count(rows: DataFrame) -> int:
+def input_splits(rows: DataFrame) -> float:
+    """How many full scan splits the files behind ``rows`` make; unknown sizes count as 0."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    known_bytes = sum(size for size in sizes if size < settings.defaultSizeInBytes())
+    return known_bytes / settings.filesMaxPartitionBytes()
+
+
+def heavy_task_count(rows: DataFrame, *, growth: int = 1) -> int:
     """Tasks for a shuffle whose rows are small but costly, which Spark would merge into too few.
 
     It is one per core, and more once the files behind ``rows`` would give each task over a split.
+    Tasks that hold their rows ``growth`` times over get that fraction of a split.
     """
-    spark = rows.sparkSession
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    settings = spark._jsparkSession.sessionState().conf()
-    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
-    known_bytes = sum(size for size in sizes if size < settings.defaultSizeInBytes())
-    by_size = known_bytes // settings.filesMaxPartitionBytes()
-    return max(spark.sparkContext.defaultParallelism, by_size)
+    by_size = int(growth * input_splits(rows))
+    return max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from spreadhouse.plans import accounts, lakes, order_books, questions, spreads
-from tests.support import plan_of
+from spreadhouse.storage import size_of
+from tests.support import bag, plan_of, settings
 
 
 def scan_details(plan, label):
@@ -60,3 +61,12 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, plan):
 )
 def test_large_inputs_are_never_broadcast_or_multiplied(spark, odd_dir, cluster_like, plan):
     assert not re.search("Broadcast|Cartesian", plan_of(plan(spark, odd_dir)))
+
+
+def test_the_cube_gives_a_task_a_small_part_of_a_split(spark, sample_dir):
+    size = sum(size_of(spark, f"{sample_dir}/{t}.parquet") for t in ("deposits", "withdrawals"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(size // 2)}):
+        cube = accounts.transaction_cube(spark, sample_dir)
+    [tasks] = re.findall(r"hashpartitioning\(user_id#\d+, (\d+)\)", plan_of(cube))
+    assert int(tasks) >= 2 * 16
+    assert bag(cube) == bag(accounts.transaction_cube(spark, sample_dir))
