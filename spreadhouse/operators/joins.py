@@ -37,11 +37,11 @@ def lookup_join(
     Filter ``rows`` before calling: Spark does not push filters through the salt.
     """
     keys = list(on)
-    if likely_small and not _fits_broadcast(table):
+    if likely_small and not fits_broadcast(table):
         table = materialize(table)
     if not broadcast:
         table = table.hint("merge")
-    elif _fits_broadcast(table):
+    elif fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
     hot_keys = _salts_by_key_hash(rows, keys)
@@ -58,7 +58,8 @@ def lookup_join(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is under the session's broadcast threshold."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(table) <= max(settings.autoBroadcastJoinThreshold(), 0)
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from spreadhouse.functions.times import utc_date
 from spreadhouse.operators.frames import union_labelled
-from spreadhouse.operators.joins import lookup_join
+from spreadhouse.operators.joins import fits_broadcast, lookup_join
 from spreadhouse.schemas import AMOUNT, ENTITY_COLUMNS
+from spreadhouse.storage import materialize
 from spreadhouse.warehouse.model import MAX_LENGTHS, USERS, ZERO_IF_NULL, Dimension
 
 UNKNOWN_USER = "user_id:unknown"
@@ -69,7 +70,13 @@ def with_reasons(entity: str, facts: DataFrame, users: DataFrame) -> DataFrame:
 def valid_facts(entity: str, facts: DataFrame, users: DataFrame) -> DataFrame:
     """The source facts that a load would accept, given the distinct listed ``users``."""
     well_formed = facts.where(is_well_formed(entity))
-    return lookup_join(well_formed, users.select("user_id"), ["user_id"], "left_semi")
+    listed = users.select("user_id")
+    if fits_broadcast(listed):
+        return lookup_join(well_formed, listed, ["user_id"], "left_semi")
+    # A load reads the result several times. Unlisted users are few as a rule, and leaving out
+    # their facts then takes no shuffle.
+    unlisted = well_formed.select("user_id").distinct().join(listed, "user_id", "left_anti")
+    return lookup_join(well_formed, materialize(unlisted), ["user_id"], "left_anti")
 
 
 def invalid_users(users: DataFrame) -> DataFrame:

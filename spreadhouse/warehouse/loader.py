@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from spreadhouse.concurrency import for_each
 from spreadhouse.functions.times import utc_month
 from spreadhouse.operators.frames import union_all, union_labelled
-from spreadhouse.operators.joins import lookup_join
+from spreadhouse.operators.joins import fits_broadcast, lookup_join
 from spreadhouse.operators.keys import assign_keys
+from spreadhouse.session import input_splits
 from spreadhouse.sinks.load_table import LoadOrderError, LoadTable, gather_months
 from spreadhouse.storage import materialize, scratch_scope
 from spreadhouse.warehouse import constraints
@@ -32,6 +33,9 @@ from spreadhouse.warehouse.model import DIMENSIONS, FACTS, TABLES, USERS, Dimens
 from spreadhouse.warehouse.stage import Stage, empty_stage_table, stage_tables
 from spreadhouse.warehouse.store import Warehouse, as_lookup
 
+# A fact's load is large if its source files fill this much of a scan split.
+_LARGE_LOAD_SPLITS = 0.5
+
 
 class Repeats(Enum):
     """What a load does with valid facts that it has seen before."""
@@ -223,6 +227,7 @@ class _FactPreparation:
 
     def run(self, fact: Fact, rows: DataFrame) -> DataFrame:
         """The rows to store, keyed, and those to refuse; ``is_valid`` tells them apart."""
+        is_large = input_splits(rows) > _LARGE_LOAD_SPLITS
         rows = rows.withColumn("received_load", F.lit(self.load.number))
         if self.policy.release_waiting:
             rows = rows.unionByName(self._released(fact).select(*rows.columns))
@@ -239,8 +244,10 @@ class _FactPreparation:
             rows = self._without_equal_rows(fact, materialize(rows))
         elif self.policy.repeats is Repeats.SKIP_STORED_IDS and table.last_load() is not None:
             rows = self._without_stored_ids(fact, rows)
-        # Keyed rows are stored without another shuffle, so this one decides the fact's files.
-        rows = gather_months(rows, utc_month("event_timestamp"))
+        # Keyed rows are stored without another shuffle, so the last one decides the fact's files.
+        # A large load that was shuffled by user fills them without a second one.
+        if not is_large or fits_broadcast(as_lookup(USERS, self._members(USERS))):
+            rows = gather_months(rows, utc_month("event_timestamp"))
         return assign_keys(rows, fact.key, after=table.last_key(fact.key), only="is_valid")
 
     def _members(self, dimension: Dimension) -> DataFrame:

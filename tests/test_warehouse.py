@@ -12,10 +12,11 @@ from spreadhouse.sinks.restore import restore_exports
 from spreadhouse.sources.database import SETTINGS_PREFIX, Database
 from spreadhouse.sources.raw_exports import read_export_lines, scan_records
 from spreadhouse.sources.tables import read_sources, read_table
+from spreadhouse.storage import materialize
 from spreadhouse.streaming.activity import start_fact_load
 from spreadhouse.streaming.backfill import await_all
 from spreadhouse.streaming.feeds import UNTIL_CAUGHT_UP, read_feed
-from spreadhouse.warehouse import export, strict
+from spreadhouse.warehouse import constraints, export, loader, strict
 from spreadhouse.warehouse.current_transactions import CurrentTransactions
 from spreadhouse.warehouse.daily_report import DailyReport
 from spreadhouse.warehouse.database_stage import DatabaseStage, DatabaseUsers
@@ -384,3 +385,43 @@ def test_the_session_can_name_the_database(spark):
     with settings(spark, {f"{SETTINGS_PREFIX}url": url, f"{SETTINGS_PREFIX}user": "etl"}):
         database = Database.from_session(spark)
     assert database == Database(url, {"user": "etl"})
+
+
+@pytest.fixture
+def large_load_plans(spark, cluster_like, monkeypatch):
+    """Makes every stored batch a large one, and records the plans that prepare its facts."""
+    plans, assign_keys = [], loader.assign_keys
+
+    def record(rows, key, **options):
+        if "is_valid" in rows.columns:
+            plans.append(plan_of(rows))
+        return assign_keys(rows, key, **options)
+
+    monkeypatch.setattr(loader, "assign_keys", record)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        yield plans
+
+
+def stored_sources(spark, records):
+    return {entity: materialize(rows) for entity, rows in as_sources(spark, records).items()}
+
+
+def shuffles_of(column, plan):
+    return sum(f"{column}#" in node for node in plan.split("\n\n") if ") Exchange\n" in node)
+
+
+def test_valid_facts_are_chosen_without_shuffling_them(spark):
+    users = spark.range(20_000).select(F.concat(F.lit("u"), F.col("id") * 2).alias("user_id"))
+    records = [f"{n},2022-05-25,{user},1,mxn,complete" for n, user in enumerate(["u2", "u3", ""])]
+    deposits = as_sources(spark, {"deposits": records * 2})["deposits"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        valid = constraints.valid_facts("deposits", materialize(deposits), materialize(users))
+        assert shuffles_of("amount", plan_of(valid)) == 0
+        assert tuples(valid, "id", "user_id") == [(0, "u2")] * 2
+
+
+def test_a_large_load_shuffles_its_facts_once(spark, warehouse, large_load_plans):
+    load_batch(warehouse, stored_sources(spark, FIRST), 1)
+    assert [shuffles_of("amount", plan) for plan in large_load_plans] == [1]
+    keys = tuples(warehouse.read(DEPOSIT_FACT), "deposit_sk")
+    assert sorted(keys) == [(key,) for key in range(1, 11)]
