@@ -16,9 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadhouse.llm.rows import lower_ascii, or_empty, sieve, stored
+from spreadhouse.llm.rows import lower_ascii, or_empty, stored
 from spreadhouse.operators.frames import union_all
-from spreadhouse.operators.joins import lookup_join
+from spreadhouse.operators.joins import lookup_join, sieve
 
 _FIRST_DIGIT_BYTES = 64
 _DIGIT_GROWTH = 64

@@ -27,12 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadhouse.llm.batches import Batches, batches_of, map_batches, offsets_of, slices
-from spreadhouse.llm.rows import document_key, sieve, stored, without_documents
+from spreadhouse.llm.rows import document_key, stored, without_documents
 from spreadhouse.llm.shingles import Commonness, shingle_sets
 from spreadhouse.llm.token_groups import TokenGroup, first_connected_rows
 from spreadhouse.operators.components import connected_components
 from spreadhouse.operators.frames import union_all
-from spreadhouse.operators.joins import lookup_join
+from spreadhouse.operators.joins import lookup_join, sieve
 
 _KEY = pa.struct({"lacks_id": pa.bool_(), "doc_id": pa.int64(), "text_hash": pa.int64()})
 # A set counts as one member of its group for every so many shingles.

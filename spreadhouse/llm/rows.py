@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadhouse.operators.joins import lookup_join
+from spreadhouse.operators.joins import lookup_join, sieve
 from spreadhouse.storage import materialize
 
-_BITMAP_WORDS = 1 << 22
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -43,21 +42,6 @@ def document_key() -> Column:
     )
 
 
-def sieve(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Divide ``rows``, without a shuffle, into those that may match in ``table`` and the rest.
-
-    Only the first need to be joined, which spares most texts a shuffle. The table's keys are hashed
-    into a bitmap of at most 32 MB. Billions of keys fill it, and then all rows may match.
-    """
-    key_hash = F.xxhash64(*on)
-    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
-    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
-    may_match = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
-    return tuple(probed.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
-
-
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs``, columns unchanged, less those whose :func:`document_key` is in ``keys``."""
     wrapped = docs.select(F.struct("*").alias("row"), document_key().alias("key"))

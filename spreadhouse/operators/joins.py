@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from spreadhouse.session import estimated_bytes, shuffle_partitions
 from spreadhouse.storage import materialize
 
-_SALT = "_salt"
+SALT = "_salt"
+
+_BITMAP_WORDS = 1 << 22
 _SAMPLE_FRACTION = 0.01
 _PIECES_PER_TASK = 8
 _MIN_SAMPLED_PIECE = 5
@@ -25,6 +27,7 @@ def lookup_join(
     *,
     likely_small: bool = False,
     broadcast: bool = True,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key; ``how`` is inner or a left join.
 
@@ -35,6 +38,9 @@ def lookup_join(
     table pass ``likely_small``, and it is written out and measured before ``rows`` is shuffled.
     It underestimates a table of very long values; for that pass ``broadcast=False``.
     Filter ``rows`` before calling: Spark does not push filters through the salt.
+
+    Rows of a hot key that agree in the columns ``together`` stay in one task. The result then keeps
+    its ``SALT`` column, if it has one; grouping by that too takes no further shuffle.
     """
     keys = list(on)
     if likely_small and not fits_broadcast(table):
@@ -53,9 +59,26 @@ def lookup_join(
     hot_salts = F.map_from_arrays(hashes, F.lit(list(hot_keys.values())))[key_hash]
     salts = F.when(key_hash.isin(list(hot_keys)), hot_salts).otherwise(1)
     # The input partition is the salt: it parts even identical rows, and a retried task repeats it.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    piece = F.xxhash64(*together) if together else F.spark_partition_id()
+    salted = rows.withColumn(SALT, F.pmod(piece, salts).cast("int"))
+    copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = salted.join(copied, [*keys, SALT], how)
+    return joined if together else joined.drop(SALT)
+
+
+def sieve(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, without a shuffle, into those that may match in ``table`` and the rest.
+
+    Only the first need to be joined, which spares most texts a shuffle. The table's keys are hashed
+    into a bitmap of at most 32 MB. Billions of keys fill it, and then all rows may match.
+    """
+    key_hash = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return tuple(probed.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spreadhouse.operators.joins import fits_broadcast, sieve
 from spreadhouse.schemas import DATE, INT, TEXT, columns_of, schema_of
 from spreadhouse.sinks.commits import Manifest
 from spreadhouse.storage import empty_frame, escape_glob, find, materialize, size_of
@@ -146,21 +147,33 @@ class LoadTable:
 
         Only stored rows ``within`` a condition are searched, and only on the days of the keys if
         those include ``event_date``. While the keys are few enough to broadcast, the table is
-        scanned without being shuffled.
+        scanned without being shuffled. Beyond that, a bitmap of them picks the rows to shuffle.
         """
         searched = self.read(days=event_days(keys) if "event_date" in keys.columns else None)
         if within is not None:
             searched = searched.where(within)
-        stored = searched.select(*keys.columns).distinct()
+        stored = searched.select(*keys.columns)
+        # Equal values of different types have different hashes.
+        if not fits_broadcast(keys) and stored.dtypes == keys.dtypes:
+            stored, _ = sieve(stored, keys, keys.columns)
+        stored = stored.distinct()
         return stored.join(keys, _same(stored, keys, keys.columns), "left_semi")
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Of ``rows``, which are unique in ``key``, those whose key is not stored yet."""
+    def unseen(self, rows: DataFrame, key: Sequence[str], *, only: str | None = None) -> DataFrame:
+        """Of ``rows``, which are unique in ``key``, those whose key is not stored yet.
+
+        ``only`` names a boolean column; rows where it is false may repeat, and all of them pass.
+        """
         if self.last_load() is None:
             return rows
         rows = materialize(rows)
-        seen = self.stored_among(rows.select(*key))
-        return rows.join(seen, _same(rows, seen, key), "left_anti")
+        is_checked = F.col(only) if only else F.lit(True)
+        keys = rows.where(is_checked).select(*key)
+        seen = self.stored_among(keys)
+        if not fits_broadcast(keys):
+            # Few rows come again as a rule; once Spark knows how few, it leaves ``rows`` in place.
+            seen = materialize(seen)
+        return rows.join(seen, [*_same(rows, seen, key), is_checked], "left_anti")
 
     @property
     def _is_dated(self) -> bool:

@@ -40,12 +40,17 @@ def reasons(entity: str, user_is_listed: Column | None = None) -> Column:
     return F.concat_ws(",", *(F.when(breaches[reason], reason) for reason in sorted(breaches)))
 
 
-def conform(entity: str, rows: DataFrame) -> DataFrame:
-    """Give fact rows their warehouse form: an ``event_date``, and 0 for a null deposit amount."""
+def conformed_columns(entity: str) -> dict[str, Column]:
+    """The columns that :func:`conform` adds or replaces."""
     zeroed = {
         name: F.coalesce(name, F.lit(0).cast(AMOUNT)) for name in ZERO_IF_NULL.get(entity, ())
     }
-    return rows.withColumns({**zeroed, "event_date": utc_date("event_timestamp")})
+    return {**zeroed, "event_date": utc_date("event_timestamp")}
+
+
+def conform(entity: str, rows: DataFrame) -> DataFrame:
+    """Give fact rows their warehouse form: an ``event_date``, and 0 for a null deposit amount."""
+    return rows.withColumns(conformed_columns(entity))
 
 
 def eligible_members(dimension: Dimension, candidates: DataFrame) -> DataFrame:

@@ -17,13 +17,13 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadhouse.concurrency import for_each
 from spreadhouse.functions.times import utc_month
 from spreadhouse.operators.frames import union_all, union_labelled
-from spreadhouse.operators.joins import fits_broadcast, lookup_join
+from spreadhouse.operators.joins import SALT, fits_broadcast, lookup_join
 from spreadhouse.operators.keys import assign_keys
 from spreadhouse.session import input_splits
 from spreadhouse.sinks.load_table import LoadOrderError, LoadTable, gather_months
@@ -231,17 +231,19 @@ class _FactPreparation:
         rows = rows.withColumn("received_load", F.lit(self.load.number))
         if self.policy.release_waiting:
             rows = rows.unionByName(self._released(fact).select(*rows.columns))
+        skips_equal_rows = self.policy.repeats is Repeats.SKIP_EQUAL_ROWS
         # Users come last, so that only the one join that may have to shuffle does.
         for dimension in reversed(fact.dimensions):
             members = as_lookup(dimension, self._members(dimension))
-            rows = lookup_join(rows, members, [dimension.column], "left")
+            together = ("id", "event_timestamp") if skips_equal_rows and dimension is USERS else ()
+            rows = lookup_join(rows, members, [dimension.column], "left", together=together)
         reasons = constraints.reasons(fact.entity, F.col(USERS.foreign_key).isNotNull())
         rows = rows.withColumn("reasons", reasons).withColumn("is_valid", F.col("reasons") == "")
         rows = rows.withColumns({d.foreign_key: _required_key(d) for d in fact.dimensions})
 
         table = self.warehouse.table(fact)
-        if self.policy.repeats is Repeats.SKIP_EQUAL_ROWS:
-            rows = self._without_equal_rows(fact, materialize(rows))
+        if skips_equal_rows:
+            rows = self._without_equal_rows(fact, rows)
         elif self.policy.repeats is Repeats.SKIP_STORED_IDS and table.last_load() is not None:
             rows = self._without_stored_ids(fact, rows)
         # Keyed rows are stored without another shuffle, so the last one decides the fact's files.
@@ -275,10 +277,20 @@ class _FactPreparation:
         return marked.where(F.col("_stored").isNull() | ~F.col("is_valid")).drop("_stored")
 
     def _without_equal_rows(self, fact: Fact, rows: DataFrame) -> DataFrame:
-        valid = constraints.conform(fact.entity, rows.where("is_valid"))
-        arrival = ("batch_date", "received_load")
-        distinct = valid.groupBy(*(name for name in valid.columns if name not in arrival)).agg(
-            *(F.min(name).alias(name) for name in arrival)
-        )
-        unseen = self.warehouse.table(fact).unseen(distinct, [*fact.columns, "event_date"])
-        return union_all([unseen.drop("event_date"), rows.where(~F.col("is_valid"))])
+        """Invalid rows all stay, unchanged. A shuffle by user has brought equal rows together."""
+        is_valid = F.col("is_valid")
+        conformed = {
+            name: F.when(is_valid, value).otherwise(F.col(name) if name in rows.columns else None)
+            for name, value in constraints.conformed_columns(fact.entity).items()
+        }
+        salt = [SALT] if SALT in rows.columns else []
+        copies = Window.partitionBy(*fact.columns, *salt).orderBy(F.asc_nulls_last("batch_date"))
+        all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        arrival = {
+            "_copy": F.row_number().over(copies),
+            "received_load": F.min("received_load").over(all_copies),
+        }
+        numbered = rows.withColumns(conformed).withColumns(arrival)
+        distinct = numbered.where((F.col("_copy") == 1) | ~is_valid).drop("_copy", *salt)
+        key = [*fact.columns, "event_date"]
+        return self.warehouse.table(fact).unseen(distinct, key, only="is_valid").drop("event_date")

@@ -425,3 +425,24 @@ def test_a_large_load_shuffles_its_facts_once(spark, warehouse, large_load_plans
     assert [shuffles_of("amount", plan) for plan in large_load_plans] == [1]
     keys = tuples(warehouse.read(DEPOSIT_FACT), "deposit_sk")
     assert sorted(keys) == [(key,) for key in range(1, 11)]
+
+
+def test_equal_rows_of_a_busy_user_are_skipped_in_the_shuffle_by_user(
+    spark, warehouse, large_load_plans
+):
+    policy = LoadPolicy(quarantine=True, repeats=Repeats.SKIP_EQUAL_ROWS)
+    busy = [f"{n},2022-05-25,u1,{amount},mxn,complete" for amount in ("", 0) for n in range(900)]
+    faulty = ["1,2022-05-25,u9,,mxn,complete", "2,,u1,,mxn,complete"] * 2
+    first = {"users": ["u1"], "deposits": busy + faulty}
+    second = {"deposits": [*busy, *faulty, "1,2022-05-25,u1,5,mxn,complete"]}
+    for load_no, records in enumerate([first, second], start=1):
+        sources = as_sources(spark, records)
+        sources["deposits"] = materialize(sources["deposits"].repartition(3))
+        load_batch(warehouse, sources, load_no, policy=policy)
+
+    assert "_salt" in large_load_plans[0]
+    assert shuffles_of("amount", large_load_plans[0]) == 1
+    stored = bag(warehouse.read(DEPOSIT_FACT), "id", "amount", "load_no")
+    assert stored == Counter([*((n, 0, 1) for n in range(900)), (1, 5, 2)])
+    refused = bag(warehouse.quarantine("deposits").read(), "id", "amount")
+    assert refused == Counter({(1, None): 4, (2, None): 4})
