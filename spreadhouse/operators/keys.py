@@ -14,7 +14,14 @@ from spreadhouse.storage import materialize
 _MAX_INLINE_FILES = 64
 
 
-def assign_keys(rows: DataFrame, key: str, *, after: int = 0, only: str | None = None) -> DataFrame:
+def assign_keys(
+    rows: DataFrame,
+    key: str,
+    *,
+    after: int = 0,
+    only: str | None = None,
+    compression: str | None = None,
+) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... in a new column ``key``, in any order.
 
     ``only`` names a boolean column; rows where it is false get a null key and use up no number.
@@ -24,7 +31,7 @@ def assign_keys(rows: DataFrame, key: str, *, after: int = 0, only: str | None =
     Only one count per file is collected.
     """
     is_keyed = F.col(only) if only else F.lit(True)
-    stored = materialize(rows, partition_by=[only] if only else []).select(
+    stored = materialize(rows, partition_by=[only] if only else [], compression=compression).select(
         "*",
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_place"),

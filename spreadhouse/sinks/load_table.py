@@ -65,6 +65,7 @@ class LoadTable:
     update then writes only what it changes; :meth:`current` and the merges apply the fold.
 
     Without ``gather``, loads are taken to come in partitions of a good size and are not shuffled.
+    ``compression`` names the codec of new files, by default the session's.
     """
 
     spark: SparkSession
@@ -72,6 +73,7 @@ class LoadTable:
     schema: StructType
     fold: Callable[[DataFrame], DataFrame] | None = None
     gather: bool = True
+    compression: str | None = None
 
     def loads(self) -> list[int]:
         """The numbers of all finished loads, ascending."""
@@ -226,7 +228,7 @@ class LoadTable:
             writer = (rows.hint("rebalance") if gather else rows).write
         # Every attempt has a folder of its own, so nothing is ever overwritten.
         folder = f"loads={first}_{last}_{uuid.uuid4().hex[:12]}"
-        writer.parquet(f"{self.path}/{folder}")
+        writer.parquet(f"{self.path}/{folder}", compression=self.compression)
 
         size = size_of(self.spark, f"{self.path}/{folder}")
         segment = _Segment(folder, first, last, generation, size, days=[])

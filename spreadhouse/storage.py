@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from spreadhouse.session import runs_in_one_process
 
+# Parquet's default codec leaves random text, such as hexadecimal ids, at its full length.
+DENSE_CODEC = "zstd"
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -132,7 +135,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             discard(spark, path)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), *, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts lineage in a way that survives lost executors, freezes generated values, and gives
@@ -140,5 +145,5 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

@@ -27,7 +27,7 @@ from spreadhouse.operators.joins import SALT, fits_broadcast, lookup_join
 from spreadhouse.operators.keys import assign_keys
 from spreadhouse.session import input_splits
 from spreadhouse.sinks.load_table import LoadOrderError, LoadTable, gather_months
-from spreadhouse.storage import materialize, scratch_scope
+from spreadhouse.storage import DENSE_CODEC, materialize, scratch_scope
 from spreadhouse.warehouse import constraints
 from spreadhouse.warehouse.model import DIMENSIONS, FACTS, TABLES, USERS, Dimension, Fact
 from spreadhouse.warehouse.stage import Stage, empty_stage_table, stage_tables
@@ -250,7 +250,8 @@ class _FactPreparation:
         # A large load that was shuffled by user fills them without a second one.
         if not is_large or fits_broadcast(as_lookup(USERS, self._members(USERS))):
             rows = gather_months(rows, utc_month("event_timestamp"))
-        return assign_keys(rows, fact.key, after=table.last_key(fact.key), only="is_valid")
+        last_key = table.last_key(fact.key)
+        return assign_keys(rows, fact.key, after=last_key, only="is_valid", compression=DENSE_CODEC)
 
     def _members(self, dimension: Dimension) -> DataFrame:
         stored = self.warehouse.read(dimension)

@@ -12,6 +12,7 @@ from spreadhouse.operators.joins import lookup_join
 from spreadhouse.schemas import ENTITY_COLUMNS, INSTANT, TEXT, columns_of, schema_of, source_schema
 from spreadhouse.sinks.commits import BatchLedger
 from spreadhouse.sinks.load_table import LoadTable
+from spreadhouse.storage import DENSE_CODEC
 from spreadhouse.warehouse.constraints import UNKNOWN_USER
 from spreadhouse.warehouse.model import FACTS, TABLES, USERS, Dimension, Fact
 
@@ -43,7 +44,10 @@ class Warehouse:
 
     def table(self, spec: Dimension | Fact) -> LoadTable:
         """Where a dimension or fact is stored. Their loads are read from files, ready to copy."""
-        return LoadTable(self.spark, f"{self.root}/{spec.table}", spec.schema, gather=False)
+        # A dimension is broadcast by the size of its files, which must not understate its rows.
+        codec = DENSE_CODEC if isinstance(spec, Fact) else None
+        path = f"{self.root}/{spec.table}"
+        return LoadTable(self.spark, path, spec.schema, gather=False, compression=codec)
 
     def read(self, spec: Dimension | Fact) -> DataFrame:
         """All rows of a dimension or fact."""

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -446,3 +447,16 @@ def test_equal_rows_of_a_busy_user_are_skipped_in_the_shuffle_by_user(
     assert stored == Counter([*((n, 0, 1) for n in range(900)), (1, 5, 2)])
     refused = bag(warehouse.quarantine("deposits").read(), "id", "amount")
     assert refused == Counter({(1, None): 4, (2, None): 4})
+
+
+def codecs_in(folder):
+    footers = map(pq.read_metadata, folder.rglob("*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_facts_are_stored_densely_and_exported_as_plain_text(spark, warehouse, tmp_path):
+    load_batch(warehouse, as_sources(spark, FIRST), 1)
+    assert codecs_in(tmp_path / "warehouse" / "fact_deposits") == {"ZSTD"}
+    export.export_warehouse(warehouse, str(tmp_path / "export"))
+    files = (tmp_path / "export" / "fact_deposits").glob("*.csv")
+    assert sum(len(file.read_text().splitlines()) - 1 for file in files) == 10
