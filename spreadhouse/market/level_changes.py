@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from spreadhouse.functions.numbers import parse_amount, parse_double, total
 from spreadhouse.market.quotes import TIME, TIME_ORDER
 from spreadhouse.operators.series import Series
+from spreadhouse.session import heavy_task_count
+
+# Comparing a level takes about as much memory as sorting this many plain rows.
+_ROWS_PER_LEVEL = 8
 
 
 def _counted_levels(side: str) -> Column:
@@ -32,14 +36,18 @@ def level_changes(snapshots: DataFrame) -> DataFrame:
     """
     books = snapshots.where(F.col("updated_at").isNotNull()).withColumnRenamed("updated_at", TIME)
     levels = F.sort_array(F.concat(_counted_levels("bid"), _counted_levels("ask")))
-    series = Series.of(books.select("book", *TIME_ORDER, levels.alias("new")), ["book"], TIME_ORDER)
+    ladders = books.select("book", *TIME_ORDER, levels.alias("new"))
+    series = Series.of(ladders, ["book"], TIME_ORDER, weight=_ROWS_PER_LEVEL * F.size("new"))
     paired = series.before(previous=(F.max, F.struct(*TIME_ORDER, "new"))).rows
 
     snapshot = ["snapshot_id", "book", TIME]
+    ages = (F.struct(F.lit(age).alias("age"), F.col(age).alias("levels")) for age in ("old", "new"))
+    # Snapshots are dealt out whole, so their levels are added up in place.
     both = (
-        paired.withColumn("old", F.col("previous.new"))
+        paired.select(*snapshot, "new", F.col("previous.new").alias("old"))
         .where(~F.col("new").eqNullSafe(F.col("old")))
-        .unpivot(snapshot, ["old", "new"], "age", "levels")
+        .repartition(max(series.slices, heavy_task_count(snapshots)), *snapshot)
+        .select(*snapshot, F.inline(F.array(*ages)))
         .select(*snapshot, "age", F.inline("levels"))
     )
 

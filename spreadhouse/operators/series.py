@@ -72,11 +72,19 @@ class Series:
     row_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Series:
-        """Compute ``rows`` once and cut them into slices. Select only the columns you need."""
+    def of(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: Column | None = None
+    ) -> Series:
+        """Compute ``rows`` once and cut them into slices. Select only the columns you need.
+
+        ``weight`` says for how many plain rows a wide one counts, so that slices hold fewer.
+        """
         stored = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()))
         row_count = stored.count()
         slices = _slice_count(stored, row_count)
+        if weight is not None:
+            by_weight = math.ceil((stored.agg(F.sum(weight)).first()[0] or 0) / _TARGET_SLICE_ROWS)
+            slices = max(slices, min(by_weight, row_count, _MAX_SLICES))
         position = F.struct(*by, *order, _ROW)
         cuts = _cut_points(stored, position, row_count, slices) if slices > 1 else []
         sliced = _with_slices(stored, by, position, cuts)

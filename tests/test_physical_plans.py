@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from spreadhouse.operators import series
 from spreadhouse.plans import accounts, lakes, order_books, questions, spreads
 from spreadhouse.storage import size_of
 from tests.support import bag, plan_of, settings
@@ -70,3 +71,14 @@ def test_the_cube_gives_a_task_a_small_part_of_a_split(spark, sample_dir):
     [tasks] = re.findall(r"hashpartitioning\(user_id#\d+, (\d+)\)", plan_of(cube))
     assert int(tasks) >= 2 * 16
     assert bag(cube) == bag(accounts.transaction_cube(spark, sample_dir))
+
+
+def test_level_changes_are_dealt_out_by_their_number_of_levels(spark, sample_dir, monkeypatch):
+    expected = bag(order_books.book_level_changes(spark, sample_dir))
+    snapshots = spark.read.parquet(f"{sample_dir}/book_snapshots.parquet").count()
+    monkeypatch.setattr(series, "_TARGET_SLICE_ROWS", 4 * snapshots)
+    changes = order_books.book_level_changes(spark, sample_dir)
+    [shuffle] = re.findall(r"hashpartitioning\(snapshot_id#(.*), (\d+)\)", plan_of(changes))
+    assert "price" not in shuffle[0]
+    assert int(shuffle[1]) > 16
+    assert bag(changes) == expected
