@@ -9,6 +9,7 @@ from spreadhouse.functions.nulls import filled
 from spreadhouse.functions.times import utc_date, utc_hour
 from spreadhouse.models.classifier import LogisticModel
 from spreadhouse.operators.joins import lookup_join
+from spreadhouse.session import heavy_task_count
 from spreadhouse.storage import materialize
 
 _ACCOUNT_DAY = ["user_id", "event_date"]
@@ -17,6 +18,8 @@ _HABITS = ["hours", "interface", "currency", "action"]
 _RISKY_ACTIONS = ("login_failed", "password_reset", "raise_limit", "withdrawals", "deposits")
 # An account's own habits outweigh everyone's once they rest on this many other days.
 _PRIOR_DAYS = 2
+# A row yields up to four habit values, which a task holds in three sorts and an aggregate.
+_GROWTH = 16
 
 
 def takeover_scores(activity: DataFrame, claims: DataFrame, is_held_out: Column) -> DataFrame:
@@ -34,9 +37,11 @@ def takeover_scores(activity: DataFrame, claims: DataFrame, is_held_out: Column)
     timed = activity.where(filled("user_id", "event_timestamp")).withColumn(
         "event_date", utc_date("event_timestamp")
     )
+    tasks = heavy_task_count(activity, growth=_GROWTH)
     days = materialize(
-        _surprises(timed)
-        .join(_withdrawal_excesses(timed), _ACCOUNT_DAY, "left")
+        _surprises(timed, tasks)
+        .repartition(tasks, *_ACCOUNT_DAY)
+        .join(_withdrawal_excesses(timed, tasks), _ACCOUNT_DAY, "left")
         .join(upheld.distinct(), _ACCOUNT_DAY, "left")
         .withColumns({"upheld": F.col("upheld").isNotNull(), "held_out": is_held_out})
     )
@@ -46,7 +51,7 @@ def takeover_scores(activity: DataFrame, claims: DataFrame, is_held_out: Column)
     return days.select(*_ACCOUNT_DAY, "held_out", "upheld", probability)
 
 
-def _surprises(activity: DataFrame) -> DataFrame:
+def _surprises(activity: DataFrame, tasks: int) -> DataFrame:
     """Per account day and habit, how much rarer its values are for the account than for anyone."""
     values = [
         F.floor(utc_hour("event_timestamp") / 3).cast("string").alias("hours"),
@@ -54,8 +59,11 @@ def _surprises(activity: DataFrame) -> DataFrame:
         "currency",
         F.coalesce("event_name", "entity").alias("action"),
     ]
+    by_day = activity.select(*_ACCOUNT_DAY, *values).repartition(tasks, *_ACCOUNT_DAY)
+    # Unlike unpivot(), a generator keeps the partitioning, so repeats are dropped in place.
+    pairs = (F.struct(F.lit(name).alias("habit"), F.col(name).alias("value")) for name in _HABITS)
     # Each value counts once a day, so neither re-sent rows nor a busy account weigh more.
-    seen = materialize(activity.unpivot(_ACCOUNT_DAY, values, "habit", "value").dropna().distinct())
+    seen = materialize(by_day.select(*_ACCOUNT_DAY, F.inline(F.array(*pairs))).dropna().distinct())
     everyone = seen.groupBy("habit", "value").count()
     totals = everyone.groupBy("habit").agg(F.sum("count").alias("total"))
     shares = lookup_join(everyone, totals, ["habit"], likely_small=True)
@@ -70,7 +78,8 @@ def _surprises(activity: DataFrame) -> DataFrame:
     habit, surprise = F.col("habit"), F.col("surprise")
     action = F.when(habit == "action", F.col("value"))
     return (
-        rated.withColumn("surprise", F.log(usual / own))
+        rated.repartition(tasks, "user_id")
+        .withColumn("surprise", F.log(usual / own))
         .groupBy(*_ACCOUNT_DAY)
         .agg(
             *(F.avg(F.when(habit == name, surprise)).alias(name) for name in _HABITS),
@@ -79,12 +88,17 @@ def _surprises(activity: DataFrame) -> DataFrame:
     )
 
 
-def _withdrawal_excesses(activity: DataFrame) -> DataFrame:
+def _withdrawal_excesses(activity: DataFrame, tasks: int) -> DataFrame:
     """Per account day, the log ratio of its largest withdrawal to other days' amounts."""
     size = F.log(F.col("amount").cast("double"))
-    days = activity.groupBy(*_ACCOUNT_DAY, "currency").agg(
-        F.avg(size).alias("size"),
-        F.max(F.when(F.col("entity") == "withdrawals", size)).alias("largest"),
+    days = (
+        activity.where(filled("amount"))
+        .groupBy(*_ACCOUNT_DAY, "currency")
+        .agg(
+            F.avg(size).alias("size"),
+            F.max(F.when(F.col("entity") == "withdrawals", size)).alias("largest"),
+        )
+        .repartition(tasks, "user_id")
     )
     holding = Window.partitionBy("user_id", "currency")
     others = F.sum("size").over(holding) - F.col("size"), F.count("size").over(holding) - 1

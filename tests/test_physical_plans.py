@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from spreadhouse.models import takeovers
 from spreadhouse.operators import series
-from spreadhouse.plans import accounts, lakes, order_books, questions, spreads
-from spreadhouse.storage import size_of
+from spreadhouse.plans import accounts, lakes, models, order_books, questions, spreads
+from spreadhouse.storage import materialize, size_of
 from tests.support import bag, plan_of, settings
 
 
@@ -82,3 +83,19 @@ def test_level_changes_are_dealt_out_by_their_number_of_levels(spark, sample_dir
     assert "price" not in shuffle[0]
     assert int(shuffle[1]) > 16
     assert bag(changes) == expected
+
+
+def test_account_habits_are_rated_in_small_parts_of_a_split(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(takeovers, "materialize", record)
+    size = size_of(spark, f"{sample_dir}/insured_activity.parquet")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(size)}):
+        models.account_takeover_model(spark, sample_dir)
+    by_account = re.findall(r"hashpartitioning\(user_id#\d+, (\d+)\)", plans[-1])
+    assert by_account and min(map(int, by_account)) >= 16
+    assert not re.search(r"hashpartitioning\(user_id#.*habit#", "".join(plans))
