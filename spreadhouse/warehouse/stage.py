@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from spreadhouse.concurrency import for_each
 from spreadhouse.operators.frames import union_all, union_labelled
 from spreadhouse.schemas import TEXT, schema_of, source_schema
-from spreadhouse.storage import empty_frame, exists
+from spreadhouse.storage import DENSE_CODEC, empty_frame, exists
 from spreadhouse.warehouse.model import DIMENSIONS, FACTS, LOOKUP_DIMENSIONS, TABLES, USERS
 
 # The stage tables that hold a whole source, and that source.
@@ -70,7 +70,7 @@ class Stage:
 
         def write_table(table: str) -> None:
             mode = "overwrite" if afresh or table in WHOLE_SOURCES else "append"
-            tables[table].write.mode(mode).parquet(f"{self.root}/{table}")
+            tables[table].write.mode(mode).parquet(f"{self.root}/{table}", compression=DENSE_CODEC)
 
         return list(for_each(self.spark, tables, write_table))
 

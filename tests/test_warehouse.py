@@ -460,3 +460,10 @@ def test_facts_are_stored_densely_and_exported_as_plain_text(spark, warehouse, t
     export.export_warehouse(warehouse, str(tmp_path / "export"))
     files = (tmp_path / "export" / "fact_deposits").glob("*.csv")
     assert sum(len(file.read_text().splitlines()) - 1 for file in files) == 10
+
+
+def test_the_stage_is_stored_densely(spark, tmp_path):
+    stage, sources = Stage(spark, str(tmp_path)), as_sources(spark, FIRST)
+    stage.write(sources)
+    assert codecs_in(tmp_path) == {"ZSTD"}
+    assert bag(stage.read("fact_deposits")) == bag(sources["deposits"])
