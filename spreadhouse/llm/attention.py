@@ -12,6 +12,7 @@ class as two base-16 digits, and a token's share of its class comes from the cor
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from types import SimpleNamespace
 
 import numpy as np
@@ -30,9 +31,12 @@ _OWN_EMBEDDINGS = 2048
 _SCORING_WINDOWS = 512
 # Within these bounds `exp` neither overflows nor vanishes in single precision.
 _MAX_EXPONENT = 40
+# Too small to move a weight, yet it keeps idle moments from decaying into slow subnormal numbers.
+_GRADIENT_FLOOR = 1e-15
 
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
 _CAUSAL_MASK = (_DISTANCE >= 0).astype(np.float32)
+_ONE_HOT = np.eye(_BASE, dtype=np.float32)
 
 Weights = dict[str, np.ndarray]
 
@@ -87,92 +91,116 @@ class AttentionModel:
     def log10_probabilities(self, texts: Ragged) -> np.ndarray:
         """The log probability of each row of ids."""
         windows, offsets = self.windows(texts)
-        tables = _project(self.weights)
+        shared = _shared_factors(self.weights)
         totals = np.empty(len(windows))
         for start in range(0, len(windows), _SCORING_WINDOWS):
             part = slice(start, start + _SCORING_WINDOWS)
-            scores = self._forward(self.weights, tables, windows[part]).log_probabilities
+            scores = self._log_probabilities(self._forward(self.weights, shared, windows[part]))
             totals[part] = scores.reshape(-1, STRIDE) @ np.ones(STRIDE)
         return Ragged(totals, offsets).sums() / np.log(10)
 
     def fitted(self, batches: Iterable[np.ndarray], rate: float) -> tuple[Weights, int]:
         """New weights after a step of Adam on each batch of windows, and the windows seen."""
-        weights = {name: array.copy() for name, array in self.weights.items()}
-        means, squares = ({name: 0 for name in weights} for _ in range(2))
+        vector = flatten(self.weights).astype(np.float32)
+        weights = unflatten(vector, self.weights)
+        means, squares = np.zeros_like(vector), np.zeros_like(vector)
         seen = 0
         for step, windows in enumerate(batches, start=1):
             seen += len(windows)
             size = rate / (1 + step / 200) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for name, gradient in self.gradients(weights, windows).items():
-                means[name] = 0.9 * means[name] + 0.1 * gradient
-                squares[name] = 0.99 * squares[name] + 0.01 * gradient**2
-                weights[name] -= size * means[name] / (np.sqrt(squares[name]) + 0.01)
+            gradient = flatten(weights | self.gradients(weights, windows))
+            gradient += _GRADIENT_FLOOR
+            means *= 0.9
+            means += 0.1 * gradient
+            squares *= 0.99
+            squares += 0.01 * np.square(gradient, out=gradient)
+            change = np.sqrt(squares)
+            change += 0.01
+            vector -= size * np.divide(means, change, out=change)
         return weights, seen
 
     def gradients(self, weights: Weights, windows: np.ndarray) -> Weights:
         """The gradient of the windows' summed negative natural log probability."""
-        run = self._forward(weights, _project(weights), windows)
-
-        def by_logit(odds: np.ndarray, digits: np.ndarray) -> np.ndarray:
-            errors = odds / _row_sums(odds)[:, None]
-            errors[np.arange(len(digits)), digits] -= 1
-            return errors * run.is_scored[:, None]
-
-        first, second = by_logit(run.first_odds, run.first), by_logit(run.second_odds, run.second)
-        gated = second @ weights["second"].T
-        hidden = (first @ weights["first"].T + gated * run.gate).reshape(run.queries.shape)
-        attention = hidden @ run.values.swapaxes(1, 2)
-        scores = run.attention * (attention - _row_sums(attention * run.attention)[..., None])
-
-        symbol_count = len(weights["embedding"])
-        asking = run.symbols[:, STRIDE:]
-        tables = {
-            "query": _sum_by(asking, scores @ run.keys, symbol_count),
-            "key": _sum_by(run.symbols, scores.swapaxes(1, 2) @ run.queries, symbol_count),
-            "value": _sum_by(run.symbols, run.attention.swapaxes(1, 2) @ hidden, symbol_count),
-        }
-        through_tables = sum(table @ weights[name].T for name, table in tables.items())
-        by_distance = _sum_by(np.maximum(_DISTANCE, 0), scores.sum(axis=0)[..., None], 2 * STRIDE)
+        shared = _shared_factors(weights)
+        run = self._forward(weights, shared, windows)
+        unscored = np.flatnonzero(run.targets == self.padding)
+        is_first, is_second = (_ONE_HOT.take(digits, axis=0) for digits in (run.first, run.second))
+
+        def by_logit(odds: np.ndarray, is_target: np.ndarray) -> np.ndarray:
+            errors = _normalized(odds)
+            errors -= is_target
+            errors[unscored] = 0
+            return errors
+
+        first, second = by_logit(run.first_odds, is_first), by_logit(run.second_odds, is_second)
+        gated = second @ _transposed(weights["second"])
+        hidden = first @ _transposed(weights["first"])
+        hidden += gated * run.gate
+        attended = (hidden @ _transposed(weights["value"])).reshape(run.queries.shape)
+        scores = attended @ run.input_columns
+        scores -= _spread_row_sums(scores * run.attention)
+        scores *= run.attention
+        queries = (scores @ run.inputs).reshape(-1, _WIDTH)
+        match = run.asking.T @ queries
+
+        asking = queries @ _transposed(shared["match"])
+        asking += hidden
+        inputs = scores.swapaxes(1, 2) @ run.queries
+        inputs += run.attention.swapaxes(1, 2) @ attended
+        inputs[:, STRIDE:] += asking.reshape(run.queries.shape)
+        by_place = scores.sum(axis=0).ravel()
+        by_distance = np.bincount(np.maximum(_DISTANCE, 0).ravel(), by_place, 2 * STRIDE)
         return {
-            "embedding": _sum_by(asking, hidden, symbol_count) + through_tables,
-            **{name: weights["embedding"].T @ table for name, table in tables.items()},
-            "distance": by_distance[:, 0],
+            "embedding": _sum_by(run.symbols, inputs, len(weights["embedding"])),
+            "query": match @ weights["key"],
+            "key": match.T @ weights["query"],
+            "value": run.attended.T @ hidden,
+            "distance": by_distance.astype(scores.dtype),
             "first": run.hidden.T @ first,
-            "first_bias": first.sum(axis=0),
-            "gate": _sum_by(run.first, gated * run.hidden, _BASE),
-            "second": (run.hidden * run.gate).T @ second,
-            "second_bias": _sum_by(run.first, second, _BASE),
+            "first_bias": np.ones(len(first), first.dtype) @ first,
+            "gate": is_first.T @ (gated * run.hidden),
+            "second": run.gated.T @ second,
+            "second_bias": is_first.T @ second,
         }
 
-    def _forward(self, weights: Weights, tables: Weights, windows: np.ndarray) -> SimpleNamespace:
-        """The natural ``log_probabilities`` of the targets, and what their gradient needs."""
+    def _forward(self, weights: Weights, shared: Weights, windows: np.ndarray) -> SimpleNamespace:
+        """The odds of both digits of every target, and what their gradient needs.
+
+        Attention runs on the embeddings themselves: the key matrix is applied to the queries, and
+        the value matrix to the attended sum. Symbols are so looked up, and their gradients added
+        up, in one table instead of four.
+        """
         run = SimpleNamespace(symbols=self._symbol.take(windows[:, :-1]))
-        asking = np.ascontiguousarray(run.symbols[:, STRIDE:])
-        run.queries = tables["query"].take(asking, axis=0)
-        run.keys = tables["key"].take(run.symbols, axis=0)
-        run.values = tables["value"].take(run.symbols, axis=0)
-
-        run.attention = _odds(run.queries @ run.keys.swapaxes(1, 2))
-        run.attention *= tables["mask"]
-        run.attention /= _row_sums(run.attention)[..., None]
-        hidden = run.attention @ run.values
-        hidden += weights["embedding"].take(asking, axis=0)
-        run.hidden = hidden.reshape(-1, _WIDTH)
-
-        targets = windows[:, STRIDE + 1 :].astype(np.intp).ravel()
-        run.is_scored = targets != self.padding
-        run.first, run.second = (digit.take(targets) for digit in self._digits)
+        run.inputs = weights["embedding"].take(run.symbols, axis=0)
+        run.input_columns = _transposed(run.inputs)
+        run.asking = run.inputs[:, STRIDE:].reshape(-1, _WIDTH)
+        run.queries = (run.asking @ shared["match"]).reshape(-1, STRIDE, _WIDTH)
+
+        odds = _odds(run.queries @ run.input_columns)
+        odds *= shared["mask"]
+        run.attention = _normalized(odds)
+        run.attended = (run.attention @ run.inputs).reshape(-1, _WIDTH)
+        run.hidden = run.attended @ weights["value"]
+        run.hidden += run.asking
+
+        run.targets = windows[:, STRIDE + 1 :].astype(np.intp).ravel()
+        run.first, run.second = (digit.take(run.targets) for digit in self._digits)
         run.gate = weights["gate"].take(run.first, axis=0)
-        second_bias = weights["second_bias"].take(run.first, axis=0)
-        run.first_odds = _odds(run.hidden @ weights["first"] + weights["first_bias"])
-        run.second_odds = _odds((run.hidden * run.gate) @ weights["second"] + second_bias)
+        run.gated = run.hidden * run.gate
+        first = (run.hidden @ weights["first"]).reshape(-1, STRIDE * _BASE)
+        first += shared["first_bias"]
+        second = run.gated @ weights["second"]
+        second += weights["second_bias"].take(run.first, axis=0)
+        run.first_odds, run.second_odds = _odds(first.reshape(-1, _BASE)), _odds(second)
+        return run
 
-        row_starts = np.arange(0, len(targets) * _BASE, _BASE)
-        scores = self._log_share.take(targets)
+    def _log_probabilities(self, run: SimpleNamespace) -> np.ndarray:
+        """The natural log probability of each target of a forward pass; 0 for padding."""
+        row_starts = np.arange(0, len(run.targets) * _BASE, _BASE)
+        scores = self._log_share.take(run.targets)
         for odds, digits in ((run.first_odds, run.first), (run.second_odds, run.second)):
             scores += np.log(odds.take(row_starts + digits) / _row_sums(odds))
-        run.log_probabilities = scores * run.is_scored
-        return run
+        return scores * (run.targets != self.padding)
 
 
 def shuffled_batches(windows: np.ndarray, size: int, seed: int) -> Iterator[np.ndarray]:
@@ -187,18 +215,24 @@ def flatten(weights: Weights) -> np.ndarray:
 
 
 def unflatten(vector: np.ndarray, like: Weights) -> Weights:
-    """The inverse of :func:`flatten`."""
-    parts = Ragged(vector.astype(np.float32), offsets_of([array.size for array in like.values()]))
+    """The inverse of :func:`flatten`. Of a single-precision vector, the weights are views."""
+    offsets = offsets_of([array.size for array in like.values()])
+    parts = Ragged(vector.astype(np.float32, copy=False), offsets)
     return {name: part.reshape(like[name].shape) for name, part in zip(like, parts.rows())}
 
 
-def _project(weights: Weights) -> Weights:
-    """Each symbol's query, key and value, and the causal mask weighted by distance.
+def _shared_factors(weights: Weights) -> Weights:
+    """What all windows share: query times key matrix, the mask weighted by distance, and a bias."""
+    return {
+        "match": weights["query"] @ weights["key"].T,
+        "mask": _odds(weights["distance"][np.maximum(_DISTANCE, 0)]) * _CAUSAL_MASK,
+        "first_bias": np.tile(weights["first_bias"], STRIDE),
+    }
+
 
-    Position enters through distance alone, so these are computed per symbol instead of per token.
-    """
-    tables = {name: weights["embedding"] @ weights[name] for name in ("query", "key", "value")}
-    return {**tables, "mask": _odds(weights["distance"][np.maximum(_DISTANCE, 0)]) * _CAUSAL_MASK}
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A transposed copy; small products are much slower with a transposed view on the right."""
+    return np.ascontiguousarray(matrices.swapaxes(-1, -2))
 
 
 def _odds(logits: np.ndarray) -> np.ndarray:
@@ -212,8 +246,27 @@ def _row_sums(array: np.ndarray) -> np.ndarray:
     return (array.reshape(-1, width) @ np.ones(width, array.dtype)).reshape(array.shape[:-1])
 
 
+def _spread_row_sums(array: np.ndarray) -> np.ndarray:
+    """Each row's sum in all its places. For short rows that is faster than broadcasting it."""
+    width = array.shape[-1]
+    return (array.reshape(-1, width) @ np.ones((width, width), array.dtype)).reshape(array.shape)
+
+
+def _normalized(odds: np.ndarray) -> np.ndarray:
+    """Scale each row, in place, to a sum of 1."""
+    return np.divide(odds, _spread_row_sums(odds), out=odds)
+
+
+@cache
+def _cell_numbers(rows: int, columns: int) -> np.ndarray:
+    return np.arange(rows * columns).reshape(rows, columns)
+
+
 def _sum_by(indices: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    """Add up the rows that have the same index."""
-    width = rows.shape[-1]
-    cells = (indices.reshape(-1, 1) * width + np.arange(width)).ravel()
-    return np.bincount(cells, rows.ravel(), count * width).reshape(count, width).astype(rows.dtype)
+    """Add up the rows, of an even width, that have the same index."""
+    # Read as complex numbers, the values are added two at a time.
+    pairs = rows.view(np.result_type(rows, np.complex64))
+    cells = _cell_numbers(count, pairs.shape[-1])
+    sums = np.zeros(cells.size, pairs.dtype)
+    np.add.at(sums, cells.take(indices, axis=0).ravel(), pairs.ravel())
+    return sums.view(rows.dtype).reshape(count, -1)

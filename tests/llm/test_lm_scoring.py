@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spreadhouse.llm import queries
+from spreadhouse.llm import attention, queries
 from spreadhouse.llm.attention import STRIDE, AttentionModel, shuffled_batches
 from spreadhouse.llm.batches import Ragged, offsets_of
 from spreadhouse.llm.lm_scoring import score_documents, train_corpus_model
@@ -66,6 +66,19 @@ def test_gradients_equal_finite_differences(network):
         assert slope == pytest.approx((gradient * direction).sum(), rel=1e-2, abs=1e-2), name
 
 
+def test_a_gradient_step_scatters_one_row_per_input_token(network, monkeypatch):
+    scattered, sum_by = [], attention._sum_by
+
+    def record(indices, rows, count):
+        scattered.append(indices.size)
+        return sum_by(indices, rows, count)
+
+    monkeypatch.setattr(attention, "_sum_by", record)
+    windows = network.windows(ragged([np.arange(100)])).values
+    network.gradients(network.weights, windows)
+    assert sum(scattered) == windows[:, :-1].size
+
+
 def test_attention_learns_what_only_an_earlier_token_tells():
     def texts(seed):
         openers = np.random.default_rng(seed).integers(1, 9, size=3_000)
