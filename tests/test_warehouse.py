@@ -33,6 +33,8 @@ from tests.support import at, bag, plan_of, settings, tuples
 
 QUARANTINE = LoadPolicy(quarantine=True)
 FIRST = {"users": RECORDS["users"], "deposits": RECORDS["deposits"]}
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+MANY_USERS = [*RECORDS["users"], *(f"other{n}" for n in range(10_000))]
 FAULTY = {
     "users": ["u1", ""],
     "deposits": ["20,2022-05-25,u9,1,mxn,complete", "21,2022-05-25,u1,1,sixsix,complete"],
@@ -399,7 +401,7 @@ def large_load_plans(spark, cluster_like, monkeypatch):
         return assign_keys(rows, key, **options)
 
     monkeypatch.setattr(loader, "assign_keys", record)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", BROADCAST_LIMIT: "10k"}):
         yield plans
 
 
@@ -415,14 +417,14 @@ def test_valid_facts_are_chosen_without_shuffling_them(spark):
     users = spark.range(20_000).select(F.concat(F.lit("u"), F.col("id") * 2).alias("user_id"))
     records = [f"{n},2022-05-25,{user},1,mxn,complete" for n, user in enumerate(["u2", "u3", ""])]
     deposits = as_sources(spark, {"deposits": records * 2})["deposits"]
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+    with settings(spark, {BROADCAST_LIMIT: "10k"}):
         valid = constraints.valid_facts("deposits", materialize(deposits), materialize(users))
         assert shuffles_of("amount", plan_of(valid)) == 0
         assert tuples(valid, "id", "user_id") == [(0, "u2")] * 2
 
 
 def test_a_large_load_shuffles_its_facts_once(spark, warehouse, large_load_plans):
-    load_batch(warehouse, stored_sources(spark, FIRST), 1)
+    load_batch(warehouse, stored_sources(spark, FIRST | {"users": MANY_USERS}), 1)
     assert [shuffles_of("amount", plan) for plan in large_load_plans] == [1]
     keys = tuples(warehouse.read(DEPOSIT_FACT), "deposit_sk")
     assert sorted(keys) == [(key,) for key in range(1, 11)]
@@ -434,12 +436,13 @@ def test_equal_rows_of_a_busy_user_are_skipped_in_the_shuffle_by_user(
     policy = LoadPolicy(quarantine=True, repeats=Repeats.SKIP_EQUAL_ROWS)
     busy = [f"{n},2022-05-25,u1,{amount},mxn,complete" for amount in ("", 0) for n in range(900)]
     faulty = ["1,2022-05-25,u9,,mxn,complete", "2,,u1,,mxn,complete"] * 2
-    first = {"users": ["u1"], "deposits": busy + faulty}
+    first = {"users": MANY_USERS, "deposits": busy + faulty}
     second = {"deposits": [*busy, *faulty, "1,2022-05-25,u1,5,mxn,complete"]}
-    for load_no, records in enumerate([first, second], start=1):
+    for load_no, records, limit in [(1, first, "10k"), (2, second, "-1")]:
         sources = as_sources(spark, records)
         sources["deposits"] = materialize(sources["deposits"].repartition(3))
-        load_batch(warehouse, sources, load_no, policy=policy)
+        with settings(spark, {BROADCAST_LIMIT: limit}):
+            load_batch(warehouse, sources, load_no, policy=policy)
 
     assert "_salt" in large_load_plans[0]
     assert shuffles_of("amount", large_load_plans[0]) == 1
