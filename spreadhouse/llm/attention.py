@@ -11,36 +11,92 @@ class as two base-16 digits, and a token's share of its class comes from the cor
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from functools import cache
-from types import SimpleNamespace
+from functools import cache, lru_cache
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+from numpy.lib.stride_tricks import as_strided
 
 from spreadhouse.llm.batches import Ragged, offsets_of
 
 STRIDE = 8
 WINDOW = 2 * STRIDE + 1
 
+# The ids of a window before its first target.
+_LEAD = STRIDE + 1
+# Rows of states, of attention and of digits are equally wide, so they can use each other's arrays.
 _WIDTH = 16
 _BASE = 16
 _CLASSES = _BASE * _BASE
 # Rarer tokens than these are read as their class.
 _OWN_EMBEDDINGS = 2048
+_PADDING_SYMBOL = _OWN_EMBEDDINGS + _CLASSES
 _SCORING_WINDOWS = 512
 # Within these bounds `exp` neither overflows nor vanishes in single precision.
 _MAX_EXPONENT = 40
 # Too small to move a weight, yet it keeps idle moments from decaying into slow subnormal numbers.
 _GRADIENT_FLOOR = 1e-15
+_CACHE_LINE_BYTES = 64
 
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
 _CAUSAL_MASK = (_DISTANCE >= 0).astype(np.float32)
-_ONE_HOT = np.eye(_BASE, dtype=np.float32)
+_LOOK_BACK = np.maximum(_DISTANCE, 0)
 
 Weights = dict[str, np.ndarray]
 
 
+class _Workspace:
+    """The arrays of a gradient step, which the next step overwrites.
+
+    The arithmetic is so light that it pays to keep them few and in the processor's cache.
+    """
+
+    def __init__(self, count: int, dtype: np.dtype):
+        """Make room for ``count`` windows. All arrays but the inputs have a row per target."""
+        shapes = [(count, 2 * STRIDE, _WIDTH)] * 2 + [(count * STRIDE, _WIDTH)] * 10
+        self.inputs, self.input_columns, *rows = _packed_zeros(shapes, dtype)
+        self.asking, self.queries, self.attention, self.attended, self.hidden = rows[:5]
+        self.gate, self.gated, self.first_odds, self.second_odds, self.spare = rows[5:]
+        self.one_hot = np.eye(_BASE, dtype=dtype)
+
+
+class _Scorer:
+    """The forward pass for fixed weights, over windows that follow each other in a stream.
+
+    Such windows are views of one run of embeddings, so a token is looked up once although two of
+    them read it. Its query comes from a table, and nothing is kept for a gradient.
+    """
+
+    def __init__(self, weights: Weights):
+        self._weights = weights | _shared_factors(weights)
+        self._queries = weights["embedding"] @ self._weights["match"]
+        rows = (_SCORING_WINDOWS + 1) * STRIDE
+        self._arrays = list(_packed_zeros([(rows, _WIDTH)] * 4, self._queries.dtype))
+        self._row_starts = np.arange(rows) * _BASE
+
+    def add_logs(self, scores: np.ndarray, symbols: np.ndarray, digits: np.ndarray) -> None:
+        """Add the log probability of the ``digits`` after each symbol past the first stride."""
+        weights, (first, second) = self._weights, digits
+        inputs, columns = (array[: len(symbols)] for array in self._arrays[:2])
+        spare, states, odds = (array[: len(scores)] for array in self._arrays[1:])
+        columns = columns.reshape(_WIDTH, -1).T
+        np.copyto(columns, _take_rows(weights["embedding"], symbols, inputs))
+
+        queries = _take_rows(self._queries, symbols[STRIDE:], states)
+        attention = _attention(queries, _overlapping(columns).swapaxes(1, 2), weights, odds, spare)
+        attended = _window_products(attention, _overlapping(inputs), spare)
+        hidden = np.matmul(attended, weights["value"], out=states)
+        hidden += inputs[STRIDE:]
+
+        scores += self._logs(_first_odds(hidden, weights, odds), first)
+        hidden *= _take_rows(weights["gate"], first, spare)
+        scores += self._logs(_second_odds(hidden, first, weights, odds, spare), second)
+
+    def _logs(self, odds: np.ndarray, digits: np.ndarray) -> np.ndarray:
+        return np.log(odds.take(self._row_starts[: len(digits)] + digits) / _row_sums(odds))
+
+
 class AttentionModel:
     """The network for tokens with these counts. Untrained, it is their unigram model."""
 
@@ -55,14 +111,15 @@ class AttentionModel:
         # One more id fills the places before and after a text. It is read but never scored.
         self.padding = len(mass)
         symbol = np.where(rank < _OWN_EMBEDDINGS, rank, _OWN_EMBEDDINGS + token_class)
-        self._symbol = np.append(symbol, _OWN_EMBEDDINGS + _CLASSES)
-        self._digits = np.divmod(np.append(token_class, 0), _BASE)
+        self._symbol = np.append(symbol, _PADDING_SYMBOL).astype(np.uint16)
+        self._digits = np.zeros((2, _PADDING_SYMBOL + 1), np.intp)
+        self._digits[:, symbol] = np.divmod(token_class, _BASE)
         self._log_share = np.append(np.log(mass / class_mass[token_class]), 0).astype(np.float32)
 
         random = np.random.default_rng(0)
         by_digits = np.maximum(class_mass, 1e-15).reshape(_BASE, _BASE)
         shapes = {
-            "embedding": (_OWN_EMBEDDINGS + _CLASSES + 1, _WIDTH),
+            "embedding": (_PADDING_SYMBOL + 1, _WIDTH),
             **dict.fromkeys(("query", "key", "value"), (_WIDTH, _WIDTH)),
         }
         weights = {
@@ -78,129 +135,139 @@ class AttentionModel:
 
     def windows(self, texts: Ragged) -> Ragged:
         """For each row of ids, its windows of ``WINDOW`` ids: the inputs and one more."""
-        counts = -(-texts.lengths // STRIDE)
-        offsets = offsets_of(counts)
-        lead = STRIDE + 1
-        slots = offsets * STRIDE + lead * np.arange(len(offsets))
-        stream = np.full(slots[-1] + WINDOW, self.padding, np.int32)
-        for slot, ids in zip(slots.tolist(), texts.rows()):
-            stream[slot + lead : slot + lead + len(ids)] = ids
-        starts = np.arange(offsets[-1]) * STRIDE + lead * np.repeat(np.arange(len(counts)), counts)
-        return Ragged(sliding_window_view(stream, WINDOW)[starts], offsets)
+        stream, slots = self._padded(texts)
+        starts, offsets = _window_starts(texts.lengths, slots)
+        return Ragged(_windows_at(stream, starts).astype(np.int32), offsets)
+
+    def shuffled_windows(self, texts: Ragged, size: int, seed: int) -> Iterator[np.ndarray]:
+        """The :func:`shuffled_batches` of the texts' windows, each made only when it is due."""
+        stream, slots = self._padded(texts)
+        starts = _window_starts(texts.lengths, slots).values
+        return (_windows_at(stream, batch) for batch in shuffled_batches(starts, size, seed))
 
     def log10_probabilities(self, texts: Ragged) -> np.ndarray:
         """The log probability of each row of ids."""
-        windows, offsets = self.windows(texts)
-        shared = _shared_factors(self.weights)
-        totals = np.empty(len(windows))
-        for start in range(0, len(windows), _SCORING_WINDOWS):
-            part = slice(start, start + _SCORING_WINDOWS)
-            scores = self._log_probabilities(self._forward(self.weights, shared, windows[part]))
-            totals[part] = scores.reshape(-1, STRIDE) @ np.ones(STRIDE)
-        return Ragged(totals, offsets).sums() / np.log(10)
+        stream, slots = self._padded(texts)
+        scorer = _Scorer(self.weights)
+        totals = np.empty(slots[-1] // STRIDE)
+        for start in range(0, len(totals), _SCORING_WINDOWS):
+            end = start + _SCORING_WINDOWS
+            ids = stream[start * STRIDE : end * STRIDE + _LEAD].astype(np.intp)
+            symbols = self._symbol.take(ids).astype(np.intp)
+            scores, targets = self._log_share.take(ids[_LEAD:]), symbols[_LEAD:]
+            scorer.add_logs(scores, symbols[:-1], self._digits.take(targets, axis=1))
+            scores[targets == _PADDING_SYMBOL] = 0
+            totals[start:end] = scores.reshape(-1, STRIDE) @ np.ones(STRIDE)
+        return Ragged(totals, slots // STRIDE).sums() / np.log(10)
 
     def fitted(self, batches: Iterable[np.ndarray], rate: float) -> tuple[Weights, int]:
         """New weights after a step of Adam on each batch of windows, and the windows seen."""
-        vector = flatten(self.weights).astype(np.float32)
-        weights = unflatten(vector, self.weights)
-        means, squares = np.zeros_like(vector), np.zeros_like(vector)
+        start = flatten(self.weights)
+        vector, gradient, means, squares = _packed_zeros([start.shape] * 4, np.float32)
+        vector[:] = start
+        weights, run = unflatten(vector, self.weights), None
         seen = 0
         for step, windows in enumerate(batches, start=1):
+            if run is None or len(run.inputs) != len(windows):
+                run = _Workspace(len(windows), vector.dtype)
             seen += len(windows)
             size = rate / (1 + step / 200) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            gradient = flatten(weights | self.gradients(weights, windows))
+            flatten(weights | self.gradients(weights, windows, run), out=gradient)
             gradient += _GRADIENT_FLOOR
             means *= 0.9
             means += 0.1 * gradient
             squares *= 0.99
-            squares += 0.01 * np.square(gradient, out=gradient)
-            change = np.sqrt(squares)
+            squares += np.multiply(np.square(gradient, out=gradient), 0.01, out=gradient)
+            change = np.sqrt(squares, out=gradient)
             change += 0.01
-            vector -= size * np.divide(means, change, out=change)
+            vector -= np.multiply(np.divide(means, change, out=change), size, out=change)
         return weights, seen
 
-    def gradients(self, weights: Weights, windows: np.ndarray) -> Weights:
-        """The gradient of the windows' summed negative natural log probability."""
-        shared = _shared_factors(weights)
-        run = self._forward(weights, shared, windows)
-        unscored = np.flatnonzero(run.targets == self.padding)
-        is_first, is_second = (_ONE_HOT.take(digits, axis=0) for digits in (run.first, run.second))
+    def gradients(
+        self, weights: Weights, windows: np.ndarray, run: _Workspace | None = None
+    ) -> Weights:
+        """The gradient of the windows' summed negative natural log probability.
 
-        def by_logit(odds: np.ndarray, is_target: np.ndarray) -> np.ndarray:
-            errors = _normalized(odds)
-            errors -= is_target
+        On the way back, each derivative overwrites an array of ``run`` that is no longer needed.
+        """
+        weights = weights | _shared_factors(weights)
+        run = run or _Workspace(len(windows), weights["embedding"].dtype)
+        self._forward(weights, windows, run)
+        (unscored,) = (run.targets == _PADDING_SYMBOL).nonzero()
+
+        def by_logit(odds: np.ndarray, digits: np.ndarray) -> np.ndarray:
+            errors = _normalized(odds, run.spare)
+            errors -= _take_rows(run.one_hot, digits, run.spare)
             errors[unscored] = 0
             return errors
 
-        first, second = by_logit(run.first_odds, is_first), by_logit(run.second_odds, is_second)
-        gated = second @ _transposed(weights["second"])
-        hidden = first @ _transposed(weights["first"])
-        hidden += gated * run.gate
-        attended = (hidden @ _transposed(weights["value"])).reshape(run.queries.shape)
-        scores = attended @ run.input_columns
-        scores -= _spread_row_sums(scores * run.attention)
+        second = by_logit(run.second_odds, run.second)
+        first, is_first = by_logit(run.first_odds, run.first), run.spare
+        found = {
+            "first": run.hidden.T @ first,
+            "first_bias": _ones(len(first), first.dtype) @ first,
+            "second": run.gated.T @ second,
+            "second_bias": is_first.T @ second,
+        }
+        gated = np.matmul(second, _transposed(weights["second"]), out=run.gated)
+        found["gate"] = is_first.T @ np.multiply(gated, run.hidden, out=run.hidden)
+        hidden = np.matmul(first, _transposed(weights["first"]), out=run.hidden)
+        hidden += np.multiply(gated, run.gate, out=gated)
+        found["value"] = run.attended.T @ hidden
+        attended = np.matmul(hidden, _transposed(weights["value"]), out=run.attended)
+
+        scores = _window_products(attended, run.input_columns, first)
+        scores -= _spread_row_sums(np.multiply(scores, run.attention, out=second), run.spare)
         scores *= run.attention
-        queries = (scores @ run.inputs).reshape(-1, _WIDTH)
+        by_place = _by_window(scores).sum(axis=0).ravel()
+        by_distance = np.bincount(_LOOK_BACK.ravel(), by_place, 2 * STRIDE)
+        queries = _window_products(scores, run.inputs, run.spare)
         match = run.asking.T @ queries
 
-        asking = queries @ _transposed(shared["match"])
+        asking = np.matmul(queries, _transposed(weights["match"]), out=run.asking)
         asking += hidden
-        inputs = scores.swapaxes(1, 2) @ run.queries
-        inputs += run.attention.swapaxes(1, 2) @ attended
-        inputs[:, STRIDE:] += asking.reshape(run.queries.shape)
-        by_place = scores.sum(axis=0).ravel()
-        by_distance = np.bincount(np.maximum(_DISTANCE, 0).ravel(), by_place, 2 * STRIDE)
-        return {
+        inputs = _sums_by_input(scores, run.queries, run.inputs)
+        inputs += _sums_by_input(run.attention, attended, run.input_columns)
+        inputs[:, STRIDE:] += _by_window(asking)
+        return found | {
             "embedding": _sum_by(run.symbols, inputs, len(weights["embedding"])),
             "query": match @ weights["key"],
             "key": match.T @ weights["query"],
-            "value": run.attended.T @ hidden,
             "distance": by_distance.astype(scores.dtype),
-            "first": run.hidden.T @ first,
-            "first_bias": np.ones(len(first), first.dtype) @ first,
-            "gate": is_first.T @ (gated * run.hidden),
-            "second": run.gated.T @ second,
-            "second_bias": is_first.T @ second,
         }
 
-    def _forward(self, weights: Weights, shared: Weights, windows: np.ndarray) -> SimpleNamespace:
-        """The odds of both digits of every target, and what their gradient needs.
+    def _padded(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """All ids as one stream, and each row's slot in it: whole strides, padding first."""
+        slots = STRIDE * offsets_of(-(-(_LEAD + texts.lengths) // STRIDE))
+        stream = np.full(slots[-1] + _LEAD, self.padding, np.min_scalar_type(self.padding))
+        for slot, ids in zip(slots.tolist(), texts.rows()):
+            stream[slot + _LEAD : slot + _LEAD + len(ids)] = ids
+        return stream, slots
+
+    def _forward(self, weights: Weights, windows: np.ndarray, run: _Workspace) -> None:
+        """Fill ``run`` with the odds of both digits of every target, and what their gradient needs.
 
         Attention runs on the embeddings themselves: the key matrix is applied to the queries, and
         the value matrix to the attended sum. Symbols are so looked up, and their gradients added
         up, in one table instead of four.
         """
-        run = SimpleNamespace(symbols=self._symbol.take(windows[:, :-1]))
-        run.inputs = weights["embedding"].take(run.symbols, axis=0)
-        run.input_columns = _transposed(run.inputs)
-        run.asking = run.inputs[:, STRIDE:].reshape(-1, _WIDTH)
-        run.queries = (run.asking @ shared["match"]).reshape(-1, STRIDE, _WIDTH)
-
-        odds = _odds(run.queries @ run.input_columns)
-        odds *= shared["mask"]
-        run.attention = _normalized(odds)
-        run.attended = (run.attention @ run.inputs).reshape(-1, _WIDTH)
-        run.hidden = run.attended @ weights["value"]
+        symbols = self._symbol.take(windows)
+        run.symbols = symbols[:, :-1].astype(np.intp)
+        run.targets = symbols[:, _LEAD:].astype(np.intp).ravel()
+        run.first, run.second = self._digits.take(run.targets, axis=1)
+
+        _take_rows(weights["embedding"], run.symbols, run.inputs)
+        np.copyto(run.input_columns, run.inputs.swapaxes(1, 2))
+        np.copyto(_by_window(run.asking), run.inputs[:, STRIDE:])
+        np.matmul(run.asking, weights["match"], out=run.queries)
+        _attention(run.queries, run.input_columns, weights, run.attention, run.spare)
+        _window_products(run.attention, run.inputs, run.attended)
+        np.matmul(run.attended, weights["value"], out=run.hidden)
         run.hidden += run.asking
 
-        run.targets = windows[:, STRIDE + 1 :].astype(np.intp).ravel()
-        run.first, run.second = (digit.take(run.targets) for digit in self._digits)
-        run.gate = weights["gate"].take(run.first, axis=0)
-        run.gated = run.hidden * run.gate
-        first = (run.hidden @ weights["first"]).reshape(-1, STRIDE * _BASE)
-        first += shared["first_bias"]
-        second = run.gated @ weights["second"]
-        second += weights["second_bias"].take(run.first, axis=0)
-        run.first_odds, run.second_odds = _odds(first.reshape(-1, _BASE)), _odds(second)
-        return run
-
-    def _log_probabilities(self, run: SimpleNamespace) -> np.ndarray:
-        """The natural log probability of each target of a forward pass; 0 for padding."""
-        row_starts = np.arange(0, len(run.targets) * _BASE, _BASE)
-        scores = self._log_share.take(run.targets)
-        for odds, digits in ((run.first_odds, run.first), (run.second_odds, run.second)):
-            scores += np.log(odds.take(row_starts + digits) / _row_sums(odds))
-        return scores * (run.targets != self.padding)
+        _first_odds(run.hidden, weights, run.first_odds)
+        np.multiply(run.hidden, _take_rows(weights["gate"], run.first, run.gate), out=run.gated)
+        _second_odds(run.gated, run.first, weights, run.second_odds, run.spare)
 
 
 def shuffled_batches(windows: np.ndarray, size: int, seed: int) -> Iterator[np.ndarray]:
@@ -209,9 +276,9 @@ def shuffled_batches(windows: np.ndarray, size: int, seed: int) -> Iterator[np.n
     return (windows[order[start : start + size]] for start in range(0, len(order), size))
 
 
-def flatten(weights: Weights) -> np.ndarray:
+def flatten(weights: Weights, out: np.ndarray | None = None) -> np.ndarray:
     """All weights as one vector."""
-    return np.concatenate([array.ravel() for array in weights.values()])
+    return np.concatenate([array.ravel() for array in weights.values()], out=out)
 
 
 def unflatten(vector: np.ndarray, like: Weights) -> Weights:
@@ -225,11 +292,87 @@ def _shared_factors(weights: Weights) -> Weights:
     """What all windows share: query times key matrix, the mask weighted by distance, and a bias."""
     return {
         "match": weights["query"] @ weights["key"].T,
-        "mask": _odds(weights["distance"][np.maximum(_DISTANCE, 0)]) * _CAUSAL_MASK,
-        "first_bias": np.tile(weights["first_bias"], STRIDE),
+        "mask": _odds(weights["distance"][_LOOK_BACK]) * _CAUSAL_MASK,
+        "first_biases": weights["first_bias"][None].repeat(STRIDE, axis=0),
     }
 
 
+def _attention(
+    queries: np.ndarray, columns: np.ndarray, weights: Weights, out: np.ndarray, spare: np.ndarray
+) -> np.ndarray:
+    """The share of each target's attention that goes to each input, or column, of its window."""
+    odds = _by_window(_odds(_window_products(queries, columns, out)))
+    odds *= weights["mask"]
+    return _normalized(out, spare)
+
+
+def _first_odds(hidden: np.ndarray, weights: Weights, out: np.ndarray) -> np.ndarray:
+    """The odds of each target's first digit."""
+    logits = _by_window(np.matmul(hidden, weights["first"], out=out))
+    logits += weights["first_biases"]
+    return _odds(out)
+
+
+def _second_odds(
+    gated: np.ndarray, first: np.ndarray, weights: Weights, out: np.ndarray, spare: np.ndarray
+) -> np.ndarray:
+    """The odds of each target's second digit, given its ``first``."""
+    logits = np.matmul(gated, weights["second"], out=out)
+    logits += _take_rows(weights["second_bias"], first, spare)
+    return _odds(logits)
+
+
+def _window_starts(lengths: np.ndarray, slots: np.ndarray) -> Ragged:
+    """For texts of these lengths in these slots of a stream, where their windows start."""
+    counts = -(-lengths // STRIDE)
+    offsets = offsets_of(counts)
+    shifts = np.repeat(slots[:-1] - offsets[:-1] * STRIDE, counts)
+    return Ragged(np.arange(offsets[-1]) * STRIDE + shifts, offsets)
+
+
+def _windows_at(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The windows from these places. Read as one item each, they are copied much faster."""
+    places, item = max(len(stream) - WINDOW + 1, 0), f"V{WINDOW * stream.itemsize}"
+    from_place = np.ndarray(places, item, stream, strides=stream.strides)
+    return from_place[starts].view(stream.dtype).reshape(-1, WINDOW)
+
+
+def _overlapping(rows: np.ndarray) -> np.ndarray:
+    """View a row per input of a stream as a matrix per window."""
+    shape = (len(rows) // STRIDE - 1, 2 * STRIDE, _WIDTH)
+    return as_strided(rows, shape, (STRIDE * rows.strides[0], *rows.strides))
+
+
+def _packed_zeros(shapes: list[tuple[int, ...]], dtype: np.dtype) -> Iterator[np.ndarray]:
+    """Arrays side by side, each starting on a cache line, where vector instructions run best."""
+    sizes = [math.prod(shape) * np.dtype(dtype).itemsize for shape in shapes]
+    starts = _CACHE_LINE_BYTES * offsets_of([size // _CACHE_LINE_BYTES + 1 for size in sizes])
+    block = np.zeros(starts[-1] + _CACHE_LINE_BYTES, np.uint8)
+    starts += -block.ctypes.data % _CACHE_LINE_BYTES
+    return (np.ndarray(shape, dtype, block, start) for shape, start in zip(shapes, starts))
+
+
+def _take_rows(table: np.ndarray, indices: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """The table's rows at valid indices. In its default mode ``take`` would work on a copy."""
+    return table.take(indices, axis=0, out=out, mode="clip")
+
+
+def _by_window(rows: np.ndarray) -> np.ndarray:
+    """View a row per target as a matrix per window."""
+    return rows.reshape(-1, STRIDE, _WIDTH)
+
+
+def _window_products(rows: np.ndarray, matrices: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Each target's row times its window's matrix."""
+    np.matmul(_by_window(rows), matrices, out=_by_window(out))
+    return out
+
+
+def _sums_by_input(shares: np.ndarray, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """For each input of a window, the sum of the targets' rows, weighted by its shares in them."""
+    return np.matmul(_by_window(shares).swapaxes(1, 2), _by_window(rows), out=out)
+
+
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     """A transposed copy; small products are much slower with a transposed view on the right."""
     return np.ascontiguousarray(matrices.swapaxes(-1, -2))
@@ -237,24 +380,27 @@ def _transposed(matrices: np.ndarray) -> np.ndarray:
 
 def _odds(logits: np.ndarray) -> np.ndarray:
     """Exponentiate in place."""
-    return np.exp(np.clip(logits, -_MAX_EXPONENT, _MAX_EXPONENT, out=logits), out=logits)
+    return np.exp(logits.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=logits), out=logits)
+
+
+@lru_cache(maxsize=16)
+def _ones(shape: int | tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    return np.ones(shape, dtype)
 
 
-def _row_sums(array: np.ndarray) -> np.ndarray:
-    """Sums along the last axis. For short rows a product is much faster than ``sum``."""
-    width = array.shape[-1]
-    return (array.reshape(-1, width) @ np.ones(width, array.dtype)).reshape(array.shape[:-1])
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    """The sum of each row. For short rows a product is much faster than ``sum``."""
+    return rows @ _ones(_WIDTH, rows.dtype)
 
 
-def _spread_row_sums(array: np.ndarray) -> np.ndarray:
+def _spread_row_sums(rows: np.ndarray, out: np.ndarray) -> np.ndarray:
     """Each row's sum in all its places. For short rows that is faster than broadcasting it."""
-    width = array.shape[-1]
-    return (array.reshape(-1, width) @ np.ones((width, width), array.dtype)).reshape(array.shape)
+    return np.matmul(rows, _ones((_WIDTH, _WIDTH), rows.dtype), out=out)
 
 
-def _normalized(odds: np.ndarray) -> np.ndarray:
+def _normalized(odds: np.ndarray, spare: np.ndarray) -> np.ndarray:
     """Scale each row, in place, to a sum of 1."""
-    return np.divide(odds, _spread_row_sums(odds), out=odds)
+    return np.divide(odds, _spread_row_sums(odds, spare), out=odds)
 
 
 @cache

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -20,17 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadhouse.llm.attention import WINDOW, AttentionModel, flatten, shuffled_batches, unflatten
-from spreadhouse.llm.batches import (
-    Batches,
-    Ragged,
-    Words,
-    map_batches,
-    places_in,
-    slices,
-    sum_over_partitions,
-)
+from spreadhouse.llm.batches import Batches, Ragged, Words, map_batches, slices, sum_over_partitions
 from spreadhouse.llm.rows import doc_id, stored
 from spreadhouse.llm.subwords import LibraryTokenizer
+from spreadhouse.llm.word_index import WordIndex, index_order
 from spreadhouse.operators.joins import lookup_join
 
 _MAX_BROADCAST_WORD_BYTES = 32
@@ -50,7 +44,7 @@ class EncodedTexts(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The tokenizer, and the frequent words with their training counts and subword ids."""
+    """The tokenizer, and the frequent words in index order with training counts and subword ids."""
 
     tokenizer: LibraryTokenizer
     words: pa.Array
@@ -60,7 +54,7 @@ class Lexicon:
     def encode(self, texts: pa.Array) -> EncodedTexts:
         """Spell each text's words in subwords, and add an end id beyond the tokenizer's."""
         words = Words.of(texts)
-        places = places_in(words.distinct, self.words)
+        places = self._index.places(words.distinct)
         listed, others = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
         counts = np.zeros(len(places), np.int64)
         counts[listed] = self.counts[places[listed]]
@@ -73,6 +67,11 @@ class Lexicon:
         ended = np.insert(ids, offsets[1:], self.tokenizer.id_count)
         return EncodedTexts(words, counts, Ragged(ended, offsets + np.arange(len(offsets))))
 
+    @cached_property
+    def _index(self) -> WordIndex:
+        """Built by each worker on first use, so it adds nothing to the broadcast."""
+        return WordIndex(self.words)
+
 
 @dataclass(frozen=True)
 class CorpusModel:
@@ -123,6 +122,7 @@ def train_corpus_model(
             frequent = F.col("count") >= band.least
     is_short = F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES
     head = vocabulary.where(frequent & is_short).select("word", "count", "ids").toArrow()
+    head = head.take(index_order(head["word"].combine_chunks()))
     words, counts, ids = (column.combine_chunks() for column in head.columns)
     lexicon = spark.sparkContext.broadcast(Lexicon(tokenizer, words, counts.to_numpy(), ids))
 
@@ -249,8 +249,8 @@ def _train_and_average(network: AttentionModel, lexicon: Broadcast, texts: DataF
 
     def minibatches(batches: Batches) -> Iterator[np.ndarray]:
         for seed, batch in enumerate(slices(batches)):
-            windows = shared.value.windows(lexicon.value.encode(batch["text"]).ids).values
-            yield from shuffled_batches(windows, _BATCH_WINDOWS, seed)
+            ids = lexicon.value.encode(batch["text"]).ids
+            yield from shared.value.shuffled_windows(ids, _BATCH_WINDOWS, seed)
 
     def train(batches: Batches) -> np.ndarray:
         weights, seen = shared.value.fitted(minibatches(batches), rate=0.01)

@@ -2,9 +2,12 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -79,6 +82,49 @@ def test_a_gradient_step_scatters_one_row_per_input_token(network, monkeypatch):
     assert sum(scattered) == windows[:, :-1].size
 
 
+def test_later_gradient_steps_reuse_the_arrays_of_the_first(network):
+    windows = network.windows(ragged([np.arange(256 * STRIDE)])).values
+
+    def batches():
+        yield windows
+        tracemalloc.start()
+        yield from (windows, windows)
+
+    try:
+        network.fitted(batches(), 0.01)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert 0 < peak < 1 << 20
+
+
+def test_scoring_looks_a_token_up_once_although_two_windows_read_it(network):
+    looked_up = []
+
+    class Embedding(np.ndarray):
+        def take(self, indices, **options):
+            if self is network.weights["embedding"]:
+                looked_up.append(indices.size)
+            return np.asarray(self).take(indices, **options)
+
+    network.weights["embedding"] = network.weights["embedding"].view(Embedding)
+    network.log10_probabilities(ragged([np.arange(3_000)]))
+    assert 3_000 <= sum(looked_up) < 3_100
+
+
+def test_a_score_does_not_depend_on_the_texts_around_it(network):
+    rng = np.random.default_rng(4)
+    rows = [rng.integers(3_000, size=size) for size in (*range(26), 9_000, 0, 4_087, 4_096, 1)]
+    alone = [network.log10_probabilities(ragged([row]))[0] for row in rows]
+    assert network.log10_probabilities(ragged(rows)) == pytest.approx(alone)
+
+
+def test_training_batches_hold_every_window_once(network):
+    texts = ragged([np.arange(size) + size for size in (1, 7, 0, 8, 9, 500)])
+    batches = np.concatenate(list(network.shuffled_windows(texts, 16, 0)))
+    assert sorted(batches.tolist()) == sorted(network.windows(texts).values.tolist())
+
+
 def test_attention_learns_what_only_an_earlier_token_tells():
     def texts(seed):
         openers = np.random.default_rng(seed).integers(1, 9, size=3_000)
@@ -114,6 +160,20 @@ def test_unigram_figures_are_exact_whatever_is_broadcast(
     assert all(-math.inf < score < 0 for (score,) in tuples(scored, "score"))
 
 
+def test_encoding_a_text_does_not_search_the_whole_lexicon(spark, path, monkeypatch):
+    training = documents(spark, [(1, " ".join(f"w{n}" for n in [*range(5_000), 7]))])
+    lexicon = train_corpus_model(training, path).lexicon.value
+    searched, index_in = [], pc.index_in
+
+    def record(values, value_set):
+        searched.append(len(values) + len(value_set))
+        return index_in(values, value_set)
+
+    monkeypatch.setattr(pc, "index_in", record)
+    assert lexicon.encode(pa.array(["w7 unseen w4999"])).counts.tolist() == [2, 0, 1]
+    assert sum(searched) < 10
+
+
 def test_training_on_the_executors_alone_prefers_held_out_text_to_its_shuffle(spark, path):
     rng = random.Random(3)
 
